@@ -56,7 +56,8 @@ def redact_value(value: Column, data_type: T.DataType, name: str = "") -> Column
     if is_masked_by_name(name, data_type):
         return mask(value, data_type)
     if isinstance(data_type, T.StringType):
-        return redact_text(value)
+        # The rules mind case themselves, so a column's own collation is set aside.
+        return redact_text(value if data_type == T.StringType() else F.collate(value, "UTF8_BINARY"))
     if isinstance(data_type, T.StructType):
         return map_fields(value, data_type, lambda item, field: redact_value(item, field.dataType, field.name))
     if holds_type(data_type, T.VariantType):

@@ -2,8 +2,8 @@
 
 import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +17,8 @@ from veilframe.functions.text import redact_text
 from veilframe.operators.catalog import list_relations
 from veilframe.operators.description import describe
 from veilframe.operators.keys import Parent
-from veilframe.operators.redaction import Switch, is_on, redact_if, redact_table
+from veilframe.operators.profiling import declared_columns
+from veilframe.operators.redaction import Switch, is_on, redact_if
 from veilframe.operators.sampling import capped, head_sample, random_sample
 from veilframe.operators.statement_audit import classify
 from veilframe.plans.deadline import deadline
@@ -80,6 +81,7 @@ class Inspector:
     ``redacted_views``: statements see only redacted tables, so renaming or filtering a secret reveals nothing.
     ``strict``: statements must also pass the keyword check, which refuses even a ``'DELETE'`` in a literal.
     ``timeout_ms``: how long :meth:`fetch` may run; no limit by default.
+    ``json_columns``: per table, the text columns to redact as JSON wherever that table's rows are shown.
     """
 
     database: Database
@@ -88,6 +90,7 @@ class Inspector:
     redacted_views: bool = False
     strict: bool = False
     timeout_ms: int | None = None
+    json_columns: Mapping[str, Collection[str]] = field(default_factory=dict)
 
     def list_tables(self, schema: str | None = None, relations: DataFrame | None = None) -> DataFrame:
         """The tables with row estimate, size and comment, from a catalog's ``relations`` or the database itself."""
@@ -96,7 +99,11 @@ class Inspector:
 
     def scan(self, table: str) -> DataFrame:
         """Every row of the named table."""
-        return redact_if(self.database.table(table), self._redacts)
+        return self._shown(table, self.database.table(table))
+
+    def list_columns(self, table: str) -> DataFrame:
+        """What the table declares about each column: type, nullability, default and maximum length."""
+        return self._scrubbed(declared_columns(self.database.table(table)), "column_default")
 
     def describe_table(
         self,
@@ -106,22 +113,19 @@ class Inspector:
         sample_size: int = limits.HEAD_SIZE,
     ) -> DataFrame:
         """One record with the table's columns, how well the given keys hold, and a few of its rows."""
-        name, *parent_names = [
-            str(TableName.parse(given, self.database.default_schema))
-            for given in (table, *(key.to_table for key in foreign_keys))
-        ]
+        name, parent_names = self._full_name(table), [self._full_name(key.to_table) for key in foreign_keys]
         tables = self.database.tables(name, *parent_names)
         parents = [
             (parent, Parent(key.columns, tables[parent], key.to_columns))
             for parent, key in zip(parent_names, foreign_keys)
         ]
-        sample = redact_if(head_sample(tables[name], sample_size), self._redacts)
+        sample = self._shown(name, head_sample(tables[name], sample_size))
         return describe(tables[name], name, sample, primary_key, parents)
 
     def sample_rows(self, table: str, limit: int = limits.SAMPLE_LIMIT) -> DataFrame:
         """A uniform random sample. Only the drawn rows are redacted."""
         size = capped(limit, self.max_rows)
-        return redact_if(random_sample(self.database.table(table), size, self.max_rows), self._redacts)
+        return self._shown(table, random_sample(self.database.table(table), size, self.max_rows))
 
     def safe_select(self, sql: str) -> DataFrame:
         """The capped result of one read-only Spark SQL query, redacted by the names the query gives its columns.
@@ -165,6 +169,13 @@ class Inspector:
     def _redacts(self) -> bool:
         return is_on(self.redact) or self.redacted_views
 
+    def _full_name(self, table: str) -> str:
+        return str(TableName.parse(table, self.database.default_schema))
+
+    def _shown(self, table: str, rows: DataFrame) -> DataFrame:
+        json_columns = {self._full_name(name): columns for name, columns in self.json_columns.items()}
+        return redact_if(rows, self._redacts, json_columns.get(self._full_name(table), ()))
+
     def _scrubbed(self, df: DataFrame, name: str) -> DataFrame:
         return df.withColumn(name, redact_text(F.col(name))) if self._redacts else df
 
@@ -195,4 +206,4 @@ class Inspector:
             if str(name) in qualified:
                 names.append(str(name))
         tables = self.database.tables(*names)
-        return {name: redact_table(table) for name, table in tables.items()} if self.redacted_views else tables
+        return {name: self._shown(name, table) for name, table in tables.items()} if self.redacted_views else tables

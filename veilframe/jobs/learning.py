@@ -6,12 +6,14 @@ from veilframe.jobs.inputs import CUSTOMER_FIELDS, read_all_texts, read_texts
 from veilframe.learning.sensitive_text import score_sensitivity
 from veilframe.learning.unusual_sessions import rank_sessions
 from veilframe.learning.value_kinds import ValueKinds, cells
+from veilframe.plans.workspace import new_folder
 
 
-def learn_sensitive_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_sensitive_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Score every ticket's chance of being sensitive, having learnt from the labelled ones."""
     tickets = read_texts(spark, data_dir, "support_tickets")
-    return score_sensitivity(tickets, "ticket_id", ["subject", "body"], "review_label")
+    model_folder = target or new_folder(spark, "model")
+    return score_sensitivity(tickets, "ticket_id", ["subject", "body"], "review_label", model_folder)
 
 
 def learn_value_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from veilframe.functions.quoting import column
 from veilframe.functions.text import redact_text
 from veilframe.learning.features import coarse_shape
 from veilframe.plans.workspace import store
+from veilframe.sources.versions import VersionedFolder
 
 HELD_OUT_SHARE = 0.2
 
@@ -20,11 +21,12 @@ _ITERATIONS = 25
 _PRIOR_STRENGTH = 1.0
 
 
-def score_sensitivity(df: DataFrame, key: str, texts: Sequence[str], label: str) -> DataFrame:
+def score_sensitivity(df: DataFrame, key: str, texts: Sequence[str], label: str, target: str) -> DataFrame:
     """Train on rows whose ``label`` is 0 or 1, less a held-out fifth, and score every row.
 
     Returns the key, the label, ``rules_flag`` (the text rules change one of the texts), ``held_out`` and ``score``,
-    the estimated probability that the row is sensitive. The model is a logistic regression over hashed terms.
+    the estimated probability that the row is sensitive. The model, a logistic regression over hashed terms, is saved
+    as the current version of ``target``.
     """
     raw = F.array(*[F.coalesce(column(name), F.lit("")) for name in texts])
     redacted = df.withColumn("_raw", raw).withColumn("_redacted", F.transform("_raw", lambda text: redact_text(text)))
@@ -50,12 +52,21 @@ def score_sensitivity(df: DataFrame, key: str, texts: Sequence[str], label: str)
             maxIter=_ITERATIONS,
         )
         training = rows.where(labelled & ~F.col("held_out")).select("_features", column(label).alias("_label"))
-        scored = learner.fit(training).transform(rows).withColumn("score", vector_to_array("probability")[1])
+        model = _saved(learner.fit(training), VersionedFolder(df.sparkSession, target))
+        scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = rows.withColumn("score", F.lit(0.5))
     return scored.select(column(key), column(label), "rules_flag", "held_out", "score")
 
 
+def _saved(model: LogisticRegressionModel, folder: VersionedFolder) -> LogisticRegressionModel:
+    """Save the model and load it again, which sheds the training summary that tasks cannot serialize."""
+    path = folder.next_path()
+    model.save(path)
+    folder.finish(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _draw(texts: Column, key: Column) -> Column:
     """A random order that keeps copies of a text together, so that at most one text lies on both sides of the cut."""
     return F.shiftleft(F.hash(texts).cast("bigint"), 20) + F.pmod(F.xxhash64(key), F.lit(1 << 20))

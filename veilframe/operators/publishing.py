@@ -45,6 +45,8 @@ def publish_redacted(
             measures = _write_checked(tables[name], json_columns.get(name, ()), staged)
             files.write_text(f"{staged}/{_MEASURES_FILE}", json.dumps(measures))
             files.move(staged, places[name])
+        elif not files.exists(f"{places[name]}/{_MEASURES_FILE}"):
+            raise FileExistsError(f"{places[name]} exists, but is not a published copy")
         measures = json.loads(files.read_text(f"{places[name]}/{_MEASURES_FILE}"))
         return [{"table_name": name, **entry} for entry in measures]
 

@@ -82,7 +82,8 @@ def text_columns(df: DataFrame) -> list[str]:
 def redacted_cells(df: DataFrame) -> DataFrame:
     """One row per non-null text value: ``column_name`` and the redacted ``value``."""
     cells = [
-        f"{sql_string(name)}, {is_masked_by_name(name, StringType())}, {sql_name(name)}" for name in text_columns(df)
+        f"{sql_string(name)}, {is_masked_by_name(name, StringType())}, {sql_name(name)} COLLATE UTF8_BINARY"
+        for name in text_columns(df)
     ] or ["'', false, CAST(NULL AS STRING)"]
     stacked = df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, secret, raw)")
     raw = F.col("raw")

@@ -58,9 +58,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A few rows of metadata as a local relation, which needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
 

@@ -57,9 +57,13 @@ class VersionedFolder:
         """Add a version that is one small file, and return that file's path."""
         folder = self.next_path()
         self.files.write_text(f"{folder}/{name}", text)
-        self.files.write_text(f"{folder}/{_COMPLETE}", "")
+        self.finish(folder)
         return f"{folder}/{name}"
 
+    def finish(self, folder: str) -> None:
+        """Mark as finished a version that no DataFrame writer has marked."""
+        self.files.write_text(f"{folder}/{_COMPLETE}", "")
+
 
 class KeyedTable:
     """A Parquet table in which each key's greatest row by ``order`` counts.

@@ -22,7 +22,7 @@ class RedactedLog:
         return append_rows(redact_table(lines.dropDuplicates(["log_id"])), self._target, "lines", every)
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._target}/lines")
+        return self._spark.read.schema(LOG_SCHEMA).parquet(f"{self._target}/lines")
 
 
 class HourlyExposure:

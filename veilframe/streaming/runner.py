@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from veilframe.plans.shaping import small_table
 from veilframe.plans.workspace import runs_locally
 from veilframe.sources.files import Files
 from veilframe.sources.versions import KeyedTable
@@ -61,6 +62,7 @@ class Totals:
     def __init__(self, spark: SparkSession, target: str, table: str, key: Sequence[str]):
         self._progress = f"{target}/_progress/{table}"
         self._table = KeyedTable(spark, f"{target}/{table}", key, order=["_batch"])
+        self._nothing_yet: DataFrame | None = None
 
     def follow(self, aggregates: DataFrame, every: str | None) -> StreamingQuery:
         """Store the groups that each batch changes. They carry their full totals, so a replay does no harm."""
@@ -68,10 +70,14 @@ class Totals:
         def merge(changed: DataFrame, batch: int) -> None:
             self._table.merge(changed.withColumn("_batch", F.lit(batch).cast("bigint")))
 
+        self._nothing_yet = small_table(aggregates.sparkSession, [], aggregates.schema)
         writer = aggregates.writeStream.outputMode("update").foreachBatch(merge)
         return start(aggregates.sparkSession, writer, self._progress, every)
 
     def read(self) -> DataFrame:
+        """The current totals; none if the stream that is followed has had no batch yet."""
+        if self._nothing_yet is not None and not self._table.exists():
+            return self._nothing_yet
         return self._table.read().drop("_batch")
 
 
