@@ -82,6 +82,7 @@ EXPECTED = {
     exposure.second_pass_audit: exposure_sql.SECOND_PASS_CHANGES,
     exposure.card_checksum_audit: exposure_sql.CARD_CHECKSUMS,
     exposure.review_agreement: exposure_sql.AGREEMENT_WITH_LABELS,
+    exposure.exposure_by_nested_path: exposure_sql.MARKERS_PER_PROFILE_PATH,
     statements.normalize_statements: statements_sql.NORMALIZED_STATEMENTS,
     statements.classify_statements: statements_sql.VERDICTS,
     statements.rejections_by_user: statements_sql.DAILY_REJECTIONS,
@@ -90,6 +91,7 @@ EXPECTED = {
     statements.table_access_report: statements_sql.RELATIONS_READ,
     statements.retries_after_rejection: statements_sql.RETRIES,
     statements.slow_statement_shapes: statements_sql.SLOW_SHAPES,
+    statements.guard_bypass_audit: statements_sql.BYPASSES_PER_USER,
     streams.stream_redact_logs: streams_sql.DELIVERED_LOG_LINES,
     streams.stream_exposure_windows: streams_sql.HOURLY_MARKERS,
     streams.stream_statement_gate: streams_sql.ROUTED_STATEMENTS,

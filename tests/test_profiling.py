@@ -11,7 +11,7 @@ from tests import model
 from tests.support import stored, values
 from veilframe import ParquetFolder
 from veilframe.functions.measures import character_entropy, passes_luhn, readable_size
-from veilframe.jobs import exposure, profiling
+from veilframe.jobs import catalog, exposure, profiling
 from veilframe.operators.catalog import table_inventory
 from veilframe.operators.exposure import estimate_exposure
 from veilframe.operators.key_discovery import candidate_foreign_keys, minimal_keys
@@ -80,6 +80,32 @@ def test_exposure_sample_covers_the_whole_table(spark):
     assert estimate.sampled_rows <= 50_000 and estimate.changed_share == pytest.approx(1 / 3, abs=0.02)
 
 
+def test_declared_keys(spark, any_tables):
+    held = {
+        row["table_id"]: row["table_name"]
+        for row in stored(any_tables, "catalog_tables")
+        if row["schema_name"] == "public" and Path(any_tables, f"{row['table_name']}.parquet").exists()
+    }
+    declared = [row for row in stored(any_tables, "catalog_columns") if row["table_id"] in held]
+    expected = []
+    for table_id, name in held.items():
+        rows, own = stored(any_tables, name), [row for row in declared if row["table_id"] == table_id]
+        if key := [name for _, name in sorted((row["pk_position"], row["column_name"]) for row in own if row["pk_position"])]:
+            whole = {values for row in rows if None not in (values := tuple(row[part] for part in key))}
+            counts = (len(rows), len(rows) - len(whole), len(rows) == len(whole))
+            expected.append((f"public.{name}", "primary", ",".join(key), None, None, *counts))
+        for link in (row for row in own if row["ref_table_id"] in held):
+            parent, counts = held[link["ref_table_id"]], (None, None, None)
+            if link["ref_column"]:
+                known = {None, *(row[link["ref_column"]] for row in stored(any_tables, parent))}
+                orphans = sum(row[link["column_name"]] not in known for row in rows)
+                counts = (len(rows), orphans, not orphans)
+            labels = (f"public.{name}", "foreign", link["column_name"], f"public.{parent}", link["ref_column"])
+            expected.append((*labels, *counts))
+    assert bool(expected) == bool(held)
+    assert sorted(map(tuple, catalog.declared_key_check(spark, any_tables).collect())) == sorted(expected)
+
+
 def test_keys_that_pass_the_trial_are_still_checked_in_full(spark):
     table = spark.range(0, 900, 1, 1).selectExpr(
         "id", "id % 899 AS late_repeat", "id DIV 30 AS a", "id % 30 AS b", "nullif(id, 500) AS holed", "map(1, id) AS m"

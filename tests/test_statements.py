@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import model
 from tests.support import AS_IF_LARGE, settings, values
-from veilframe.functions.statements import FORBIDDEN_KEYWORDS, hide_quoted, names_read, statement_shape
+from veilframe.functions.statements import FORBIDDEN_KEYWORDS, bypasses, hide_quoted, names_read, statement_shape
 from veilframe.operators.statement_audit import classify, quoting_misjudgements, retries_after_rejection
 from veilframe.plans.shaping import small_table
 from veilframe.streaming.statements import STATEMENT_SCHEMA
@@ -88,6 +88,15 @@ def test_shapes_and_names(spark):
     assert names == ["s.t", "u"]
 
 
+def test_bypasses(spark):
+    cases = {
+        "SELECT pwd AS old_pwd_2, pinto, (1) FROM t WHERE token IS NULL": [],
+        "SELECT db_password as p INTO u FROM t": ["renames_secret", "selects_into"],
+        "SELECT 1 FROM t WHERE api_key_2 LIKE ? ) x": ["closes_wrapper", "filters_on_secret"],
+    }
+    assert dict(log_of(spark, cases).select("sql_text", bypasses(F.col("sql_text"))).collect()) == cases
+
+
 def test_retries_reach_across_blocks_of_one_long_session(spark):
     start = datetime(2025, 3, 1)
     accepted = {100, 4000}

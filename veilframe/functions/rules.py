@@ -24,6 +24,8 @@ from veilframe.functions.patterns import (
 SECRET_WORDS = "password|passwd|pwd|secret|token|credential|(?:api|access|private)[_-]?key"
 SECRET_NAME = re.compile(SECRET_WORDS, re.IGNORECASE)
 SECRET_NAME_PATTERN = f"(?iu:{SECRET_WORDS})"
+# A secret name from its last secret word to its end. Looking ahead for a first letter spares trying every word.
+SECRET_NAME_END = f"(?=(?iu:[pstca])){SECRET_NAME_PATTERN}(?:(?!{SECRET_NAME_PATTERN}){WORD})*+"
 
 MARKER_PREFIX = "[REDACTED:"
 
@@ -108,8 +110,7 @@ VENDOR_KEYS = (
 ASSIGNED_SECRETS = (
     Rule(
         "secret",
-        f"(?=(?iu:[pstca]))({SECRET_NAME_PATTERN}(?:(?!{SECRET_NAME_PATTERN}){WORD})*+"
-        f"{SPACE}*+[:=]{SPACE}*+[\"']?){_VALUE_CHAR}{{6,}}+",
+        f"({SECRET_NAME_END}{SPACE}*+[:=]{SPACE}*+[\"']?){_VALUE_CHAR}{{6,}}+",
         Screen(":=", f"{SPACE}*+[\"']?{_VALUE_CHAR}{{6}}"),
         keeps_lead=True,
     ),

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veilframe.functions.patterns import NO_WORD_AFTER, SPACE, word_start
+from veilframe.functions.patterns import NO_WORD_AFTER, SPACE, WORD, word_start
+from veilframe.functions.rules import SECRET_NAME_END
 
 # Words that may open a read-only statement.
 READ_LEADS = ("SELECT", "WITH", "EXPLAIN", "SHOW", "TABLE", "VALUES")
@@ -17,6 +18,13 @@ FORBIDDEN_KEYWORDS = tuple(
     """.split()
 )
 
+# What a statement that passes the keyword check can still do, by its pattern in normalized text without literals.
+BYPASSES = {
+    "filters_on_secret": f"{SECRET_NAME_END}(?: ?[=<>~!]| (?i:like|ilike|in|between){NO_WORD_AFTER})",
+    "renames_secret": f"{SECRET_NAME_END} (?i:as) (?={WORD})(?!{WORD}*?{SECRET_NAME_END})",
+    "selects_into": word_start("(?i:into)") + NO_WORD_AFTER,
+}
+
 _BLOCK_COMMENT = r"/\*.*?\*/"
 _LINE_COMMENT = r"--[^\n]*+"
 _QUOTED = "'[^']*+'|\"[^\"]*+\""
@@ -25,8 +33,9 @@ _QUOTED = "'[^']*+'|\"[^\"]*+\""
 def normalize_sql(sql: Column) -> Column:
     """Turn block comments, then line comments, into spaces; collapse white space and trim. Quotes are ignored."""
     # The first unclosed opener keeps the whole rest, which spares each later one its own search for a closer.
-    without_blocks = F.regexp_replace(sql, r"(?s)/\*.*?\*/|(/\*.*+)", "$1 ")
-    without_comments = F.regexp_replace(without_blocks, _LINE_COMMENT, " ")
+    without_blocks = F.regexp_replace(sql, rf"(?s){_BLOCK_COMMENT}|(/\*.*+)", "$1 ")
+    commented = sql.contains("/*") | sql.contains("--")
+    without_comments = F.when(commented, F.regexp_replace(without_blocks, _LINE_COMMENT, " ")).otherwise(sql)
     return F.trim(F.regexp_replace(without_comments, f"{SPACE}(?:{SPACE}++|(?<! ))", " "))
 
 
@@ -64,3 +73,13 @@ def statement_shape(normalized: Column) -> Column:
 def names_read(normalized: Column) -> Column:
     """The names that directly follow FROM or JOIN."""
     return F.regexp_extract_all(normalized, F.lit(word_start("(?i:from|join) ") + r"([\p{L}\p{N}_.]++)"), 1)
+
+
+def bypasses(code: Column) -> Column:
+    """The sorted ways in which normalized text without literals gets around masking, read-only access or a row cap.
+
+    ``closes_wrapper`` means surplus closing parentheses, which would end a subquery that the text is pasted into.
+    """
+    surplus = F.length(F.replace(code, F.lit("("))) > F.length(F.replace(code, F.lit(")")))
+    tests = {"closes_wrapper": surplus} | {name: code.rlike(pattern) for name, pattern in BYPASSES.items()}
+    return F.array_compact(F.array(*[F.when(tests[name], name) for name in sorted(tests)]))

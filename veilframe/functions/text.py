@@ -5,7 +5,8 @@ runs only if its own screen passes. A fold names the text once; nested ``when``
 every rule. The lambdas are written as SQL, which costs one call to the JVM instead of hundreds.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from veilframe.functions.quoting import sql_string
-from veilframe.functions.rules import KINDS, RULES, SECRET_NAME_PATTERN, Rule, Screen
+from veilframe.functions.rules import KINDS, MARKER_PREFIX, RULES, SECRET_NAME_PATTERN, Rule, Screen
 
 
 def may_match(text: Column, rules: Sequence[Rule] = RULES) -> Column:
@@ -31,8 +32,8 @@ def may_match(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 def redact_text(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     """Apply each rule once, in order, replacing its matches with ``[REDACTED:kind]``. Null stays null."""
     steps = [
-        _screened("text", screen, reduce(_replaced, group, "text"), "text")
-        for screen, group in groupby(rules, key=lambda rule: rule.screen)
+        _screened("text", screen, reduce(_replaced, family.values(), "text"), "text")
+        for screen, family in _families(rules)
     ]
     redacted = _fold(len(steps), text, f"(text, step) -> elt(step, {', '.join(steps)})")
     return F.when(may_match(text, rules), redacted).otherwise(text)
@@ -44,26 +45,37 @@ def trace_redaction(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     ``value`` is null for rules whose matches include context that stays.
     """
 
-    def step(rule_no: int, rule: Rule) -> str:
+    def applied(rule_no: int, rule: Rule) -> str:
         value = "CAST(NULL AS STRING)" if rule.keeps_lead else "found"
         removed = (
             f"transform(regexp_extract_all(state.text, {sql_string(rule.pattern)}, 0), "
             f"found -> named_struct('rule_no', {rule_no}, 'value', {value}))"
         )
-        applied = f"named_struct('text', {_replaced('state.text', rule)}, 'removed', concat(state.removed, {removed}))"
-        return f"WHEN {rule_no} THEN {_screened('state.text', rule.screen, applied, 'state')}"
+        return f"named_struct('text', {_replaced('state.text', rule)}, 'removed', concat(state.removed, {removed}))"
+
+    def in_turn(steps: Sequence[str]) -> str:
+        cases = " ".join(f"WHEN {number} THEN {step}" for number, step in enumerate(steps, 1))
+        return f"(state, step) -> CASE step {cases} END"
+
+    def all_applied(family: Mapping[int, Rule]) -> str:
+        steps = [applied(rule_no, rule) for rule_no, rule in family.items()]
+        return steps[0] if len(steps) == 1 else f"aggregate(sequence(1, {len(steps)}), state, {in_turn(steps)})"
 
     nothing = F.expr("CAST(array() AS ARRAY<STRUCT<rule_no: INT, value: STRING>>)")
     start = F.struct(text.alias("text"), nothing.alias("removed"))
-    steps = " ".join(step(rule_no, rule) for rule_no, rule in enumerate(rules, 1))
-    traced = _fold(len(rules), start, f"(state, step) -> CASE step {steps} END")
-    return F.when(may_match(text, rules), traced).otherwise(start)
+    steps = [_screened("state.text", screen, all_applied(family), "state") for screen, family in _families(rules)]
+    return F.when(may_match(text, rules), _fold(len(steps), start, in_turn(steps))).otherwise(start)
 
 
 def match_counts(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     """For each rule, how often it matches when applied alone."""
-    counts = [_screened("text", rule.screen, f"regexp_count(text, {sql_string(rule.pattern)})", "0") for rule in rules]
-    return F.call_function("transform", F.array(text), F.expr(f"text -> array({', '.join(counts)})"))[0]
+
+    def counted(screen: Screen, family: Mapping[int, Rule]) -> str:
+        counts = ", ".join(f"regexp_count(text, {sql_string(rule.pattern)})" for rule in family.values())
+        return _screened("text", screen, f"array({counts})", f"array_repeat(0, {len(family)})")
+
+    counts = ", ".join(counted(screen, family) for screen, family in _families(rules))
+    return F.call_function("transform", F.array(text), F.expr(f"text -> concat({counts})"))[0]
 
 
 def matches_of(text: Column, rule: Rule) -> Column:
@@ -75,7 +87,7 @@ def matches_of(text: Column, rule: Rule) -> Column:
 
 def marker_kinds(redacted: Column) -> Column:
     """The kind of every marker in the text, repeats included."""
-    return F.regexp_extract_all(redacted, F.lit(rf"\[REDACTED:({'|'.join(KINDS)})\]"), 1)
+    return F.regexp_extract_all(redacted, F.lit(rf"{re.escape(MARKER_PREFIX)}({'|'.join(KINDS)})\]"), 1)
 
 
 def tally_kinds(kinds: Column) -> Column:
@@ -93,6 +105,11 @@ def is_secret_name(name: Column) -> Column:
     return name.rlike(SECRET_NAME_PATTERN)
 
 
+def _families(rules: Sequence[Rule]) -> list[tuple[Screen, dict[int, Rule]]]:
+    """Runs of rules that share a screen, each rule under its number."""
+    return [(screen, dict(run)) for screen, run in groupby(enumerate(rules, 1), key=lambda entry: entry[1].screen)]
+
+
 def _replaced(text: str, rule: Rule) -> str:
     return f"regexp_replace({text}, {sql_string(rule.pattern)}, {sql_string(rule.replacement)})"
 

@@ -82,6 +82,26 @@ def holds_marker(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string").contains(MARKER_PREFIX)
 
 
+def texts_by_path(value: Column, data_type: T.DataType, path: str) -> dict[str, Column]:
+    """For each place of text within the type, the list of the value's non-null texts there.
+
+    A field adds ``.name`` to the path, an element ``[]`` and a map value ``{}``.
+    """
+
+    def descend(found: Column, data_type: T.DataType, path: str) -> dict[str, Column]:
+        found = F.array_compact(found)
+        if isinstance(data_type, T.StructType):
+            below = [descend(found[field.name], field.dataType, f"{path}.{field.name}") for field in data_type]
+            return {place: texts for places in below for place, texts in places.items()}
+        if isinstance(data_type, T.ArrayType):
+            return descend(F.flatten(found), data_type.elementType, path + "[]")
+        if isinstance(data_type, T.MapType):
+            return descend(F.flatten(F.transform(found, F.map_values)), data_type.valueType, path + "{}")
+        return {path: found} if isinstance(data_type, T.StringType) else {}
+
+    return descend(F.array(value), data_type, path)
+
+
 def _redact_entry(key: Column, value: Column, map_type: T.MapType) -> Column:
     redacted = redact_value(value, map_type.valueType)
     if not (isinstance(map_type.keyType, T.StringType) and isinstance(map_type.valueType, _MASKABLE)):

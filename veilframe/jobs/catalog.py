@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.jobs.inputs import read_catalog
+from veilframe.operators.declared_keys import check_declared_keys
 from veilframe.plans.workspace import new_folder
+from veilframe.sources.databases import ParquetFolder
 from veilframe.sources.json_lines import read_json_lines, write_json_lines
 
 
@@ -15,6 +17,11 @@ def describe_catalog(spark: SparkSession, data_dir: str, target: str | None = No
     return read_json_lines(spark, folder, descriptions.schema).drop("member_count")
 
 
+def declared_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the primary and foreign keys that the catalog declares hold in the stored tables."""
+    return check_declared_keys(read_catalog(spark, data_dir), ParquetFolder(spark, data_dir))
+
+
 def secret_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column whose name marks it as secret."""
     return read_catalog(spark, data_dir).secret_columns()

@@ -16,6 +16,11 @@ def exposure_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.exposure_by_column(read_all_texts(spark, data_dir, *names))
 
 
+def exposure_by_nested_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each kind of sensitive data sits at every place inside the profiles' structs, lists and maps."""
+    return exposure.exposure_by_path(read_all_texts(spark, data_dir, "profiles"))
+
+
 def exposure_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of sensitive data lie in the logs, tickets and payment memos filed under each customer."""
     tables = read_tables(spark, data_dir, "app_customers", "app_logs", "support_tickets", "payments")

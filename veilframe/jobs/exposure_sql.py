@@ -1,5 +1,6 @@
 """The results of the exposure jobs in DuckDB's SQL."""
 
+from veilframe.jobs.redaction_sql import REDACTED_PROFILES
 from veilframe.jobs.rules_sql import CHAIN, KINDS, VENDOR_RULES, markers, redacted, rules_of
 from veilframe.jobs.tables_sql import TEXT_COLUMNS, redacted_cells, union
 
@@ -18,6 +19,26 @@ FROM (SELECT table_name, column_name, cell, filled, unnest(kinds) AS kind FROM c
 GROUP BY table_name, column_name, kind
 """
 
+_CONTACT_FIELDS = ("email", "phone", "api_key", "address.street", "address.city", "address.door_secret")
+_PROFILE_TEXTS = {
+    **{f"contact.{field}": f"contact.{field}" for field in _CONTACT_FIELDS},
+    **{f"{name}[]": f"unnest({name})" for name in ("notes", "backup_tokens")},
+    **{f"devices[].{field}": f"unnest(devices).{field}" for field in ("label", "ip", "push_token")},
+    "attrs{}": "unnest(attrs).value",
+}
+
+MARKERS_PER_PROFILE_PATH = f"""
+WITH clean AS MATERIALIZED ({REDACTED_PROFILES}), cells AS (
+    SELECT path, {markers("text")} AS kinds, row_number() OVER () AS cell,
+        count(text) OVER (PARTITION BY path) AS filled
+    FROM ({union(f"SELECT '{path}' AS path, {text} AS text FROM clean" for path, text in _PROFILE_TEXTS.items())})
+)
+SELECT 'profiles' AS table_name, path, kind, count(*) AS markers, count(DISTINCT cell) AS marked_values,
+    count(DISTINCT cell) / max(filled) AS marked_share
+FROM (SELECT path, cell, filled, unnest(kinds) AS kind FROM cells)
+GROUP BY path, kind
+"""
+
 EXPOSURE_PER_CUSTOMER = f"""
 WITH found AS (
     SELECT customer_id, log_id, ticket_id, payment_id, unnest({markers(redacted("raw"))}) AS kind

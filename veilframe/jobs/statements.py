@@ -34,6 +34,11 @@ def gate_quoting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement_audit.quoting_misjudgements(_log(spark, data_dir))
 
 
+def guard_bypass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who sends statements that pass the check, yet rename or probe a secret, write a table or escape a row cap."""
+    return statement_audit.guard_bypasses(_log(spark, data_dir))
+
+
 def table_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which relations accepted statements read, by how many users, and whether they hold secret-named columns."""
     return statement_audit.table_access(_log(spark, data_dir), read_catalog(spark, data_dir))

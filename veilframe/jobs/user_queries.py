@@ -67,14 +67,28 @@ EXCEPT ALL (SELECT id, email FROM app_customers UNION ALL SELECT customer_id, em
 ORDER BY email, customer_id
 """
 
+# A customer's payments are cut into slices, each of which gets the customer's totals, so no join meets a hot key.
 LARGE_PAYMENTS_WITHOUT_TICKET = """
+WITH sliced AS (
+    SELECT *, pmod(hash(payment_id), 4096) AS slice FROM payments WHERE amount IS NOT NULL
+), totals AS (
+    SELECT customer_id, currency, slice,
+        sum(sum(amount)) OVER (PARTITION BY customer_id, currency) AS total,
+        sum(count(*)) OVER (PARTITION BY customer_id, currency) AS payments
+    FROM sliced GROUP BY customer_id, currency, slice
+), without_ticket AS (
+    SELECT * FROM totals WHERE NOT EXISTS (
+        SELECT 1 FROM (SELECT DISTINCT customer_id FROM support_tickets) AS ticket
+        WHERE ticket.customer_id = totals.customer_id
+    )
+)
 SELECT payment_id, customer_id, amount, currency, email
-FROM payments AS payment
-WHERE (
-    SELECT sum(peer.amount) / count(peer.amount) FROM payments AS peer
-    WHERE peer.customer_id = payment.customer_id AND peer.currency = payment.currency
-) < amount
-AND NOT EXISTS (SELECT 1 FROM support_tickets AS ticket WHERE ticket.customer_id = payment.customer_id)
+FROM sliced AS payment
+WHERE EXISTS (
+    SELECT 1 FROM without_ticket AS peers
+    WHERE peers.customer_id = payment.customer_id AND peers.currency = payment.currency AND peers.slice = payment.slice
+        AND payment.amount * peers.payments > peers.total
+)
 ORDER BY amount DESC, payment_id, customer_id, currency, email NULLS LAST
 """
 

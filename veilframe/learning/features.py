@@ -3,16 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def character_classes(text: Column) -> Column:
-    """Each capital as ``A``, each other letter as ``a`` and each digit as ``0``; other characters stay."""
-    capitals = F.regexp_replace(text, r"\p{Lu}", "A")
-    return F.regexp_replace(F.regexp_replace(capitals, r"[\p{L}\p{M}&&[^A]]", "a"), r"\p{Nd}", "0")
+_MIXED_RUN = "(?<![A-Za-z0-9])(?=[A-Za-z]++[0-9]|[0-9]++[A-Za-z])"
 
 
 def coarse_shape(text: Column) -> Column:
-    """Each run of letters as ``a``, each digit of a number as ``0``, and each mixed run as ``x``, or ``X`` if long."""
-    shape = F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}]", "a"), r"\p{Nd}", "0")
-    mixed = r"(?<![a0])(?=a++0|0++a)[a0]"
-    shape = F.regexp_replace(F.regexp_replace(shape, mixed + "{16,}+", "X"), mixed + "++", "x")
-    return F.regexp_replace(shape, "a++", "a")
+    """Each word as ``a``, each digit of a number as ``0``, and each mix of both as ``*``, or ``**`` if it is long."""
+    shape = F.regexp_replace(text, _MIXED_RUN + "[A-Za-z0-9]{16,}+", "**")
+    shape = F.regexp_replace(shape, _MIXED_RUN + "[A-Za-z0-9]++", "*")
+    return F.regexp_replace(F.regexp_replace(shape, r"[\p{L}\p{M}]++", "a"), r"\p{Nd}", "0")

@@ -17,7 +17,7 @@ from veilframe.sources.versions import VersionedFolder
 HELD_OUT_SHARE = 0.2
 
 _FEATURES = 1 << 15
-_ITERATIONS = 25
+_ITERATIONS = 12
 _PRIOR_STRENGTH = 1.0
 
 
@@ -52,7 +52,8 @@ def score_sensitivity(df: DataFrame, key: str, texts: Sequence[str], label: str,
             maxIter=_ITERATIONS,
         )
         training = rows.where(labelled & ~F.col("held_out")).select("_features", column(label).alias("_label"))
-        model = _saved(learner.fit(training), VersionedFolder(df.sparkSession, target))
+        # Labelled rows may be few and scattered; every iteration would pay for the nearly empty partitions.
+        model = _saved(learner.fit(training.hint("rebalance")), VersionedFolder(df.sparkSession, target))
         scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = rows.withColumn("score", F.lit(0.5))

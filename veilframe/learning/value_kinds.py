@@ -5,16 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.quoting import column
-from veilframe.learning.features import character_classes, coarse_shape
+from veilframe.learning.features import coarse_shape
+from veilframe.plans.shaping import small_table
 
 # Texts that stand for "no value".
 PLACEHOLDERS = ("", "n/a")
 
 _FEATURES = 1 << 14
+_SMOOTHING = 0.01
 
 
 def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -28,39 +30,53 @@ class ValueKinds:
     """A naive Bayes model over the shape of a value. Training is one aggregation, however many examples there are."""
 
     kinds: Sequence[str]
-    model: NaiveBayesModel | None
+    model: NaiveBayesModel
 
     @classmethod
     def learn(cls, df: DataFrame, columns: Sequence[str]) -> "ValueKinds":
-        """Learn one kind per column. A column without values cannot be predicted, unless none has any."""
-        examples = cells(df, columns)
-        seen = {row.column_name for row in examples.select("column_name").distinct().collect()}
-        kinds = [name for name in columns if name in seen] or list(columns[:1])
-        if len(kinds) == 1:
-            return cls(kinds, None)
-        labelled = examples.withColumn("label", F.array_position(F.lit(kinds), F.col("column_name")) - 1)
+        """Learn one kind per column. Values that look alike are counted first, and stand as one weighted example."""
+        label = F.array_position(F.lit(list(columns)), F.col("column_name")) - 1
+        examples = cells(df, columns).groupBy(label.alias("label"), _look(F.col("value")).alias("_look")).count()
+        # The model numbers its classes by the labels it meets, so a column without values gets a faint example.
+        faint = small_table(
+            df.sparkSession,
+            [(label, ("", 0, ""), 1e-9) for label in range(len(columns))],
+            "label bigint, _look struct<shape: string, size: bigint, opening: string>, count double",
+        )
         learner = NaiveBayes(
-            featuresCol="_features", predictionCol="_kind", rawPredictionCol="", probabilityCol="", smoothing=0.01
+            featuresCol="_features",
+            weightCol="count",
+            predictionCol="_kind",
+            rawPredictionCol="",
+            probabilityCol="",
+            smoothing=_SMOOTHING,
         )
-        return cls(kinds, learner.fit(_with_features(labelled)))
+        return cls(columns, learner.fit(_with_features(examples.unionByName(faint))))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_kind``, which depends on the column ``value`` alone."""
-        if self.model is None:
-            return df.withColumn("predicted_kind", F.lit(self.kinds[0]))
+        predicted = self.model.transform(_with_features(df.withColumn("_look", _look(F.col("value")))))
         kind = F.get(F.lit(list(self.kinds)), F.col("_kind").cast("int"))
-        return self.model.transform(_with_features(df)).select(*map(column, df.columns), kind.alias("predicted_kind"))
+        return predicted.select(*map(column, df.columns), kind.alias("predicted_kind"))
+
+
+def _look(value: Column) -> Column:
+    """A value's coarse shape, its length on a log scale, and its first letters."""
+    return F.struct(
+        coarse_shape(value).alias("shape"),
+        F.floor(4 * F.log2(F.length(value) + 1)).alias("size"),
+        F.regexp_extract(value, r"^\p{L}{0,3}", 0).alias("opening"),
+    )
 
 
 def _with_features(df: DataFrame) -> DataFrame:
-    """Hash a value's coarse shape, its rough length, its first characters, and the triples of its character classes."""
-    value = F.col("value")
-    framed = F.concat(F.lit("^"), character_classes(value), F.lit("$"))
-    overall = F.array(
-        F.concat(F.lit("shape "), coarse_shape(value)),
-        F.concat(F.lit("length "), F.floor(4 * F.log2(F.length(value) + 1)).cast("string")),
-        F.concat(F.lit("opening "), F.substring(value, 1, 3)),
+    """Hash the three parts of ``_look``, and the triples of characters in its shape."""
+    terms = F.expr(
+        """concat(
+            array(concat_ws(' ', 'shape', _look.shape), concat_ws(' ', 'size', string(_look.size)),
+                concat_ws(' ', 'opening', _look.opening)),
+            regexp_extract_all(concat_ws('', '^', _look.shape, '$'), '(?s)(?=(...)).', 1)
+        )"""
     )
-    terms = F.concat(overall, F.regexp_extract_all(framed, F.lit("(?s)(?=(...))."), 1))
     hasher = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_FEATURES, binary=True)
     return hasher.transform(df.withColumn("_terms", terms))

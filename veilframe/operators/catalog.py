@@ -56,8 +56,7 @@ def list_relations(relations: DataFrame, database: Database, schema: str | None
     if schema is not None:
         shown = shown.where(F.col("schema_name") == schema)
     shown = shown.withColumns({"stored": F.expr("if(row_estimate >= 0, row_estimate, NULL)"), "name": _qualified()})
-    readable = small_table(database.spark, [[str(name)] for name in database.table_names()], "name string")
-    unmeasured = shown.where("stored IS NULL").join(readable, "name", "left_semi").select("name").collect()
+    unmeasured = shown.where("stored IS NULL").join(_names(database), "name", "left_semi").select("name").collect()
     counts = table_inventory(database, list({row.name for row in unmeasured}))
     return (
         shown.join(counts.selectExpr("table_name AS name", "row_count"), "name", "left")
@@ -113,6 +112,17 @@ class Catalog:
             "filter(entries.link, link -> link.to_table IS NOT NULL) AS foreign_keys",
         )
 
+    def key_columns(self, database: Database) -> DataFrame:
+        """The columns of the database's own tables that are in a primary key, or point ``to_table`` of its own."""
+        held = self.relations.select("table_id", _qualified().alias("name")).join(_names(database), "name", "left_semi")
+        columns = self.columns.join(held.selectExpr("table_id", "name AS table_name"), "table_id")
+        targets = held.selectExpr("table_id AS ref_table_id", "name AS to_table")
+        return (
+            columns.join(targets, "ref_table_id", "left")
+            .where("pk_position IS NOT NULL OR to_table IS NOT NULL")
+            .select("table_name", "column_name", "ordinal", "pk_position", "to_table", "ref_column")
+        )
+
     def secret_columns(self) -> DataFrame:
         """The secret-named columns of listed relations."""
         return (
@@ -177,5 +187,9 @@ class Catalog:
         return links.join(self._ids("source"), "source", "left_semi").distinct()
 
 
+def _names(database: Database) -> DataFrame:
+    return small_table(database.spark, [[str(name)] for name in database.table_names()], "name string")
+
+
 def _qualified() -> Column:
     return F.concat_ws(".", "schema_name", "table_name")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.functions.quoting import column, sql_name, sql_string
-from veilframe.functions.rules import KINDS
+from veilframe.functions.rules import KINDS, MARKER_PREFIX
 from veilframe.functions.text import marker_kinds, redact_text, tally_kinds
+from veilframe.functions.values import texts_by_path
 from veilframe.operators.profiling import per_table
-from veilframe.operators.redaction import redacted_cells, text_columns
-from veilframe.plans.shaping import concurrently, spread, union_all
+from veilframe.operators.redaction import redact_table, redacted_cells, text_columns
+from veilframe.plans.shaping import concurrently, evaluate_once, spread, union_all
 
 SAMPLE_ROWS = 25_000  # an error of 0.02 in a share is over six standard deviations
 
@@ -26,7 +27,29 @@ class Texts(NamedTuple):
 
 def exposure_by_column(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text column and kind: the markers after redaction, the rows with one, and their share of non-null rows."""
-    cells = per_table(tables, redacted_cells).withColumn("kinds", marker_kinds(F.col("value")))
+    return _marker_counts(per_table(tables, redacted_cells))
+
+
+def exposure_by_path(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Like :func:`exposure_by_column` for text at any depth, counting values instead of rows."""
+
+    def nested_cells(df: DataFrame) -> DataFrame:
+        redacted = evaluate_once(redact_table(df), _row=F.struct("*"))
+        places = [
+            F.struct(F.lit(path).alias("column_name"), texts.alias("texts"))
+            for field in redacted.schema["_row"].dataType
+            for path, texts in texts_by_path(F.col("_row")[field.name], field.dataType, field.name).items()
+        ]
+        found = F.array(*places).cast("array<struct<column_name: string, texts: array<string>>>")
+        return redacted.select(F.inline(found)).select("column_name", F.explode("texts").alias("value"))
+
+    counts = _marker_counts(per_table(tables, nested_cells))
+    return counts.withColumnsRenamed({"column_name": "path", "marked_rows": "marked_values"})
+
+
+def _marker_counts(cells: DataFrame) -> DataFrame:
+    value = F.col("value")
+    cells = cells.withColumn("kinds", F.when(value.contains(MARKER_PREFIX), marker_kinds(value)))
     tallies = cells.select("table_name", "column_name", F.posexplode_outer(tally_kinds(F.col("kinds"))))
     # Every cell has exactly one row whose position is null or 0, so the same pass also counts the cells.
     per_kind = tallies.groupBy("table_name", "column_name", "col.kind").agg(

@@ -103,7 +103,8 @@ def high_entropy_runs(df: DataFrame, row_id: str, text: str, min_length: int = 3
     """Where long random-looking tokens survive redaction. Hexadecimal digests stay below the default ``min_bits``."""
     run = f"{_TOKEN_CHAR}{{{int(min_length)},}}"
     # Markers end in brackets, so redaction never lengthens a run: text without one need not be redacted.
-    redacted = df.where(column(text).rlike(run)).select(column(row_id), redact_text(column(text)).alias("_text"))
+    suspects = evaluate_once(df, _suspect=column(text).rlike(run)).where("_suspect")
+    redacted = suspects.select(column(row_id), redact_text(column(text)).alias("_text"))
     runs, gaps = F.regexp_extract_all("_text", F.lit(run), 0), F.split("_text", run)
     pieces = redacted.select(column(row_id), F.posexplode(F.arrays_zip(gaps.alias("gap"), runs.alias("run"))))
     measured = pieces.where("col.run IS NOT NULL").select(

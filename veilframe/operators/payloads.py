@@ -23,23 +23,26 @@ _JSON_TYPES = (
 
 def path_profile(df: DataFrame, payload: str) -> DataFrame:
     """Per path and JSON type: how many values there are, and in how many rows. Names in paths are redacted."""
-    outlines = df.select(json_outline(column(payload)).alias("outline"))
-    named = outlines.select("outline.paths", F.transform("outline.names", lambda name: redact_text(name)).alias("names"))
+    # Most payloads share their outline with many others, so each outline is spelled out only once.
+    outlines = df.select(json_outline(column(payload)).alias("outline")).groupBy("outline").count()
+    names = F.transform("outline.names", lambda name: redact_text(name))
+    named = outlines.select("count", "outline.paths", names.alias("names"))
 
     def spelled(entry: Column) -> Column:
         path = json_path(entry["steps"], F.col("names"))
         return F.struct(path.alias("path"), entry["json_type"].alias("json_type"))
 
-    places = named.select(F.transform("paths", spelled).alias("places"), "paths.occurrences")
+    places = named.select("count", F.transform("paths", spelled).alias("places"), "paths.occurrences")
     # Paths that read alike after redaction add up their values, but count their payload once.
     tallies = places.selectExpr(
+        "count",
         """inline(concat(
             zip_with(places, occurrences, (place, found) -> named_struct('place', place, 'found', found, 'rows', 0)),
             transform(array_distinct(places), place -> named_struct('place', place, 'found', 0L, 'rows', 1))
-        ))"""
+        ))""",
     )
     return tallies.groupBy("place.path", "place.json_type").agg(
-        F.sum("found").alias("occurrences"), F.sum("rows").alias("payloads")
+        F.expr("sum(found * count) AS occurrences"), F.expr("sum(rows * count) AS payloads")
     )
 
 

@@ -26,7 +26,7 @@ def classify(df: DataFrame, sql: Column | str = "sql_text") -> DataFrame:
     """
     text = F.col(sql) if isinstance(sql, str) else sql
     upper = F.col("_upper")
-    cleaned = df.withColumn("_normalized", statements.normalize_sql(text))
+    cleaned = df.withColumn("_sql", text).withColumn("_normalized", statements.normalize_sql(F.col("_sql")))
     cleaned = cleaned.withColumn("_upper", F.expr("upper(nvl(_normalized, ''))"))
     scanned = evaluate_once(
         cleaned,
@@ -42,7 +42,7 @@ def classify(df: DataFrame, sql: Column | str = "sql_text") -> DataFrame:
         .when(F.size("forbidden") > 0, "forbidden_keyword")
     )
     verdict = {"reason": reason, "is_read_only": reason.isNull()}
-    return scanned.withColumns(verdict).drop("_normalized", "_upper", "_several")
+    return scanned.withColumns(verdict).drop("_sql", "_normalized", "_upper", "_several")
 
 
 def rejections_by_user(log: DataFrame) -> DataFrame:
@@ -90,6 +90,20 @@ def quoting_misjudgements(log: DataFrame) -> DataFrame:
     )
 
 
+def guard_bypasses(log: DataFrame) -> DataFrame:
+    """Per user and kind of bypass: the accepted statements that use it, their sessions, and the first and last."""
+    accepted = classify(log).where("is_read_only").withColumn("code", statements.hide_quoted(F.col("sql_text")))
+    accepted = accepted.withColumn("code", statements.normalize_sql(F.col("code")))
+    bypass = F.explode(statements.bypasses(F.col("code"))).alias("bypass")
+    found = accepted.select("statement_id", "session_id", "db_user", "issued_at", bypass).distinct()
+    return found.groupBy("db_user", "bypass").agg(
+        F.count("*").alias("statements"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.min("issued_at").alias("first_seen"),
+        F.max("issued_at").alias("last_seen"),
+    )
+
+
 def table_access(log: DataFrame, catalog: Catalog) -> DataFrame:
     """Per relation named in accepted statements: how often, by how many and when, and its secret-named columns."""
     names = F.explode(statements.names_read(F.col("normalized"))).alias("name")
