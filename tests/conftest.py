@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_empty_copy, write_odd_copy
-from tests.support import AS_IF_LARGE, settings
+from tests.support import TABLE_SETS, settings
 from veilframe import build_session
 
 
@@ -12,7 +12,7 @@ from veilframe import build_session
 def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", options)
@@ -46,9 +46,7 @@ def empty_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(params=TABLE_SETS)
 def any_tables(request, spark):
-    """The plain tables, empty ones, and odd ones that are planned as if large, in a zone with daylight saving."""
-    awkward = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}
-    with settings(spark, awkward if request.param == "odd_dir" else {}):
+    with settings(spark, TABLE_SETS[request.param]):
         yield request.getfixturevalue(request.param)

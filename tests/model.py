@@ -111,7 +111,7 @@ def hide_quoted(sql):
 
 def validate_call(tool, arguments):
     """``outcome, reason, schema_name, table_name, row_limit``."""
-    needs = {"list_tables": None, "describe_schema": "table", "sample_rows": "table", "safe_select": "sql", "explain": "sql"}
+    needs = dict(list_tables=None, describe_schema="table", sample_rows="table", safe_select="sql", explain="sql")
     members = decode(arguments)
     if tool not in needs:
         return "unknown_tool", None, None, None, None

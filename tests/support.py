@@ -69,3 +69,10 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+
+# Each set of tables, by its fixture, with the settings it runs under. The odd ones also get daylight saving time.
+TABLE_SETS = {
+    "data_dir": {},
+    "odd_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}

@@ -13,6 +13,7 @@ from veilframe import ForeignKey, Inspector, NotAQuery, ParquetFolder, SparkCata
 from veilframe.functions.names import InvalidTableName
 from veilframe.jobs import delivery_sql, inspection, profiling_sql, redaction_sql, user_queries
 from veilframe.sources.databases import UnknownTable
+from veilframe.sources.json_lines import json_rows
 from veilframe.sources.versions import VersionedFolder
 
 MASK, EMAIL = "[REDACTED:secret]", "[REDACTED:email]"
@@ -71,6 +72,15 @@ def test_listing_counts_what_it_can(database):
     assert values(Inspector(database).list_tables("tenant").select("table_name")) == ["hooks"]
 
 
+def test_hidden_tables_cannot_be_reached(spark, database):
+    inspector = Inspector(ParquetFolder(spark, database.folder, only=["tenant.hooks"]))
+    assert values(inspector.list_tables().select("table_name")) == ["hooks"]
+    with pytest.raises(UnknownTable):
+        inspector.scan("people")
+    with pytest.raises(AnalysisException):
+        inspector.safe_select("TABLE people")
+
+
 def test_spark_catalog(spark, catalog_table):
     inspector = Inspector(SparkCatalog(spark), redact=True)
     assert inspector.list_tables().first()[:4] == ("default", "staff", 2, True)
@@ -153,6 +163,21 @@ def test_queries_are_answered_under_the_cap(database, sql, rows):
     assert "example.org" not in reply.to_json() and "hunter" not in reply.to_json()
 
 
+def test_a_capped_scan_stops_early(database):
+    inspector = Inspector(database, redact=True)
+    endless = "SELECT if(id < 5000, string(id), raise_error('read too far')) FROM range(0, 100000, 1, 100)"
+    assert inspector.fetch(inspector.safe_select(endless)).truncated
+
+
+def test_replies_keep_every_type(database):
+    inspector = Inspector(database)
+    rows = inspector.safe_select(
+        """SELECT DATE '1582-10-10', TIMESTAMP '1582-10-10 01:02:03.000004', TIMESTAMP_NTZ '2025-03-09 02:30:00', 1.50,
+        X'00', NULL, INTERVAL 3 DAYS, map('a', array(struct(1 AS b))), parse_json('[1]'), CAST('x' AS VARCHAR(3))"""
+    )
+    assert inspector.fetch(rows).objects == values(json_rows(rows))
+
+
 def test_literals_reach_the_query_untouched(database):
     row = Inspector(database).safe_select(r"SELECT '{x} public.people', 'it\'s;--' FROM public.people").first()
     assert tuple(row) == ("{x} public.people", "it's;--")
@@ -211,7 +236,8 @@ def test_only_redacted_views_withstand_renaming_and_filtering(database):
 
 
 def test_a_slow_or_failing_statement_does_not_stop_the_others(database):
-    statements = ["SELECT max(md5(string(id))) FROM range(0, 100000000000, 1, 2)", "SELECT int(email) FROM people", "VALUES 1"]
+    endless = "SELECT max(md5(string(id))) FROM range(0, 100000000000, 1, 2)"
+    statements = [endless, "SELECT int(email) FROM people", "VALUES 1"]
     started = time.monotonic()
     slow, failing, fine = Inspector(database, redact=True, timeout_ms=4000).answer_all(statements).collect()
     assert time.monotonic() - started < 60

@@ -26,7 +26,8 @@ def url(spark):
 
 @pytest.mark.parametrize("connections, ranges", [(1, None), (4, None), (3, 50)])
 def test_every_row_is_read_once(spark, url, connections, ranges):
-    table = JdbcDatabase(spark, url, split_columns={"notes": "id"}, connections=connections, ranges=ranges).table("notes")
+    database = JdbcDatabase(spark, url, split_columns={"notes": "id"}, connections=connections, ranges=ranges)
+    table = database.table("notes")
     assert table.rdd.getNumPartitions() == connections
     assert_same_rows(records(table), [{"id": key, "note": note} for key, note in zip(IDS, NOTES)])
 
@@ -40,7 +41,7 @@ def test_ranges_share_the_work(spark, url):
 
 def test_tools_work_on_a_url(spark, url):
     inspector = Inspector(JdbcDatabase(spark, url), redact=True)
-    assert [row[1:3] for row in inspector.list_tables().collect()][:2] == [("dense", 100), ("notes", 10)]
+    assert [row[1:3] for row in inspector.list_tables("public").collect()][:2] == [("dense", 100), ("notes", 10)]
     answer = inspector.safe_select("SELECT note FROM notes WHERE id = 2")
     assert [row.note for row in answer.collect()] == ["[REDACTED:email]"] * 2
     assert "EqualTo(id,2)" in physical_plan(answer)
@@ -48,6 +49,21 @@ def test_tools_work_on_a_url(spark, url):
         inspector.scan("nobody")
 
 
+def test_descriptions_use_the_declared_keys(spark, url):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    for statement in (
+        "CREATE TABLE shop.invoices (yr INT NOT NULL, num INT NOT NULL, PRIMARY KEY (yr, num))",
+        "CREATE TABLE shop.items (id INT PRIMARY KEY, b INT, a INT, FOREIGN KEY (b, a) REFERENCES shop.invoices)",
+        "INSERT INTO shop.invoices VALUES (2025, 1)",
+        "INSERT INTO shop.items VALUES (1, 2025, 1), (2, NULL, NULL)",
+    ):
+        connection.createStatement().execute(statement)
+    connection.close()
+    inspector = Inspector(JdbcDatabase(spark, url, default_schema="SHOP"))
+    assert inspector.describe_table("INVOICES").first().primary_key == ["YR", "NUM"]
+    assert inspector.describe_table("ITEMS").first().foreign_keys == [("B,A", "SHOP.INVOICES", "YR,NUM", 0)]
+
+
 @pytest.mark.parametrize("address", [None, "", "http://example.org"])
 def test_a_usable_url_is_required(spark, address):
     with pytest.raises(ValueError, match="URL"):

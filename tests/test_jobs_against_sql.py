@@ -1,8 +1,10 @@
 """Every job that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import TABLE_SETS, assert_same_rows, records, run_sql, settings
 from veilframe.jobs import (
     catalog,
     catalog_sql,
@@ -101,6 +103,22 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def comparisons(request, spark):
+    """The selected jobs, already under way side by side: on tables this small, each mostly waits for its planning."""
+    folder = request.getfixturevalue(request.param)
+
+    def compare(job):
+        session = spark.newSession()
+        with settings(session, TABLE_SETS[request.param]):
+            assert_same_rows(records(job(session, folder)), run_sql(EXPECTED[job], folder))
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {case["job"]: pool.submit(compare, case["job"]) for case in cases if case["comparisons"] == request.param}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, any_tables, job):
-    assert_same_rows(records(job(spark, any_tables)), run_sql(EXPECTED[job], any_tables))
+def test_job_matches_sql(comparisons, job):
+    comparisons[job].result()

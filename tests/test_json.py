@@ -75,12 +75,12 @@ def test_webhook_redaction(spark, any_tables):
 
 
 def test_path_profile(spark, any_tables):
+    def spelled(path):
+        return "$" + "".join("[]" if step is None else f".{model.redact(step)}" for step in path)
+
     occurrences, payloads = Counter(), Counter()
     for document in documents(any_tables).values():
-        found = [
-            ("$" + "".join("[]" if step is None else f".{model.redact(step)}" for step in path), TYPES.get(type(value), "null"))
-            for path, value in model.walk(document)
-        ]
+        found = [(spelled(path), TYPES.get(type(value), "null")) for path, value in model.walk(document)]
         occurrences.update(found)
         payloads.update(set(found))
     actual = profiling.json_path_profile(spark, any_tables).collect()
@@ -114,7 +114,7 @@ def expected_charge(payload):
     payer = document.get("payer")
     flat = {name: document.get(name) for name in names[:4]}
     flat |= {name: payer.get(name[6:]) if isinstance(payer, dict) else None for name in names[4:]}
-    typed = all(value is None or type(value) is (int if name == "amount_cents" else str) for name, value in flat.items())
+    typed = all(type(value) in (type(None), int if name == "amount_cents" else str) for name, value in flat.items())
     if not (typed and isinstance(payer, dict | None) and -(2**63) <= (flat["amount_cents"] or 0) < 2**63):
         return {"outcome": "wrong_type", **dict.fromkeys(names)}
     return {"outcome": "loaded", **model.redact_document(flat)}

@@ -54,13 +54,15 @@ def test_held_out_labels_do_not_reach_the_model(spark, data_dir, tmp_path):
 
     rows = sorted((row["ticket_id"], row["body"], row["review_label"]) for row in stored(data_dir, "support_tickets"))
     first = scored(rows)
-    second = scored([(key, body, 1 - label if seen.held_out else label) for (key, body, label), seen in zip(rows, first)])
+    flipped = [(key, body, 1 - label if seen.held_out else label) for (key, body, label), seen in zip(rows, first)]
+    second = scored(flipped)
     assert [row.score for row in second] == pytest.approx([row.score for row in first], abs=1e-6)
 
 
 @pytest.mark.parametrize("labels", [[None, 7], [1, 1], [0, None]])
 def test_too_few_labels_still_give_scores(spark, tmp_path, labels):
-    table = small_table(spark, [(key, None, label) for key, label in enumerate(labels)], "id int, body string, label int")
+    rows = [(key, None, label) for key, label in enumerate(labels)]
+    table = small_table(spark, rows, "id int, body string, label int")
     scores = values(score_sensitivity(table, "id", ["body"], "label", str(tmp_path)).select("score"))
     assert len(scores) == 2 and all(0 <= score <= 1 for score in scores)
 

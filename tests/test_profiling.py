@@ -90,7 +90,8 @@ def test_declared_keys(spark, any_tables):
     expected = []
     for table_id, name in held.items():
         rows, own = stored(any_tables, name), [row for row in declared if row["table_id"] == table_id]
-        if key := [name for _, name in sorted((row["pk_position"], row["column_name"]) for row in own if row["pk_position"])]:
+        positions = {row["column_name"]: row["pk_position"] for row in own if row["pk_position"]}
+        if key := sorted(positions, key=positions.get):
             whole = {values for row in rows if None not in (values := tuple(row[part] for part in key))}
             counts = (len(rows), len(rows) - len(whole), len(rows) == len(whole))
             expected.append((f"public.{name}", "primary", ",".join(key), None, None, *counts))
@@ -150,6 +151,7 @@ def test_readable_sizes(spark):
 def test_check_digits_and_entropy(spark):
     # Made-up card numbers: valid, invalid, and valid in two other scripts.
     cards = ["4000 0000-0000 0002", "4000000000000003", "٤" + "٠" * 14 + "٢", "𝟜" + "𝟘" * 14 + "𝟚"]
-    assert values(small_table(spark, zip(cards), "n string").select(passes_luhn(F.col("n")))) == [True, False, True, True]
+    valid = small_table(spark, zip(cards), "n string").select(passes_luhn(F.col("n")))
+    assert values(valid) == [True, False, True, True]
     texts = small_table(spark, zip(["aaaa", "aAbB", "aabc"]), "t string")
     assert values(texts.select(character_entropy(F.col("t")))) == pytest.approx([0, 2, 1.5])

@@ -66,7 +66,7 @@ def test_check_agrees_with_the_plain_version_on_jumbled_text(spark):
 
 def test_quoting_audit_agrees_with_the_plain_version_on_jumbled_text(spark):
     texts = jumbles()
-    reasons = {place: (model.judge(text)[0], model.judge(model.hide_quoted(text))[0]) for place, text in enumerate(texts)}
+    reasons = dict(enumerate((model.judge(text)[0], model.judge(model.hide_quoted(text))[0]) for text in texts))
     expected = {place: pair for place, pair in reasons.items() if pair.count(None) == 1}
     found = quoting_misjudgements(log_of(spark, texts)).collect()
     assert {row.statement_id: (row.plain_reason, row.quoted_reason) for row in found} == expected
@@ -98,10 +98,10 @@ def test_bypasses(spark):
 
 
 def test_retries_reach_across_blocks_of_one_long_session(spark):
-    start = datetime(2025, 3, 1)
+    start, tick = datetime(2025, 3, 1), timedelta(microseconds=700)
     accepted = {100, 4000}
     rows = [
-        (number, 1, "ada", start + timedelta(microseconds=700 * (number // 3)), "TABLE t" if number in accepted else "DROP", 1)
+        (number, 1, "ada", start + number // 3 * tick, "TABLE t" if number in accepted else "DROP", 1)
         for number in range(5000)
     ]
     with settings(spark, AS_IF_LARGE):

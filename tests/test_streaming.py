@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, records, run_sql, stored
 from veilframe.jobs import delivery_sql, streams, streams_sql
 from veilframe.plans.shaping import small_table
 from veilframe.sources.files import Files
-from veilframe.streaming.logs import LOG_SCHEMA, RedactedLog
+from veilframe.streaming.logs import LOG_SCHEMA, HourlyExposure, RedactedLog
 from veilframe.streaming.runner import arriving_files
 from veilframe.streaming.statements import STATEMENT_SCHEMA
 
@@ -54,7 +54,8 @@ def test_shuffled_arrival_with_a_replayed_batch(spark, data_dir, tmp_path, job):
     pq.write_table(pq.read_table(f"{data_dir}/app_customers.parquet"), inbox / "app_customers.parquet")
     table = pq.read_table(f"{data_dir}/{name}.parquet")
     order = random.Random(4).sample(range(len(table)), len(table))
-    assert job(spark, str(inbox), str(target)).count() == (0 if name != "customer_changes" else len(stored(inbox, "app_customers")))
+    before_any_arrival = len(stored(inbox, "app_customers")) if name == "customer_changes" else 0
+    assert job(spark, str(inbox), str(target)).count() == before_any_arrival
     for part in range(3):
         pq.write_table(table.take(order[part::3]), inbox / f"{name}.parquet" / f"{part}.parquet")
         result = job(spark, str(inbox), str(target))
@@ -106,3 +107,16 @@ def test_a_running_stream_keeps_only_ids_and_leaves_the_session_alone(spark, odd
     state = spark.read.format("statestore").load(f"{tmp_path}/_progress/lines")
     assert state.schema["key"].dataType.names == ["log_id"] and "string" not in state.schema.simpleString()
     assert spark.conf.getAll == before
+
+
+def test_a_horizon_bounds_the_state_and_drops_no_late_row(spark, tmp_path):
+    hours = HourlyExposure(spark, f"{tmp_path}/target")
+    for year in (2025, 2010, 1995):
+        line = (year, datetime(year, 3, 1), "mail", "INFO", 1, "to ada@example.org")
+        small_table(spark, [line, line], LOG_SCHEMA).write.mode("append").parquet(f"{tmp_path}/inbox")
+        lines = arriving_files(spark, f"{tmp_path}/inbox", LOG_SCHEMA)
+        hours.follow(lines, repeats_within="1 millisecond").awaitTermination()
+    counted = sorted((row.hour_start.year, row.log_lines) for row in hours.read().collect())
+    assert counted == [(1995, 1), (2010, 1), (2025, 1)]
+    remembered = spark.read.format("statestore").option("operatorId", 1).load(f"{tmp_path}/target/_progress/hours")
+    assert [row.key.log_id for row in remembered.collect()] == [1995]

@@ -43,7 +43,9 @@ def test_secret_columns_of_every_type(spark):
 def test_nested_values_keep_their_shape(spark):
     row = redacted(
         spark,
-        """named_struct('mail', 'a@b.co', 'door', named_struct('secret', 7), 'gone', CAST(NULL AS STRUCT<pwd: STRING>)) AS contact,
+        """named_struct(
+            'mail', 'a@b.co', 'door', named_struct('secret', 7), 'gone', CAST(NULL AS STRUCT<pwd: STRING>)
+        ) AS contact,
         array('plain', 'a@b.co', NULL) AS tokens,
         array(array(named_struct('token', true, 'n', 1), NULL), array()) AS devices,
         map('a@b.co', 'a@b.co', 'PWD', 'x', 'token', '') AS attrs,

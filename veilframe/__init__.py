@@ -3,11 +3,11 @@
 from veilframe.functions.json_documents import redact_json
 from veilframe.functions.rules import KINDS, RULES, rules_of
 from veilframe.functions.text import redact_text
-from veilframe.inspector import ForeignKey, Inspector, Reply
+from veilframe.inspector import Inspector, Reply
 from veilframe.operators.redaction import mask_secret_columns, redact_if, redact_table
 from veilframe.plans.guarded import NotAQuery, UnsafeStatement
 from veilframe.session import build_session
-from veilframe.sources.databases import ParquetFolder, SparkCatalog
+from veilframe.sources.databases import ForeignKey, ParquetFolder, SparkCatalog
 from veilframe.sources.jdbc import JdbcDatabase
 
 __all__ = [

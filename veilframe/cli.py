@@ -11,14 +11,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe import limits
-from veilframe.inspector import ForeignKey, Inspector
+from veilframe.inspector import Inspector
 from veilframe.operators.publishing import publish_redacted
 from veilframe.session import build_session
-from veilframe.sources.databases import Database, ParquetFolder, SparkCatalog, UnknownTable
+from veilframe.sources.databases import Database, ForeignKey, ParquetFolder, SparkCatalog, UnknownTable
 from veilframe.sources.jdbc import JdbcDatabase
 from veilframe.sources.json_lines import json_rows, write_json_lines
 
-_JOB_MODULES = "inspection user_queries redaction delivery sampling profiling catalog exposure statements streams learning"
+_JOB_MODULES = (
+    "inspection user_queries redaction delivery sampling profiling catalog exposure statements streams learning"
+)
 _PREVIEW_ROWS = 20
 
 
@@ -68,9 +70,10 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("tables", _tables, policy).add_argument("--schema")
+    add("columns", _columns, policy, "table")
     describe = add("describe", _describe, policy, "table")
-    describe.add_argument("--primary-key", type=lambda text: text.split(","), default=[], metavar="A,B")
-    describe.add_argument("--foreign-key", type=_foreign_key, action="append", default=[], metavar="A,B:TABLE:C,D")
+    describe.add_argument("--primary-key", type=lambda text: text.split(","), metavar="A,B")
+    describe.add_argument("--foreign-key", type=_foreign_key, action="append", metavar="A,B:TABLE:C,D")
     describe.add_argument("--sample-size", type=int, default=limits.HEAD_SIZE)
     add("sample", _sample, policy, "table").add_argument("--limit", type=int, default=limits.SAMPLE_LIMIT)
     add("select", _select, policy, "sql")
@@ -89,6 +92,11 @@ def _tables(arguments: argparse.Namespace) -> None:
     _print_rows(_inspector(arguments).list_tables(arguments.schema))
 
 
+def _columns(arguments: argparse.Namespace) -> None:
+    """Show what a table declares about its columns."""
+    _print_rows(_inspector(arguments).list_columns(arguments.table))
+
+
 def _describe(arguments: argparse.Namespace) -> None:
     """Describe a table and check its keys."""
     keys = arguments.primary_key, arguments.foreign_key

@@ -4,11 +4,10 @@ import json
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe import limits
@@ -25,8 +24,7 @@ from veilframe.plans.deadline import deadline
 from veilframe.plans.explain import plan_steps
 from veilframe.plans.guarded import NotAQuery, UnsafeStatement, read_only_query
 from veilframe.plans.shaping import concurrently, small_table
-from veilframe.plans.workspace import pin
-from veilframe.sources.databases import Database
+from veilframe.sources.databases import Database, ForeignKey
 from veilframe.sources.json_lines import json_rows
 from veilframe.sources.versions import VersionedFolder
 
@@ -38,19 +36,10 @@ _REFUSALS = {
 }
 
 
-class ForeignKey(NamedTuple):
-    """``columns`` of a table point, by position, to ``to_columns`` of ``to_table``."""
-
-    columns: Sequence[str]
-    to_table: str
-    to_columns: Sequence[str]
-
-
 @dataclass(frozen=True)
 class Reply:
-    """A result that has been computed, at most ``max_rows`` long, as a table and as JSON objects."""
+    """A result that has been computed, at most ``max_rows`` long, as JSON objects."""
 
-    rows: DataFrame
     objects: Sequence[str]
     max_rows: int
 
@@ -67,9 +56,9 @@ class Reply:
         rows = ",\n".join(self.objects)
         return f'{{"row_count": {self.row_count}, "rows": [\n{rows}\n], "truncated": {json.dumps(self.truncated)}}}\n'
 
-    def write(self, target: str) -> str:
+    def write(self, spark: SparkSession, target: str) -> str:
         """Write the reply as the current version of ``target``, and return the file's path."""
-        return VersionedFolder(self.rows.sparkSession, target).write_document("reply.json", self.to_json())
+        return VersionedFolder(spark, target).write_document("reply.json", self.to_json())
 
 
 @dataclass(frozen=True)
@@ -108,12 +97,18 @@ class Inspector:
     def describe_table(
         self,
         table: str,
-        primary_key: Sequence[str] = (),
-        foreign_keys: Sequence[ForeignKey] = (),
+        primary_key: Sequence[str] | None = None,
+        foreign_keys: Sequence[ForeignKey] | None = None,
         sample_size: int = limits.HEAD_SIZE,
     ) -> DataFrame:
-        """One record with the table's columns, how well the given keys hold, and a few of its rows."""
-        name, parent_names = self._full_name(table), [self._full_name(key.to_table) for key in foreign_keys]
+        """One record with the table's columns, how well its keys hold, and a few of its rows.
+
+        Keys that are not given are those that the database declares.
+        """
+        name = self._full_name(table)
+        primary_key = self.database.primary_key(name) if primary_key is None else primary_key
+        foreign_keys = self.database.foreign_keys(name) if foreign_keys is None else foreign_keys
+        parent_names = [self._full_name(key.to_table) for key in foreign_keys]
         tables = self.database.tables(name, *parent_names)
         parents = [
             (parent, Parent(key.columns, tables[parent], key.to_columns))
@@ -140,10 +135,9 @@ class Inspector:
         return self._scrubbed(plan_steps(self._query(sql)), "details")
 
     def fetch(self, rows: DataFrame) -> Reply:
-        """Compute a sample or a query result once, within the row cap and the time limit."""
+        """Compute a sample or a query result within the time limit. A scan stops once it has filled the row cap."""
         with deadline(self.database.spark, self.timeout_ms):
-            computed = pin(rows.limit(self.max_rows))
-        return Reply(computed, [row.json for row in json_rows(computed).collect()], self.max_rows)
+            return Reply([row.json for row in json_rows(rows).take(self.max_rows)], self.max_rows)
 
     def answer_all(self, statements: Sequence[str]) -> DataFrame:
         """Run a batch of statements side by side, and report each as ``ok``, ``rejected`` or ``error``."""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from veilframe.jobs.inputs import read_all_texts, read_table, read_tables, read_texts
+from veilframe.jobs.inputs import APPLICATION_TABLES, read_all_texts, read_table, read_tables, read_texts
 from veilframe.operators.ingest import PayloadStore
 from veilframe.operators.mirror import RedactedMirror
 from veilframe.operators.publishing import publish_redacted
@@ -15,7 +15,6 @@ from veilframe.plans.shaping import spread
 from veilframe.plans.workspace import new_folder
 from veilframe.sources.json_lines import read_json_lines, write_json_lines
 
-APPLICATION_TABLES = ("app_customers", "accounts", "profiles", "payments", "support_tickets", "webhooks", "app_logs")
 JSON_COLUMNS = {"webhooks": ["payload"]}
 CHARGE_SCHEMA = (
     "ref string, amount_cents bigint, currency string, client_secret string, "

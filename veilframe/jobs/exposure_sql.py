@@ -54,8 +54,8 @@ FROM app_customers LEFT JOIN found ON id = found.customer_id GROUP BY id
 """
 
 _FOUND_KEYS = union(
-    f"SELECT source, seen_at, '{rule.kind}' AS kind, unnest({rule.found(redacted('raw', VENDOR_RULES[:place]))}) AS key "
-    "FROM texts"
+    f"SELECT source, seen_at, '{rule.kind}' AS kind, "
+    f"unnest({rule.found(redacted('raw', VENDOR_RULES[:place]))}) AS key FROM texts"
     for place, rule in enumerate(VENDOR_RULES)
 )
 
@@ -139,7 +139,9 @@ WITH cards AS (
     FROM (SELECT service, unnest({rules_of("credit_card")[0].found("message")}) AS card FROM {_LINES})
 ), sums AS (
     SELECT service,
-        list_sum(list_transform(digits, lambda digit, place: if(place % 2 = 1, digit, 2 * digit % 10 + digit // 5))) AS total
+        list_sum(list_transform(
+            digits, lambda digit, place: if(place % 2 = 1, digit, 2 * digit % 10 + digit // 5)
+        )) AS total
     FROM cards
 )
 SELECT service, count(*) AS matches, count(*) FILTER (total % 10 = 0) AS valid_matches,

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe import limits
-from veilframe.inspector import ForeignKey, Inspector
-from veilframe.jobs.inputs import read_texts
+from veilframe.inspector import Inspector
+from veilframe.jobs.inputs import APPLICATION_TABLES, read_table, read_texts
 from veilframe.operators.tool_calls import validate_calls
 from veilframe.plans.workspace import new_folder, pin
-from veilframe.sources.databases import ParquetFolder
+from veilframe.sources.databases import ForeignKey, ParquetFolder
 from veilframe.sources.json_lines import write_json_lines
 
 
 def list_tables(spark: SparkSession, data_dir: str, target: str | None = None, schema: str | None = None) -> DataFrame:
     """List the catalog's relations, counting those that were never measured, and write the listing as JSON."""
-    database = ParquetFolder(spark, data_dir)
-    listing = pin(Inspector(database).list_tables(schema, database.table("catalog_tables")))
+    inspector = Inspector(ParquetFolder(spark, data_dir, only=APPLICATION_TABLES))
+    listing = pin(inspector.list_tables(schema, read_table(spark, data_dir, "catalog_tables")))
     write_json_lines(listing, target or new_folder(spark, "listing"))
     return listing
 
@@ -43,9 +43,9 @@ def sample_rows(
 ) -> DataFrame:
     """Draw a redacted, uniform random sample of a table, and write it as JSON."""
     inspector = Inspector(ParquetFolder(spark, data_dir), redact=True)
-    reply = inspector.fetch(inspector.sample_rows(table, limit))
-    reply.write(target or new_folder(spark, "sample"))
-    return reply.rows
+    sample = pin(inspector.sample_rows(table, limit))
+    inspector.fetch(sample).write(spark, target or new_folder(spark, "sample"))
+    return sample
 
 
 def scan_named_table(spark: SparkSession, data_dir: str, table: str = "public.payments") -> DataFrame:

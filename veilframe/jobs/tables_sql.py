@@ -46,4 +46,5 @@ def redacted_cells(*tables: str) -> str:
         for table in tables
         for name in TEXT_COLUMNS[table]
     )
-    return f"(SELECT *, if(column_name IN {_SECRET_TEXT}, {masked_text('raw')}, {redacted('raw')}) AS value FROM ({cells}))"
+    value = f"if(column_name IN {_SECRET_TEXT}, {masked_text('raw')}, {redacted('raw')})"
+    return f"(SELECT *, {value} AS value FROM ({cells}))"

@@ -129,9 +129,10 @@ GUARD_DRILL = (
 def safe_select(spark: SparkSession, data_dir: str, target: str | None = None, sql: str = FAILED_PAYMENTS) -> DataFrame:
     """Answer one statement and write the reply as JSON. Each row also shows ``row_count`` and ``truncated``."""
     inspector = _inspector(spark, data_dir)
-    reply = inspector.fetch(inspector.safe_select(sql))
-    reply.write(target or new_folder(spark, "reply"))
-    return reply.rows.select(
+    rows = pin(inspector.safe_select(sql))
+    reply = inspector.fetch(rows)
+    reply.write(spark, target or new_folder(spark, "reply"))
+    return rows.select(
         "*", F.lit(reply.row_count).cast("bigint").alias("row_count"), F.lit(reply.truncated).alias("truncated")
     )
 

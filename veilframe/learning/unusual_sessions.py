@@ -34,7 +34,8 @@ def rank_sessions(log: DataFrame) -> DataFrame:
         usual = elsewhere / (F.col("user_statements") - F.col("statements") + strength)
         compared = compared.withColumn(f"usual_{habit}_share", usual)
     probing, paging = F.col("probing_score"), F.col("paging_score")
-    finding = F.when(F.greatest(probing, paging) >= UNUSUAL_SCORE, F.when(probing >= paging, "probing").otherwise("paging"))
+    stronger = F.when(probing >= paging, "probing").otherwise("paging")
+    finding = F.when(F.greatest(probing, paging) >= UNUSUAL_SCORE, stronger)
     scored = compared.select(
         "session_id",
         "db_user",

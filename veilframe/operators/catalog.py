@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 LISTED_KINDS = ("r", "p", "v", "m")
 SYSTEM_SCHEMAS = ("pg_catalog", "information_schema")
 
+_INVENTORY = "table_name string, row_count bigint, column_count int, total_bytes bigint"
 _UNREADABLE = (InvalidTableName, UnknownTable, PySparkException, Py4JJavaError)
 
 
@@ -30,8 +31,7 @@ def table_inventory(database: Database, names: list[str] | None = None) -> DataF
 
     def measure(name: str) -> tuple[str, int | None, int | None, int | None]:
         try:
-            table = database.table(name)
-            return name, table.count(), len(table.columns), database.stored_bytes(table)
+            return name, *database.measure(name)
         except _UNREADABLE as error:
             log.warning("Cannot read table %s: %s", name, type(error).__name__)
             return name, None, None, None
@@ -39,7 +39,7 @@ def table_inventory(database: Database, names: list[str] | None = None) -> DataF
     if names is None:
         names = [str(name) for name in database.table_names()]
     rows = concurrently(database.spark, measure, sorted(names))
-    return small_table(database.spark, rows, "table_name string, row_count bigint, column_count int, total_bytes bigint")
+    return small_table(database.spark, rows, _INVENTORY)
 
 
 def listed(relations: DataFrame) -> DataFrame:

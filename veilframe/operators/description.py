@@ -12,7 +12,8 @@ from veilframe.sources.json_lines import json_rows
 
 _FACTS = (
     "null_key_rows bigint, duplicated_keys bigint, "
-    "link struct<place: int, entry: struct<from_column: string, to_table: string, to_column: string, orphan_rows: bigint>>"
+    "link struct<place: int, "
+    "entry: struct<from_column: string, to_table: string, to_column: string, orphan_rows: bigint>>"
 )
 
 

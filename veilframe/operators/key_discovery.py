@@ -36,8 +36,9 @@ def minimal_keys(df: DataFrame, max_width: int = 2, trial_rows: int = _TRIAL_ROW
     row_count, *filled = df.selectExpr("count(*)", *[f"count({sql_name(name)})" for name in names]).first()
     complete = [name for name, values in zip(names, filled) if values == row_count > 0]
     untested = [key for width in range(1, max_width + 1) for key in combinations(complete, width)]
-    if row_count > 10 * trial_rows:
-        untested = _without_repeats(df.limit(trial_rows), untested)
+    if untested and row_count > 10 * trial_rows:
+        trial = df.select(*map(column, complete))
+        untested = _without_repeats(df.sparkSession.createDataFrame(trial.take(trial_rows), trial.schema), untested)
     keys: list[ColumnSet] = []
     for width in range(1, max_width + 1):
         minimal = [key for key in untested if len(key) == width and not any(set(known) < set(key) for known in keys)]
@@ -69,7 +70,8 @@ def candidate_foreign_keys(
     No pair of columns is joined. One grouping by value marks, with a bit per column, where each value occurs, and
     every pair's count is read from those marks. The columns must be of comparable types.
     """
-    places = {place: divmod(number, _BITS_PER_WORD) for number, place in enumerate(dict.fromkeys([*children, *parents]))}
+    involved = dict.fromkeys([*children, *parents])
+    places = {place: divmod(number, _BITS_PER_WORD) for number, place in enumerate(involved)}
 
     def values_of(table: str) -> DataFrame:
         cells = [
@@ -95,7 +97,8 @@ def candidate_foreign_keys(
         raise ValueError("No child column has a parent in another table")
     words = sorted({word for word, _ in places.values()})
     values = union_all(map(values_of, dict.fromkeys(table for table, _ in places))).where("value IS NOT NULL")
-    marks = values.groupBy("value").agg(*[F.expr(f"bit_or(if(word = {word}, bit, 0L)) AS marks{word}") for word in words])
+    bits = [F.expr(f"bit_or(if(word = {word}, bit, 0L)) AS marks{word}") for word in words]
+    marks = values.groupBy("value").agg(*bits)
     return marks.selectExpr(f"inline_outer(array({', '.join(pairs)}))").selectExpr(
         "*",
         "try_divide(matched_values, distinct_values) AS containment",

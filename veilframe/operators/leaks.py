@@ -55,7 +55,9 @@ def leaked_key_owners(logs: DataFrame, stored_keys: DataFrame, kind: str) -> Dat
     lines = logs.select("log_id", "logged_at", "customer_id", found).distinct()
     per_subject = lines.groupBy("key", "customer_id").agg(F.count("*").alias("lines"), *_seen("logged_at"))
     per_key = per_subject.groupBy("key").agg(
-        F.sum("lines").alias("log_lines"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        F.sum("lines").alias("log_lines"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     owners = stored_keys.toDF("customer_id", "key").where("key IS NOT NULL")
     leaked = look_up(owners, per_key, ["key"], spread_by="customer_id", how="inner")

@@ -16,7 +16,8 @@ def rule_shadowing(df: DataFrame, text: str) -> DataFrame:
     """Per rule: its matches alone on the raw text, its matches inside the chain, and the rows with one of those."""
     raw = column(text)
     suspects = evaluate_once(df.select(raw), _suspect=may_match(raw)).where("_suspect")
-    counted = suspects.select(match_counts(raw).alias("alone"), trace_redaction(raw)["removed"]["rule_no"].alias("fired"))
+    fired = trace_redaction(raw)["removed"]["rule_no"]
+    counted = suspects.select(match_counts(raw).alias("alone"), fired.alias("fired"))
     per_row = counted.select(F.posexplode_outer("alone"), "fired").selectExpr(
         "pos + 1 AS rule_no", "col AS alone", "size(fired) - size(array_remove(fired, pos + 1)) AS in_chain"
     )

@@ -46,9 +46,9 @@ def drawn_keys(df: DataFrame, key: str, size: int, seed: int) -> list[object]:
     order = [draw(F.col("key"), seed), "key"]
     room = 4 * size
     lowest = keys.orderBy(*order).limit(room).collect()
-    if len(lowest) == room and len({str(row) for row in lowest}) < size:
+    if len(lowest) == room and len(set(lowest)) < size:
         lowest = keys.distinct().orderBy(*order).limit(size).collect()
-    return list({str(row): row.key for row in lowest}.values())[:size]
+    return list(dict.fromkeys(row.key for row in lowest))[:size]
 
 
 def keyed_sample(

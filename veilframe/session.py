@@ -10,7 +10,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Users' statements cannot be salted for them, so a skewed join is split even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column expression doubles the time it takes to build a wide plan.
+    # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The web page would show users' statements, with the personal data in their literals.
     "spark.ui.enabled": "false",

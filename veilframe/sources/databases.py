@@ -1,7 +1,9 @@
 """Sets of named tables. Every name is checked before anything is read."""
 
 import json
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from veilframe.functions.quoting import sql_name
 from veilframe.plans.shaping import concurrently, estimated_bytes, small_table
 from veilframe.sources.files import Files
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 class UnknownTable(LookupError):
     """The name is well formed, but the database has no such table."""
@@ -22,6 +26,14 @@ class Statistics(NamedTuple):
     comment: str | None = None
 
 
+class ForeignKey(NamedTuple):
+    """``columns`` of a table point, by position, to ``to_columns`` of ``to_table``."""
+
+    columns: Sequence[str]
+    to_table: str
+    to_columns: Sequence[str]
+
+
 class Database(ABC):
     """Tables that are read by ``schema.table`` or by a bare name."""
 
@@ -68,33 +80,44 @@ class Database(ABC):
         """Several tables by name, opened side by side."""
         return dict(zip(names, concurrently(self.spark, self.table, names)))
 
-    def stored_bytes(self, table: DataFrame) -> int | None:
-        """The size of the data files behind one of this database's tables, if it has any."""
+    def measure(self, name: str) -> tuple[int, int, int | None]:
+        """A table's exact rows, its columns, and the bytes of its data files if it has any."""
+        table = self.table(name)
         size = estimated_bytes(table)
-        return size if size < 2**63 - 1 else None
+        return table.count(), len(table.columns), size if size < _UNKNOWN_SIZE else None
+
+    def primary_key(self, name: str) -> Sequence[str]:
+        """The columns of the primary key that the table declares; none where keys cannot be declared."""
+        return ()
+
+    def foreign_keys(self, name: str) -> Sequence[ForeignKey]:
+        """The foreign keys that the table declares."""
+        return ()
 
 
 class ParquetFolder(Database):
     """``<folder>/<table>.parquet`` is a table of the default schema, ``<folder>/<schema>/<table>.parquet`` of another.
 
-    A table is one file or a folder of files.
+    A table is one file or a folder of files. With ``only``, all other tables in the folder are hidden.
     """
 
     _SUFFIX = ".parquet"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, only: Collection[str] | None = None):
         super().__init__(spark)
+        self._only = None if only is None else set(map(TableName.parse, only))
         self.folder = str(folder).rstrip("/")
         self._files = Files(spark, self.folder)
 
     def table_names(self) -> list[TableName]:
-        others = [name for name in self._files.names(self.folder) if not name.endswith(self._SUFFIX)]
-        return sorted(
+        others = [name for name in self._files.names(self.folder) if re.fullmatch(r"[^\W_]\w*", name)]
+        found = [
             TableName(schema, name.removesuffix(self._SUFFIX))
             for schema in {self.default_schema, *others}
             for name in self._files.names(self._schema_folder(schema))
-            if name.endswith(self._SUFFIX) and not schema.startswith(("_", "."))
-        )
+            if name.endswith(self._SUFFIX)
+        ]
+        return sorted(filter(self._is_shown, found))
 
     def path(self, name: str) -> str:
         """Where the named table is stored."""
@@ -106,8 +129,11 @@ class ParquetFolder(Database):
     def _path(self, name: TableName) -> str:
         return f"{self._schema_folder(name.schema)}/{name.table}{self._SUFFIX}"
 
+    def _is_shown(self, name: TableName) -> bool:
+        return self._only is None or name in self._only
+
     def _has(self, name: TableName) -> bool:
-        return self._files.exists(self._path(name))
+        return self._is_shown(name) and self._files.exists(self._path(name))
 
     def _statistics(self, name: TableName) -> Statistics:
         return Statistics(total_bytes=self._files.size(self._path(name)))

@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from veilframe.functions.text import marker_kinds, redact_text, tally_kinds
 from veilframe.operators.redaction import redact_table
 from veilframe.plans.shaping import evaluate_once
-from veilframe.streaming.runner import Totals, append_rows
+from veilframe.streaming.runner import Totals, append_rows, without_repeats
 
-LOG_SCHEMA = "log_id bigint, logged_at timestamp_ntz, service string, severity string, customer_id bigint, message string"
+LOG_SCHEMA = (
+    "log_id bigint, logged_at timestamp_ntz, service string, severity string, customer_id bigint, message string"
+)
 
 
 class RedactedLog:
@@ -18,8 +20,9 @@ class RedactedLog:
     def __init__(self, spark: SparkSession, target: str):
         self._spark, self._target = spark, target
 
-    def follow(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return append_rows(redact_table(lines.dropDuplicates(["log_id"])), self._target, "lines", every)
+    def follow(self, lines: DataFrame, every: str | None = None, repeats_within: str | None = None) -> StreamingQuery:
+        distinct = without_repeats(lines, "log_id", repeats_within)
+        return append_rows(redact_table(distinct), self._target, "lines", every)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(LOG_SCHEMA).parquet(f"{self._target}/lines")
@@ -33,13 +36,13 @@ class HourlyExposure:
     def __init__(self, spark: SparkSession, target: str):
         self._totals = Totals(spark, target, "hours", self._KEY)
 
-    def follow(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, lines: DataFrame, every: str | None = None, repeats_within: str | None = None) -> StreamingQuery:
         hour = F.expr("CAST(CAST(logged_at AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(logged_at))")
         timed = lines.where("logged_at IS NOT NULL")
         marked = evaluate_once(timed, kinds=marker_kinds(redact_text(F.col("message"))))
         # Clean lines leave before repeats are dropped, so they cost neither a shuffle nor state.
         exposed = marked.where(F.size("kinds") > 0).select("log_id", hour.alias("hour_start"), "service", "kinds")
-        tallies = exposed.dropDuplicates(["log_id"]).select("*", F.inline(tally_kinds(F.col("kinds"))))
+        tallies = without_repeats(exposed, "log_id", repeats_within).select("*", F.inline(tally_kinds(F.col("kinds"))))
         counts = tallies.groupBy(*self._KEY).agg(F.sum("markers").alias("markers"), F.count("*").alias("log_lines"))
         return self._totals.follow(counts, every)
 

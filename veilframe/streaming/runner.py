@@ -1,8 +1,8 @@
 """Reading arriving files, and starting queries that resume where they stopped.
 
 Every stream takes ``every``, a trigger interval such as ``"1 minute"``. Without it, the stream works off what has
-arrived and ends, which suits a scheduler. No stream sets a watermark, because late rows must count however late they
-are; the state is therefore kept in RocksDB, where it can outgrow memory.
+arrived and ends, which suits a scheduler. No stream sets a watermark on event time, because late rows must count
+however late they are; the state is therefore kept in RocksDB, where it can outgrow memory.
 """
 
 import re
@@ -43,6 +43,18 @@ def arriving_files(
     return reader.parquet(path)
 
 
+def without_repeats(rows: DataFrame, key: str, within: str | None) -> DataFrame:
+    """Each key's first row.
+
+    If the source only ever repeats a row ``within`` some time of its arrival, such as ``"7 days"``, keys are forgotten
+    after that and the state stays bounded. The clock is that of arrival, so no row is ever dropped for being late.
+    """
+    if within is None:
+        return rows.dropDuplicates([key])
+    stamped = rows.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", within)
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("_arrived_at")
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Start a query that saves its progress in the given folder."""
     writer = writer.option("checkpointLocation", progress)

@@ -11,7 +11,7 @@ from veilframe.functions.text import redact_text
 from veilframe.operators.statement_audit import classify
 from veilframe.plans.shaping import small_table, union_all
 from veilframe.sources.files import Files
-from veilframe.streaming.runner import Totals, start
+from veilframe.streaming.runner import Totals, start, without_repeats
 
 STATEMENT_SCHEMA = (
     "statement_id bigint, session_id bigint, db_user string, issued_at timestamp_ntz, sql_text string, duration_ms int"
@@ -28,8 +28,8 @@ class StatementGate:
         self._spark, self._target = spark, target
         self._files = Files(spark, target)
 
-    def follow(self, statements: DataFrame, every: str | None = None) -> StreamingQuery:
-        routed = classify(statements.dropDuplicates(["statement_id"])).select(
+    def follow(self, log: DataFrame, every: str | None = None, repeats_within: str | None = None) -> StreamingQuery:
+        routed = classify(without_repeats(log, "statement_id", repeats_within)).select(
             "statement_id",
             F.when(F.col("is_read_only"), "accepted").otherwise("rejected").alias("destination"),
             "reason",
@@ -73,9 +73,10 @@ class RejectionBursts:
         self._gap_micros = gap_seconds * 1_000_000
         self._slots = Totals(spark, target, f"slots_of_{gap_seconds}s", ["db_user", "slot"])
 
-    def follow(self, statements: DataFrame, every: str | None = None) -> StreamingQuery:
-        refused = classify(statements.where("db_user IS NOT NULL")).where("NOT is_read_only")
-        distinct = refused.select("statement_id", "db_user", "issued_at").dropDuplicates(["statement_id"])
+    def follow(self, log: DataFrame, every: str | None = None, repeats_within: str | None = None) -> StreamingQuery:
+        refused = classify(log.where("db_user IS NOT NULL")).where("NOT is_read_only")
+        refused = refused.select("statement_id", "db_user", "issued_at")
+        distinct = without_repeats(refused, "statement_id", repeats_within)
         micros = micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("issued_at"))
         slot = micros - F.pmod(micros, F.lit(self._gap_micros))
         slots = distinct.groupBy("db_user", slot.alias("slot")).agg(
@@ -88,6 +89,8 @@ class RejectionBursts:
         opens = micros_between(F.lag("last_at").over(in_time), F.col("first_at")) > self._gap_micros
         numbered = self._slots.read().withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_time))
         bursts = numbered.groupBy("db_user", "burst").agg(
-            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("rejections").alias("rejections")
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("rejections").alias("rejections"),
         )
         return bursts.where(F.col("rejections") >= min_rejections).drop("burst")
