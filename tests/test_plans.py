@@ -62,6 +62,14 @@ def test_log_messages_are_read_once(spark, data_dir, job):
         assert len(re.findall(r"FileScan parquet \[[^]]*message", final_plan(job(spark, data_dir)))) == 1
 
 
+def test_raw_payments_are_never_shuffled_by_customer_alone(spark, data_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(user_queries.capped_subquery(spark, data_dir))
+    above_scans = re.split(r"FileScan parquet \[payment_id", plan)[:-1]
+    first_shuffles = [re.findall("Exchange hashpartitioning.*", part)[-1] for part in above_scans]
+    assert len(first_shuffles) == 2 and all(re.search("slice|payment_id", shuffle) for shuffle in first_shuffles)
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key, how):

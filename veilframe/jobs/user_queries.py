@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.inspector import Inspector
-from veilframe.plans.workspace import new_folder
+from veilframe.plans.workspace import new_folder, pin
 from veilframe.sources.databases import ParquetFolder
 
 FAILED_PAYMENTS = """
@@ -68,18 +68,19 @@ ORDER BY email, customer_id
 """
 
 # A customer's payments are cut into slices, each of which gets the customer's totals, so no join meets a hot key.
+# Tickets are matched to the aggregate ``payer``, because a match on a grouping column is pushed down to the payments.
 LARGE_PAYMENTS_WITHOUT_TICKET = """
 WITH sliced AS (
     SELECT *, pmod(hash(payment_id), 4096) AS slice FROM payments WHERE amount IS NOT NULL
 ), totals AS (
-    SELECT customer_id, currency, slice,
+    SELECT customer_id, currency, slice, max(customer_id) AS payer,
         sum(sum(amount)) OVER (PARTITION BY customer_id, currency) AS total,
         sum(count(*)) OVER (PARTITION BY customer_id, currency) AS payments
     FROM sliced GROUP BY customer_id, currency, slice
 ), without_ticket AS (
     SELECT * FROM totals WHERE NOT EXISTS (
         SELECT 1 FROM (SELECT DISTINCT customer_id FROM support_tickets) AS ticket
-        WHERE ticket.customer_id = totals.customer_id
+        WHERE ticket.customer_id = totals.payer
     )
 )
 SELECT payment_id, customer_id, amount, currency, email

@@ -23,7 +23,9 @@ class PayloadStore:
         fresh = deliveries.select(self._key, self._payload).dropDuplicates([self._key])
         if stored := self._parts(self._loaded) + self._parts(self._quarantine):
             keys = self._spark.read.schema(fresh.select(self._key).schema).parquet(*stored)
-            fresh = fresh.join(keys, self._key, "left_anti")
+            # Spark would move an anti join ahead of dropping the repeats, and send all copies of a key to one task.
+            fresh = fresh.join(keys.withColumn("_stored", F.lit(True)), self._key, "left")
+            fresh = fresh.where("_stored IS NULL").drop("_stored")
         parsed = store(parse_payloads(fresh, self._payload, self._declared), "ingest")
         loaded = F.col("outcome") == LOADED
         additions = {
