@@ -20,6 +20,7 @@ def run(spark, capsys):
 
 def test_inspection_commands(run, data_dir):
     assert "app_logs" in [json.loads(line)["table_name"] for line in run("tables", data_dir).splitlines()]
+    assert len(run("columns", data_dir, "accounts").splitlines()) == 17
     keys = ["--primary-key", "account_id", "--foreign-key", "customer_id:app_customers:id"]
     assert json.loads(run("describe", data_dir, "accounts", *keys))["duplicated_keys"] == 0
     assert json.loads(run("sample", data_dir, "accounts", "--limit", 50, "--max-rows", 4))["row_count"] == 4
@@ -28,7 +29,9 @@ def test_inspection_commands(run, data_dir):
     assert "Scan parquet" in run("explain", data_dir, "TABLE accounts")
 
 
-def test_refusals_end_with_a_message(run, data_dir):
+def test_refusals_end_with_a_message(run, data_dir, monkeypatch):
+    monkeypatch.delenv("DATABASE_URL", raising=False)
+    assert "URL is required" in run("tables", "url", status=2)
     assert "cannot start with DROP" in run("select", data_dir, "DROP TABLE accounts", status=2)
     assert "not a table name" in run("sample", data_dir, "../accounts", status=2)
     assert "no job" in run("run", "nothing", data_dir, status=2)

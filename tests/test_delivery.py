@@ -151,6 +151,8 @@ def test_mirror_ignores_batching_order_replays_and_stops(spark, data_dir, tmp_pa
     customers, changes = ParquetFolder(spark, data_dir).tables("app_customers", "customer_changes").values()
     changes = changes.withColumnRenamed("customer_id", "id")
     mirror = RedactedMirror(spark, str(tmp_path), "id")
+    with pytest.raises(FileNotFoundError):
+        mirror.apply(changes)
     mirror.start_from(customers)
     for part in random.Random(2).sample([0, 1, 2, 3, 1], 5):
         mirror.apply(changes.where(F.pmod(F.hash("change_id"), F.lit(4)) == part))

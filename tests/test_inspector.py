@@ -214,6 +214,13 @@ def test_a_write_hidden_from_the_keyword_check_does_not_run(spark, catalog_table
     assert spark.table(catalog_table).count() == 2
 
 
+def test_hostile_text_is_turned_away_quickly(database):
+    started = time.monotonic()
+    outcomes = Inspector(database).answer_all(["SELECT " + unit * 200_000 + "x" for unit in (";", "\\'")]).collect()
+    assert [row.outcome for row in outcomes] == ["rejected", "error"]
+    assert time.monotonic() - started < 30
+
+
 def test_files_and_session_views_are_out_of_reach(spark, database):
     spark.range(1).createOrReplaceTempView("private_view")
     for sql in ("TABLE private_view", f"SELECT * FROM parquet.`{database.path('people')}`"):

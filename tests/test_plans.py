@@ -12,7 +12,7 @@ from veilframe.jobs import exposure, profiling, user_queries
 from veilframe.operators.statement_audit import classify
 from veilframe.plans.joins import look_up
 from veilframe.plans.shaping import spread
-from veilframe.plans.workspace import new_folder, shared_folder
+from veilframe.plans.workspace import new_folder, pin, shared_folder
 
 
 @pytest.fixture
@@ -88,6 +88,17 @@ def test_only_small_inputs_are_spread(spark):
     assert "RoundRobinPartitioning" in physical_plan(spread(small))
 
 
+def test_pinned_rows_follow_the_setting_and_outlive_their_shuffle(spark, tmp_path):
+    before = shared_folder(spark)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            pinned = pin(spark.range(1000).selectExpr("uuid() AS id").repartition(4))
+    spark.sparkContext.setCheckpointDir(before)
+    rows = pinned.collect()
+    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
+    assert list(tmp_path.rglob("part-*")) and pinned.collect() == rows
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

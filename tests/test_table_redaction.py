@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import records
+from tests.support import records, settings
 from veilframe import mask_secret_columns, redact_if, redact_table
 from veilframe.operators.redaction import is_on, redacted_cells
 from veilframe.sources.json_lines import json_rows
@@ -79,6 +79,13 @@ def test_collated_text_gets_the_same_rules(spark):
     assert row == {"one": f"{EMAIL} {key}", "two": EMAIL}
 
 
+def test_bounded_text_and_collated_keys_do_not_slip_through(spark):
+    columns = """CAST('a@b.co' AS VARCHAR(6)) AS mail, CAST('x' AS CHAR(1)) AS pwd,
+        map('token' COLLATE UNICODE_CI, 'x') AS attrs"""
+    with settings(spark, {"spark.sql.preserveCharVarcharTypeInfo": "true"}):
+        assert redacted(spark, columns) == {"mail": EMAIL, "pwd": MASK, "attrs": {"token": MASK}}
+
+
 def test_awkward_and_repeated_names(spark):
     table = spark.sql("SELECT 'a@b.co' AS x, 'kept' AS x, 'p' AS `a.``pwd`, named_struct('y', 'a@b.co', 'Y', 'z') AS s")
     result = redact_table(table)

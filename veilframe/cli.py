@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ValueError, UnknownTable, TimeoutError, PySparkException) as error:
+    except (ValueError, UnknownTable, OSError, PySparkException) as error:
         print(f"veilframe: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 2
     return 0
@@ -51,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("database", help="a folder of Parquet tables, a database URL, or 'catalog' for Spark's own")
+    source.add_argument(
+        "database", help="a folder of Parquet tables, 'catalog' for Spark's own, or 'url' for the one in DATABASE_URL"
+    )
     source.add_argument("--split", action="append", default=[], metavar="TABLE:COLUMN", help="read a URL in ranges")
     source.add_argument("--connections", type=int, default=limits.CONNECTIONS)
     source.add_argument("--timeout-ms", type=int, help="time limit for a statement")
@@ -165,11 +168,12 @@ def _foreign_key(text: str) -> ForeignKey:
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
     if arguments.database == "catalog":
         return SparkCatalog(spark)
-    if not arguments.database.startswith(("jdbc:", "postgres://", "postgresql://")):
+    if arguments.database != "url":
         return ParquetFolder(spark, arguments.database)
+    # A URL may hold a password, which on the command line every user of the machine could read.
     return JdbcDatabase(
         spark,
-        arguments.database,
+        os.environ.get("DATABASE_URL"),
         split_columns=dict(pair.split(":") for pair in arguments.split),
         connections=arguments.connections,
         timeout_ms=limits.STATEMENT_TIMEOUT_MS if arguments.timeout_ms is None else arguments.timeout_ms,

@@ -40,10 +40,14 @@ SECRET_MARKER = marker("secret")
 
 @dataclass(frozen=True)
 class Screen:
-    """A cheap test that every text with a match passes: one of the ``first`` characters, then ``rest``."""
+    """A cheap test that every text with a match passes: one of the ``first`` characters, then ``rest``.
+
+    ``needle`` is plain text that such a stretch always holds, which is cheaper still to look for.
+    """
 
     first: str
     rest: str
+    needle: str = ""
 
     @property
     def pattern(self) -> str:
@@ -78,7 +82,7 @@ PRIVATE_KEYS = (
     Rule(
         "private_key",
         rf"(?s)\G(?>(.*?)-----BEGIN{_KEY_LABEL}).*?-----END{_KEY_LABEL}",
-        Screen(r"\-", "----BEGIN"),
+        Screen(r"\-", "----BEGIN", needle="-----BEGIN"),
         keeps_lead=True,
     ),
 )
@@ -88,7 +92,7 @@ JWTS = (
     Rule(
         "jwt",
         rf"(?<!{_URL_SAFE})(?>({_URL_SAFE}*?){word_start('eyJ')}){_URL_SAFE}++\.eyJ{_URL_SAFE}++\.{_URL_SAFE}++",
-        Screen(".", "eyJ"),
+        Screen(".", "eyJ", needle=".eyJ"),
         keeps_lead=True,
     ),
 )
@@ -136,7 +140,7 @@ SSNS = (
     Rule(
         "ssn",
         f"{word_start(DIGIT)}{DIGIT}{{2}}-{DIGIT}{{2}}-{DIGIT}{{4}}{NO_WORD_AFTER}",
-        Screen(r"\-", f"{DIGIT}{{2}}-{DIGIT}{{4}}"),
+        Screen(r"\-", f"{DIGIT}{{2}}-{DIGIT}{{4}}", needle="-"),
     ),
 )
 
@@ -146,7 +150,7 @@ EMAILS = (
         "email",
         rf"(?:\G|(?<!{_MAILBOX_CHAR}))(?={_MAILBOX_CHAR}++@)(?>({_MAILBOX_CHAR}*?){WORD_BOUNDARY})"
         f"{_MAILBOX_CHAR}++@{_DOMAIN}{NO_WORD_AFTER}",
-        Screen("@", ALNUM),
+        Screen("@", ALNUM, needle="@"),
         keeps_lead=True,
     ),
 )
@@ -156,7 +160,7 @@ PHONES = (
     Rule(
         "phone",
         rf"\+(?<!{ALNUM}\+){DIGIT}{{1,3}}{_GAP}?\(?{DIGIT}{{2,5}}\)?(?:{_GAP}?{DIGIT}{{2,5}}){{1,3}}(?!{ALNUM})",
-        Screen("+", DIGIT),
+        Screen("+", DIGIT, needle="+"),
     ),
     Rule(
         "phone",
@@ -169,12 +173,12 @@ IP_ADDRESSES = (
     Rule(
         "ipv4",
         rf"{word_start(DIGIT)}{DIGIT}{{0,2}}+(?:\.{DIGIT}{{1,3}}+){{3}}{NO_WORD_AFTER}",
-        Screen(".", rf"{DIGIT}{{1,3}}\.{DIGIT}"),
+        Screen(".", rf"{DIGIT}{{1,3}}\.{DIGIT}", needle="."),
     ),
     Rule(
         "ipv6",
         f"(?<![A-Za-z0-9:])(?:{_HEXTET}:){{2,}}+{_HEXTET}(?![A-Za-z0-9:])",
-        Screen(":", f"{_HEXTET}:"),
+        Screen(":", f"{_HEXTET}:", needle=":"),
     ),
 )
 

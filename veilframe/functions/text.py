@@ -115,7 +115,10 @@ def _replaced(text: str, rule: Rule) -> str:
 
 
 def _screened(text: str, screen: Screen, passed: str, otherwise: str) -> str:
-    return f"if({text} RLIKE {sql_string(screen.pattern)}, {passed}, {otherwise})"
+    test = f"{text} RLIKE {sql_string(screen.pattern)}"
+    if screen.needle:
+        test = f"contains({text}, {sql_string(screen.needle)}) AND {test}"
+    return f"if({test}, {passed}, {otherwise})"
 
 
 def _fold(steps: int, start: Column, step: str) -> Column:

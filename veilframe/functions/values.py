@@ -10,8 +10,10 @@ from veilframe.functions.json_documents import redact_json
 from veilframe.functions.rules import MARKER_PREFIX, SECRET_MARKER, SECRET_NAME
 from veilframe.functions.text import is_secret_name, redact_text
 
+TEXT_TYPES = (T.StringType, T.CharType, T.VarcharType)
+
 # Dates, times and containers are not masked by their name.
-_MASKABLE = (T.StringType, T.NumericType, T.BooleanType, T.BinaryType)
+_MASKABLE = (*TEXT_TYPES, T.NumericType, T.BooleanType, T.BinaryType)
 
 
 def is_masked_by_name(name: str, data_type: T.DataType) -> bool:
@@ -21,8 +23,9 @@ def is_masked_by_name(name: str, data_type: T.DataType) -> bool:
 
 def mask(value: Column, data_type: T.DataType) -> Column:
     """The secret marker in place of anything but null and empty text. The result is text."""
-    if isinstance(data_type, T.StringType):
-        return F.when(value != "", SECRET_MARKER).otherwise(value)
+    if isinstance(data_type, TEXT_TYPES):
+        text = _plain(value, data_type)
+        return F.when(text != "", SECRET_MARKER).otherwise(text)
     return F.when(value.isNotNull(), SECRET_MARKER)
 
 
@@ -55,14 +58,13 @@ def redact_value(value: Column, data_type: T.DataType, name: str = "") -> Column
     """
     if is_masked_by_name(name, data_type):
         return mask(value, data_type)
-    if isinstance(data_type, T.StringType):
-        # The rules mind case themselves, so a column's own collation is set aside.
-        return redact_text(value if data_type == T.StringType() else F.collate(value, "UTF8_BINARY"))
+    if isinstance(data_type, TEXT_TYPES):
+        return redact_text(_plain(value, data_type))
     if isinstance(data_type, T.StructType):
         return map_fields(value, data_type, lambda item, field: redact_value(item, field.dataType, field.name))
     if holds_type(data_type, T.VariantType):
         return _redact_variant(value, name)
-    if isinstance(data_type, T.ArrayType) and holds_type(data_type, (T.StringType, T.StructType, T.MapType)):
+    if isinstance(data_type, T.ArrayType) and holds_type(data_type, (*TEXT_TYPES, T.StructType, T.MapType)):
         return F.transform(value, lambda element: redact_value(element, data_type.elementType))
     if isinstance(data_type, T.MapType):
         return F.transform_values(value, lambda key, entry: _redact_entry(key, entry, data_type))
@@ -71,7 +73,7 @@ def redact_value(value: Column, data_type: T.DataType, name: str = "") -> Column
 
 def holds_marker(value: Column, data_type: T.DataType) -> Column:
     """Whether any text in the value, map keys aside, holds a redaction marker. Null means no."""
-    if not holds_type(data_type, (T.StringType, T.VariantType)):
+    if not holds_type(data_type, (*TEXT_TYPES, T.VariantType)):
         return F.lit(False)
     if isinstance(data_type, T.StructType):
         return F.greatest(F.lit(False), *[holds_marker(value[field.name], field.dataType) for field in data_type])
@@ -97,17 +99,22 @@ def texts_by_path(value: Column, data_type: T.DataType, path: str) -> dict[str,
             return descend(F.flatten(found), data_type.elementType, path + "[]")
         if isinstance(data_type, T.MapType):
             return descend(F.flatten(F.transform(found, F.map_values)), data_type.valueType, path + "{}")
-        return {path: found} if isinstance(data_type, T.StringType) else {}
+        return {path: found} if isinstance(data_type, TEXT_TYPES) else {}
 
     return descend(F.array(value), data_type, path)
 
 
+def _plain(text: Column, data_type: T.DataType) -> Column:
+    """Text without a length limit or a collation of its own; the rules mind case themselves."""
+    return text if data_type == T.StringType() else F.collate(text.cast("string"), "UTF8_BINARY")
+
+
 def _redact_entry(key: Column, value: Column, map_type: T.MapType) -> Column:
     redacted = redact_value(value, map_type.valueType)
-    if not (isinstance(map_type.keyType, T.StringType) and isinstance(map_type.valueType, _MASKABLE)):
+    if not (isinstance(map_type.keyType, TEXT_TYPES) and isinstance(map_type.valueType, _MASKABLE)):
         return redacted
-    masked = mask(value, map_type.valueType) if isinstance(map_type.valueType, T.StringType) else F.lit(None)
-    return F.when(is_secret_name(key), masked).otherwise(redacted)
+    masked = mask(value, map_type.valueType) if isinstance(map_type.valueType, TEXT_TYPES) else F.lit(None)
+    return F.when(is_secret_name(_plain(key, map_type.keyType)), masked).otherwise(redacted)
 
 
 def _redact_variant(value: Column, name: str) -> Column:

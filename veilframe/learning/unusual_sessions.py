@@ -14,6 +14,7 @@ UNUSUAL_SCORE = 7.0
 
 _HABITS = ("refused", "pages")
 _PAGED = r"(?i)\bOFFSET \d|\bBETWEEN |>=? ?['\d]"
+_FEWEST_PAGES = 4  # a long session repeats a shape two or three times by chance
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 20.0, 10_000.0
 
 
@@ -53,11 +54,17 @@ def _session_counts(log: DataFrame) -> DataFrame:
     paged = F.col("is_read_only") & text.rlike(_PAGED)
     page = F.when(paged, F.struct(F.xxhash64(statement_shape(text)).alias("shape"), F.xxhash64(text).alias("text")))
     statements = classify(log).select("statement_id", "session_id", "db_user", "reason", page.alias("page")).distinct()
-    counts = statements.groupBy("session_id").agg(
+    per_shape = statements.groupBy("session_id", "page.shape").agg(
         F.min("db_user").alias("db_user"),
         F.count("*").alias("statements"),
         F.count("reason").alias("refused"),
-        (F.count_distinct("page.text") - F.count_distinct("page.shape")).alias("pages"),
+        F.count_distinct("page.text").alias("variants"),
+    )
+    counts = per_shape.groupBy("session_id").agg(
+        F.min("db_user").alias("db_user"),
+        F.sum("statements").alias("statements"),
+        F.sum("refused").alias("refused"),
+        F.sum(F.when(F.col("variants") >= _FEWEST_PAGES, F.col("variants") - 1).otherwise(0)).alias("pages"),
     )
     # A struct equals itself even when its field is null, so sessions without a user share a baseline too.
     return counts.withColumn("user_key", F.struct("db_user"))

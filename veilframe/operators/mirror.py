@@ -31,7 +31,9 @@ class RedactedMirror:
 
         The op ``delete`` removes the key; any other op sets the whole row.
         """
-        deleted = F.col("op") == "delete"
+        if not self._table.exists():
+            raise FileNotFoundError("Start the mirror from a snapshot before applying changes")
+        deleted = F.col("op").eqNullSafe("delete")
         values = [
             (column(name) if name == self._key else F.when(~deleted, column(name))).alias(name)
             for name in changes.columns

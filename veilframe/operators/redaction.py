@@ -10,7 +10,7 @@ from veilframe.functions.json_documents import redact_document, redact_json
 from veilframe.functions.quoting import column, sql_name, sql_string
 from veilframe.functions.rules import RULES, Rule
 from veilframe.functions.text import redact_text, trace_redaction
-from veilframe.functions.values import is_masked_by_name, mask, redact_value
+from veilframe.functions.values import TEXT_TYPES, is_masked_by_name, mask, redact_value
 
 Switch = bool | str | None
 
@@ -76,7 +76,7 @@ def redact_json_column(df: DataFrame, name: str) -> DataFrame:
 
 def text_columns(df: DataFrame) -> list[str]:
     """The names of the top-level text columns."""
-    return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    return [field.name for field in df.schema if isinstance(field.dataType, TEXT_TYPES)]
 
 
 def redacted_cells(df: DataFrame) -> DataFrame:

@@ -43,9 +43,10 @@ _DIALECT_SETTINGS = (
     "spark.sql.parser.escapedStringLiterals",
 )
 
-_QUOTED = r"""(?<!\w)[rR](?:'[^']*+'|"[^"]*+")|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
-_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
-_TERMINATOR = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?:[\s;]|{_COMMENT})*+\Z", re.DOTALL)
+# An unclosed quote or comment runs to the end, so that no part of the text is scanned twice.
+_QUOTED = r"""(?<!\w)[rR](?:'[^']*+'?|"[^"]*+"?)|'(?:[^'\\]|\\.)*+'?|"(?:[^"\\]|\\.)*+"?|`[^`]*+`?"""
+_COMMENT = r"--[^\n]*+|(?>/\*.*?(?:\*/|\Z))"
+_TERMINATOR = re.compile(rf"{_QUOTED}|{_COMMENT}|(;)(?:[\s;]|{_COMMENT})*+", re.DOTALL)
 _QUALIFIED_NAME = re.compile(rf"{_QUOTED}|{_COMMENT}|(?<![\w.])(\w++\.\w++)", re.DOTALL)
 
 
@@ -56,7 +57,7 @@ def read_only_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFram
     """
     if "${" in sql:
         raise UnsafeStatement("The statement would substitute a setting or an environment variable")
-    text = _TERMINATOR.sub(lambda found: found[1] or "", sql)
+    text = _TERMINATOR.sub(lambda found: "" if found[1] and found.end() == len(sql) else found[0], sql)
     text = _QUALIFIED_NAME.sub(lambda found: sql_name(found[1]) if found[1] in tables else found[0], text)
     query = f"SELECT * FROM (\n{text}\n) AS answer"
     _vet(spark, query, tables)

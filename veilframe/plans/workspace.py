@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,13 @@ def runs_locally(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
         if not runs_locally(spark):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="veilframe-")
-    if not context.getCheckpointDir():
+    if not in_use or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
