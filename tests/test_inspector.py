@@ -149,6 +149,9 @@ def test_samples_are_capped_and_even(database):
         ("select * from PEOPLE limit 7 -- note", 7),
         ("/* ; */ TABLE public.people ;;", 100),
         ("WITH people AS (SELECT * FROM people WHERE id < 3) SELECT * FROM people, tenant.hooks", 3),
+        ("SELECT hooks.body, people.id, public.people.pwd FROM PUBLIC.People, tenant.hooks WHERE id < 4", 4),
+        ("WITH people AS (SELECT 1) SELECT * FROM public.people", 100),
+        ("SELECT ')', a.id, b.id FROM people a JOIN people b USING (email) ORDER BY 2 /* ) */", 100),
         ("VALUES (1), (2)", 2),
         ("SELECT * FROM people a JOIN people b ON a.id = b.id WHERE a.id < 5", 5),
         ("SELECT replace(email, 'DELETE', ';') FROM people WHERE id = 0", 1),
@@ -214,6 +217,12 @@ def test_a_write_hidden_from_the_keyword_check_does_not_run(spark, catalog_table
     assert spark.table(catalog_table).count() == 2
 
 
+@pytest.mark.parametrize("sql", ["SELECT * FROM people) a, (SELECT 1", "TABLE people) x --", "SELECT 1 /*", "SELECT ("])
+def test_broken_text_is_an_error(database, sql):
+    with pytest.raises(NotAQuery):
+        Inspector(database).safe_select(sql)
+
+
 def test_hostile_text_is_turned_away_quickly(database):
     started = time.monotonic()
     outcomes = Inspector(database).answer_all(["SELECT " + unit * 200_000 + "x" for unit in (";", "\\'")]).collect()

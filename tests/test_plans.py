@@ -49,6 +49,13 @@ def test_samples_and_capped_queries_are_top_k(spark, database, data_dir):
     assert "TakeOrderedAndProject(limit=100" in capped and "rangepartitioning" not in capped
 
 
+def test_redaction_does_not_turn_a_top_k_into_a_sort(database):
+    inspector = Inspector(database, redact=True, json_columns={"webhooks": ["payload"]})
+    nested = "SELECT concat(memo, email) FROM (SELECT * FROM payments ORDER BY amount LIMIT 500)"
+    for rows in (inspector.sample_rows("webhooks"), inspector.safe_select(nested)):
+        assert "TakeOrderedAndProject" in physical_plan(rows) and "rangepartitioning" not in physical_plan(rows)
+
+
 @pytest.mark.parametrize("job", [profiling.frequent_values, user_queries.capped_window_query])
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(job(spark, data_dir)))

@@ -23,11 +23,12 @@ from veilframe.operators.statement_audit import classify
 from veilframe.plans.deadline import deadline
 from veilframe.plans.explain import plan_steps
 from veilframe.plans.guarded import NotAQuery, UnsafeStatement, read_only_query
-from veilframe.plans.shaping import concurrently, small_table
+from veilframe.plans.shaping import concurrently, small_table, top_rows
 from veilframe.sources.databases import Database, ForeignKey
 from veilframe.sources.json_lines import json_rows
 from veilframe.sources.versions import VersionedFolder
 
+_ORDER_BY = re.compile(r"\border\s+by\b", re.IGNORECASE)
 _REFUSALS = {
     "empty": "The statement is empty",
     "multiple_statements": "Only one statement may be sent at a time",
@@ -127,7 +128,9 @@ class Inspector:
 
         The cap is part of the plan, not of the text, so no limit or comment in the statement lifts it.
         """
-        rows = self._query(sql).limit(self.max_rows)
+        query = self._query(sql)
+        # A plain limit lets an unordered scan stop early.
+        rows = top_rows(query, self.max_rows) if _ORDER_BY.search(sql) else query.limit(self.max_rows)
         return redact_if(rows, is_on(self.redact) and not self.redacted_views)
 
     def explain(self, sql: str) -> DataFrame:
@@ -177,7 +180,7 @@ class Inspector:
         if self.strict:
             self._check_keywords(sql)
         try:
-            return read_only_query(self.database.spark, sql, self._tables_named_in(sql))
+            return read_only_query(self.database.spark, sql, self._tables_named_in(sql), self.database.default_schema)
         except NotAQuery:
             # The keyword check tells an attempt to write from a mere typing error.
             self._check_keywords(sql)
@@ -189,15 +192,9 @@ class Inspector:
             refusal = _REFUSALS[verdict.reason]
             raise UnsafeStatement(refusal.format(lead=verdict.lead_keyword, forbidden=", ".join(verdict.forbidden)))
 
-    def _tables_named_in(self, sql: str) -> dict[str, DataFrame]:
-        """Open only the tables that the text mentions, under the names by which it does."""
-        words = set(re.findall(r"\w+", sql.lower()))
-        qualified = set(re.findall(r"(?<![\w.])\w++\.\w++", sql))
-        names = []
-        for name in self.database.table_names():
-            if name.schema == self.database.default_schema and name.table.lower() in words:
-                names.append(name.table)
-            if str(name) in qualified:
-                names.append(str(name))
-        tables = self.database.tables(*names)
-        return {name: self._shown(name, table) for name, table in tables.items()} if self.redacted_views else tables
+    def _tables_named_in(self, sql: str) -> dict[TableName, DataFrame]:
+        """Open only the tables that the text may mean."""
+        words = set(re.findall(r"\w+", sql.lower())) | {self.database.default_schema.lower()}
+        names = [name for name in self.database.table_names() if {piece.lower() for piece in name} <= words]
+        tables = zip(names, self.database.tables(*map(str, names)).values())
+        return {name: self._shown(str(name), table) if self.redacted_views else table for name, table in tables}

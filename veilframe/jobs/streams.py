@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.jobs.inputs import CUSTOMER_FIELDS, read_texts
 from veilframe.operators.mirror import RedactedMirror
+from veilframe.plans.shaping import spread
 from veilframe.plans.workspace import new_folder
 from veilframe.sources.databases import ParquetFolder
+from veilframe.sources.files import Files
 from veilframe.streaming.logs import LOG_SCHEMA, HourlyExposure, RedactedLog
 from veilframe.streaming.runner import arriving_files
 from veilframe.streaming.statements import STATEMENT_SCHEMA, RejectionBursts, StatementGate
@@ -33,7 +35,7 @@ def stream_redact_logs(spark: SparkSession, data_dir: str, target: str | None =
 def stream_exposure_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep hourly counts of the sensitive data that each service writes to its logs."""
     hours = HourlyExposure(spark, target or new_folder(spark, "exposure"))
-    hours.follow(_arriving(spark, data_dir, "app_logs")).awaitTermination()
+    hours.follow(_arriving_texts(spark, data_dir, "app_logs")).awaitTermination()
     return hours.read()
 
 
@@ -47,14 +49,14 @@ def stream_statement_gate(spark: SparkSession, data_dir: str, target: str | None
 def stream_rejection_bursts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Detect users who send refused statements in quick succession."""
     bursts = RejectionBursts(spark, target or new_folder(spark, "bursts"))
-    bursts.follow(_arriving(spark, data_dir, "statement_log")).awaitTermination()
+    bursts.follow(_arriving_texts(spark, data_dir, "statement_log")).awaitTermination()
     return bursts.read()
 
 
 def stream_tool_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Record the outcome of each arriving tool call, and keep daily totals."""
     ledger = CallLedger(spark, target or new_folder(spark, "calls"))
-    ledger.record(_arriving(spark, data_dir, "tool_calls")).awaitTermination()
+    ledger.record(_arriving_texts(spark, data_dir, "tool_calls")).awaitTermination()
     ledger.total().awaitTermination()
     return ledger.daily_totals()
 
@@ -78,3 +80,9 @@ def stream_column_profile(spark: SparkSession, data_dir: str, target: str | None
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return arriving_files(spark, ParquetFolder(spark, data_dir).path(name), SCHEMAS[name])
+
+
+def _arriving_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stream whose text is searched before any shuffle, spread over the cores if the table is small."""
+    size = Files(spark, data_dir).size(ParquetFolder(spark, data_dir).path(name))
+    return spread(_arriving(spark, data_dir, name), size)

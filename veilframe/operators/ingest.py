@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilframe.operators.payloads import LOADED, parse_payloads
-from veilframe.plans.shaping import concurrently, union_all
+from veilframe.plans.shaping import concurrently, spread, union_all
 from veilframe.plans.workspace import store
 from veilframe.sources.versions import VersionedFolder
 
@@ -26,7 +26,7 @@ class PayloadStore:
             # Spark would move an anti join ahead of dropping the repeats, and send all copies of a key to one task.
             fresh = fresh.join(keys.withColumn("_stored", F.lit(True)), self._key, "left")
             fresh = fresh.where("_stored IS NULL").drop("_stored")
-        parsed = store(parse_payloads(fresh, self._payload, self._declared), "ingest")
+        parsed = store(parse_payloads(spread(fresh), self._payload, self._declared), "ingest")
         loaded = F.col("outcome") == LOADED
         additions = {
             self._loaded: parsed.where(loaded).drop("outcome", self._payload),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from veilframe import limits
 from veilframe.functions.quoting import column
 from veilframe.plans.joins import look_up
+from veilframe.plans.shaping import top_rows
 from veilframe.plans.workspace import store
 
 
@@ -27,14 +28,14 @@ def head_sample(df: DataFrame, size: int = limits.HEAD_SIZE, order_by: Sequence[
     """The first rows in the given order, or any rows if there is none."""
     if size < 0:
         raise ValueError("A number of rows must not be negative")
-    return (df.orderBy(*map(column, order_by)) if order_by else df).limit(size)
+    return top_rows(df.orderBy(*map(column, order_by)), size) if order_by else df.limit(size)
 
 
 def random_sample(
     df: DataFrame, limit: int = limits.SAMPLE_LIMIT, max_rows: int = limits.MAX_ROWS, seed: int | None = None
 ) -> DataFrame:
     """A uniform sample without replacement."""
-    return df.orderBy(F.rand(seed)).limit(capped(limit, max_rows))
+    return top_rows(df.orderBy(F.rand(seed)), capped(limit, max_rows))
 
 
 def drawn_keys(df: DataFrame, key: str, size: int, seed: int) -> list[object]:
@@ -59,8 +60,11 @@ def keyed_sample(
     return df.where(column(key).isin(chosen)).dropDuplicates([key])
 
 
-def sample_per_group(df: DataFrame, group: str, key: str, seed: int, size: int = limits.SAMPLE_LIMIT) -> DataFrame:
+def sample_per_group(
+    df: DataFrame, group: str, key: str, seed: int, limit: int = limits.SAMPLE_LIMIT, max_rows: int = limits.MAX_ROWS
+) -> DataFrame:
     """A keyed sample of every group, the null group included, with ``group_rows``, its number of distinct keys."""
+    size = capped(limit, max_rows)
     # A struct equals itself even when its field is null, so the null group joins like any other.
     rows = df.where(column(key).isNotNull()).withColumn("_group", F.struct(column(group)))
     members = rows.select("_group", column(key)).distinct()

@@ -6,11 +6,14 @@ tables. Only a text that passes there is bound to the real ones.
 """
 
 import re
+from collections import Counter
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from veilframe.functions.names import DEFAULT_SCHEMA, TableName
 from veilframe.functions.quoting import sql_name
 
 
@@ -48,26 +51,54 @@ _QUOTED = r"""(?<!\w)[rR](?:'[^']*+'?|"[^"]*+"?)|'(?:[^'\\]|\\.)*+'?|"(?:[^"\\]|
 _COMMENT = r"--[^\n]*+|(?>/\*.*?(?:\*/|\Z))"
 _TERMINATOR = re.compile(rf"{_QUOTED}|{_COMMENT}|(;)(?:[\s;]|{_COMMENT})*+", re.DOTALL)
 _QUALIFIED_NAME = re.compile(rf"{_QUOTED}|{_COMMENT}|(?<![\w.])(\w++\.\w++)", re.DOTALL)
+_PARENTHESIS = re.compile(rf"{_QUOTED}|{_COMMENT}|([()])", re.DOTALL)
 
 
-def read_only_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The lazy result of one query over ``tables``, whose keys are bare or ``schema.table`` names.
+def read_only_query(
+    spark: SparkSession, sql: str, tables: Mapping[TableName, DataFrame], default_schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
+    """The lazy result of one query over ``tables``.
 
     Raises :class:`NotAQuery`, :class:`UnsafeStatement`, or Spark's own error for an unknown table or column.
     """
     if "${" in sql:
         raise UnsafeStatement("The statement would substitute a setting or an environment variable")
+    if -1 in accumulate(1 if sign == "(" else -1 for sign in _PARENTHESIS.findall(sql) if sign):
+        raise NotAQuery("The statement closes a parenthesis that it has not opened")
     text = _TERMINATOR.sub(lambda found: "" if found[1] and found.end() == len(sql) else found[0], sql)
-    text = _QUALIFIED_NAME.sub(lambda found: sql_name(found[1]) if found[1] in tables else found[0], text)
+    text, views = _without_schemas(text, tables, default_schema)
     query = f"SELECT * FROM (\n{text}\n) AS answer"
-    _vet(spark, query, tables)
-    if not tables:
+    _vet(spark, query, views)
+    if not views:
         return spark.sql(query)
-    bindings = ", ".join(f"{sql_name(name)} AS (TABLE {{table{place}}})" for place, name in enumerate(tables))
-    frames = {f"table{place}": table for place, table in enumerate(tables.values())}
+    bindings = ", ".join(f"{sql_name(name)} AS (TABLE {{view{place}}})" for place, name in enumerate(views))
+    frames = {f"view{place}": view for place, view in enumerate(views.values())}
     return spark.sql(f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}"), **frames)
 
 
+def _without_schemas(
+    text: str, tables: Mapping[TableName, DataFrame], default_schema: str
+) -> tuple[str, dict[str, DataFrame]]:
+    """Views have one-part names. A table takes its bare name, or its whole name in quotes if that could be confused."""
+    namesakes = Counter(name.table.lower() for name in tables)
+
+    def view_name(name: TableName) -> str:
+        redefined = re.search(rf"(?:\bwith|\brecursive|,)\s*+`?{re.escape(name.table)}\b(?!\.)", text, re.IGNORECASE)
+        return str(name) if redefined or namesakes[name.table.lower()] > 1 else name.table
+
+    views = {name.table: table for name, table in tables.items() if name.schema == default_schema}
+    by_spelling = {str(name).lower(): name for name in tables}
+
+    def rename(found: re.Match) -> str:
+        name = by_spelling.get((found[1] or "").lower())
+        if name is None:
+            return found[0]
+        views[view_name(name)] = tables[name]
+        return sql_name(view_name(name))
+
+    return _QUALIFIED_NAME.sub(rename, text), views
+
+
 def _vet(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> None:
     trial = spark.newSession()
     trial.conf.set("spark.sql.runSQLOnFiles", "false")

@@ -24,14 +24,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, size: int | None = None) -> DataFrame:
     """Share a small input among the cores before costly work on its text.
 
     Spark does not split a few megabytes, although they can hold seconds of matching. An input large enough to fill
-    the cluster is returned as it is, so nothing big is ever shuffled for this.
+    the cluster is returned as it is, so nothing big is ever shuffled for this. A stream has no estimated
+    size, so its ``size`` in bytes must be given.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
+    size = estimated_bytes(df) if size is None else size
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return df.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else df
 
@@ -47,6 +48,14 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.withColumns(staged).drop(*columns).select("*", F.inline(F.array(record))).drop(*staged)
 
 
+def top_rows(ordered: DataFrame, limit: int) -> DataFrame:
+    """The first rows of an ordered table, as a top-k that later steps cannot turn into a full sort.
+
+    The optimizer moves projections in between a sort and its limit, and can then no longer always fuse the two.
+    """
+    return evaluate_once(ordered.limit(limit), _fence=F.lit(True)).drop("_fence")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames by column name, with nulls for columns that a frame lacks."""
     frames = list(frames)

@@ -24,8 +24,6 @@ _SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # A batch is often one small file, whose row groups should still go to different cores.
-    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
