@@ -285,3 +285,5 @@ def test_explaining(spark, database, data_dir):
     assert "a@b.co" not in "".join(values(never_run.select("details")))
     with pytest.raises(UnsafeStatement):
         Inspector(database).explain("DELETE FROM people")
+    with pytest.raises(ValueError, match="cannot be planned"):
+        Inspector(database).explain("SELECT 1 / 0")

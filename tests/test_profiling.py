@@ -116,6 +116,11 @@ def test_keys_that_pass_the_trial_are_still_checked_in_full(spark):
     assert minimal_keys(table.union(table.limit(1))) == []
 
 
+def test_keys_of_a_table_too_wide_for_one_grouping(spark):
+    table = spark.range(6).selectExpr(*[f"id AS c{place}" for place in range(70)], "id % 2 AS a", "id % 3 AS b")
+    assert minimal_keys(table) == [(f"c{place}",) for place in range(70)] + [("a", "b")]
+
+
 def test_containment_among_more_columns_than_one_word_has_bits(spark):
     wide = spark.range(10).selectExpr(*[f"id + {shift} AS c{shift}" for shift in range(70)])
     children = [("wide", name) for name in wide.columns]

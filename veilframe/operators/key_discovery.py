@@ -15,6 +15,7 @@ ColumnSet = tuple[str, ...]
 TableColumn = tuple[str, str]
 
 _TRIAL_ROWS = 10_000
+_MOST_PER_GROUPING = 64  # Spark's limit on the columns of grouping sets, and a fair one on the sets
 _BITS_PER_WORD = 64
 
 
@@ -47,10 +48,13 @@ def minimal_keys(df: DataFrame, max_width: int = 2, trial_rows: int = _TRIAL_ROW
 
 
 def _without_repeats(df: DataFrame, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
-    """The column sets on which no two rows agree. One grouping tests them all; the columns hold no nulls."""
+    """The column sets on which no two rows agree. One grouping tests many at once; the columns hold no nulls."""
     if not sets:
         return []
     names = list(dict.fromkeys(name for key in sets for name in key))
+    if len(names) > _MOST_PER_GROUPING or len(sets) > _MOST_PER_GROUPING:
+        half = len(sets) // 2
+        return _without_repeats(df, sets[:half]) + _without_repeats(df, sets[half:])
     columns = {name: column(name) for name in names}
     groups = df.groupingSets([[columns[name] for name in key] for key in sets], *columns.values())
     repeated = groups.agg(F.count("*").alias("_rows")).where("_rows > 1")

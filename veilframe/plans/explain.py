@@ -18,6 +18,8 @@ def plan_steps(df: DataFrame) -> DataFrame:
     The details of a scan show which columns it reads and which filters reach it. Nothing runs.
     """
     plan = df.sparkSession.sql("EXPLAIN FORMATTED TABLE {query}", query=df).collect()[0][0]
+    if not plan.startswith("== Physical Plan =="):
+        raise ValueError(f"The query cannot be planned: {' '.join(plan.splitlines()[:2])}")
     feeds: dict[int, int | None] = {}
     ancestors: list[tuple[int, int]] = []
     for indent, step in _TREE_LINE.findall(_DETAIL_BLOCK.sub("", plan)):
