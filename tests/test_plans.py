@@ -77,6 +77,19 @@ def test_raw_payments_are_never_shuffled_by_customer_alone(spark, data_dir):
     assert len(first_shuffles) == 2 and all(re.search("slice|payment_id", shuffle) for shuffle in first_shuffles)
 
 
+def test_copies_of_one_payment_are_split_adaptively(spark, database, tmp_path):
+    payments = database.table("payments")
+    copied = payments.dropna().limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(500_000)))).drop("col")
+    payments.union(copied).repartition(8).write.parquet(f"{tmp_path}/payments.parquet")
+    database.table("support_tickets").write.parquet(f"{tmp_path}/support_tickets.parquet")
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, AS_IF_LARGE | tiny):
+        assert "skew=true" in final_plan(user_queries.capped_subquery(spark, str(tmp_path)))
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key, how):

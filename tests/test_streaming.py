@@ -109,6 +109,16 @@ def test_a_running_stream_keeps_only_ids_and_leaves_the_session_alone(spark, odd
     assert spark.conf.getAll == before
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    lines = [(number if number % 3 else -1, None, None, None, None, "text") for number in range(30_000)]
+    small_table(spark, lines, LOG_SCHEMA).write.parquet(f"{tmp_path}/inbox")
+    log = RedactedLog(spark, f"{tmp_path}/target")
+    query = log.follow(arriving_files(spark, f"{tmp_path}/inbox", LOG_SCHEMA))
+    query.awaitTermination()
+    assert log.read().count() == 20_001
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 500
+
+
 def test_a_horizon_bounds_the_state_and_drops_no_late_row(spark, tmp_path):
     hours = HourlyExposure(spark, f"{tmp_path}/target")
     for year in (2025, 2010, 1995):

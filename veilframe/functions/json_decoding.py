@@ -1,4 +1,4 @@
-"""The one step that runs in Python workers: strict decoding of JSON whose shape is unknown.
+"""Strict decoding, in Python workers, of JSON whose shape is unknown.
 
 Spark's own parsers accept trailing text, refuse repeated member names and respell numbers. These helpers only take
 documents apart; the text rules, type checks and counting stay in Spark expressions. The module needs nothing but the

@@ -9,6 +9,8 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,6 +49,13 @@ def without_repeats(rows: DataFrame, key: str, within: str | None) -> DataFrame:
     If the source only ever repeats a row ``within`` some time of its arrival, such as ``"7 days"``, keys are forgotten
     after that and the state stays bounded. The clock is that of arrival, so no row is ever dropped for being late.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    # On a stream Spark drops repeats only after the shuffle, which would send a flood of copies to one task.
+    rows = rows.mapInArrow(thin_out, rows.schema)
     if within is None:
         return rows.dropDuplicates([key])
     stamped = rows.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", within)
