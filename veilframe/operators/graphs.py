@@ -6,7 +6,7 @@ are only ever aggregated, never collected, and joins on a hub go through :func:`
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.plans.iteration import iterate
@@ -42,43 +42,43 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def longest_depths(edges: DataFrame) -> DataFrame:
     """``node, depth`` for each source of ``edges(source, target)``: its longest path, or null if it reaches a cycle.
 
-    A state row says that ``node`` lies at least ``steps`` above ``via``, or above the bottom where ``via`` is null. A
-    pass substitutes every ``via`` that waits for at most one other node, which halves all chains at once.
+    A state row says that ``node`` lies at least ``hops`` above ``via``, or above the bottom where ``via`` is null. A
+    pass substitutes every ``via`` that waits for at most one other node, which halves all chains at once. It also
+    drops a link if a detour at least as long leads to the same node, which turns braided chains into plain ones.
     """
 
-    def step(bounds: DataFrame, _: int) -> DataFrame:
-        pivots = (
-            bounds.groupBy("node")
-            .agg(
-                F.count("via").alias("waits"),
-                F.expr("max(if(via IS NULL, steps, 0)) AS floor"),
-                F.max("via").alias("next"),
-                F.max_by("steps", "via").alias("next_steps"),
-            )
-            .withColumnRenamed("node", "via")
-        )
-        substituted = look_up(bounds, pivots, ["via"], spread_by="node").selectExpr(
+    def step(bounds: DataFrame, number: int) -> DataFrame:
+        def onward(end: str) -> str:
+            # Detours count in one random direction only, so two links on a cycle never displace each other.
+            drawn = f"xxhash64(via, {number}) < xxhash64({end}_end, {number})"
+            role = f"CASE WHEN links = 1 THEN 'bound' WHEN links > 1 AND {drawn} THEN 'detour' END"
+            return f"struct({role} AS role, {end}_end AS via, least(hops + {end}_hops, {_LONGEST_WALK}) AS hops)"
+
+        neighbours = _neighbours(bounds, F.expr("max(if(via IS NULL, hops, 0)) AS floor"))
+        candidates = look_up(bounds, neighbours, ["via"], spread_by="node").selectExpr(
             "node",
-            "via IS NOT NULL AND coalesce(waits, 0) = 0 AS advanced",
-            f"""inline(CASE
-                WHEN via IS NULL OR waits > 1 THEN array(struct(via, steps))
-                WHEN waits = 1 THEN array(
-                    struct(NULL AS via, steps + floor AS steps),
-                    struct(next AS via, least(steps + next_steps, {_LONGEST_WALK}) AS steps))
-                ELSE array(struct(NULL AS via, steps + coalesce(floor, 0) AS steps))
-            END)""",
+            "via IS NOT NULL AND nvl(links, 0) = 0 AS advanced",
+            f"""inline(array(
+                if(links > 1, struct('bound' AS role, via, hops),
+                    struct('bound' AS role, NULL AS via, hops + nvl(floor, 0) AS hops)),
+                {onward("one")},
+                {onward("other")}
+            ))""",
         )
-        return substituted.groupBy("node", "via").agg(
-            F.max("steps").alias("steps"), F.bool_or("advanced").alias("advanced")
+        longest = candidates.groupBy("node", "via").agg(
+            F.expr("max(if(role = 'bound', hops, NULL)) AS hops"),
+            F.expr("max(if(role = 'detour', hops, NULL)) AS detour"),
+            F.bool_or("advanced").alias("advanced"),
         )
+        return longest.where("hops > nvl(detour, 0)").drop("detour")
 
     def settled(_: object, after: Mapping[str, int]) -> bool:
         # If no wait ended, every waiting node waits for another one: they all reach a cycle.
         return not (after["waiting"] and after["advanced"])
 
-    start = edges.selectExpr("source AS node", "target AS via", "1L AS steps", "true AS advanced").distinct()
+    start = edges.selectExpr("source AS node", "target AS via", "1L AS hops", "true AS advanced").distinct()
     bounds = iterate(start, step, {"waiting": F.count("via"), "advanced": F.count_if("advanced")}, settled)
-    return bounds.groupBy("node").agg(F.expr("CAST(if(count(via) = 0, max(steps), NULL) AS INT) AS depth"))
+    return bounds.groupBy("node").agg(F.expr("CAST(if(count(via) = 0, max(hops), NULL) AS INT) AS depth"))
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -90,21 +90,13 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """
 
     def step(rows: DataFrame, number: int) -> DataFrame:
-        summary = rows.groupBy("node").agg(
-            F.count("via").alias("links"),
-            F.min_by("hops", "origin").alias("offer"),
-            F.min("origin").alias("offered_origin"),
-            F.min("via").alias("one_end"),
-            F.min_by("hops", "via").alias("one_hops"),
-            F.max("via").alias("other_end"),
-            F.max_by("hops", "via").alias("other_hops"),
-        )
-        drawn = f"xxhash64(node, {number}) < least(xxhash64(one_end, {number}), xxhash64(other_end, {number}))"
+        offer = F.min_by("hops", "origin").alias("offer"), F.min("origin").alias("offered_origin")
+        drawn = f"xxhash64(via, {number}) < least(xxhash64(one_end, {number}), xxhash64(other_end, {number}))"
         fate = f"""CASE
             WHEN links = 0 OR offer < {number} THEN 'final'
             WHEN links = 1 OR (links = 2 AND {drawn}) THEN 'bypassed'
         END"""
-        neighbours = summary.withColumn("fate", F.expr(fate)).withColumnRenamed("node", "via")
+        neighbours = _neighbours(rows, *offer).withColumn("fate", F.expr(fate))
         candidates = look_up(rows, neighbours, ["via"], spread_by="node").selectExpr(
             "node",
             """inline(array(
@@ -129,3 +121,16 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     }
     rows = iterate(links.unionByName(offers, allowMissingColumns=True).distinct(), step, measures)
     return rows.where("via IS NULL").selectExpr("node", "CAST(hops AS INT) AS hops", "origin")
+
+
+def _neighbours(state: DataFrame, *facts: Column) -> DataFrame:
+    """Each node as the ``via`` of others: its number of ``links``, the first and last of them, and further facts."""
+    summary = state.groupBy("node").agg(
+        F.count("via").alias("links"),
+        F.min("via").alias("one_end"),
+        F.min_by("hops", "via").alias("one_hops"),
+        F.max("via").alias("other_end"),
+        F.max_by("hops", "via").alias("other_hops"),
+        *facts,
+    )
+    return summary.withColumnRenamed("node", "via")
