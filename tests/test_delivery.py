@@ -1,4 +1,4 @@
-"""Written outputs: what they hold, and how they survive reruns and stops."""
+"""Written outputs: what they hold, and how they survive reruns and stops. The addresses are made up for the tests."""
 
 import json
 import random

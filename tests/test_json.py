@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import model
-from tests.support import assert_same_rows, records, stored, values
-from veilframe import redact_json
+from tests.support import assert_same_rows, physical_plan, records, stored, values
+from veilframe import redact_json, redact_typed_json
 from veilframe.jobs import delivery, exposure, inspection, profiling, redaction
 from veilframe.operators.payloads import parse_payloads, path_profile
 from veilframe.operators.redaction import redact_json_column
@@ -65,6 +65,24 @@ def test_documents_that_could_fail_a_task(spark):
     assert results[1:] == [payload.replace("a@b.co", "[REDACTED:email]") for payload in payloads[1:]]
 
 
+def test_json_of_a_known_shape_needs_no_python(spark):
+    cases = {
+        '{"pin_secret": 12, "payer": {"email": "a@b.co"}, "other": "x"}': (
+            '{"pin_secret":"[REDACTED:secret]","payer":{"email":"[REDACTED:email]"}}'
+        ),
+        '{"payer": null}': "{}",
+        '{"payer": ["a@b.co"]}': '{"payer": ["[REDACTED:email]"]}',
+        "{'payer': {'email': 'a@b.co'}}": "{'payer': {'email': '[REDACTED:email]'}}",
+        '{"payer": [], "pin_secret": 12}': "[REDACTED:secret]",
+        "": "",
+        None: None,
+    }
+    schema = StructType.fromDDL("pin_secret int, payer struct<email: string>")
+    redacted = payload_frame(spark, cases).repartition(2).select("payload", redact_typed_json(F.col("payload"), schema))
+    assert dict(redacted.collect()) == cases
+    assert "Python" not in physical_plan(redacted)
+
+
 def test_webhook_redaction(spark, any_tables):
     source = stored(any_tables, "webhooks")
     payloads = {row["hook_id"]: row["payload"] for row in source}

@@ -81,6 +81,7 @@ def test_value_kinds(spark, any_tables):
 
 
 def test_a_column_without_examples_does_not_shift_the_kinds(spark):
+    # The addresses are made up for the test.
     known = small_table(spark, [(None, "ada@example.org", "12-34")] * 3, "blank string, mail string, code string")
     unknown = small_table(spark, [("bob@example.net",), ("56-78",)], "value string")
     assert values(ValueKinds.learn(known, known.columns).predict(unknown).select("predicted_kind")) == ["mail", "code"]

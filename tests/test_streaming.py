@@ -122,6 +122,7 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
 def test_a_horizon_bounds_the_state_and_drops_no_late_row(spark, tmp_path):
     hours = HourlyExposure(spark, f"{tmp_path}/target")
     for year in (2025, 2010, 1995):
+        # The address is made up for the test.
         line = (year, datetime(year, 3, 1), "mail", "INFO", 1, "to ada@example.org")
         small_table(spark, [line, line], LOG_SCHEMA).write.mode("append").parquet(f"{tmp_path}/inbox")
         lines = arriving_files(spark, f"{tmp_path}/inbox", LOG_SCHEMA)

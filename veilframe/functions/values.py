@@ -71,6 +71,23 @@ def redact_value(value: Column, data_type: T.DataType, name: str = "") -> Column
     return value
 
 
+def redact_typed_json(text: Column, schema: T.StructType) -> Column:
+    """Redact JSON objects of a known shape without leaving the JVM.
+
+    Undeclared and null members are dropped. Text that does not fit the schema gets the text rules as a whole, or is
+    masked if it holds a secret word, because those rules do not see into JSON members.
+    """
+    with_misfit = T.StructType([*schema, T.StructField("_misfit", T.StringType())])
+    parsed = F.from_json(text, with_misfit, {"columnNameOfCorruptRecord": "_misfit", "allowSingleQuotes": "false"})
+
+    def rewritten(document: Column) -> Column:
+        return F.when(document["_misfit"].isNull(), F.to_json(redact_value(document, schema)))
+
+    misfit = F.when(is_secret_name(text), SECRET_MARKER).otherwise(redact_text(text))
+    # Passing the document through a one-element list parses it once, not once per member.
+    return F.coalesce(F.transform(F.array(parsed), rewritten)[0], misfit)
+
+
 def holds_marker(value: Column, data_type: T.DataType) -> Column:
     """Whether any text in the value, map keys aside, holds a redaction marker. Null means no."""
     if not holds_type(data_type, (*TEXT_TYPES, T.VariantType)):
