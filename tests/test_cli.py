@@ -21,6 +21,7 @@ def run(spark, capsys):
 def test_inspection_commands(run, data_dir):
     assert "app_logs" in [json.loads(line)["table_name"] for line in run("tables", data_dir).splitlines()]
     assert len(run("columns", data_dir, "accounts").splitlines()) == 17
+    assert run("indexes", data_dir, "accounts") == ""
     keys = ["--primary-key", "account_id", "--foreign-key", "customer_id:app_customers:id"]
     assert json.loads(run("describe", data_dir, "accounts", *keys))["duplicated_keys"] == 0
     assert json.loads(run("sample", data_dir, "accounts", "--limit", 50, "--max-rows", 4))["row_count"] == 4

@@ -49,11 +49,15 @@ def test_tools_work_on_a_url(spark, url):
         inspector.scan("nobody")
 
 
-def test_descriptions_use_the_declared_keys(spark, url):
+def test_descriptions_use_what_the_database_declares(spark, url):
     connection = spark._jvm.java.sql.DriverManager.getConnection(url)
     for statement in (
         "CREATE TABLE shop.invoices (yr INT NOT NULL, num INT NOT NULL, PRIMARY KEY (yr, num))",
         "CREATE TABLE shop.items (id INT PRIMARY KEY, b INT, a INT, FOREIGN KEY (b, a) REFERENCES shop.invoices)",
+        "CREATE TABLE shop.a_b (id INT NOT NULL, mail VARCHAR(40) DEFAULT 'desk@example.org')",
+        "CREATE TABLE shop.axb (other INT)",
+        "CREATE UNIQUE INDEX shop.by_mail ON shop.a_b (mail, id)",
+        "CREATE INDEX shop.by_id ON shop.a_b (id)",
         "INSERT INTO shop.invoices VALUES (2025, 1)",
         "INSERT INTO shop.items VALUES (1, 2025, 1), (2, NULL, NULL)",
     ):
@@ -62,6 +66,11 @@ def test_descriptions_use_the_declared_keys(spark, url):
     inspector = Inspector(JdbcDatabase(spark, url, default_schema="SHOP"))
     assert inspector.describe_table("INVOICES").first().primary_key == ["YR", "NUM"]
     assert inspector.describe_table("ITEMS").first().foreign_keys == [("B,A", "SHOP.INVOICES", "YR,NUM", 0)]
+    assert inspector.list_columns("A_B").collect() == [
+        ("ID", 1, "integer", False, None, None),
+        ("MAIL", 2, "varchar", True, "'desk@example.org'", 40),
+    ]
+    assert inspector.list_indexes("A_B").collect() == [("BY_ID", ["ID"], False), ("BY_MAIL", ["MAIL", "ID"], True)]
 
 
 @pytest.mark.parametrize("address", [None, "", "http://example.org"])

@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("tables", _tables, policy).add_argument("--schema")
     add("columns", _columns, policy, "table")
+    add("indexes", _indexes, policy, "table")
     describe = add("describe", _describe, policy, "table")
     describe.add_argument("--primary-key", type=lambda text: text.split(","), metavar="A,B")
     describe.add_argument("--foreign-key", type=_foreign_key, action="append", metavar="A,B:TABLE:C,D")
@@ -100,6 +101,11 @@ def _columns(arguments: argparse.Namespace) -> None:
     _print_rows(_inspector(arguments).list_columns(arguments.table))
 
 
+def _indexes(arguments: argparse.Namespace) -> None:
+    """List a table's indexes."""
+    _print_rows(_inspector(arguments).list_indexes(arguments.table))
+
+
 def _describe(arguments: argparse.Namespace) -> None:
     """Describe a table and check its keys."""
     keys = arguments.primary_key, arguments.foreign_key

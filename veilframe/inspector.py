@@ -16,7 +16,6 @@ from veilframe.functions.text import redact_text
 from veilframe.operators.catalog import list_relations
 from veilframe.operators.description import describe
 from veilframe.operators.keys import Parent
-from veilframe.operators.profiling import declared_columns
 from veilframe.operators.redaction import Switch, is_on, redact_if
 from veilframe.operators.sampling import capped, head_sample, random_sample
 from veilframe.operators.statement_audit import classify
@@ -28,6 +27,8 @@ from veilframe.sources.databases import Database, ForeignKey
 from veilframe.sources.json_lines import json_rows
 from veilframe.sources.versions import VersionedFolder
 
+_COLUMNS = "column_name string, ordinal int, data_type string, nullable boolean, column_default string, max_length int"
+_INDEXES = "index_name string, columns array<string>, is_unique boolean"
 _ORDER_BY = re.compile(r"\border\s+by\b", re.IGNORECASE)
 _REFUSALS = {
     "empty": "The statement is empty",
@@ -93,7 +94,12 @@ class Inspector:
 
     def list_columns(self, table: str) -> DataFrame:
         """What the table declares about each column: type, nullability, default and maximum length."""
-        return self._scrubbed(declared_columns(self.database.table(table)), "column_default")
+        rows = [(name, ordinal, *facts) for ordinal, (name, *facts) in enumerate(self.database.columns(table), 1)]
+        return self._scrubbed(small_table(self.database.spark, rows, _COLUMNS), "column_default")
+
+    def list_indexes(self, table: str) -> DataFrame:
+        """The table's indexes with their columns. Only relational databases have any."""
+        return small_table(self.database.spark, self.database.indexes(table), _INDEXES)
 
     def describe_table(
         self,

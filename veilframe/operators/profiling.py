@@ -1,6 +1,5 @@
 """What a table holds. Each profile reads its table once, whatever the number of columns."""
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +9,7 @@ from pyspark.sql import types as T
 from veilframe.functions.quoting import column, sql_name, sql_string
 from veilframe.functions.values import holds_type
 from veilframe.operators.redaction import redacted_cells
-from veilframe.plans.shaping import small_table, union_all
+from veilframe.plans.shaping import union_all
 
 _SKETCH_BITS = 14  # a standard error of 0.8%
 _QUANTILE_ACCURACY = 10_000  # a rank error of at most 0.01%
@@ -39,21 +38,6 @@ def column_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*groups).agg(columns.alias("_columns")).select(*groups, F.inline_outer("_columns"))
 
 
-def declared_columns(df: DataFrame) -> DataFrame:
-    """Per column, what the schema declares: type, nullability, default and maximum length. No row is read."""
-
-    def facts(ordinal: int, field: T.StructField) -> tuple:
-        bounded = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", ""))
-        data_type, max_length = (bounded[0], int(bounded[1])) if bounded else (field.dataType.simpleString(), None)
-        return field.name, ordinal, data_type, field.nullable, field.metadata.get("CURRENT_DEFAULT"), max_length
-
-    return small_table(
-        df.sparkSession,
-        [facts(ordinal, field) for ordinal, field in enumerate(df.schema, 1)],
-        "column_name string, ordinal int, data_type string, nullable boolean, column_default string, max_length int",
-    )
-
-
 def distinct_estimates(df: DataFrame) -> DataFrame:
     """Per column, the exact ``non_null_rows`` and a ``distinct_estimate`` from a HyperLogLog sketch."""
 

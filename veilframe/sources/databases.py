@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from veilframe.functions.names import DEFAULT_SCHEMA, TableName
 from veilframe.functions.quoting import sql_name
@@ -26,6 +27,26 @@ class Statistics(NamedTuple):
     comment: str | None = None
 
 
+class DeclaredColumn(NamedTuple):
+    name: str
+    data_type: str
+    nullable: bool
+    default: str | None
+    max_length: int | None
+
+    @classmethod
+    def of(cls, field: StructField) -> "DeclaredColumn":
+        bounded = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", ""))
+        data_type, max_length = (bounded[0], int(bounded[1])) if bounded else (field.dataType.simpleString(), None)
+        return cls(field.name, data_type, field.nullable, field.metadata.get("CURRENT_DEFAULT"), max_length)
+
+
+class Index(NamedTuple):
+    name: str
+    columns: Sequence[str]
+    is_unique: bool
+
+
 class ForeignKey(NamedTuple):
     """``columns`` of a table point, by position, to ``to_columns`` of ``to_table``."""
 
@@ -86,6 +107,14 @@ class Database(ABC):
         size = estimated_bytes(table)
         return table.count(), len(table.columns), size if size < _UNKNOWN_SIZE else None
 
+    def columns(self, name: str) -> Sequence[DeclaredColumn]:
+        """What the table declares about its columns, in their order. No row is read."""
+        return [DeclaredColumn.of(field) for field in self.table(name).schema]
+
+    def indexes(self, name: str) -> Sequence[Index]:
+        """The table's indexes; none where there is no such thing."""
+        return ()
+
     def primary_key(self, name: str) -> Sequence[str]:
         """The columns of the primary key that the table declares; none where keys cannot be declared."""
         return ()
