@@ -1,6 +1,6 @@
 """Put names and text into Spark SQL expressions, whatever characters they hold."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,11 @@ def sql_name(name: str) -> str:
 def column(name: str) -> Column:
     """The top-level column called ``name``; a dot in it is not a path."""
     return F.col(sql_name(name))
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until no column of the frames is called so in any case."""
+    taken = {used.lower() for frame in frames for used in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -5,7 +5,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from veilframe.plans.workspace import new_folder
+from veilframe.plans.workspace import scratch_folder
 from veilframe.sources.files import Files
 
 Measures = Mapping[str, object]
@@ -27,7 +27,7 @@ def iterate(
     step's joins a true size to plan with. The measures are taken during the write. Only the last state is kept.
     """
     spark = state.sparkSession
-    folder = new_folder(spark, "iteration")
+    folder = scratch_folder(spark, "iteration")
     files = Files(spark, folder)
     before = None
     for number in count():

@@ -1,39 +1,45 @@
 """A join that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.quoting import column
-from veilframe.plans.shaping import estimated_bytes
+from veilframe.functions.quoting import column, unused_name
+from veilframe.plans.shaping import estimated_bytes, shuffle_partitions
 
-HOT_KEYS = 1000
+MOST_HOT_KEYS = 1000
+LEAST_HOT_ROWS = 100
 
 
 def look_up(facts: DataFrame, entries: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Join ``facts`` to ``entries``, which has one row per key. ``how`` is ``left``, ``inner`` or ``left_semi``.
+    """Join ``facts`` to ``entries``, which has few rows per key. ``how`` is ``left``, ``inner`` or ``left_semi``.
 
-    Entries within the session's broadcast limit are broadcast. Beyond it, the facts of the ``HOT_KEYS`` busiest keys
-    are salted over all shuffle partitions and only those keys' entries are copied to each. Any other key holds under
-    a thousandth of the facts. ``spread_by`` names a column of the facts that varies within a key.
+    No broadcast is forced. Unless Spark will choose one itself, the facts' keys are counted first. The facts of a key
+    that would fill half a shuffle partition are salted, and only such keys' entries are copied. Without a hot key this
+    is a plain join. ``spread_by`` names a column of the facts that varies within a key.
     """
-    spark = facts.sparkSession
-    if estimated_bytes(entries) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
-        return facts.join(F.broadcast(entries), list(on), how)
-
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if estimated_bytes(entries) <= facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return facts.join(entries, list(on), how)
     key_hash = F.xxhash64(*[column(name).try_cast(facts.schema[name].dataType) for name in on])
-    busiest = facts.groupBy(key_hash.alias("_key_hash")).count().orderBy(F.desc("count"), "_key_hash").limit(HOT_KEYS)
-    hot = F.broadcast(busiest.select("_key_hash", F.lit(salts).alias("_salts")))
-
-    def with_salt_count(df: DataFrame) -> DataFrame:
-        return df.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left").drop("_key_hash")
+    hot_hashes, salts = _hot_keys(facts, key_hash)
+    if not hot_hashes:
+        return facts.join(entries, list(on), how)
 
-    salt_count = F.coalesce("_salts", F.lit(1))
+    name = unused_name("_salt", facts, entries)
+    salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
     # The partition number parts exact copies of a row. Unlike a random draw, it is the same when a task runs again.
-    salt = F.pmod(F.hash(column(spread_by), F.spark_partition_id()), salt_count)
-    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
-    salted = with_salt_count(facts).withColumn("_salt", salt).drop("_salts")
-    copied = with_salt_count(entries).withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    salted = facts.withColumn(name, F.pmod(F.hash(column(spread_by), F.spark_partition_id()), salt_count))
+    copied = entries.withColumn(name, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return salted.join(copied, [*on, name], how).drop(name)
+
+
+def _hot_keys(facts: DataFrame, key_hash: Column) -> tuple[list[int], int]:
+    """The hashes of the keys with more than their share of the rows, and how many salts the busiest one needs."""
+    counts = facts.select(key_hash.alias("hash")).rollup("hash").count()
+    busiest = dict(counts.orderBy(F.desc("count"), "hash").take(MOST_HOT_KEYS + 1))
+    shares = min(2 * shuffle_partitions(facts.sparkSession), MOST_HOT_KEYS)
+    allowed = max(busiest.pop(None, 0) / shares, LEAST_HOT_ROWS)
+    hot = [key for key, rows in busiest.items() if rows > allowed]
+    return hot, 4 * math.ceil(max(busiest.values(), default=0) / allowed)

@@ -7,6 +7,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilframe.sources.files import Files
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -34,6 +36,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one, which is deleted when the application ends."""
+    folder = new_folder(spark, purpose)
+    Files(spark, folder).create_scratch(folder)
+    return folder
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, so that every later use sees the same rows."""
     shared_folder(df.sparkSession)
@@ -42,6 +51,6 @@ def pin(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder and read them back. Unlike pinned rows, they then have a known size."""
-    folder = new_folder(df.sparkSession, purpose)
+    folder = f"{scratch_folder(df.sparkSession, purpose)}/rows"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

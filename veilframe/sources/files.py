@@ -37,6 +37,12 @@ class Files:
         """Delete a folder. Only for intermediate data that the caller itself has just written."""
         self._system.delete(self._path(path), True)
 
+    def create_scratch(self, path: str) -> None:
+        """Create a folder that must not exist yet, and have it deleted when the application ends."""
+        if self.exists(path) or not self._system.mkdirs(self._path(path)):
+            raise OSError(f"Could not create {path}")
+        self._system.deleteOnExit(self._path(path))
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that must not exist yet."""
         stream = self._system.create(self._path(path), False)
