@@ -1,7 +1,9 @@
 """JSON payloads. The broken documents and the secrets in them are made up for the tests."""
 
 import json
+import random
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -11,11 +13,13 @@ from pyspark.sql.types import StructType
 from tests import model
 from tests.support import assert_same_rows, physical_plan, records, stored, values
 from veilframe import redact_json, redact_typed_json
-from veilframe.jobs import delivery, exposure, inspection, profiling, redaction
+from veilframe.functions.json_decoding import decode_with_stack
+from veilframe.jobs import delivery, exposure, inspection, profiling, redaction, streams
 from veilframe.operators.payloads import parse_payloads, path_profile
 from veilframe.operators.redaction import redact_json_column
 from veilframe.operators.tool_calls import validate_calls
 from veilframe.plans.shaping import small_table
+from veilframe.streaming.tool_calls import CALL_SCHEMA
 
 VALID = [
     '{"pwd": "x", "pwd": "", "Token": false, "secret": 0, "api_key": null, "tokens": ["a", {"to": "a@b.co"}]}',
@@ -65,6 +69,54 @@ def test_documents_that_could_fail_a_task(spark):
     assert results[1:] == [payload.replace("a@b.co", "[REDACTED:email]") for payload in payloads[1:]]
 
 
+def test_decoding_with_a_stack_agrees_with_the_recursive_decoder():
+    def outcome(decode, text):
+        try:
+            return repr(decode(text))
+        except ValueError:
+            return None
+
+    chance, decoder = random.Random(1), json.JSONDecoder()
+    pieces = [*"[[]]{},,: \n1", '"a"', '"a":', '{"b":', "null", "\f"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 7))) for _ in range(100_000)] + VALID + INVALID[1:]
+    for text in texts:
+        assert outcome(lambda text: decode_with_stack(text, decoder), text) == outcome(decoder.decode, text), text
+
+
+@pytest.fixture(scope="module")
+def deep_dir(spark, empty_dir, tmp_path_factory):
+    """Tables whose only webhook and tool call have a member that is 20,000 levels deep."""
+    folder = tmp_path_factory.mktemp("deep")
+    deep = '"extra":' + '[{"a":' * 10_000 + '{"a@b.co":1,"pwd":"hunter2"}' + "}]" * 10_000
+    hook = (1, "charge", f'{{"client_secret":"hunter2",{deep}}}')
+    call = (1, "ada", datetime(2025, 3, 1), "safe_select", f'{{"sql":"DROP TABLE t",{deep}}}')
+    small_table(spark, [hook], "hook_id long, topic string, payload string").write.parquet(f"{folder}/webhooks.parquet")
+    small_table(spark, [call], CALL_SCHEMA).write.parquet(f"{folder}/tool_calls.parquet")
+    for name in set(delivery.APPLICATION_TABLES) - {"webhooks"}:
+        (folder / f"{name}.parquet").symlink_to(f"{empty_dir}/{name}.parquet")
+    return str(folder)
+
+
+def test_depth_hides_no_secret(spark, deep_dir, tmp_path):
+    masked = stored(deep_dir, "webhooks")[0]["payload"].replace("hunter2", model.MASK)
+    assert redaction.redact_json_documents(spark, deep_dir).select("is_json", "payload").collect() == [(True, masked)]
+    delivery.publish_redacted_database(spark, deep_dir, str(tmp_path))
+    assert stored(tmp_path, "webhooks")[0]["payload"] == masked
+    charge = delivery.ingest_charge_webhooks(spark, deep_dir).first()
+    assert (charge.outcome, charge.client_secret) == ("loaded", model.MASK)
+    assert exposure.unredacted_key_audit(spark, deep_dir).collect() == [("webhooks", 1, 1, ["[REDACTED:email]"])]
+
+
+def test_depth_changes_no_verdict_on_a_call(spark, deep_dir):
+    for job in (inspection.validate_tool_calls, streams.stream_tool_calls):
+        assert values(job(spark, deep_dir).select("outcome")) == ["rejected"]
+
+
+def test_every_path_of_a_deep_document_is_profiled(spark):
+    profile = path_profile(payload_frame(spark, ["[" * 10_500 + "1" + "]" * 10_500]), "payload")
+    assert profile.selectExpr("count(*)", "max(length(path))", "sum(payloads)").first() == (10_501, 21_001, 10_501)
+
+
 def test_json_of_a_known_shape_needs_no_python(spark):
     cases = {
         '{"pin_secret": 12, "payer": {"email": "a@b.co"}, "other": "x"}': (

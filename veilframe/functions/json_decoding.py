@@ -5,15 +5,20 @@ documents apart; the text rules, type checks and counting stay in Spark expressi
 standard library and Arrow, and is shipped to the workers by value.
 """
 
+import hashlib
 import json
 import re
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 
-ARRAY_STEP = -1
+_ARRAY_STEP, _ROOT_STEP = -1, -2
+_PATH_BYTES_PER_BATCH = 4 << 20
 
+_SPACE = re.compile(r"[ \t\n\r]*")
+_CONTAINERS = {"{": dict, "[": list}
+_CLOSERS = {dict: "}", list: "]"}
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 _ESCAPE = re.compile(r"(\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\\\)|\\u[dD][89a-fA-F][0-9a-fA-F]{2}")
 
@@ -32,7 +37,13 @@ def _refuse_constant(name: str) -> None:
 
 def map_documents(texts: pa.Array, convert: Callable[[object], object], result_type: pa.DataType) -> pa.Array:
     """``convert`` of each text that is exactly one valid JSON value, and null for the others."""
-    decode = json.JSONDecoder(parse_int=Verbatim, parse_float=Verbatim, parse_constant=_refuse_constant).decode
+    decoder = json.JSONDecoder(parse_int=Verbatim, parse_float=Verbatim, parse_constant=_refuse_constant)
+
+    def decode(text: str) -> object:
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            return decode_with_stack(text, decoder)
 
     def converted(text: str | None) -> object:
         if text is None:
@@ -42,13 +53,50 @@ def map_documents(texts: pa.Array, convert: Callable[[object], object], result_t
             text = _ESCAPE.sub(lambda escape: escape[1] or "\N{REPLACEMENT CHARACTER}", text)
         try:
             document = decode(text)
-        except (ValueError, RecursionError):
+        except ValueError:
             return None
         return convert(document)
 
     return pa.array([converted(text) for text in texts.to_pylist()], result_type)
 
 
+def decode_with_stack(text: str, decoder: json.JSONDecoder) -> object:
+    """What ``decoder.decode`` gives or refuses, at any depth. The decoder reads only the names and scalars."""
+
+    def after(sign: str, place: int) -> int:
+        place = _SPACE.match(text, place).end()
+        if not text.startswith(sign, place):
+            raise ValueError(f"{sign} is missing at {place}")
+        return _SPACE.match(text, place + len(sign)).end()
+
+    unclosed, place = [[]], after("", 0)
+    while True:
+        parent = unclosed[-1]
+        if type(parent) is dict:
+            after('"', place)
+            name, place = decoder.raw_decode(text, place)
+            place = after(":", place)
+        container = _CONTAINERS.get(text[place : place + 1])
+        value, place = (container(), place + 1) if container else decoder.raw_decode(text, place)
+        place = after("", place)
+        if type(parent) is dict:
+            parent[name] = value
+        else:
+            parent.append(value)
+        if container:
+            unclosed.append(value)
+            if not text.startswith(_CLOSERS[container], place):
+                continue
+        while len(unclosed) > 1 and not text.startswith(",", place):
+            place = after(_CLOSERS[type(unclosed.pop())], place)
+        if len(unclosed) > 1:
+            place = after(",", place)
+        elif place < len(text):
+            raise ValueError(f"Text follows the value at {place}")
+        else:
+            return unclosed[0][0]
+
+
 def split_at_strings(document: object, secret_name: re.Pattern, mask: str) -> tuple[list[str], list[str]]:
     """A document's string values, and the JSON text before, between and after them.
 
@@ -81,23 +129,68 @@ def split_at_strings(document: object, secret_name: re.Pattern, mask: str) -> tu
     return [*frame, "".join(piece)], strings
 
 
-def outline(document: object) -> tuple[list[str], list[tuple[tuple[int, ...], str, int]]]:
+def member_names(document: object) -> list[str]:
+    """The distinct member names at any depth."""
+    names, pending = {}, [document]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, dict):
+            names |= dict.fromkeys(value)
+            pending += value.values()
+        elif isinstance(value, list):
+            pending += value
+    return list(names)
+
+
+def outline(document: object) -> tuple[list[str], list[tuple[int, int, str, int]]]:
     """A document's distinct member names, and how many values of each type lie at each path.
 
-    A path is a list of steps: a position among the names, or ``ARRAY_STEP``.
+    Paths are listed depth first, each as its depth and its last step only, so an outline is no larger than its document.
     """
     names: dict[str, int] = {}
-    values: Counter = Counter()
-    pending = [((), document)]
+    paths, pending = [], [(0, _ROOT_STEP, [document])]
     while pending:
-        path, value = pending.pop()
-        values[path, _TYPE_NAMES[type(value)]] += 1
-        if isinstance(value, dict):
-            pending += [((*path, names.setdefault(name, len(names))), member) for name, member in value.items()]
-        elif isinstance(value, list):
-            inside = (*path, ARRAY_STEP)
-            pending += [(inside, element) for element in value]
-    return list(names), [(path, json_type, count) for (path, json_type), count in values.items()]
+        depth, step, values = pending.pop()
+        paths += [(depth, step, _TYPE_NAMES[kind], count) for kind, count in Counter(map(type, values)).items()]
+        below = defaultdict(list)
+        for value in values:
+            if isinstance(value, dict):
+                for name, member in value.items():
+                    below[names.setdefault(name, len(names))].append(member)
+            elif isinstance(value, list):
+                below[_ARRAY_STEP] += value
+        pending += [(depth + 1, *entry) for entry in below.items()]
+    return list(names), paths
+
+
+def spell_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn outlines with their ``count`` of payloads into rows of ``path, json_type, occurrences, payloads``.
+
+    The paths of a deep document are far longer than the document, so they leave in batches of bounded size.
+    """
+    rows, size = [], 0
+    for batch in batches:
+        for row in (row for counted in batch.to_pylist() for row in _spelled(**counted)):
+            rows.append(row)
+            size += len(row["path"]) + 100
+            if size > _PATH_BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _spelled(names: Sequence[str], paths: Sequence[Mapping], count: int) -> Iterator[dict[str, object]]:
+    """Paths that read alike add up their values, but count their payloads once."""
+    steps = {_ROOT_STEP: "$", _ARRAY_STEP: "[]"} | {step: f".{name}" for step, name in enumerate(names)}
+    path, ends, seen = "", [0], set()
+    for depth, step, json_type, occurrences in (entry.values() for entry in paths):
+        path = path[: ends[depth]] + steps[step]
+        ends[depth + 1 :] = [len(path)]
+        place = hashlib.sha256(path.encode()).digest(), json_type
+        payloads = 0 if place in seen else count
+        seen.add(place)
+        yield {"path": path, "json_type": json_type, "occurrences": occurrences * count, "payloads": payloads}
 
 
 def pick_members(document: object, paths: Sequence[Sequence[str]]) -> list[tuple[str, str | None] | None] | None:

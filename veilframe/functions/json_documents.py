@@ -1,6 +1,7 @@
 """Columns of JSON text whose shape varies from row to row.
 
-A text is JSON only if it is exactly one strictly valid value. Of repeated member names the last one counts.
+A text is JSON only if it is exactly one strictly valid value, however deep. Of repeated member names the last
+one counts.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from veilframe.functions import json_decoding
-from veilframe.functions.json_decoding import ARRAY_STEP, map_documents
+from veilframe.functions.json_decoding import map_documents
 from veilframe.functions.rules import SECRET_MARKER, SECRET_NAME
 from veilframe.functions.text import redact_text
 
@@ -21,7 +22,7 @@ cloudpickle.register_pickle_by_value(json_decoding)
 
 _TEXTS = pa.list_(pa.string())
 _SPLIT = pa.struct({"frame": _TEXTS, "strings": _TEXTS})
-_PATH = pa.struct({"steps": pa.list_(pa.int32()), "json_type": pa.string(), "occurrences": pa.int64()})
+_PATH = pa.struct({"depth": pa.int32(), "step": pa.int32(), "json_type": pa.string(), "occurrences": pa.int64()})
 _OUTLINE = pa.struct({"names": _TEXTS, "paths": pa.list_(_PATH)})
 _MEMBERS = pa.list_(pa.struct({"json_type": pa.string(), "text": pa.string()}))
 
@@ -65,16 +66,13 @@ def redact_json(text: Column) -> Column:
 
 
 def json_outline(text: Column) -> Column:
-    """``struct<names, paths: array<struct<steps, json_type, occurrences>>>``; null if the text is not JSON."""
+    """``struct<names, paths: array<struct<depth, step, json_type, occurrences>>>``; null if the text is not JSON."""
     return _decoded(text, json_decoding.outline, _OUTLINE)
 
 
-def json_path(steps: Column, names: Column) -> Column:
-    """Spell the steps of :func:`json_outline` as ``$.member[].member``, taking the members from ``names``."""
-    pieces = F.transform(
-        steps, lambda step: F.when(step == ARRAY_STEP, "[]").otherwise(F.concat(F.lit("."), F.get(names, step)))
-    )
-    return F.concat(F.lit("$"), F.array_join(pieces, ""))
+def json_names(text: Column) -> Column:
+    """The distinct member names at any depth; null if the text is not JSON."""
+    return _decoded(text, json_decoding.member_names, _TEXTS)
 
 
 def json_members(text: Column, paths: Sequence[Sequence[str]]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.functions.json_documents import json_outline
+from veilframe.functions.json_documents import json_names
 from veilframe.jobs.inputs import CUSTOMER_FIELDS, read_all_texts, read_tables, read_texts
 from veilframe.operators import exposure, leaks, rule_audit, triage
 from veilframe.operators.profiling import per_table
@@ -72,7 +72,7 @@ def unredacted_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = F.flatten(F.array_compact(F.array(F.map_keys("attrs"), F.map_keys("counts"))))
     names = {
         "profiles": profiles.select("profile_id", keys),
-        "webhooks": hooks.select("hook_id", json_outline(F.col("payload"))["names"]),
+        "webhooks": hooks.select("hook_id", json_names(F.col("payload"))),
     }
     return per_table(names, lambda table: leaks.leaking_names(table.toDF("id", "names"), "id", F.col("names")))
 

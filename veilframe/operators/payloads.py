@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veilframe.functions.json_documents import json_members, json_outline, json_path, redact_json
+from veilframe.functions.json_decoding import spell_outlines
+from veilframe.functions.json_documents import json_members, json_outline, redact_json
 from veilframe.functions.quoting import column
 from veilframe.functions.text import redact_text
 from veilframe.functions.values import redact_value
+from veilframe.plans.shaping import evaluate_once
 
 LOADED, MALFORMED, WRONG_TYPE = "loaded", "malformed", "wrong_type"
 
@@ -26,24 +28,9 @@ def path_profile(df: DataFrame, payload: str) -> DataFrame:
     # Most payloads share their outline with many others, so each outline is spelled out only once.
     outlines = df.select(json_outline(column(payload)).alias("outline")).groupBy("outline").count()
     names = F.transform("outline.names", lambda name: redact_text(name))
-    named = outlines.select("count", "outline.paths", names.alias("names"))
-
-    def spelled(entry: Column) -> Column:
-        path = json_path(entry["steps"], F.col("names"))
-        return F.struct(path.alias("path"), entry["json_type"].alias("json_type"))
-
-    places = named.select("count", F.transform("paths", spelled).alias("places"), "paths.occurrences")
-    # Paths that read alike after redaction add up their values, but count their payload once.
-    tallies = places.selectExpr(
-        "count",
-        """inline(concat(
-            zip_with(places, occurrences, (place, found) -> named_struct('place', place, 'found', found, 'rows', 0)),
-            transform(array_distinct(places), place -> named_struct('place', place, 'found', 0L, 'rows', 1))
-        ))""",
-    )
-    return tallies.groupBy("place.path", "place.json_type").agg(
-        F.expr("sum(found * count) AS occurrences"), F.expr("sum(rows * count) AS payloads")
-    )
+    named = evaluate_once(outlines, names=names).where("names IS NOT NULL").select("names", "outline.paths", "count")
+    tallies = named.mapInArrow(spell_outlines, "path string, json_type string, occurrences long, payloads long")
+    return tallies.groupBy("path", "json_type").agg(*[F.sum(name).alias(name) for name in ("occurrences", "payloads")])
 
 
 def parse_payloads(df: DataFrame, payload: str, declared: T.StructType) -> DataFrame:
