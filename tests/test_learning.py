@@ -6,12 +6,13 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import model
 from tests.support import AS_IF_LARGE, records, settings, stored, values
 from veilframe.jobs import learning
 from veilframe.jobs.inputs import CUSTOMER_FIELDS
-from veilframe.learning.sensitive_text import score_sensitivity
+from veilframe.learning.sensitive_text import score_sensitivity, terms
 from veilframe.learning.unusual_sessions import rank_sessions
 from veilframe.learning.value_kinds import ValueKinds
 from veilframe.plans.shaping import small_table
@@ -59,6 +60,20 @@ def test_held_out_labels_do_not_reach_the_model(spark, data_dir, tmp_path):
     assert [row.score for row in second] == pytest.approx([row.score for row in first], abs=1e-6)
 
 
+def test_the_fit_has_converged(spark, data_dir, tmp_path):
+    tickets = spark.read.parquet(f"{data_dir}/support_tickets.parquet")
+    usual, exact = (
+        score_sensitivity(tickets, "ticket_id", ["body"], "review_label", str(tmp_path), **options).orderBy("ticket_id")
+        for options in ({}, {"tolerance": 1e-8})
+    )
+    assert values(usual.select("score")) == pytest.approx(values(exact.select("score")), abs=0.02)
+
+
+def test_long_words_are_terms(spark):
+    words = ["krankenversicherungsnummer", "\N{CJK UNIFIED IDEOGRAPH-5B57}" * 40]
+    assert spark.range(1).select(terms(F.lit(" ".join(words)))).first()[0][:2] == words
+
+
 @pytest.mark.parametrize("labels", [[None, 7], [1, 1], [0, None]])
 def test_too_few_labels_still_give_scores(spark, tmp_path, labels):
     rows = [(key, None, label) for key, label in enumerate(labels)]

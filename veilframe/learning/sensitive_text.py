@@ -17,41 +17,35 @@ from veilframe.sources.versions import VersionedFolder
 HELD_OUT_SHARE = 0.2
 
 _FEATURES = 1 << 15
-_ITERATIONS = 12
+_NO_ITERATION_LIMIT = 2**31 - 1
 _PRIOR_STRENGTH = 1.0
 
 
-def score_sensitivity(df: DataFrame, key: str, texts: Sequence[str], label: str, target: str) -> DataFrame:
+def score_sensitivity(
+    df: DataFrame, key: str, texts: Sequence[str], label: str, target: str, tolerance: float = 1e-4
+) -> DataFrame:
     """Train on rows whose ``label`` is 0 or 1, less a held-out fifth, and score every row.
 
     Returns the key, the label, ``rules_flag`` (the text rules change one of the texts), ``held_out`` and ``score``,
-    the estimated probability that the row is sensitive. The model, a logistic regression over hashed terms, is saved
-    as the current version of ``target``.
+    the estimated probability that the row is sensitive. The model, a logistic regression over hashed terms, is fitted
+    until it has converged within ``tolerance``, and saved as the current version of ``target``. Only the features of
+    labelled rows are stored; the others are scored as they are read.
     """
-    raw = F.array(*[F.coalesce(column(name), F.lit("")) for name in texts])
-    redacted = df.withColumn("_raw", raw).withColumn("_redacted", F.transform("_raw", lambda text: redact_text(text)))
-    described = redacted.withColumn("_text", F.array_join("_redacted", "\n")).select(
-        column(key),
-        column(label),
-        (F.col("_redacted") != F.col("_raw")).alias("rules_flag"),
-        _draw(F.col("_raw"), column(key)).alias("_draw"),
-        _terms(F.col("_text")).alias("_terms"),
-    )
-    hasher = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_FEATURES, binary=True)
-    rows = store(hasher.transform(described).drop("_terms"), "features")
-
-    labelled = column(label).isin(0, 1).eqNullSafe(True)
-    size, cut = rows.where(labelled).agg(F.count("*"), F.percentile_approx("_draw", HELD_OUT_SHARE)).first()
-    rows = rows.withColumn("held_out", labelled & (F.col("_draw") < F.lit(cut)))
+    has_label = column(label).isin(0, 1).eqNullSafe(True)
+    labelled = store(_described(df.where(has_label), key, texts, label), "features")
+    size, cut = labelled.agg(F.count("*"), F.percentile_approx("_draw", HELD_OUT_SHARE)).first()
+    labelled = labelled.withColumn("held_out", F.col("_draw") < F.lit(cut))
+    rows = labelled.unionByName(_described(df.where(~has_label), key, texts, label).withColumn("held_out", F.lit(False)))
     if size:
         learner = LogisticRegression(
             featuresCol="_features",
             labelCol="_label",
             regParam=_PRIOR_STRENGTH / size,
             standardization=False,
-            maxIter=_ITERATIONS,
+            maxIter=_NO_ITERATION_LIMIT,
+            tol=tolerance,
         )
-        training = rows.where(labelled & ~F.col("held_out")).select("_features", column(label).alias("_label"))
+        training = labelled.where("NOT held_out").select("_features", column(label).alias("_label"))
         # Labelled rows may be few and scattered; every iteration would pay for the nearly empty partitions.
         model = _saved(learner.fit(training.hint("rebalance")), VersionedFolder(df.sparkSession, target))
         scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
@@ -60,6 +54,20 @@ def score_sensitivity(df: DataFrame, key: str, texts: Sequence[str], label: str,
     return scored.select(column(key), column(label), "rules_flag", "held_out", "score")
 
 
+def _described(df: DataFrame, key: str, texts: Sequence[str], label: str) -> DataFrame:
+    raw = F.array(*[F.coalesce(column(name), F.lit("")) for name in texts])
+    redacted = df.withColumn("_raw", raw).withColumn("_redacted", F.transform("_raw", lambda text: redact_text(text)))
+    described = redacted.withColumn("_text", F.array_join("_redacted", "\n")).select(
+        column(key),
+        column(label),
+        (F.col("_redacted") != F.col("_raw")).alias("rules_flag"),
+        _draw(F.col("_raw"), column(key)).alias("_draw"),
+        terms(F.col("_text")).alias("_terms"),
+    )
+    hasher = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_FEATURES, binary=True)
+    return hasher.transform(described).drop("_terms")
+
+
 def _saved(model: LogisticRegressionModel, folder: VersionedFolder) -> LogisticRegressionModel:
     """Save the model and load it again, which sheds the training summary that tasks cannot serialize."""
     path = folder.next_path()
@@ -73,10 +81,10 @@ def _draw(texts: Column, key: Column) -> Column:
     return F.shiftleft(F.hash(texts).cast("bigint"), 20) + F.pmod(F.xxhash64(key), F.lit(1 << 20))
 
 
-def _terms(redacted: Column) -> Column:
+def terms(redacted: Column) -> Column:
     """Words, markers with and without the word before them, and the shapes of whatever the rules left."""
     return F.concat(
-        F.regexp_extract_all(F.lower(redacted), F.lit(r"(?<![\p{L}\p{N}])\p{L}{2,20}+(?![\p{L}\p{N}])"), 0),
+        F.regexp_extract_all(F.lower(redacted), F.lit(r"(?<![\p{L}\p{N}])\p{L}{2,}+(?![\p{L}\p{N}])"), 0),
         F.regexp_extract_all(redacted, F.lit(r"\[REDACTED:\w++\]"), 0),
         F.regexp_extract_all(redacted, F.lit(r"(?<!\p{L})\p{L}++\P{L}{0,3}?\[REDACTED:\w++\]"), 0),
         F.regexp_extract_all(coarse_shape(redacted), F.lit(r"[^\s.,]++(?:[.,][^\s.,]++)*+"), 0),

@@ -1,7 +1,8 @@
 """Keys that nobody declared, found from the data."""
 
+import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from veilframe.plans.shaping import concurrently, small_table, union_all
 ColumnSet = tuple[str, ...]
 TableColumn = tuple[str, str]
 
-_TRIAL_ROWS = 10_000
 _MOST_PER_GROUPING = 64  # Spark's limit on the columns of grouping sets, and a fair one on the sets
 _BITS_PER_WORD = 64
 
@@ -27,40 +27,37 @@ def candidate_keys(tables: Mapping[str, DataFrame], max_width: int = 2) -> DataF
     return small_table(spark, rows, "table_name string, key_columns string, width int")
 
 
-def minimal_keys(df: DataFrame, max_width: int = 2, trial_rows: int = _TRIAL_ROWS) -> list[ColumnSet]:
-    """Search by growing width, skipping columns with nulls and supersets of keys.
+def minimal_keys(df: DataFrame, max_width: int = 2) -> list[ColumnSet]:
+    """Search the whole table by growing width, skipping columns with nulls and supersets of keys.
 
-    A repeat in any part of the table disproves a key, so a few rows weed out most sets cheaply. The sets that survive
-    are checked exactly, on the whole table.
+    A set is not tested if its columns have too few distinct values to give each row a combination of its own.
     """
     names = [field.name for field in df.schema if not holds_type(field.dataType, (T.MapType, T.VariantType))]
     row_count, *filled = df.selectExpr("count(*)", *[f"count({sql_name(name)})" for name in names]).first()
     complete = [name for name, values in zip(names, filled) if values == row_count > 0]
-    untested = [key for width in range(1, max_width + 1) for key in combinations(complete, width)]
-    if untested and row_count > 10 * trial_rows:
-        trial = df.select(*map(column, complete))
-        untested = _without_repeats(df.sparkSession.createDataFrame(trial.take(trial_rows), trial.schema), untested)
     keys: list[ColumnSet] = []
+    distinct: dict[ColumnSet, int] = {}
     for width in range(1, max_width + 1):
-        minimal = [key for key in untested if len(key) == width and not any(set(known) < set(key) for known in keys)]
-        keys += _without_repeats(df, minimal)
+        minimal = [key for key in combinations(complete, width) if not any(set(known) < set(key) for known in keys)]
+        possible = [key for key in minimal if math.prod(distinct.get((name,), row_count) for name in key) >= row_count]
+        distinct |= _distinct_counts(df, possible)
+        keys += [key for key in possible if distinct[key] == row_count]
     return keys
 
 
-def _without_repeats(df: DataFrame, sets: Sequence[ColumnSet]) -> list[ColumnSet]:
-    """The column sets on which no two rows agree. One grouping tests many at once; the columns hold no nulls."""
+def _distinct_counts(df: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    """The exact number of distinct values of each set. One grouping counts many at once; the columns hold no nulls."""
     if not sets:
-        return []
+        return {}
     names = list(dict.fromkeys(name for key in sets for name in key))
     if len(names) > _MOST_PER_GROUPING or len(sets) > _MOST_PER_GROUPING:
         half = len(sets) // 2
-        return _without_repeats(df, sets[:half]) + _without_repeats(df, sets[half:])
+        return _distinct_counts(df, sets[:half]) | _distinct_counts(df, sets[half:])
     columns = {name: column(name) for name in names}
-    groups = df.groupingSets([[columns[name] for name in key] for key in sets], *columns.values())
-    repeated = groups.agg(F.count("*").alias("_rows")).where("_rows > 1")
-    patterns = repeated.selectExpr(*[f"{sql_name(name)} IS NOT NULL" for name in names]).distinct().collect()
-    disproved = [{name for name, used in zip(names, pattern) if used} for pattern in patterns]
-    return [key for key in sets if set(key) not in disproved]
+    groups = df.groupingSets([[columns[name] for name in key] for key in sets], *columns.values()).agg(F.lit(True))
+    patterns = groups.groupBy(F.array(*[value.isNotNull() for value in columns.values()])).count().collect()
+    counts = {frozenset(compress(names, pattern)): count for pattern, count in patterns}
+    return {key: counts[frozenset(key)] for key in sets}
 
 
 def candidate_foreign_keys(
