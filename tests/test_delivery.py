@@ -60,7 +60,9 @@ def test_an_export_is_replaced_only_by_a_finished_one(spark, tmp_path):
     with pytest.raises(Exception, match="lost the source"):
         write_json_lines(failing(spark.range(9)), str(tmp_path))
     assert sorted(values(read_json_lines(spark, str(tmp_path), schema))) == [0, 1]
+    assert sorted(values(spark.read.text(str(tmp_path), pathGlobFilter="part-*"))) == ['{"id":0}', '{"id":1}']
     assert (tmp_path / "notes.txt").read_text() == "not ours"
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_superseded", "edition=current", "notes.txt"]
 
 
 def test_keyed_table_through_folding_and_compaction(spark, tmp_path):
@@ -173,6 +175,7 @@ def test_archive_replaces_exactly_the_published_days(spark, data_dir, tmp_path):
     archive.publish(log, first_day=date(2025, 3, 10))
     archive.publish(log, day, day)
     assert_same_rows(records(archive.read()), expected)
+    assert_same_rows(records(spark.read.parquet(str(tmp_path)).select(*expected[0])), expected)
     assert_same_rows(records(archive.read(day, day)), [row for row in expected if row["issued_on"] == day])
     archive.publish(log.limit(0), day, day)
     assert_same_rows(records(archive.read()), [row for row in expected if row["issued_on"] != day])

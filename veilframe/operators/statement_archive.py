@@ -4,11 +4,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veilframe.functions.text import redact_text
 from veilframe.operators.statement_audit import classify
-from veilframe.plans.shaping import small_table
-from veilframe.sources.versions import VersionedFolder
+from veilframe.sources.replacement import replacing
 
 _SCHEMA = (
     "statement_id bigint, issued_on date, session_id bigint, db_user string, is_read_only boolean, reason string, "
@@ -17,11 +17,10 @@ _SCHEMA = (
 
 
 class StatementArchive:
-    """Each publication is a version with one folder per day; it replaces exactly the days of its range."""
+    """One Parquet table, partitioned by ``issued_on``. A publication replaces exactly the days of its range."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self._spark = spark
-        self._folder = VersionedFolder(spark, target)
+        self._spark, self._target = spark, target
 
     def publish(self, log: DataFrame, first_day: date = date.min, last_day: date = date.max) -> None:
         """Publish the statements issued on these days, both included: normalized, judged, then redacted."""
@@ -41,18 +40,12 @@ class StatementArchive:
             "reason",
             redact_text(F.col("normalized")).alias("safe_text"),
         )
-        # Rebalancing gives each day few files and still splits a busy day over many tasks.
-        by_day = rows.distinct().withColumn("day", F.col("issued_on")).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(self._folder.next_path(f"{first_day}_{last_day}"))
+        first, last = f"issued_on={first_day}", f"issued_on={last_day}"
+        with replacing(self._spark, self._target, lambda name: first <= name <= last) as staged:
+            # Rebalancing gives each day few files and still splits a busy day over many tasks.
+            rows.distinct().hint("rebalance", "issued_on").write.partitionBy("issued_on").parquet(staged)
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The published rows of these days. Other days' files are not opened."""
-        folders, replaced = [], []
-        for version in self._folder.newest_first():
-            for name in self._folder.files.names(version.path):
-                day = name.removeprefix("day=")
-                wanted = day != name and str(first_day) <= day <= str(last_day)
-                if wanted and not any(start <= day <= end for start, end in replaced):
-                    folders.append(f"{version.path}/{name}")
-            replaced.append(version.label.split("_"))
-        return self._spark.read.schema(_SCHEMA).parquet(*folders) if folders else small_table(self._spark, [], _SCHEMA)
+        rows = self._spark.read.schema(_SCHEMA).parquet(self._target).select(*StructType.fromDDL(_SCHEMA).names)
+        return rows.where(f"issued_on BETWEEN DATE '{first_day}' AND DATE '{last_day}'")

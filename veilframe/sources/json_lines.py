@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilframe.functions.values import holds_type, map_fields
-from veilframe.sources.versions import VersionedFolder
+from veilframe.sources.replacement import CURRENT, replacing
 
 _WRITTEN_AS_TEXT = (
     T.DecimalType,
@@ -48,23 +48,28 @@ def json_type(data_type: T.DataType) -> T.DataType:
     return T.StringType() if isinstance(data_type, _WRITTEN_AS_TEXT) else data_type
 
 
-def json_rows(df: DataFrame) -> DataFrame:
-    """One column, ``json``: each row as an object with a member per column, in table order."""
+def with_json(df: DataFrame) -> DataFrame:
+    """``json``, each row as an object with a member per column, then the columns under the names ``_0``, ``_1``..."""
     places = [f"_{place}" for place in range(len(df.schema))]
     members = [json_value(F.col(place), field.dataType).alias(field.name) for place, field in zip(places, df.schema)]
-    return df.toDF(*places).select(F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("json"))
+    return df.toDF(*places).select(F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("json"), *places)
+
+
+def json_rows(df: DataFrame) -> DataFrame:
+    """One column, ``json``: each row as an object with a member per column, in table order."""
+    return with_json(df).select("json")
 
 
 def write_json_lines(df: DataFrame, target: str) -> str:
-    """Write UTF-8 JSON Lines files as the new current version of ``target``, and return their folder."""
-    folder = VersionedFolder(df.sparkSession, target).next_path()
-    json_rows(df).write.text(folder)
-    return folder
+    """Write UTF-8 JSON Lines files in place of the last export to ``target``, and return their folder."""
+    with replacing(df.sparkSession, target) as staged:
+        json_rows(df).write.text(f"{staged}/{CURRENT}")
+    return f"{target}/{CURRENT}"
 
 
 def read_json_lines(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Read back the current export of a table with this schema, plus each line's ``member_count``."""
-    lines = spark.read.text(VersionedFolder(spark, target).current())
+    lines = spark.read.text(f"{target}/{CURRENT}")
     row = F.from_json("value", json_type(schema), {"mode": "FAILFAST"})
     counted = lines.select(row.alias("row"), F.size(F.json_object_keys("value")).alias("member_count"))
     return counted.select("row.*", "member_count")
