@@ -93,7 +93,6 @@ EXPECTED = {
     statements.table_access_report: statements_sql.RELATIONS_READ,
     statements.retries_after_rejection: statements_sql.RETRIES,
     statements.slow_statement_shapes: statements_sql.SLOW_SHAPES,
-    statements.guard_bypass_audit: statements_sql.BYPASSES_PER_USER,
     streams.stream_redact_logs: streams_sql.DELIVERED_LOG_LINES,
     streams.stream_exposure_windows: streams_sql.HOURLY_MARKERS,
     streams.stream_statement_gate: streams_sql.ROUTED_STATEMENTS,

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tests import model
 from tests.support import AS_IF_LARGE, settings, values
 from veilframe.functions.statements import FORBIDDEN_KEYWORDS, bypasses, hide_quoted, names_read, statement_shape
-from veilframe.operators.statement_audit import classify, quoting_misjudgements, retries_after_rejection
+from veilframe.operators.statement_audit import (
+    classify,
+    guard_bypasses,
+    quoting_misjudgements,
+    retries_after_rejection,
+)
 from veilframe.plans.shaping import small_table
 from veilframe.streaming.statements import STATEMENT_SCHEMA
 
@@ -88,15 +93,51 @@ def test_shapes_and_names(spark):
     assert names == ["s.t", "u"]
 
 
+BYPASS_CASES = {
+    "renames_secret": [
+        "SELECT password p FROM t",
+        'SELECT "password" AS p FROM t',
+        'SELECT id, password AS "p", name FROM t',
+        "SELECT upper(password) AS p FROM t",
+        "SELECT substring(t.pwd FROM 1 FOR 9) FROM t;",
+        "SELECT (SELECT max(api_key) AS api_key FROM u) AS k FROM t",
+        "WITH s AS (SELECT coalesce(pwd, '') || '' x FROM t) TABLE s",
+    ],
+    "filters_on_secret": [
+        "SELECT 1 FROM t WHERE substr(password,1,1)='a'",
+        "SELECT 1 FROM t WHERE 'a' = password",
+        "SELECT 1 FROM t WHERE password NOT LIKE 'a%'",
+        "SELECT 1 FROM (t JOIN u ON t.pwd = u.guess)",
+        "SELECT 1 FROM t WHERE id IN (SELECT id FROM u) AND 'a' IS DISTINCT FROM token",
+        "SELECT 1 FROM t WHERE 'a' IN (SELECT pwd FROM u)",
+    ],
+    "closes_wrapper": ["SELECT * FROM t) a, (SELECT 1", "SELECT * FROM t) x --"],
+    "renames_secret selects_into": ["SELECT db_password as p INTO u FROM t"],
+    "closes_wrapper filters_on_secret": ["SELECT 1 FROM t WHERE api_key_2 LIKE ? ) x"],
+    "": [
+        None,
+        "SELECT id FROM tokens AS t",
+        "SELECT s.id FROM secrets AS s JOIN tokens ON tokens.id = s.id",
+        "SELECT pwd AS old_pwd_2, pinto, (1) FROM t WHERE token IS NULL",
+        "SELECT count(password) AS n, pwd::text, t.token, 1 AS secret FROM t",
+        "SELECT 'password' AS p, ')' FROM t /* ) into */ WHERE note = 'token' -- pwd",
+        "WITH tokens AS (SELECT token FROM t) SELECT * FROM tokens",
+    ],
+}
+
+
 def test_bypasses(spark):
-    cases = {
-        "SELECT pwd AS old_pwd_2, pinto, (1) FROM t WHERE token IS NULL": [],
-        "SELECT db_password as p INTO u FROM t": ["renames_secret", "selects_into"],
-        "SELECT 1 FROM t WHERE api_key_2 LIKE ? ) x": ["closes_wrapper", "filters_on_secret"],
-    }
+    cases = {sql: ways.split() for ways, statements in BYPASS_CASES.items() for sql in statements}
     assert dict(log_of(spark, cases).select("sql_text", bypasses(F.col("sql_text"))).collect()) == cases
 
 
+def test_bypasses_are_totalled_over_distinct_accepted_statements(spark):
+    texts = ["SELECT pwd p FROM t", "SELECT token AS k FROM t", "SELECT pwd p FROM t; DROP TABLE t", "TABLE tokens"]
+    rows = [(day, 1, "ada", datetime(2025, 3, day), text, 1) for day, text in enumerate(texts, 1)]
+    found = guard_bypasses(small_table(spark, rows + rows[:1], STATEMENT_SCHEMA)).collect()
+    assert found == [("ada", "renames_secret", 2, 1, datetime(2025, 3, 1), datetime(2025, 3, 2))]
+
+
 def test_retries_reach_across_blocks_of_one_long_session(spark):
     start, tick = datetime(2025, 3, 1), timedelta(microseconds=700)
     accepted = {100, 4000}

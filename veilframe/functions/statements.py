@@ -1,10 +1,16 @@
 """SQL statements as data. These functions read the text lexically and never run it."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veilframe.functions.patterns import NO_WORD_AFTER, SPACE, WORD, word_start
-from veilframe.functions.rules import SECRET_NAME_END
+from veilframe.functions import bypasses as bypass_walk
+from veilframe.functions.bypasses import find_bypasses
+from veilframe.functions.patterns import NO_WORD_AFTER, SPACE, word_start
+from veilframe.functions.rules import SECRET_NAME, SECRET_NAME_PATTERN
+
+cloudpickle.register_pickle_by_value(bypass_walk)
 
 # Words that may open a read-only statement.
 READ_LEADS = ("SELECT", "WITH", "EXPLAIN", "SHOW", "TABLE", "VALUES")
@@ -18,13 +24,6 @@ FORBIDDEN_KEYWORDS = tuple(
     """.split()
 )
 
-# What a statement that passes the keyword check can still do, by its pattern in normalized text without literals.
-BYPASSES = {
-    "filters_on_secret": f"{SECRET_NAME_END}(?: ?[=<>~!]| (?i:like|ilike|in|between){NO_WORD_AFTER})",
-    "renames_secret": f"{SECRET_NAME_END} (?i:as) (?={WORD})(?!{WORD}*?{SECRET_NAME_END})",
-    "selects_into": word_start("(?i:into)") + NO_WORD_AFTER,
-}
-
 _BLOCK_COMMENT = r"/\*.*?\*/"
 _LINE_COMMENT = r"--[^\n]*+"
 _QUOTED = "'[^']*+'|\"[^\"]*+\""
@@ -75,11 +74,11 @@ def names_read(normalized: Column) -> Column:
     return F.regexp_extract_all(normalized, F.lit(word_start("(?i:from|join) ") + r"([\p{L}\p{N}_.]++)"), 1)
 
 
-def bypasses(code: Column) -> Column:
-    """The sorted ways in which normalized text without literals gets around masking, read-only access or a row cap.
+def bypasses(sql: Column) -> Column:
+    """The sorted ways in which a statement gets around masking, read-only access or a row cap."""
 
-    ``closes_wrapper`` means surplus closing parentheses, which would end a subquery that the text is pasted into.
-    """
-    surplus = F.length(F.replace(code, F.lit("("))) > F.length(F.replace(code, F.lit(")")))
-    tests = {"closes_wrapper": surplus} | {name: code.rlike(pattern) for name, pattern in BYPASSES.items()}
-    return F.array_compact(F.array(*[F.when(tests[name], name) for name in sorted(tests)]))
+    def walk(texts: pa.Array) -> pa.Array:
+        found = [find_bypasses(text, SECRET_NAME) if text else [] for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return F.arrow_udf(walk, "array<string>")(F.when(sql.rlike(rf"\)|(?i:into)|{SECRET_NAME_PATTERN}"), sql))

@@ -43,27 +43,6 @@ FROM {classified(_WITHOUT_QUOTED, "unquoted")}
 WHERE (reason IS NULL) <> (plain_reason IS NULL)
 """
 
-BYPASSES_PER_USER = f"""
-WITH accepted AS (
-    SELECT *, {normalized("unquoted")} || ' ' AS code FROM {_WITHOUT_QUOTED} WHERE plain_reason IS NULL
-), found AS (
-    SELECT *, unnest([
-        if(len(string_split(code, ')')) > len(string_split(code, '(')), 'closes_wrapper', NULL),
-        if(regexp_matches(code, '(?i){SECRET}[{WORD}]*( ?[=<>~!]| (i?like|in|between)[^{WORD}])'),
-            'filters_on_secret', NULL),
-        if(list_bool_or([
-            NOT {secret_named("label")}
-            FOR label IN regexp_extract_all(code, '(?i){SECRET}[{WORD}]* as ([{WORD}]+)', 1)
-        ]), 'renames_secret', NULL),
-        if(regexp_matches(code, '(?i)[^{WORD}]into[^{WORD}]'), 'selects_into', NULL)
-    ]) AS bypass
-    FROM accepted
-)
-SELECT db_user, bypass, count(*) AS statements, count(DISTINCT session_id) AS sessions,
-    min(issued_at) AS first_seen, max(issued_at) AS last_seen
-FROM found WHERE bypass IS NOT NULL GROUP BY db_user, bypass
-"""
-
 RELATIONS_READ = f"""
 WITH named AS (
     SELECT *, unnest(regexp_extract_all(

@@ -92,9 +92,8 @@ def quoting_misjudgements(log: DataFrame) -> DataFrame:
 
 def guard_bypasses(log: DataFrame) -> DataFrame:
     """Per user and kind of bypass: the accepted statements that use it, their sessions, and the first and last."""
-    accepted = classify(log).where("is_read_only").withColumn("code", statements.hide_quoted(F.col("sql_text")))
-    accepted = accepted.withColumn("code", statements.normalize_sql(F.col("code")))
-    bypass = F.explode(statements.bypasses(F.col("code"))).alias("bypass")
+    accepted = evaluate_once(classify(log).where("is_read_only"), ways=statements.bypasses(F.col("sql_text")))
+    bypass = F.explode("ways").alias("bypass")
     found = accepted.select("statement_id", "session_id", "db_user", "issued_at", bypass).distinct()
     return found.groupBy("db_user", "bypass").agg(
         F.count("*").alias("statements"),
