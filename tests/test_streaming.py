@@ -1,6 +1,7 @@
 """Streams give the same result whatever the order of arrival, and across stops and replayed batches."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -9,10 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import model
-from tests.support import assert_same_rows, records, run_sql, stored
+from tests.support import assert_same_rows, physical_plan, records, run_sql, stored
 from veilframe.jobs import delivery_sql, streams, streams_sql
 from veilframe.plans.shaping import small_table
 from veilframe.sources.files import Files
+from veilframe.streaming.batches import BatchTable, first_arrivals
 from veilframe.streaming.logs import LOG_SCHEMA, HourlyExposure, RedactedLog
 from veilframe.streaming.runner import arriving_files
 from veilframe.streaming.statements import STATEMENT_SCHEMA
@@ -97,15 +99,15 @@ def test_a_late_refusal_joins_two_bursts(spark, tmp_path):
     assert arrive(600, 300) == [(1200, 5)]
 
 
-def test_a_running_stream_keeps_only_ids_and_leaves_the_session_alone(spark, odd_dir, tmp_path):
+def test_a_running_stream_keeps_no_raw_text_and_leaves_the_session_alone(spark, odd_dir, tmp_path):
     before = spark.conf.getAll
     log = RedactedLog(spark, str(tmp_path))
     query = log.follow(arriving_files(spark, f"{odd_dir}/app_logs.parquet", LOG_SCHEMA, files_per_batch=1), "1 second")
     query.processAllAvailable()
     query.stop()
     assert_same_rows(records(log.read()), run_sql(streams_sql.DELIVERED_LOG_LINES, odd_dir))
-    state = spark.read.format("statestore").load(f"{tmp_path}/_progress/lines")
-    assert state.schema["key"].dataType.names == ["log_id"] and "string" not in state.schema.simpleString()
+    saved = {path.name for path in (tmp_path / "_progress" / "lines").glob("[!.]*")}
+    assert saved == {"commits", "metadata", "offsets", "sources"}
     assert spark.conf.getAll == before
 
 
@@ -116,10 +118,20 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     query = log.follow(arriving_files(spark, f"{tmp_path}/inbox", LOG_SCHEMA))
     query.awaitTermination()
     assert log.read().count() == 20_001
-    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 500
+    delivered = BatchTable(spark, f"{tmp_path}/target/lines", LOG_SCHEMA)
+    plan = physical_plan(first_arrivals(spark.read.parquet(f"{tmp_path}/inbox"), "log_id", [delivered]))
+    assert re.search(r"Exchange hashpartitioning\(log_id.*\n.*partial_first", plan) and "Arrow" not in plan
+    assert "GreaterThanOrEqual(log_id,-1)" in plan and "ReadSchema: struct<log_id:bigint>" in plan
 
 
-def test_a_horizon_bounds_the_state_and_drops_no_late_row(spark, tmp_path):
+@pytest.mark.parametrize("job", [streams.stream_exposure_windows, streams.stream_statement_gate])
+def test_a_backlog_is_worked_off_in_several_batches(spark, odd_dir, tmp_path, job):
+    result = job(spark, odd_dir, str(tmp_path), files_per_batch=1)
+    assert_same_rows(records(result), run_sql(CASES[job][1], odd_dir))
+    assert len(list(tmp_path.glob("**/commits/[0-9]"))) == 3
+
+
+def test_a_horizon_bounds_the_ids_that_are_read_and_drops_no_late_row(spark, tmp_path):
     hours = HourlyExposure(spark, f"{tmp_path}/target")
     for year in (2025, 2010, 1995):
         # The address is made up for the test.
@@ -129,5 +141,5 @@ def test_a_horizon_bounds_the_state_and_drops_no_late_row(spark, tmp_path):
         hours.follow(lines, repeats_within="1 millisecond").awaitTermination()
     counted = sorted((row.hour_start.year, row.log_lines) for row in hours.read().collect())
     assert counted == [(1995, 1), (2010, 1), (2025, 1)]
-    remembered = spark.read.format("statestore").option("operatorId", 1).load(f"{tmp_path}/target/_progress/hours")
-    assert [row.key.log_id for row in remembered.collect()] == [1995]
+    remembered = BatchTable(spark, f"{tmp_path}/target/hours_facts", "log_id bigint")
+    assert [remembered.read(within).count() for within in ("1 millisecond", "1 day")] == [0, 3]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilframe import limits
 from veilframe.jobs.inputs import CUSTOMER_FIELDS, read_texts
 from veilframe.operators.mirror import RedactedMirror
 from veilframe.plans.shaping import spread
@@ -25,64 +26,78 @@ SCHEMAS = {
 }
 
 
-def stream_redact_logs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_redact_logs(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = limits.FILES_PER_BATCH
+) -> DataFrame:
     """Redact arriving log lines and deliver each exactly once to a table that is safe to share."""
     table = RedactedLog(spark, target or new_folder(spark, "redacted-log"))
-    table.follow(_arriving(spark, data_dir, "app_logs")).awaitTermination()
+    table.follow(_arriving(spark, data_dir, "app_logs", files_per_batch)).awaitTermination()
     return table.read()
 
 
-def stream_exposure_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_exposure_windows(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = limits.FILES_PER_BATCH
+) -> DataFrame:
     """Keep hourly counts of the sensitive data that each service writes to its logs."""
     hours = HourlyExposure(spark, target or new_folder(spark, "exposure"))
-    hours.follow(_arriving_texts(spark, data_dir, "app_logs")).awaitTermination()
+    hours.follow(_arriving_texts(spark, data_dir, "app_logs", files_per_batch)).awaitTermination()
     return hours.read()
 
 
-def stream_statement_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_statement_gate(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = limits.FILES_PER_BATCH
+) -> DataFrame:
     """Route arriving statements, scrubbed, to an accepted or a rejected table."""
     gate = StatementGate(spark, target or new_folder(spark, "gate"))
-    gate.follow(_arriving(spark, data_dir, "statement_log")).awaitTermination()
+    gate.follow(_arriving(spark, data_dir, "statement_log", files_per_batch)).awaitTermination()
     return gate.read()
 
 
-def stream_rejection_bursts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_rejection_bursts(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = limits.FILES_PER_BATCH
+) -> DataFrame:
     """Detect users who send refused statements in quick succession."""
     bursts = RejectionBursts(spark, target or new_folder(spark, "bursts"))
-    bursts.follow(_arriving_texts(spark, data_dir, "statement_log")).awaitTermination()
+    bursts.follow(_arriving_texts(spark, data_dir, "statement_log", files_per_batch)).awaitTermination()
     return bursts.read()
 
 
-def stream_tool_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_tool_calls(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = limits.FILES_PER_BATCH
+) -> DataFrame:
     """Record the outcome of each arriving tool call, and keep daily totals."""
     ledger = CallLedger(spark, target or new_folder(spark, "calls"))
-    ledger.record(_arriving_texts(spark, data_dir, "tool_calls")).awaitTermination()
+    ledger.record(_arriving_texts(spark, data_dir, "tool_calls", files_per_batch)).awaitTermination()
     ledger.total().awaitTermination()
     return ledger.daily_totals()
 
 
-def stream_mirror_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_mirror_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = limits.FILES_PER_BATCH
+) -> DataFrame:
     """Apply the live change feed to the redacted customer mirror."""
     folder = target or new_folder(spark, "mirror")
     mirror = RedactedMirror(spark, folder, key="id")
     mirror.start_from(read_texts(spark, data_dir, "app_customers"))
-    changes = _arriving(spark, data_dir, "customer_changes").withColumnRenamed("customer_id", "id")
+    changes = _arriving(spark, data_dir, "customer_changes", files_per_batch).withColumnRenamed("customer_id", "id")
     follow_changes(mirror, changes, f"{folder}/_progress").awaitTermination()
     return mirror.read()
 
 
-def stream_column_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_column_profile(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = limits.FILES_PER_BATCH
+) -> DataFrame:
     """Keep a daily column profile of the payments without rescanning them."""
     profile = DailyProfile(spark, target or new_folder(spark, "profile"), moment="paid_at", day="paid_on")
-    profile.follow(_arriving(spark, data_dir, "payments")).awaitTermination()
+    profile.follow(_arriving(spark, data_dir, "payments", files_per_batch)).awaitTermination()
     return profile.read()
 
 
-def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return arriving_files(spark, ParquetFolder(spark, data_dir).path(name), SCHEMAS[name])
+def _arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    return arriving_files(spark, ParquetFolder(spark, data_dir).path(name), SCHEMAS[name], files_per_batch)
 
 
-def _arriving_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _arriving_texts(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A stream whose text is searched before any shuffle, spread over the cores if the table is small."""
     size = Files(spark, data_dir).size(ParquetFolder(spark, data_dir).path(name))
-    return spread(_arriving(spark, data_dir, name), size)
+    return spread(_arriving(spark, data_dir, name, files_per_batch), size)

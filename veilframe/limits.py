@@ -3,5 +3,8 @@
 MAX_ROWS = 100  # rows in any reply to a user
 SAMPLE_LIMIT = 10  # rows in a random sample
 HEAD_SIZE = 3  # rows shown in a table description
-STATEMENT_TIMEOUT_MS = 5000  # time one statement may take in a source database
+STATEMENT_TIMEOUT_MS = 5000  # time that a user's statement, or one sent to a source database, may take
+BATCH_TIMEOUT_MS = 3_600_000  # time that a statement run as a batch job may take
 CONNECTIONS = 4  # connections open at once to a source database
+ROWS_PER_RANGE = 500_000  # rows that one statement reads from a source database
+FILES_PER_BATCH = 1000  # files in one batch of a stream

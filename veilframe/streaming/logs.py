@@ -1,4 +1,4 @@
-"""Application log lines as they arrive. The state that drops repeats holds ids only, never text."""
+"""Application log lines as they arrive. No raw text is stored, in the outputs or in the saved progress."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from veilframe.functions.text import marker_kinds, redact_text, tally_kinds
 from veilframe.operators.redaction import redact_table
 from veilframe.plans.shaping import evaluate_once
-from veilframe.streaming.runner import Totals, append_rows, without_repeats
+from veilframe.streaming.batches import BatchTable, first_arrivals
+from veilframe.streaming.runner import Totals, start
 
 LOG_SCHEMA = (
     "log_id bigint, logged_at timestamp_ntz, service string, severity string, customer_id bigint, message string"
@@ -18,14 +19,17 @@ class RedactedLog:
     """A table that is safe to share: every distinct line, redacted, exactly once."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self._spark, self._target = spark, target
+        self._spark, self._progress = spark, f"{target}/_progress/lines"
+        self._lines = BatchTable(spark, f"{target}/lines", LOG_SCHEMA)
 
     def follow(self, lines: DataFrame, every: str | None = None, repeats_within: str | None = None) -> StreamingQuery:
-        distinct = without_repeats(lines, "log_id", repeats_within)
-        return append_rows(redact_table(distinct), self._target, "lines", every)
+        def deliver(arrived: DataFrame, batch: int) -> None:
+            self._lines.add(redact_table(first_arrivals(arrived, "log_id", [self._lines], repeats_within)), batch)
+
+        return start(self._spark, lines.writeStream.foreachBatch(deliver), self._progress, every)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(LOG_SCHEMA).parquet(f"{self._target}/lines")
+        return self._lines.read()
 
 
 class HourlyExposure:
@@ -37,14 +41,19 @@ class HourlyExposure:
         self._totals = Totals(spark, target, "hours", self._KEY)
 
     def follow(self, lines: DataFrame, every: str | None = None, repeats_within: str | None = None) -> StreamingQuery:
-        hour = F.expr("CAST(CAST(logged_at AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(logged_at))")
-        timed = lines.where("logged_at IS NOT NULL")
-        marked = evaluate_once(timed, kinds=marker_kinds(redact_text(F.col("message"))))
-        # Clean lines leave before repeats are dropped, so they cost neither a shuffle nor state.
-        exposed = marked.where(F.size("kinds") > 0).select("log_id", hour.alias("hour_start"), "service", "kinds")
-        tallies = without_repeats(exposed, "log_id", repeats_within).select("*", F.inline(tally_kinds(F.col("kinds"))))
-        counts = tallies.groupBy(*self._KEY).agg(F.sum("markers").alias("markers"), F.count("*").alias("log_lines"))
-        return self._totals.follow(counts, every)
+        sums = {"markers": F.sum, "log_lines": F.sum}
+        return self._totals.follow_once(lines, "log_id", self._exposed, self._tallies, sums, every, repeats_within)
 
     def read(self) -> DataFrame:
         return self._totals.read()
+
+    @staticmethod
+    def _exposed(lines: DataFrame) -> DataFrame:
+        """Clean lines leave before repeats are dropped, so they are neither shuffled nor stored."""
+        hour = F.expr("CAST(CAST(logged_at AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(logged_at))")
+        marked = evaluate_once(lines.where("logged_at IS NOT NULL"), kinds=marker_kinds(redact_text(F.col("message"))))
+        return marked.where(F.size("kinds") > 0).select("log_id", hour.alias("hour_start"), "service", "kinds")
+
+    def _tallies(self, exposed: DataFrame) -> DataFrame:
+        tallies = exposed.select(*self._KEY[:2], F.inline(tally_kinds(F.col("kinds"))))
+        return tallies.selectExpr(*self._KEY, "CAST(markers AS BIGINT)", "1L AS log_lines")

@@ -2,40 +2,33 @@
 
 Every stream takes ``every``, a trigger interval such as ``"1 minute"``. Without it, the stream works off what has
 arrived and ends, which suits a scheduler. No stream sets a watermark on event time, because late rows must count
-however late they are; the state is therefore kept in RocksDB, where it can outgrow memory.
+however late they are.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from veilframe import limits
 from veilframe.plans.shaping import small_table
 from veilframe.plans.workspace import runs_locally
 from veilframe.sources.files import Files
 from veilframe.sources.versions import KeyedTable
+from veilframe.streaming.batches import BatchTable, first_arrivals
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arriving_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = limits.FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, or of a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A stream of the Parquet files that arrive in a folder, or of a single file. A backlog takes many batches."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     files = Files(spark, path)
     if files.exists(path) and not files.is_folder(path):
         # The file source takes a folder or a pattern, so a single file is named as a pattern.
@@ -43,25 +36,6 @@ def arriving_files(
     return reader.parquet(path)
 
 
-def without_repeats(rows: DataFrame, key: str, within: str | None) -> DataFrame:
-    """Each key's first row.
-
-    If the source only ever repeats a row ``within`` some time of its arrival, such as ``"7 days"``, keys are forgotten
-    after that and the state stays bounded. The clock is that of arrival, so no row is ever dropped for being late.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    # On a stream Spark drops repeats only after the shuffle, which would send a flood of copies to one task.
-    rows = rows.mapInArrow(thin_out, rows.schema)
-    if within is None:
-        return rows.dropDuplicates([key])
-    stamped = rows.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", within)
-    return stamped.dropDuplicatesWithinWatermark([key]).drop("_arrived_at")
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Start a query that saves its progress in the given folder."""
     writer = writer.option("checkpointLocation", progress)
@@ -79,7 +53,7 @@ class Totals:
     """A table of aggregates under ``<target>/<table>`` that a stream keeps current."""
 
     def __init__(self, spark: SparkSession, target: str, table: str, key: Sequence[str]):
-        self._progress = f"{target}/_progress/{table}"
+        self._progress, self._counted, self._key = f"{target}/_progress/{table}", f"{target}/{table}_facts", list(key)
         self._table = KeyedTable(spark, f"{target}/{table}", key, order=["_batch"])
         self._nothing_yet: DataFrame | None = None
 
@@ -93,6 +67,39 @@ class Totals:
         writer = aggregates.writeStream.outputMode("update").foreachBatch(merge)
         return start(aggregates.sparkSession, writer, self._progress, every)
 
+    def follow_once(
+        self,
+        rows: DataFrame,
+        row_id: str,
+        to_facts: Callable[[DataFrame], DataFrame],
+        to_terms: Callable[[DataFrame], DataFrame],
+        combine: Mapping[str, Callable[[str], Column]],
+        every: str | None,
+        repeats_within: str | None,
+    ) -> StreamingQuery:
+        """Keep totals over the distinct rows of a stream that may repeat them.
+
+        ``to_facts`` reduces rows to at most one small row each, and these are stored. ``to_terms`` turns them into rows
+        with the totals' columns, which ``combine`` merges by aggregates such as sum, min and max.
+        """
+        spark, no_facts = rows.sparkSession, to_facts(small_table(rows.sparkSession, [], rows.schema))
+        counted = BatchTable(spark, self._counted, no_facts.schema)
+
+        def add(arrived: DataFrame, batch: int) -> None:
+            facts = counted.add(first_arrivals(arrived, row_id, [counted], repeats_within, to_facts), batch)
+            terms = to_terms(facts).withColumn("_batch", F.lit(-1).cast("bigint"))
+            if self._table.exists():
+                touched = terms.select(F.struct(*self._key).alias("_touched")).distinct()
+                earlier = self._table.read().join(touched, F.struct(*self._key) == F.col("_touched"), "left_semi")
+                terms = terms.unionByName(earlier)
+            merged = [merge(name).alias(name) for name, merge in {**combine, "_batch": F.max}.items()]
+            # A group that already carries this batch's number has its terms from before a stop.
+            changed = terms.groupBy(*self._key).agg(*merged).where(F.col("_batch") < batch)
+            self._table.merge(changed.withColumn("_batch", F.lit(batch).cast("bigint")))
+
+        self._nothing_yet = to_terms(no_facts)
+        return start(spark, rows.writeStream.foreachBatch(add), self._progress, every)
+
     def read(self) -> DataFrame:
         """The current totals; none if the stream that is followed has had no batch yet."""
         if self._nothing_yet is not None and not self._table.exists():
@@ -102,15 +109,12 @@ class Totals:
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the caller left open, just while a starting query takes its own copy of them."""
-    settings = dict(_SETTINGS)
-    if runs_locally(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    open_settings = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in open_settings.items():
-        spark.conf.set(name, value)
+    """Unless the caller has set them, give a local stream one partition per core. A starting query copies the setting."""
+    unset = runs_locally(spark) and spark.conf.get(_PARTITIONS, None) is None
+    if unset:
+        spark.conf.set(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        if unset:
+            spark.conf.unset(_PARTITIONS)

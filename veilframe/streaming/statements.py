@@ -1,7 +1,5 @@
 """Logged SQL statements as they arrive. None is ever run."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from veilframe.functions.measures import micros_between
 from veilframe.functions.text import redact_text
 from veilframe.operators.statement_audit import classify
-from veilframe.plans.shaping import small_table, union_all
+from veilframe.plans.shaping import union_all
 from veilframe.sources.files import Files
-from veilframe.streaming.runner import Totals, start, without_repeats
+from veilframe.sources.replacement import staging
+from veilframe.streaming.batches import BatchTable, first_arrivals
+from veilframe.streaming.runner import Totals, start
 
 STATEMENT_SCHEMA = (
     "statement_id bigint, session_id bigint, db_user string, issued_at timestamp_ntz, sql_text string, duration_ms int"
@@ -26,40 +26,37 @@ class StatementGate:
 
     def __init__(self, spark: SparkSession, target: str):
         self._spark, self._target = spark, target
-        self._files = Files(spark, target)
+        self._tables = {name: BatchTable(spark, f"{target}/{name}", self._STORED) for name in self.DESTINATIONS}
 
     def follow(self, log: DataFrame, every: str | None = None, repeats_within: str | None = None) -> StreamingQuery:
-        routed = classify(without_repeats(log, "statement_id", repeats_within)).select(
-            "statement_id",
-            F.when(F.col("is_read_only"), "accepted").otherwise("rejected").alias("destination"),
-            "reason",
-            "db_user",
-            "issued_at",
-            redact_text(F.col("sql_text")).alias("safe_text"),
-        )
-        return start(self._spark, routed.writeStream.foreachBatch(self._deliver), f"{self._target}/_progress", every)
+        def deliver(arrived: DataFrame, batch: int) -> None:
+            self._route(first_arrivals(arrived, "statement_id", list(self._tables.values()), repeats_within), batch)
+
+        return start(self._spark, log.writeStream.foreachBatch(deliver), f"{self._target}/_progress", every)
 
     def table(self, destination: str) -> DataFrame:
         """One of the two tables."""
-        path = f"{self._target}/{destination}"
-        if not self._files.exists(path):
-            return small_table(self._spark, [], self._STORED)
-        return self._spark.read.schema(self._STORED).parquet(path).drop("batch")
+        return self._tables[destination].read()
 
     def read(self) -> DataFrame:
         """Both tables, told apart by ``destination``."""
         rows = union_all(self.table(name).withColumn("destination", F.lit(name)) for name in self.DESTINATIONS)
         return rows.select("statement_id", "destination", "reason", "db_user", "issued_at", "safe_text")
 
-    def _deliver(self, routed: DataFrame, batch: int) -> None:
-        """Write both parts aside in one pass, then rename each into its table unless an earlier attempt did."""
-        staged = f"{self._target}/_staging/{uuid.uuid4().hex}"
-        routed.write.partitionBy("destination").parquet(staged)
-        for destination in self.DESTINATIONS:
-            part, place = f"{staged}/destination={destination}", f"{self._target}/{destination}/batch={batch}"
-            if self._files.exists(part) and not self._files.exists(place):
-                self._files.move(part, place)
-        self._files.remove(staged)
+    def _route(self, statements: DataFrame, batch: int) -> None:
+        """Write both parts aside in one pass, then rename each into its table."""
+        routed = classify(statements).select(
+            "statement_id",
+            F.when(F.col("is_read_only"), "accepted").otherwise("rejected").alias("destination"),
+            "reason",
+            "db_user",
+            "issued_at",
+            redact_text(F.col("sql_text")).alias("safe_text"),
+        )
+        with staging(Files(self._spark, self._target), self._target) as staged:
+            routed.write.partitionBy("destination").parquet(staged)
+            for destination, table in self._tables.items():
+                table.adopt(f"{staged}/destination={destination}", batch)
 
 
 class RejectionBursts:
@@ -74,15 +71,8 @@ class RejectionBursts:
         self._slots = Totals(spark, target, f"slots_of_{gap_seconds}s", ["db_user", "slot"])
 
     def follow(self, log: DataFrame, every: str | None = None, repeats_within: str | None = None) -> StreamingQuery:
-        refused = classify(log.where("db_user IS NOT NULL")).where("NOT is_read_only")
-        refused = refused.select("statement_id", "db_user", "issued_at")
-        distinct = without_repeats(refused, "statement_id", repeats_within)
-        micros = micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("issued_at"))
-        slot = micros - F.pmod(micros, F.lit(self._gap_micros))
-        slots = distinct.groupBy("db_user", slot.alias("slot")).agg(
-            F.min("issued_at").alias("first_at"), F.max("issued_at").alias("last_at"), F.count("*").alias("rejections")
-        )
-        return self._slots.follow(slots, every)
+        merges = {"first_at": F.min, "last_at": F.max, "rejections": F.sum}
+        return self._slots.follow_once(log, "statement_id", self._refused, self._slotted, merges, every, repeats_within)
 
     def read(self, min_rejections: int = 3) -> DataFrame:
         in_time = Window.partitionBy("db_user").orderBy("slot")
@@ -94,3 +84,13 @@ class RejectionBursts:
             F.sum("rejections").alias("rejections"),
         )
         return bursts.where(F.col("rejections") >= min_rejections).drop("burst")
+
+    @staticmethod
+    def _refused(log: DataFrame) -> DataFrame:
+        refused = classify(log.where("db_user IS NOT NULL")).where("NOT is_read_only")
+        return refused.select("statement_id", "db_user", "issued_at")
+
+    def _slotted(self, refused: DataFrame) -> DataFrame:
+        micros = micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("issued_at"))
+        slotted = refused.withColumn("slot", micros - F.pmod(micros, F.lit(self._gap_micros)))
+        return slotted.selectExpr("db_user", "slot", "issued_at AS first_at", "issued_at AS last_at", "1L AS rejections")
