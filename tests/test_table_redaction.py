@@ -73,6 +73,19 @@ def test_variants_are_redacted_as_json(spark):
     assert row == {"body": {"pwd": MASK, "to": [EMAIL]}, "token": MASK, "items": [EMAIL], "nothing": None}
 
 
+def test_containers_of_variants_keep_their_type(spark):
+    columns = """array(named_struct('at', DATE '2025-03-01', 'v', parse_json('"a@b.co"'), 'pwd', parse_json('1')), NULL) AS a,
+        map('token', parse_json('5'), 'to', parse_json('["a@b.co", null]'), 'none', NULL) AS m,
+        map(1, array(parse_json('null'))) AS numbered, CAST(NULL AS ARRAY<VARIANT>) AS nothing"""
+    assert redact_table(spark.sql(f"SELECT {columns}")).dtypes == spark.sql(f"SELECT {columns}").dtypes
+    assert redacted(spark, columns) == {
+        "a": [{"at": "2025-03-01", "v": EMAIL, "pwd": MASK}, None],
+        "m": {"token": MASK, "to": [EMAIL, None], "none": None},
+        "numbered": {"1": [None]},
+        "nothing": None,
+    }
+
+
 def test_collated_text_gets_the_same_rules(spark):
     key = "akia" + "a" * 16
     row = redacted(spark, f"'a@b.co {key}' COLLATE UTF8_LCASE AS one, 'a@b.co' COLLATE UNICODE_CI AS two")

@@ -42,11 +42,7 @@ def holds_type(data_type: T.DataType, wanted: type | tuple[type, ...]) -> bool:
 
 def map_fields(value: Column, struct: T.StructType, convert: Callable[[Column, T.StructField], Column]) -> Column:
     """Rebuild a struct from its converted fields. A null struct stays null, and field names may repeat."""
-    names = struct.names
-    if len({name.lower() for name in names}) < len(names):
-        names = [f"_{place}" for place in range(len(struct))]
-        value = value.cast(T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, struct)]))
-    fields = [convert(value[name], field).alias(field.name) for name, field in zip(names, struct)]
+    fields = [convert(item, field).alias(field.name) for item, field in _fields(value, struct)]
     return F.when(value.isNotNull(), F.struct(*fields))
 
 
@@ -63,7 +59,8 @@ def redact_value(value: Column, data_type: T.DataType, name: str = "") -> Column
     if isinstance(data_type, T.StructType):
         return map_fields(value, data_type, lambda item, field: redact_value(item, field.dataType, field.name))
     if holds_type(data_type, T.VariantType):
-        return _redact_variant(value, name)
+        variants = _variants_as_json(value, data_type, F.lit(SECRET_NAME.search(name) is not None))
+        return _with_variants(value, data_type, name, F.parse_json(redact_json(variants)))
     if isinstance(data_type, T.ArrayType) and holds_type(data_type, (*TEXT_TYPES, T.StructType, T.MapType)):
         return F.transform(value, lambda element: redact_value(element, data_type.elementType))
     if isinstance(data_type, T.MapType):
@@ -134,8 +131,50 @@ def _redact_entry(key: Column, value: Column, map_type: T.MapType) -> Column:
     return F.when(is_secret_name(_plain(key, map_type.keyType)), masked).otherwise(redacted)
 
 
-def _redact_variant(value: Column, name: str) -> Column:
-    """Variants go through JSON, under a member name that is secret if theirs is. A container of them becomes one."""
-    member = "secret" if SECRET_NAME.search(name) else "value"
-    document = F.to_json(F.struct(value.alias(member)), {"ignoreNullFields": "false"})
-    return F.when(value.isNotNull(), F.variant_get(F.parse_json(redact_json(document)), f"$.{member}", "variant"))
+def _fields(value: Column, struct: T.StructType) -> list[tuple[Column, T.StructField]]:
+    names = struct.names
+    if len({name.lower() for name in names}) < len(names):
+        names = [f"_{place}" for place in range(len(struct))]
+        value = value.cast(T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, struct)]))
+    return [(value[name], field) for name, field in zip(names, struct)]
+
+
+def _variants_as_json(value: Column, data_type: T.DataType, secret: Column) -> Column:
+    """Only the variants of a value, in nested lists, each under a member name that is secret if its own is.
+
+    Variants are redacted in Python, which Spark cannot call for each element of a container.
+    """
+    if isinstance(data_type, T.VariantType):
+        member = F.when(secret, "secret").otherwise("value")
+        return F.format_string('{"%s":%s}', member, F.to_json(value))
+    if not holds_type(data_type, T.VariantType):
+        return F.lit("null")
+    if isinstance(data_type, T.ArrayType):
+        parts = F.transform(value, lambda element: _variants_as_json(element, data_type.elementType, F.lit(False)))
+    elif isinstance(data_type, T.MapType):
+
+        def entry_as_json(entry: Column) -> Column:
+            key = _plain(entry["key"], data_type.keyType)
+            return _variants_as_json(entry["value"], data_type.valueType, is_secret_name(key))
+
+        parts = F.transform(F.map_entries(value), entry_as_json)
+    else:
+        fields = _fields(value, data_type)
+        parts = F.array(*[_variants_as_json(item, f.dataType, is_secret_name(F.lit(f.name))) for item, f in fields])
+    return F.concat(F.lit("["), F.concat_ws(",", parts), F.lit("]"))
+
+
+def _with_variants(value: Column, data_type: T.DataType, name: str, redacted: Column) -> Column:
+    """The value in its own shape, with its variants taken from the redacted form of :func:`_variants_as_json`."""
+    if not holds_type(data_type, T.VariantType):
+        return redact_value(value, data_type, name)
+    if isinstance(data_type, T.VariantType):
+        return F.when(value.isNotNull(), F.map_values(redacted.cast("map<string, variant>"))[0])
+    parts = redacted.cast("array<variant>")
+    if isinstance(data_type, T.ArrayType):
+        return F.zip_with(value, parts, lambda item, part: _with_variants(item, data_type.elementType, "", part))
+    if isinstance(data_type, T.MapType):
+        entries = _with_variants(F.map_values(value), T.ArrayType(data_type.valueType), "", redacted)
+        return F.map_from_arrays(F.map_keys(value), entries)
+    places = iter(range(len(data_type)))
+    return map_fields(value, data_type, lambda item, f: _with_variants(item, f.dataType, f.name, parts[next(places)]))

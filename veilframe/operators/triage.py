@@ -1,24 +1,37 @@
 """Failures grouped so that they can be triaged without seeing personal data."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.text import redact_text
 
+# The word in every mix of cases. Unlike a pattern, a list of values reaches the scan.
+_ERROR = ["".join(letters) for letters in product(*zip("ERROR", "error"))]
+
 
 def error_groups(logs: DataFrame) -> DataFrame:
     """Distinct error lines grouped by their redacted message: how many, for how many customers and services, and when.
 
     ``logs`` has ``log_id, logged_at, service, severity, customer_id, message``.
     """
-    errors = logs.where(F.col("severity").rlike(r"(?i)\Aerror\z") & F.col("message").isNotNull())
-    lines = errors.select(
-        "log_id", "logged_at", "service", "customer_id", redact_text(F.col("message")).alias("message")
-    ).distinct()
-    return lines.groupBy("message").agg(
-        F.count("*").alias("log_lines"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("service").alias("services"),
-        F.min("logged_at").alias("first_seen"),
-        F.max("logged_at").alias("last_seen"),
+    errors = logs.where(F.col("severity").isin(_ERROR) & F.col("message").isNotNull())
+    lines = errors.withColumn("message", redact_text(F.col("message"))).withColumn("digest", F.sha2("message", 256))
+    # Lines travel with a digest of their message. The message is a row of its own, which leaves each task only once.
+    rows = lines.selectExpr(
+        "digest",
+        """inline(array(
+            struct(struct(log_id, logged_at, service, customer_id) AS line, NULL AS message),
+            struct(NULL AS line, message)
+        ))""",
     )
+    groups = rows.distinct().groupBy("digest")
+    return groups.agg(
+        F.max("message").alias("message"),
+        F.count("line").alias("log_lines"),
+        F.count_distinct("line.customer_id").alias("customers"),
+        F.count_distinct("line.service").alias("services"),
+        F.min("line.logged_at").alias("first_seen"),
+        F.max("line.logged_at").alias("last_seen"),
+    ).drop("digest")
