@@ -16,8 +16,10 @@ FILLED = {
     "tool_calls": {"called_at"},
     "catalog_tables": {"kind", "schema_name", "table_name"},
     "catalog_columns": {"column_name", "data_type", "is_nullable", "ordinal"},
+    "catalog_indexes": {"index_name", "definition"},
+    "agent_statements": {"issued_at", "session_id"},
 }
-REDELIVERED = {"customer_changes", "app_logs", "webhooks", "statement_log"}
+REDELIVERED = {"customer_changes", "app_logs", "webhooks", "statement_log", "agent_statements"}
 HOT_COLUMNS = {"customer_id", "session_id", "db_user", "service", "stripe_key", "o_custkey"}
 
 

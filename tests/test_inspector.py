@@ -2,6 +2,7 @@
 
 import json
 import time
+import traceback
 from collections import Counter
 from pathlib import Path
 
@@ -9,12 +10,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, records, run_sql, stored, values
-from veilframe import ForeignKey, Inspector, NotAQuery, ParquetFolder, SparkCatalog, UnsafeStatement
+from veilframe import ForeignKey, Inspector, NotAQuery, ParquetFolder, SparkCatalog, StatementFailed, UnsafeStatement
 from veilframe.functions.names import InvalidTableName
 from veilframe.jobs import delivery_sql, inspection, profiling_sql, redaction_sql, user_queries
 from veilframe.sources.databases import UnknownTable
 from veilframe.sources.json_lines import json_rows
-from veilframe.sources.versions import VersionedFolder
+from veilframe.sources.replacement import CURRENT
 
 MASK, EMAIL = "[REDACTED:secret]", "[REDACTED:email]"
 
@@ -41,8 +42,7 @@ def catalog_table(spark):
 
 
 def written(spark, target):
-    folder = Path(VersionedFolder(spark, str(target)).current())
-    return "".join(path.read_text() for path in sorted(folder.glob("[!._]*")))
+    return "".join(path.read_text() for path in sorted(Path(target, CURRENT).glob("[!._]*")))
 
 
 @pytest.mark.parametrize("name", ["public.a.b", "../people", "people; --", "people\n", "peo*", "tenant/hooks", "a b"])
@@ -153,27 +153,36 @@ def test_samples_are_capped_and_even(database):
         ("WITH people AS (SELECT 1) SELECT * FROM public.people", 100),
         ("SELECT ')', a.id, b.id FROM people a JOIN people b USING (email) ORDER BY 2 /* ) */", 100),
         ("VALUES (1), (2)", 2),
+        ("SELECT * FROM people WHERE email NOT LIKE '%${jndi%' -- ${env:HOME}", 100),
+        ("SELECT * FROM `public`.`people`, `tenant` . hooks WHERE id < 6", 6),
+        ("SELECT /* a /* b */ ) */ 1", 1),
+        ("SELECT /*+ COALESCE(1) */ 1 -- ) \\\n ) \r UNION ALL SELECT 2", 2),
         ("SELECT * FROM people a JOIN people b ON a.id = b.id WHERE a.id < 5", 5),
         ("SELECT replace(email, 'DELETE', ';') FROM people WHERE id = 0", 1),
         ("WITH RECURSIVE n (i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 3) TABLE n", 3),
     ],
 )
 def test_queries_are_answered_under_the_cap(database, sql, rows):
-    inspector = Inspector(database, redact=True)
-    reply = inspector.fetch(inspector.safe_select(sql))
+    reply = Inspector(database, redact=True, timeout_ms=None).answer(sql)
     assert (reply.row_count, reply.truncated) == (rows, rows == 100)
     assert len(json.loads(reply.to_json())["rows"]) == rows
     assert "example.org" not in reply.to_json() and "hunter" not in reply.to_json()
 
 
-def test_a_capped_scan_stops_early(database):
-    inspector = Inspector(database, redact=True)
+def test_a_capped_scan_stops_early(spark, database):
+    inspector = Inspector(database, redact=True, timeout_ms=None)
     endless = "SELECT if(id < 5000, string(id), raise_error('read too far')) FROM range(0, 100000, 1, 100)"
     assert inspector.fetch(inspector.safe_select(endless)).truncated
+    assert len(user_queries.safe_select(spark, database.folder, sql=endless).collect()) == 100
+
+
+def test_the_reply_and_the_returned_rows_come_from_one_run(spark, database, tmp_path):
+    rows = user_queries.safe_select(spark, database.folder, str(tmp_path), "SELECT uuid() AS id FROM people", 3, "off")
+    assert records(rows.select("id")) == json.loads(written(spark, tmp_path))["rows"]
 
 
 def test_replies_keep_every_type(database):
-    inspector = Inspector(database)
+    inspector = Inspector(database, timeout_ms=None)
     rows = inspector.safe_select(
         """SELECT DATE '1582-10-10', TIMESTAMP '1582-10-10 01:02:03.000004', TIMESTAMP_NTZ '2025-03-09 02:30:00', 1.50,
         X'00', NULL, INTERVAL 3 DAYS, map('a', array(struct(1 AS b))), parse_json('[1]'), CAST('x' AS VARCHAR(3))"""
@@ -184,6 +193,8 @@ def test_replies_keep_every_type(database):
 def test_literals_reach_the_query_untouched(database):
     row = Inspector(database).safe_select(r"SELECT '{x} public.people', 'it\'s;--' FROM public.people").first()
     assert tuple(row) == ("{x} public.people", "it's;--")
+    row = Inspector(database).safe_select(r"""SELECT '${env:HOME}', "$${a}${b}", r'\${c}' FROM people""").first()
+    assert tuple(row) == ("${env:HOME}", "$${a}${b}", r"\${c}")
 
 
 @pytest.mark.parametrize(
@@ -200,7 +211,9 @@ def test_literals_reach_the_query_untouched(database):
         "SELECT (SELECT IDENTIFIER('java_' || 'method')('java.lang.System', 'getenv', 'HOME'))",
         "SELECT try_reflect('java.lang.System', 'getenv', 'HOME')",
         "SELECT TRANSFORM(id) USING 'cat' AS (x) FROM people",
-        "SELECT '${env:HOME}'",
+        "SELECT ${env:HOME}",
+        "SELECT 1 AS `${env:HOME}`",
+        "VACUUM people",
         "SELECT * FROM staff",
         "SELECT * FROM people WHERE id IN (SELECT id FROM spark_catalog.default.staff)",
     ],
@@ -212,12 +225,22 @@ def test_unsafe_statements_are_refused(spark, database, catalog_table, sql):
 
 
 def test_a_write_hidden_from_the_keyword_check_does_not_run(spark, catalog_table):
-    with pytest.raises(NotAQuery):
+    with pytest.raises(UnsafeStatement):
         Inspector(SparkCatalog(spark)).safe_select("WITH s AS (SELECT 3, '--', '') INSERT INTO staff TABLE s")
     assert spark.table(catalog_table).count() == 2
 
 
-@pytest.mark.parametrize("sql", ["SELECT * FROM people) a, (SELECT 1", "TABLE people) x --", "SELECT 1 /*", "SELECT ("])
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT * FROM people) a, (SELECT 1",
+        "SELECT 1 /* /* */ ( */ ) a, (SELECT 1",
+        "TABLE people) x --",
+        "SELECT 1 /*",
+        "SELECT (",
+        "SELECT replace(email, 'a', 'b') FORM people x",
+    ],
+)
 def test_broken_text_is_an_error(database, sql):
     with pytest.raises(NotAQuery):
         Inspector(database).safe_select(sql)
@@ -253,12 +276,35 @@ def test_only_redacted_views_withstand_renaming_and_filtering(database):
 
 def test_a_slow_or_failing_statement_does_not_stop_the_others(database):
     endless = "SELECT max(md5(string(id))) FROM range(0, 100000000000, 1, 2)"
-    statements = [endless, "SELECT int(email) FROM people", "VALUES 1"]
+    statements = [endless, "SELECT int(pwd) AS number FROM people", "VALUES 1"]
     started = time.monotonic()
-    slow, failing, fine = Inspector(database, redact=True, timeout_ms=4000).answer_all(statements).collect()
+    slow, failing, fine = Inspector(database, redact=True, timeout_ms=8000).answer_all(statements).collect()
     assert time.monotonic() - started < 60
-    assert (slow.outcome, failing.outcome, fine.outcome) == ("error", "error", "ok")
-    assert "4000 ms" in slow.message and "example.org" not in failing.message
+    assert (slow.outcome, failing.outcome, fine.outcome) == ("timeout", "error", "ok")
+    assert "8000 ms" in slow.message and "CAST_INVALID_INPUT" in failing.message and "hunter" not in failing.message
+
+
+@pytest.mark.parametrize("failing", ["int(pwd)", "raise_error(pwd)", "'a' RLIKE concat('(', pwd)"])
+def test_errors_show_no_cell_with_redaction_on(database, failing):
+    with pytest.raises(StatementFailed) as raised:
+        Inspector(database, redact=True, timeout_ms=None).answer(f"SELECT {failing} AS x FROM people")
+    assert "hunter" not in "".join(traceback.format_exception(raised.value))
+
+
+def test_the_time_limit_covers_planning(spark, database, tmp_path):
+    with pytest.raises(TimeoutError):
+        user_queries.safe_select(spark, database.folder, str(tmp_path), "SELECT * FROM people LIMIT 0", timeout_ms=1)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_runaway_statement_ends_and_the_next_is_answered(spark, any_tables):
+    lines = stored(any_tables, "app_logs")
+    errors, runaway, distinct = user_queries.statement_timeout(spark, any_tables).collect()
+    assert errors[:4] == (1, 3_600_000, "ok", sum(line["severity"] == "ERROR" for line in lines))
+    assert runaway[:4] == (2, 5000, "timeout", None) and 5000 <= runaway.elapsed_ms <= 20_000 and runaway.message
+    assert distinct[2:4] == ("ok", len({line["log_id"] for line in lines})) and distinct.message is None
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    assert not spark.sparkContext.statusTracker().getActiveJobsIds()
 
 
 def test_guard_drill(spark, any_tables):

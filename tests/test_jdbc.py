@@ -1,11 +1,14 @@
 """Reading by URL, from the embedded database that ships with Spark. The logins are made up for the tests."""
 
 import uuid
+from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, records
 from veilframe import Inspector, JdbcDatabase
+from veilframe.operators.catalog import inventory_by_url
 from veilframe.plans.shaping import small_table
 from veilframe.sources.databases import UnknownTable
 from veilframe.sources.jdbc import connection_settings
@@ -24,21 +27,62 @@ def url(spark):
     return address
 
 
-@pytest.mark.parametrize("connections, ranges", [(1, None), (4, None), (3, 50)])
-def test_every_row_is_read_once(spark, url, connections, ranges):
-    database = JdbcDatabase(spark, url, split_columns={"notes": "id"}, connections=connections, ranges=ranges)
-    table = database.table("notes")
+def execute(spark, url, *statements):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+
+
+def rows_per_reader(table):
+    return [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("connections, rows_per_range", [(1, 1000), (4, 1000), (3, 1)])
+def test_every_row_is_read_once(spark, url, connections, rows_per_range):
+    options = {"split_columns": {"notes": "id"}, "connections": connections, "rows_per_range": rows_per_range}
+    table = JdbcDatabase(spark, url, **options).table("notes")
     assert table.rdd.getNumPartitions() == connections
     assert_same_rows(records(table), [{"id": key, "note": note} for key, note in zip(IDS, NOTES)])
 
 
 def test_ranges_share_the_work(spark, url):
     database = JdbcDatabase(spark, url, split_columns=dict.fromkeys(["dense", "single", "nothing"], "id"))
-    shares = database.table("dense").selectExpr("spark_partition_id() AS reader").groupBy("reader").count()
-    assert [row["count"] for row in shares.collect()] == [25] * 4
+    assert rows_per_reader(database.table("dense")) == [25] * 4
     assert (database.table("single").count(), database.table("nothing").count()) == (1, 0)
 
 
+@pytest.mark.parametrize("key", ["id", "code", "yr, id"])
+def test_a_declared_key_splits_evenly_however_it_is_spread(spark, url, key):
+    name = f"KEYED.BY_{key[:2].upper()}"
+    columns = "id BIGINT NOT NULL, code VARCHAR(30) NOT NULL, yr INT NOT NULL"
+    execute(spark, url, f"CREATE TABLE {name} ({columns}, PRIMARY KEY ({key}))")
+    rows = [(number, f"it's {number}", 2025) for number in (*range(1000), 10**15)]
+    small_table(spark, rows, "ID bigint, CODE string, YR int").coalesce(1).write.jdbc(url, f"{name}_NEW")
+    execute(spark, url, f"INSERT INTO {name} SELECT id, CAST(code AS VARCHAR(30)), yr FROM {name}_NEW")
+    table = JdbcDatabase(spark, url).table(name)
+    assert sorted(rows_per_reader(table)) == [250, 250, 250, 251] and sorted(table.collect()) == rows
+    in_small_ranges = JdbcDatabase(spark, url, rows_per_range=100).table(name)
+    assert "numPartitions=11" in physical_plan(in_small_ranges) and max(rows_per_reader(in_small_ranges)) <= 300
+
+
+def test_only_relations_without_an_estimate_are_counted(spark, url, tmp_path):
+    execute(
+        spark,
+        url,
+        "CREATE TABLE stock.measured (id INT)",
+        "INSERT INTO stock.measured VALUES 1, 2, 3",
+        "CREATE INDEX stock.by_id ON stock.measured (id)",
+        "CALL SYSCS_UTIL.SYSCS_UPDATE_STATISTICS('STOCK', 'MEASURED', 'BY_ID')",
+        "INSERT INTO stock.measured VALUES 0",
+        "CREATE VIEW stock.viewed AS SELECT id FROM stock.measured",
+        "CREATE VIEW stock.failing AS SELECT id FROM stock.measured WHERE 1 / id > 0",
+    )
+    failing, measured, viewed = inventory_by_url(spark, url, str(tmp_path), "STOCK").collect()
+    assert (failing[1:], viewed[1:]) == (("FAILING", None, False, 0, "0 bytes"), ("VIEWED", 4, True, 0, "0 bytes"))
+    assert measured[1:4] == ("MEASURED", 3, False) and measured.total_bytes > 0
+    assert spark.read.json(str(tmp_path)).count() == 3
+
+
 def test_tools_work_on_a_url(spark, url):
     inspector = Inspector(JdbcDatabase(spark, url), redact=True)
     assert [row[1:3] for row in inspector.list_tables("public").collect()][:2] == [("dense", 100), ("notes", 10)]
@@ -50,8 +94,9 @@ def test_tools_work_on_a_url(spark, url):
 
 
 def test_descriptions_use_what_the_database_declares(spark, url):
-    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
-    for statement in (
+    execute(
+        spark,
+        url,
         "CREATE TABLE shop.invoices (yr INT NOT NULL, num INT NOT NULL, PRIMARY KEY (yr, num))",
         "CREATE TABLE shop.items (id INT PRIMARY KEY, b INT, a INT, FOREIGN KEY (b, a) REFERENCES shop.invoices)",
         "CREATE TABLE shop.a_b (id INT NOT NULL, mail VARCHAR(40) DEFAULT 'desk@example.org')",
@@ -60,9 +105,7 @@ def test_descriptions_use_what_the_database_declares(spark, url):
         "CREATE INDEX shop.by_id ON shop.a_b (id)",
         "INSERT INTO shop.invoices VALUES (2025, 1)",
         "INSERT INTO shop.items VALUES (1, 2025, 1), (2, NULL, NULL)",
-    ):
-        connection.createStatement().execute(statement)
-    connection.close()
+    )
     inspector = Inspector(JdbcDatabase(spark, url, default_schema="SHOP"))
     assert inspector.describe_table("INVOICES").first().primary_key == ["YR", "NUM"]
     assert inspector.describe_table("ITEMS").first().foreign_keys == [("B,A", "SHOP.INVOICES", "YR,NUM", 0)]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, records, settings
 from veilframe import Inspector, ParquetFolder, redact_table
-from veilframe.jobs import exposure, profiling, user_queries
+from veilframe.jobs import catalog, exposure, profiling, user_queries
+from veilframe.jobs.inputs import APPLICATION_TABLES
 from veilframe.operators.statement_audit import classify
 from veilframe.plans.joins import look_up
 from veilframe.plans.shaping import spread
@@ -69,12 +70,10 @@ def test_log_messages_are_read_once(spark, data_dir, job):
         assert len(re.findall(r"FileScan parquet \[[^]]*message", final_plan(job(spark, data_dir)))) == 1
 
 
-def test_raw_payments_are_never_shuffled_by_customer_alone(spark, data_dir):
+def test_declared_keys_take_one_scan_per_table(spark, data_dir):
     with settings(spark, AS_IF_LARGE):
-        plan = physical_plan(user_queries.capped_subquery(spark, data_dir))
-    above_scans = re.split(r"FileScan parquet \[payment_id", plan)[:-1]
-    first_shuffles = [re.findall("Exchange hashpartitioning.*", part)[-1] for part in above_scans]
-    assert len(first_shuffles) == 2 and all(re.search("slice|payment_id", shuffle) for shuffle in first_shuffles)
+        plan = physical_plan(catalog.declared_key_check(spark, data_dir))
+    assert plan.count("FileScan") == len(APPLICATION_TABLES) and plan.count("Exchange") <= 4
 
 
 def test_copies_of_one_payment_are_split_adaptively(spark, database, tmp_path):
@@ -102,6 +101,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key, how):
     assert largest < 30_000 / 4
 
 
+def test_a_lookup_without_hot_keys_is_a_plain_join(spark):
+    facts, entries = spark.range(30_000).selectExpr("id", "id % 4999 AS key"), spark.range(4000).toDF("key")
+    with settings(spark, AS_IF_LARGE):
+        assert physical_plan(look_up(facts, entries, ["key"], spread_by="id")).count("Exchange") == 2
+    assert "Hint" not in look_up(facts, entries, ["key"], spread_by="id")._jdf.queryExecution().analyzed().toString()
+
+
 def test_only_small_inputs_are_spread(spark):
     large, small = spark.range(10**9), spark.range(0, 10**5, 1, 1)
     assert spread(large) is large

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import model
-from tests.support import stored, values
+from tests.support import settings, stored, values
 from veilframe import ParquetFolder
 from veilframe.functions.measures import character_entropy, passes_luhn, readable_size
 from veilframe.jobs import catalog, exposure, profiling
@@ -29,6 +29,14 @@ def test_inventory(spark, any_tables):
     assert list(map(tuple, profiling.table_inventory(spark, any_tables).collect())) == expected
 
 
+def test_inventory_sizes_are_those_of_the_files(spark, tmp_path):
+    folder = tmp_path / "with space" / "numbers.parquet"
+    spark.range(9).selectExpr("id", "concat('a:[', id % 2) AS part").write.partitionBy("part").parquet(str(folder))
+    with settings(spark, {"spark.sql.sources.fileCompressionFactor": "4"}):
+        found = table_inventory(ParquetFolder(spark, folder.parent)).first()
+    assert found.total_bytes == sum(path.stat().st_size for path in folder.rglob("part-*"))
+
+
 def test_unreadable_tables_keep_their_row(spark, tmp_path):
     (tmp_path / "broken.parquet").write_text("deliberately not Parquet")
     rows = table_inventory(ParquetFolder(spark, tmp_path), ["missing", "broken"]).collect()
@@ -107,15 +115,22 @@ def test_declared_keys(spark, any_tables):
     assert sorted(map(tuple, catalog.declared_key_check(spark, any_tables).collect())) == sorted(expected)
 
 
-def test_keys_that_pass_the_trial_are_still_checked_in_full(spark):
+def test_keys_are_checked_on_the_whole_table(spark):
     table = spark.range(0, 900, 1, 1).selectExpr(
         "id", "id % 899 AS late_repeat", "id DIV 30 AS a", "id % 30 AS b", "nullif(id, 500) AS holed", "map(1, id) AS m"
     )
     expected = [("id",), ("late_repeat", "a"), ("late_repeat", "b"), ("a", "b")]
-    assert minimal_keys(table, trial_rows=50) == minimal_keys(table) == expected
+    assert minimal_keys(table) == expected
     assert minimal_keys(table.union(table.limit(1))) == []
 
 
+@pytest.mark.parametrize("rows", [100_000, 100_001])
+def test_moments_across_a_clock_change_are_a_key_at_any_size(spark, rows):
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        moments = spark.range(rows).selectExpr("timestamp_seconds(1762059600 + id) AS moment")
+        assert minimal_keys(moments) == [("moment",)]
+
+
 def test_keys_of_a_table_too_wide_for_one_grouping(spark):
     table = spark.range(6).selectExpr(*[f"id AS c{place}" for place in range(70)], "id % 2 AS a", "id % 3 AS b")
     assert minimal_keys(table) == [(f"c{place}",) for place in range(70)] + [("a", "b")]

@@ -8,12 +8,14 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe import limits
-from veilframe.inspector import Inspector
+from veilframe.inspector import Inspector, StatementFailed, error_summary
 from veilframe.operators.publishing import publish_redacted
+from veilframe.operators.redaction import is_on
 from veilframe.session import build_session
 from veilframe.sources.databases import Database, ForeignKey, ParquetFolder, SparkCatalog, UnknownTable
 from veilframe.sources.jdbc import JdbcDatabase
@@ -41,8 +43,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ValueError, UnknownTable, OSError, PySparkException) as error:
-        print(f"veilframe: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+    except (ValueError, UnknownTable, OSError, StatementFailed, PySparkException, Py4JJavaError) as error:
+        # The commands without the switch always redact.
+        redacted = is_on(getattr(arguments, "redact", True)) or arguments.redacted_views
+        print(f"veilframe: {error_summary(error, redacted)}", file=sys.stderr)
         return 2
     return 0
 
@@ -55,9 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument(
         "database", help="a folder of Parquet tables, 'catalog' for Spark's own, or 'url' for the one in DATABASE_URL"
     )
-    source.add_argument("--split", action="append", default=[], metavar="TABLE:COLUMN", help="read a URL in ranges")
+    source.add_argument("--split", action="append", default=[], metavar="TABLE:COLUMN", help="instead of its key")
     source.add_argument("--connections", type=int, default=limits.CONNECTIONS)
-    source.add_argument("--timeout-ms", type=int, help="time limit for a statement")
+    source.add_argument("--timeout-ms", type=int, default=limits.STATEMENT_TIMEOUT_MS, help="per statement; 0 for none")
     source.add_argument("--json", action="append", default=[], metavar="TABLE:COLUMN", help="a column of JSON text")
     policy = argparse.ArgumentParser(add_help=False, parents=[source])
     policy.add_argument("--redact", nargs="?", const="on", metavar="on|off", help="redact what is shown")
@@ -120,8 +124,7 @@ def _sample(arguments: argparse.Namespace) -> None:
 
 def _select(arguments: argparse.Namespace) -> None:
     """Run one read-only query under the row cap."""
-    inspector = _inspector(arguments)
-    print(inspector.fetch(inspector.safe_select(arguments.sql)).to_json(), end="")
+    print(_inspector(arguments).answer(arguments.sql).to_json(), end="")
 
 
 def _explain(arguments: argparse.Namespace) -> None:
@@ -182,7 +185,7 @@ def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
         os.environ.get("DATABASE_URL"),
         split_columns=dict(pair.split(":") for pair in arguments.split),
         connections=arguments.connections,
-        timeout_ms=limits.STATEMENT_TIMEOUT_MS if arguments.timeout_ms is None else arguments.timeout_ms,
+        timeout_ms=arguments.timeout_ms,
     )
 
 

@@ -2,30 +2,32 @@
 
 import json
 import re
+import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe import limits
 from veilframe.functions.names import TableName
 from veilframe.functions.text import redact_text
-from veilframe.operators.catalog import list_relations
-from veilframe.operators.description import describe
-from veilframe.operators.keys import Parent
+from veilframe.operators.catalog import Catalog, list_relations
+from veilframe.operators.description import describe, describe_relations
 from veilframe.operators.redaction import Switch, is_on, redact_if
 from veilframe.operators.sampling import capped, head_sample, random_sample
 from veilframe.operators.statement_audit import classify
 from veilframe.plans.deadline import deadline
 from veilframe.plans.explain import plan_steps
 from veilframe.plans.guarded import NotAQuery, UnsafeStatement, read_only_query
-from veilframe.plans.shaping import concurrently, small_table, top_rows
+from veilframe.plans.shaping import concurrently, fetched, small_table, top_rows
 from veilframe.sources.databases import Database, ForeignKey
-from veilframe.sources.json_lines import json_rows
-from veilframe.sources.versions import VersionedFolder
+from veilframe.sources.files import Files
+from veilframe.sources.json_lines import with_json
+from veilframe.sources.replacement import CURRENT, replacing
 
 _COLUMNS = "column_name string, ordinal int, data_type string, nullable boolean, column_default string, max_length int"
 _INDEXES = "index_name string, columns array<string>, is_unique boolean"
@@ -38,10 +40,23 @@ _REFUSALS = {
 }
 
 
+class StatementFailed(RuntimeError):
+    """A statement failed while it ran. The message names the kind of error and no value."""
+
+
+def error_summary(error: Exception, redacted: bool) -> str:
+    """One line on an error. Spark quotes cells in errors at run time, so ``redacted`` leaves only their class."""
+    if not redacted or isinstance(error, AnalysisException) or not isinstance(error, PySparkException | Py4JJavaError):
+        return str(error).strip().partition("\n")[0]
+    condition = error.getCondition() if isinstance(error, PySparkException) else None
+    return f"The statement failed with {condition or 'an error'} while it ran"
+
+
 @dataclass(frozen=True)
 class Reply:
-    """A result that has been computed, at most ``max_rows`` long, as JSON objects."""
+    """A result that has been computed, at most ``max_rows`` long: as a local DataFrame and as JSON objects."""
 
+    rows: DataFrame
     objects: Sequence[str]
     max_rows: int
 
@@ -59,8 +74,19 @@ class Reply:
         return f'{{"row_count": {self.row_count}, "rows": [\n{rows}\n], "truncated": {json.dumps(self.truncated)}}}\n'
 
     def write(self, spark: SparkSession, target: str) -> str:
-        """Write the reply as the current version of ``target``, and return the file's path."""
-        return VersionedFolder(spark, target).write_document("reply.json", self.to_json())
+        """Write the reply in place of the last one in ``target``, and return the file's path."""
+        with replacing(spark, target) as staged:
+            Files(spark, target).write_text(f"{staged}/{CURRENT}/reply.json", self.to_json())
+        return f"{target}/{CURRENT}/reply.json"
+
+
+class Attempt(NamedTuple):
+    """How a statement ended: ``ok`` with a reply, or ``rejected``, ``timeout`` or ``error`` with a message."""
+
+    outcome: str
+    reply: Reply | None
+    message: str | None
+    elapsed_ms: int
 
 
 @dataclass(frozen=True)
@@ -71,7 +97,7 @@ class Inspector:
     ``max_rows``: the cap on samples and query results.
     ``redacted_views``: statements see only redacted tables, so renaming or filtering a secret reveals nothing.
     ``strict``: statements must also pass the keyword check, which refuses even a ``'DELETE'`` in a literal.
-    ``timeout_ms``: how long :meth:`fetch` may run; no limit by default.
+    ``timeout_ms``: how long :meth:`answer` and :meth:`fetch` may take in all; 0 or None for no limit.
     ``json_columns``: per table, the text columns to redact as JSON wherever that table's rows are shown.
     """
 
@@ -80,13 +106,13 @@ class Inspector:
     max_rows: int = limits.MAX_ROWS
     redacted_views: bool = False
     strict: bool = False
-    timeout_ms: int | None = None
+    timeout_ms: int | None = limits.STATEMENT_TIMEOUT_MS
     json_columns: Mapping[str, Collection[str]] = field(default_factory=dict)
 
     def list_tables(self, schema: str | None = None, relations: DataFrame | None = None) -> DataFrame:
         """The tables with row estimate, size and comment, from a catalog's ``relations`` or the database itself."""
         listing = list_relations(self.database.relations() if relations is None else relations, self.database, schema)
-        return self._scrubbed(listing, "table_comment")
+        return self._scrubbed(listing.drop("total_bytes"), "table_comment")
 
     def scan(self, table: str) -> DataFrame:
         """Every row of the named table."""
@@ -115,14 +141,35 @@ class Inspector:
         name = self._full_name(table)
         primary_key = self.database.primary_key(name) if primary_key is None else primary_key
         foreign_keys = self.database.foreign_keys(name) if foreign_keys is None else foreign_keys
-        parent_names = [self._full_name(key.to_table) for key in foreign_keys]
-        tables = self.database.tables(name, *parent_names)
-        parents = [
-            (parent, Parent(key.columns, tables[parent], key.to_columns))
-            for parent, key in zip(parent_names, foreign_keys)
-        ]
+        foreign_keys = [key._replace(to_table=self._full_name(key.to_table)) for key in foreign_keys]
+        tables = self.database.tables(name, *[key.to_table for key in foreign_keys])
         sample = self._shown(name, head_sample(tables[name], sample_size))
-        return describe(tables[name], name, sample, primary_key, parents)
+        return describe(tables, name, sample, primary_key, foreign_keys)
+
+    def describe_database(
+        self,
+        catalog: Catalog,
+        indexes: DataFrame,
+        schema: str | None = None,
+        table: str | None = None,
+        sample_size: int = limits.HEAD_SIZE,
+    ) -> DataFrame:
+        """One record for each relation of the catalog, of one ``schema``, or with one ``table`` name.
+
+        It has what the catalog and ``indexes`` declare and, if the database holds the relation, measures and a sample.
+        """
+        wanted = F.lit(True) if schema is None else F.col("schema_name") == schema
+        if table is not None:
+            name = TableName.parse(table, self.database.default_schema if schema is None else schema)
+            wanted &= (F.col("schema_name") == name.schema) & (F.col("table_name") == name.table)
+        return describe_relations(
+            catalog,
+            indexes,
+            self.database,
+            wanted,
+            sample=lambda name, rows: self._shown(name, head_sample(rows, sample_size)),
+            scrub=redact_text if self._redacts else lambda text: text,
+        )
 
     def sample_rows(self, table: str, limit: int = limits.SAMPLE_LIMIT) -> DataFrame:
         """A uniform random sample. Only the drawn rows are redacted."""
@@ -146,32 +193,45 @@ class Inspector:
     def fetch(self, rows: DataFrame) -> Reply:
         """Compute a sample or a query result within the time limit. A scan stops once it has filled the row cap."""
         with deadline(self.database.spark, self.timeout_ms):
-            return Reply([row.json for row in json_rows(rows).take(self.max_rows)], self.max_rows)
+            return self._fetch(rows)
+
+    def answer(self, sql: str) -> Reply:
+        """Take a statement from text to reply. The time limit covers checking, planning and running it."""
+        with deadline(self.database.spark, self.timeout_ms):
+            return self._fetch(self.safe_select(sql))
+
+    def attempt(self, sql: str) -> Attempt:
+        """Like :meth:`answer`, but whatever goes wrong with the statement is reported instead of raised."""
+        started, outcome, reply, message = time.monotonic(), "ok", None, None
+        try:
+            reply = self.answer(sql)
+        except (UnsafeStatement, TimeoutError, NotAQuery, StatementFailed, PySparkException, Py4JJavaError) as error:
+            outcome = {UnsafeStatement: "rejected", TimeoutError: "timeout"}.get(type(error), "error")
+            message = error_summary(error, self._redacts)
+        return Attempt(outcome, reply, message, round(1000 * (time.monotonic() - started)))
 
     def answer_all(self, statements: Sequence[str]) -> DataFrame:
-        """Run a batch of statements side by side, and report each as ``ok``, ``rejected`` or ``error``."""
-
-        def answer(sql: str) -> tuple[str, int | None, bool | None, str | None]:
-            try:
-                reply = self.fetch(self.safe_select(sql))
-            except UnsafeStatement as refusal:
-                return "rejected", None, None, str(refusal)
-            except (NotAQuery, TimeoutError, PySparkException, Py4JJavaError) as error:
-                return "error", None, None, str(error).strip().partition("\n")[0]
-            return "ok", reply.row_count, reply.truncated, None
-
-        answers = concurrently(self.database.spark, answer, statements)
-        outcomes = small_table(
-            self.database.spark,
-            [(number, *outcome) for number, outcome in enumerate(answers, 1)],
-            "request_no int, outcome string, row_count bigint, truncated boolean, message string",
-        )
-        return self._scrubbed(outcomes, "message")
+        """Attempt a batch of statements side by side, and report how each ended."""
+        attempts = enumerate(concurrently(self.database.spark, self.attempt, statements), 1)
+        rows = [(number, outcome, reply and reply.row_count, message) for number, (outcome, reply, message, _) in attempts]
+        outcomes = small_table(self.database.spark, rows, "request_no int, outcome string, row_count long, message string")
+        truncated = (F.col("row_count") == self.max_rows).alias("truncated")
+        return self._scrubbed(outcomes.select("request_no", "outcome", "row_count", truncated, "message"), "message")
 
     @property
     def _redacts(self) -> bool:
         return is_on(self.redact) or self.redacted_views
 
+    def _fetch(self, rows: DataFrame) -> Reply:
+        try:
+            local = fetched(with_json(rows), self.max_rows)
+        except (PySparkException, Py4JJavaError) as error:
+            if self._redacts:
+                raise StatementFailed(error_summary(error, redacted=True)) from None
+            raise
+        objects = [row.json for row in local.select("json").collect()]
+        return Reply(local.drop("json").toDF(*rows.columns), objects, self.max_rows)
+
     def _full_name(self, table: str) -> str:
         return str(TableName.parse(table, self.database.default_schema))
 
@@ -185,12 +245,7 @@ class Inspector:
     def _query(self, sql: str) -> DataFrame:
         if self.strict:
             self._check_keywords(sql)
-        try:
-            return read_only_query(self.database.spark, sql, self._tables_named_in(sql), self.database.default_schema)
-        except NotAQuery:
-            # The keyword check tells an attempt to write from a mere typing error.
-            self._check_keywords(sql)
-            raise
+        return read_only_query(self.database.spark, sql, self._tables_named_in(sql), self.database.default_schema)
 
     def _check_keywords(self, sql: str) -> None:
         verdict = classify(small_table(self.database.spark, [[sql]], "sql_text string")).first()

@@ -1,13 +1,27 @@
 """Reports on a large catalog: what is declared, where secrets are kept, and how relations hang together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from veilframe.jobs.inputs import read_catalog
+from veilframe import limits
+from veilframe.functions.names import TableName
+from veilframe.inspector import Inspector
+from veilframe.jobs.inputs import APPLICATION_TABLES, JSON_COLUMNS, read_catalog, read_table, read_tables
+from veilframe.operators.declared_columns import Declaration, check_declared_columns
 from veilframe.operators.declared_keys import check_declared_keys
+from veilframe.operators.redaction import Switch
 from veilframe.plans.workspace import new_folder
 from veilframe.sources.databases import ParquetFolder
 from veilframe.sources.json_lines import read_json_lines, write_json_lines
 
+# What the application's owners expect beyond, or instead of, what the catalog declares.
+EXPECTED_COLUMNS = (
+    Declaration("app_customers", "email", nullable=False, max_length=32),
+    Declaration("app_logs", "message", nullable=True, max_length=255),
+    Declaration("payments", "settled_at", nullable=False),
+)
+
 
 def describe_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write one JSON description per relation, with its columns and keys, and return what was written."""
@@ -17,6 +31,34 @@ def describe_catalog(spark: SparkSession, data_dir: str, target: str | None = No
     return read_json_lines(spark, folder, descriptions.schema).drop("member_count")
 
 
+def describe_database(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    schema: str | None = None,
+    table: str | None = None,
+    sample_size: int = limits.HEAD_SIZE,
+    redact: Switch = "on",
+) -> DataFrame:
+    """Write one safe JSON record per relation: declared and measured columns, keys, indexes and sample rows."""
+    if table is not None:
+        TableName.parse(table)
+    folder = target or new_folder(spark, "descriptions")
+    inspector = Inspector(ParquetFolder(spark, data_dir, only=APPLICATION_TABLES), redact, json_columns=JSON_COLUMNS)
+    catalog, indexes = read_catalog(spark, data_dir), read_table(spark, data_dir, "catalog_indexes")
+    descriptions = inspector.describe_database(catalog, indexes, schema, table, sample_size)
+    write_json_lines(descriptions, folder)
+    return read_json_lines(spark, folder, descriptions.schema).drop("member_count")
+
+
+def declared_column_check(
+    spark: SparkSession, data_dir: str, overrides: Sequence[Declaration] = EXPECTED_COLUMNS
+) -> DataFrame:
+    """Nulls in columns that forbid them, text over its maximum length, and missing or undeclared columns."""
+    tables = read_tables(spark, data_dir, *APPLICATION_TABLES)
+    return check_declared_columns(read_catalog(spark, data_dir), tables, overrides)
+
+
 def declared_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the primary and foreign keys that the catalog declares hold in the stored tables."""
     return check_declared_keys(read_catalog(spark, data_dir), ParquetFolder(spark, data_dir))

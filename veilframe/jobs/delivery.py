@@ -5,17 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from veilframe.jobs.inputs import APPLICATION_TABLES, read_all_texts, read_table, read_tables, read_texts
+from veilframe.jobs.inputs import (
+    APPLICATION_TABLES,
+    CUSTOMER_FIELDS,
+    JSON_COLUMNS,
+    read_all_texts,
+    read_table,
+    read_tables,
+    read_texts,
+)
 from veilframe.operators.ingest import PayloadStore
+from veilframe.operators.known_values import scrub_known
 from veilframe.operators.mirror import RedactedMirror
+from veilframe.operators.profiling import per_table
 from veilframe.operators.publishing import publish_redacted
 from veilframe.operators.redaction import redact_table
 from veilframe.operators.statement_archive import StatementArchive
 from veilframe.plans.shaping import spread
 from veilframe.plans.workspace import new_folder
 from veilframe.sources.json_lines import read_json_lines, write_json_lines
+from veilframe.sources.replacement import replacing
 
-JSON_COLUMNS = {"webhooks": ["payload"]}
 CHARGE_SCHEMA = (
     "ref string, amount_cents bigint, currency string, client_secret string, "
     "payer struct<name: string, email: string, card: string>"
@@ -62,3 +72,18 @@ def publish_statement_log(
     archive = StatementArchive(spark, target or new_folder(spark, "statements"))
     archive.publish(read_texts(spark, data_dir, "statement_log"), first_day, last_day)
     return archive.read()
+
+
+def scrub_known_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish log lines and tickets, a table each, without the stored values of their own customer."""
+    folder = target or new_folder(spark, "scrubbed")
+    logs, tickets = read_all_texts(spark, data_dir, "app_logs", "support_tickets").values()
+    sources = {
+        "app_logs": logs.select("log_id", "customer_id", "message"),
+        "support_tickets": tickets.select("ticket_id", "customer_id", "body"),
+    }
+    texts = per_table(sources, lambda table: table.toDF("row_id", "id", "text"))
+    scrubbed = scrub_known(texts, read_table(spark, data_dir, "app_customers"), "id", CUSTOMER_FIELDS).distinct()
+    with replacing(spark, folder, lambda name: name in {f"table_name={table}" for table in sources}) as staged:
+        scrubbed.write.partitionBy("table_name").parquet(staged)
+    return spark.read.schema(scrubbed.schema).parquet(folder).select(*scrubbed.columns)

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe import limits
 from veilframe.inspector import Inspector
-from veilframe.plans.workspace import new_folder, pin
+from veilframe.operators.redaction import Switch
+from veilframe.plans.shaping import small_table
+from veilframe.plans.workspace import new_folder
 from veilframe.sources.databases import ParquetFolder
 
 FAILED_PAYMENTS = """
@@ -67,29 +70,14 @@ EXCEPT ALL (SELECT id, email FROM app_customers UNION ALL SELECT customer_id, em
 ORDER BY email, customer_id
 """
 
-# A customer's payments are cut into slices, each of which gets the customer's totals, so no join meets a hot key.
-# Tickets are matched to the aggregate ``payer``, because a match on a grouping column is pushed down to the payments.
+# The cast keeps the mean of very many payments from being rounded up to one of their amounts.
 LARGE_PAYMENTS_WITHOUT_TICKET = """
-WITH sliced AS (
-    SELECT *, pmod(hash(payment_id), 4096) AS slice FROM payments WHERE amount IS NOT NULL
-), totals AS (
-    SELECT customer_id, currency, slice, max(customer_id) AS payer,
-        sum(sum(amount)) OVER (PARTITION BY customer_id, currency) AS total,
-        sum(count(*)) OVER (PARTITION BY customer_id, currency) AS payments
-    FROM sliced GROUP BY customer_id, currency, slice
-), without_ticket AS (
-    SELECT * FROM totals WHERE NOT EXISTS (
-        SELECT 1 FROM (SELECT DISTINCT customer_id FROM support_tickets) AS ticket
-        WHERE ticket.customer_id = totals.payer
-    )
-)
 SELECT payment_id, customer_id, amount, currency, email
-FROM sliced AS payment
-WHERE EXISTS (
-    SELECT 1 FROM without_ticket AS peers
-    WHERE peers.customer_id = payment.customer_id AND peers.currency = payment.currency AND peers.slice = payment.slice
-        AND payment.amount * peers.payments > peers.total
-)
+FROM payments AS payment
+WHERE amount > (
+    SELECT avg(CAST(amount AS DECIMAL(20, 10))) FROM payments AS peer
+    WHERE peer.customer_id = payment.customer_id AND peer.currency = payment.currency
+) AND NOT EXISTS (SELECT 1 FROM support_tickets AS ticket WHERE ticket.customer_id = payment.customer_id)
 ORDER BY amount DESC, payment_id, customer_id, currency, email NULLS LAST
 """
 
@@ -126,18 +114,44 @@ GUARD_DRILL = (
     "SELECT * FROM no_such_table",
 )
 
-
-def safe_select(spark: SparkSession, data_dir: str, target: str | None = None, sql: str = FAILED_PAYMENTS) -> DataFrame:
+# Counts, each with its time limit. The second cannot finish, and must not hold up the third.
+TIMEOUT_DRILL = (
+    ("SELECT count(*) FROM app_logs WHERE severity = 'ERROR'", limits.BATCH_TIMEOUT_MS),
+    (
+        f"SELECT count(*) FROM range({10**15 + 1}) WHERE NOT EXISTS (SELECT 1 FROM app_logs WHERE log_id = id)",
+        limits.STATEMENT_TIMEOUT_MS,
+    ),
+    ("SELECT count(DISTINCT log_id) FROM app_logs", limits.BATCH_TIMEOUT_MS),
+)
+_TIMED_COUNTS = "request_no int, timeout_ms int, outcome string, answer bigint, elapsed_ms bigint, message string"
+
+
+def safe_select(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    sql: str = FAILED_PAYMENTS,
+    max_rows: int = limits.MAX_ROWS,
+    redact: Switch = "on",
+    timeout_ms: int = limits.BATCH_TIMEOUT_MS,
+) -> DataFrame:
     """Answer one statement and write the reply as JSON. Each row also shows ``row_count`` and ``truncated``."""
-    inspector = _inspector(spark, data_dir)
-    rows = pin(inspector.safe_select(sql))
-    reply = inspector.fetch(rows)
+    reply = Inspector(ParquetFolder(spark, data_dir), redact, max_rows, timeout_ms=timeout_ms).answer(sql)
     reply.write(spark, target or new_folder(spark, "reply"))
-    return rows.select(
+    return reply.rows.select(
         "*", F.lit(reply.row_count).cast("bigint").alias("row_count"), F.lit(reply.truncated).alias("truncated")
     )
 
 
+def statement_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer statements in turn, stopping the runaway among them at its time limit."""
+    database, rows = ParquetFolder(spark, data_dir), []
+    for number, (sql, timeout_ms) in enumerate(TIMEOUT_DRILL, 1):
+        outcome, reply, message, elapsed_ms = Inspector(database, redact=True, timeout_ms=timeout_ms).attempt(sql)
+        rows.append((number, timeout_ms, outcome, reply and reply.rows.first()[0], elapsed_ms, message))
+    return small_table(spark, rows, _TIMED_COUNTS)
+
+
 def safe_select_outcomes(spark: SparkSession, data_dir: str, statements: Sequence[str] = GUARD_DRILL) -> DataFrame:
     """Answer a batch of statements, of which none may write, escape the cap or stop the others."""
     return _inspector(spark, data_dir).answer_all(statements)
@@ -179,4 +193,4 @@ def query_redacted_views(spark: SparkSession, data_dir: str, sql: str = ACCOUNTS
 
 
 def _inspector(spark: SparkSession, data_dir: str) -> Inspector:
-    return Inspector(ParquetFolder(spark, data_dir), redact=True)
+    return Inspector(ParquetFolder(spark, data_dir), redact=True, timeout_ms=limits.BATCH_TIMEOUT_MS)

@@ -1,20 +1,24 @@
 """A database catalog held as two tables, which may be far too large to collect."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe import limits
 from veilframe.functions.measures import readable_size
 from veilframe.functions.names import InvalidTableName
 from veilframe.functions.text import is_secret_name, redact_text
 from veilframe.operators import graphs
 from veilframe.plans.joins import look_up
-from veilframe.plans.shaping import concurrently, evaluate_once, small_table
+from veilframe.plans.shaping import Result, concurrently, evaluate_once, small_table
 from veilframe.sources.databases import Database, UnknownTable
+from veilframe.sources.jdbc import JdbcDatabase
+from veilframe.sources.json_lines import write_json_lines
 
 log = logging.getLogger(__name__)
 
@@ -26,29 +30,46 @@ _INVENTORY = "table_name string, row_count bigint, column_count int, total_bytes
 _UNREADABLE = (InvalidTableName, UnknownTable, PySparkException, Py4JJavaError)
 
 
-def table_inventory(database: Database, names: list[str] | None = None) -> DataFrame:
-    """Exact rows, columns and bytes of the named tables, or of all. An unreadable table keeps its row, with nulls."""
+def if_readable(database: Database, read: Callable[[str], Result], names: Sequence[str]) -> list[Result | None]:
+    """``read`` of each named table, side by side. A table that cannot be read gives None and stops no other."""
 
-    def measure(name: str) -> tuple[str, int | None, int | None, int | None]:
+    def attempt(name: str) -> Result | None:
         try:
-            return name, *database.measure(name)
+            return read(name)
         except _UNREADABLE as error:
             log.warning("Cannot read table %s: %s", name, type(error).__name__)
-            return name, None, None, None
+            return None
+
+    return concurrently(database.spark, attempt, names)
 
-    if names is None:
-        names = [str(name) for name in database.table_names()]
-    rows = concurrently(database.spark, measure, sorted(names))
+
+def table_inventory(database: Database, names: list[str] | None = None) -> DataFrame:
+    """Exact rows, columns and bytes of the named tables, or of all. An unreadable table keeps its row, with nulls."""
+    names = sorted(map(str, database.table_names()) if names is None else names)
+    rows = [(name, *(measures or ())) for name, measures in zip(names, if_readable(database, database.measure, names))]
     return small_table(database.spark, rows, _INVENTORY)
 
 
+def inventory_by_url(
+    spark: SparkSession, url: str, target: str, schema: str | None = None, timeout_ms: int = limits.STATEMENT_TIMEOUT_MS
+) -> DataFrame:
+    """List a relational database from its stored row estimates and sizes, and write the listing as JSON.
+
+    Only relations without an estimate are counted. A count that fails or runs out of time leaves a null.
+    """
+    database = JdbcDatabase(spark, url, timeout_ms=timeout_ms)
+    listing = list_relations(database.relations(), database, schema).drop("table_comment")
+    write_json_lines(listing, target)
+    return listing
+
+
 def listed(relations: DataFrame) -> DataFrame:
     """The tables and views outside the system schemas."""
     return relations.where(F.col("kind").isin(*LISTED_KINDS) & ~F.col("schema_name").isin(*SYSTEM_SCHEMAS))
 
 
 def list_relations(relations: DataFrame, database: Database, schema: str | None = None) -> DataFrame:
-    """The listed relations by schema and name, with row estimate, readable size and comment.
+    """The listed relations by schema and name, with row estimate, bytes, readable size and comment.
 
     A relation that was never measured is counted if the database holds it, and has a null estimate otherwise.
     """
@@ -57,14 +78,16 @@ def list_relations(relations: DataFrame, database: Database, schema: str | None
         shown = shown.where(F.col("schema_name") == schema)
     shown = shown.withColumns({"stored": F.expr("if(row_estimate >= 0, row_estimate, NULL)"), "name": _qualified()})
     unmeasured = shown.where("stored IS NULL").join(_names(database), "name", "left_semi").select("name").collect()
-    counts = table_inventory(database, list({row.name for row in unmeasured}))
+    names = list({row.name for row in unmeasured})
+    counts = zip(names, if_readable(database, database.count, names))
     return (
-        shown.join(counts.selectExpr("table_name AS name", "row_count"), "name", "left")
+        shown.join(small_table(database.spark, counts, "name string, row_count bigint"), "name", "left")
         .select(
             "schema_name",
             "table_name",
             F.coalesce("stored", "row_count").alias("row_estimate"),
             F.col("row_count").isNotNull().alias("row_estimate_exact"),
+            "total_bytes",
             readable_size(F.col("total_bytes")).alias("size"),
             "table_comment",
         )
@@ -84,8 +107,8 @@ class Catalog:
     relations: DataFrame
     columns: DataFrame
 
-    def descriptions(self) -> DataFrame:
-        """Per listed relation: its columns, its primary key, and its foreign keys to relations that exist."""
+    def descriptions(self, wanted: Column | str = "true") -> DataFrame:
+        """Per listed relation that is wanted: its columns, its primary key, and its foreign keys to existing ones."""
         targets = self.relations.select(F.col("table_id").alias("ref_table_id"), _qualified().alias("to_table"))
         columns = look_up(self.columns, targets, ["ref_table_id"], spread_by="table_id")
         entries = columns.groupBy("table_id").agg(
@@ -99,7 +122,7 @@ class Catalog:
                 ))) AS entries"""
             )
         )
-        relations = listed(self.relations).select("table_id", _qualified().alias("qualified_name"))
+        relations = listed(self.relations).where(wanted).select("table_id", _qualified().alias("qualified_name"))
         described = relations.join(entries, "table_id", "left").withColumn("entries", F.expr("nvl(entries, array())"))
         return described.selectExpr(
             "table_id",
@@ -112,6 +135,11 @@ class Catalog:
             "filter(entries.link, link -> link.to_table IS NOT NULL) AS foreign_keys",
         )
 
+    def held_names(self, database: Database, wanted: Column | str = "true") -> list[str]:
+        """Those of the database's own tables that are listed and wanted."""
+        names = listed(self.relations).where(wanted).select(_qualified().alias("name"))
+        return [row.name for row in names.join(_names(database), "name", "left_semi").distinct().collect()]
+
     def key_columns(self, database: Database) -> DataFrame:
         """The columns of the database's own tables that are in a primary key, or point ``to_table`` of its own."""
         held = self.relations.select("table_id", _qualified().alias("name")).join(_names(database), "name", "left_semi")

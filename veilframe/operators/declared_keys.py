@@ -6,48 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.operators.catalog import Catalog
-from veilframe.operators.keys import Parent, check_foreign_key, check_primary_key
-from veilframe.plans.shaping import small_table, union_all
+from veilframe.operators.keys import Key, measure_keys
+from veilframe.plans.shaping import small_table
 from veilframe.sources.databases import Database
 
-_REPORT = (
-    "table_name string, key_type string, key_columns string, to_table string, to_column string, "
-    "row_count bigint, violating_rows bigint, holds boolean"
-)
+_LABELS = "key_no int, table_name string, key_type string, key_columns string, to_table string, to_column string"
+_NO_MEASURES = "key_no int, row_count long, null_key_rows long, surplus_rows long, orphan_rows long"
 
 
 def check_declared_keys(catalog: Catalog, database: Database) -> DataFrame:
     """One row per primary or foreign key that the catalog declares among the tables the database holds.
 
     ``violating_rows`` counts null and surplus rows for a primary key, and orphans for a foreign key. The counts are
-    null if the declaration names a column that the stored table lacks.
+    null if the declaration does not fit the stored tables. Only the declarations of held tables are collected, because
+    they name the columns to read; each of those tables is then read once.
     """
     declared = catalog.key_columns(database).collect()
-    tables = database.tables(*{name for row in declared for name in (row.table_name, row.to_table) if name})
     primary_keys = defaultdict(list)
     in_key = [row for row in declared if row.pk_position is not None]
     for row in sorted(in_key, key=lambda row: (row.pk_position, row.ordinal)):
         primary_keys[row.table_name].append(row.column_name)
-
-    unmeasured = small_table(database.spark, [[]], _REPORT)
-    reports = [unmeasured.limit(0)]
-
-    def report(counts: DataFrame, **labels: str | None) -> None:
-        reports.append(counts.withColumns({name: F.lit(text).cast("string") for name, text in labels.items()}))
-
-    for name, key in primary_keys.items():
-        counts = unmeasured
-        if set(key) <= set(tables[name].columns):
-            counts = check_primary_key(tables[name], key)
-            counts = counts.selectExpr("row_count", "null_key_rows + surplus_rows AS violating_rows", "holds")
-        report(counts, table_name=name, key_type="primary", key_columns=",".join(key))
-    for row in (row for row in declared if row.to_table):
-        child, parent, counts = tables[row.table_name], tables[row.to_table], unmeasured
-        if row.column_name in child.columns and row.ref_column in parent.columns:
-            counts = check_foreign_key(child, Parent([row.column_name], parent, [row.ref_column]))
-            counts = counts.selectExpr(
-                "checked_rows + null_key_rows AS row_count", "orphan_rows AS violating_rows", "holds"
-            )
-        target = {"to_table": row.to_table, "to_column": row.ref_column}
-        report(counts, table_name=row.table_name, key_type="foreign", key_columns=row.column_name, **target)
-    return union_all(reports)
+    keys = [Key(*entry) for entry in primary_keys.items()]
+    keys += [Key(row.table_name, [row.column_name], row.to_table, [row.ref_column]) for row in declared if row.to_table]
+
+    tables = database.tables(*{name for key in keys for name in (key.table, key.to_table) if name})
+    fitting, labels = [], []
+    for key in keys:
+        key_no = len(fitting) if key.fits(tables) else None
+        fitting += [] if key_no is None else [key]
+        key_type = "foreign" if key.to_table else "primary"
+        labels.append((key_no, key.table, key_type, ",".join(key.columns), key.to_table, *key.to_columns))
+    measures = measure_keys(tables, fitting) if fitting else small_table(database.spark, [], _NO_MEASURES)
+    report = small_table(database.spark, labels, _LABELS)
+    violating = F.expr("if(key_type = 'primary', null_key_rows + surplus_rows, orphan_rows)")
+    return report.join(measures, "key_no", "left").select(
+        *report.columns[1:], "row_count", violating.alias("violating_rows"), (violating == 0).alias("holds")
+    )

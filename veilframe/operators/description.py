@@ -1,53 +1,99 @@
-"""One record that describes a table."""
+"""Records that each describe one table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.operators.keys import Parent, check_foreign_key, check_primary_key
+from veilframe.operators.catalog import Catalog, if_readable
+from veilframe.operators.keys import Key, measure_keys
 from veilframe.operators.profiling import column_profile
 from veilframe.plans.shaping import small_table, union_all
+from veilframe.sources.databases import Database, ForeignKey
 from veilframe.sources.json_lines import json_rows
 
-_FACTS = (
-    "null_key_rows bigint, duplicated_keys bigint, "
-    "link struct<place: int, "
-    "entry: struct<from_column: string, to_table: string, to_column: string, orphan_rows: bigint>>"
+_LINKS = "key_no int, from_column string, to_table string, to_column string"
+_KEY_FACTS = f"{_LINKS}, null_key_rows bigint, duplicated_keys bigint, orphan_rows bigint"
+_STORED_FACTS = (
+    "qualified_name string, row_count bigint, "
+    "measures map<string, struct<null_count: bigint, observed_max_length: int>>, sample_rows array<string>"
 )
 
 
 def describe(
-    df: DataFrame,
+    tables: Mapping[str, DataFrame],
     name: str,
     sample: DataFrame,
     primary_key: Sequence[str] = (),
-    parents: Sequence[tuple[str, Parent]] = (),
+    foreign_keys: Sequence[ForeignKey] = (),
 ) -> DataFrame:
-    """The table's measured columns, how well the given keys hold, and the rows of ``sample`` as JSON.
+    """The named table's measured columns, how well the given keys hold, and the rows of ``sample`` as JSON.
 
-    ``parents`` pairs each foreign key with the name of its target. The key counts are null without a primary key.
+    The key counts are null without a primary key. One scan measures the columns, and one more all the keys.
     """
+    spark = sample.sparkSession
     entry = "struct(column_name AS name, data_type, null_count, observed_max_length)"
     facts = [
-        small_table(df.sparkSession, [], _FACTS),
-        column_profile(df).selectExpr("row_count", f"struct(ordinal, {entry} AS entry) AS profile"),
+        small_table(spark, [], _KEY_FACTS),
+        column_profile(tables[name]).selectExpr("row_count", f"struct(ordinal, {entry} AS entry) AS profile"),
         json_rows(sample),
     ]
-    if primary_key:
-        facts.append(check_primary_key(df, primary_key).select("null_key_rows", "duplicated_keys"))
-    for place, (parent_name, parent) in enumerate(parents):
-        labels = {"from_column": ",".join(parent.columns), "to_table": parent_name, "to_column": ",".join(parent.key)}
-        link = F.struct(*[F.lit(text).alias(label) for label, text in labels.items()], "orphan_rows").alias("entry")
-        facts.append(check_foreign_key(df, parent).select(F.struct(F.lit(place).alias("place"), link).alias("link")))
+    if keys := [Key(name, *key) for key in foreign_keys] + [Key(name, primary_key)] * bool(primary_key):
+        links = [(no, ",".join(key.columns), key.to_table, ",".join(key.to_columns)) for no, key in enumerate(keys)]
+        facts.append(measure_keys(tables, keys).drop("row_count").join(small_table(spark, links, _LINKS), "key_no"))
+    link = "nvl2(to_table, struct(key_no, struct(from_column, to_table, to_column, orphan_rows) AS entry), NULL)"
     # The facts are a handful of rows, each filling its own columns; one aggregate folds them into the record.
     return union_all(facts).agg(
         F.lit(name).alias("table_name"),
         F.max("row_count").alias("row_count"),
         F.expr("sort_array(collect_list(profile)).entry AS column_list"),
         F.lit(list(primary_key)).cast("array<string>").alias("primary_key"),
-        F.max("null_key_rows").alias("null_key_rows"),
-        F.max("duplicated_keys").alias("duplicated_keys"),
-        F.expr("sort_array(collect_list(link)).entry AS foreign_keys"),
+        F.expr("max(null_key_rows) FILTER (WHERE to_table IS NULL) AS null_key_rows"),
+        F.expr("max(duplicated_keys) FILTER (WHERE to_table IS NULL) AS duplicated_keys"),
+        F.expr(f"sort_array(collect_list({link})).entry AS foreign_keys"),
         F.collect_list("json").alias("sample_rows"),
     )
+
+
+def describe_relations(
+    catalog: Catalog,
+    indexes: DataFrame,
+    database: Database,
+    wanted: Column,
+    sample: Callable[[str, DataFrame], DataFrame],
+    scrub: Callable[[Column], Column],
+) -> DataFrame:
+    """Per listed relation that is ``wanted``: declared and measured column facts, keys, indexes and sample rows.
+
+    ``indexes`` has ``table_id, index_name, definition``. Defaults and definitions pass through ``scrub``. The measures
+    and the sample are null for a relation that the database does not hold or cannot read.
+    """
+
+    def measure(name: str) -> tuple:
+        table = database.table(name)
+        profile = column_profile(table).collect()
+        measures = {row.column_name: (row.null_count, row.observed_max_length) for row in profile}
+        return name, profile[0].row_count, measures, [row.json for row in json_rows(sample(name, table)).collect()]
+
+    measured = if_readable(database, measure, catalog.held_names(database, wanted))
+    stored = small_table(database.spark, filter(None, measured), _STORED_FACTS)
+    index = F.struct(F.col("index_name").alias("name"), scrub(F.col("definition")).alias("definition"))
+    indexed = indexes.select("table_id", index.alias("index")).groupBy("table_id")
+    indexed = indexed.agg(F.sort_array(F.collect_list("index")).alias("indexes"))
+
+    def completed(declared: Column) -> Column:
+        found = F.try_element_at("measures", declared["name"])
+        safe = declared.withField("column_default", scrub(declared["column_default"]))
+        return safe.withField("null_count", found.null_count).withField("observed_max_length", found.observed_max_length)
+
+    described = catalog.descriptions(wanted).join(indexed, "table_id", "left").join(stored, "qualified_name", "left")
+    return described.select(
+        "table_id",
+        "qualified_name",
+        "row_count",
+        F.transform("column_list", completed).alias("column_list"),
+        "primary_key",
+        "foreign_keys",
+        F.coalesce("indexes", F.array()).alias("indexes"),
+        "sample_rows",
+    )

@@ -1,13 +1,18 @@
 """Whether claimed keys hold. Rows are counted per key before they meet, so a hot key costs one row per task."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from veilframe.functions.quoting import column, sql_name
 from veilframe.plans.joins import look_up
+from veilframe.plans.shaping import small_table, union_all
+from veilframe.sources.json_lines import json_value
 
 
 class Parent(NamedTuple):
@@ -23,6 +28,65 @@ class Parent(NamedTuple):
         return self.table.select(*renamed).distinct().withColumn(flag, F.lit(True))
 
 
+class Key(NamedTuple):
+    """A claim about ``columns`` of a named table: a foreign key if it has a target, else a primary key."""
+
+    table: str
+    columns: Sequence[str]
+    to_table: str | None = None
+    to_columns: Sequence[str] = ()
+
+    def types(self, tables: Mapping[str, DataFrame]) -> tuple[DataType, ...]:
+        """The types in which the key's values are compared. Spark raises if the key does not fit the tables."""
+        values = tables[self.table].select(*map(column, self.columns))
+        if self.to_table:
+            values = values.union(tables[self.to_table].select(*map(column, self.to_columns)))
+        return tuple(field.dataType for field in values.schema)
+
+    def fits(self, tables: Mapping[str, DataFrame]) -> bool:
+        """Whether the tables have exactly these columns, in types that can be compared."""
+        sides = [(self.table, self.columns), (self.to_table or self.table, self.to_columns)]
+        try:
+            return all(set(names) <= set(tables[table].columns) for table, names in sides) and bool(self.types(tables))
+        except AnalysisException:
+            return False
+
+
+def measure_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    """Per ``key_no``: ``row_count, null_key_rows, duplicated_keys, surplus_rows`` and ``orphan_rows``.
+
+    Each table is read once, and there are three shuffles however many keys there are. The values of all keys, and of
+    the columns that they point to, are stacked and counted. A value is an orphan if its target is not among its counts.
+    """
+    targets, cells = {}, defaultdict(list)
+
+    def stack(table: str, names: Sequence[str], types: Sequence[DataType], target: int, key_no: int) -> None:
+        texts = [json_value(column(name).try_cast(kind), kind).cast("string") for name, kind in zip(names, types)]
+        value = F.when(_complete(names), F.array(*texts)).alias("value")
+        cells[table].append(F.struct(F.lit(target).alias("target"), value, F.lit(key_no).alias("key_no")))
+
+    for key_no, key in enumerate(keys):
+        types = key.types(tables)
+        target = targets.setdefault((key.to_table, *key.to_columns, types), key_no) if key.to_table else key_no
+        stack(key.table, key.columns, types, target, key_no)
+        if key.to_table and target == key_no:
+            stack(key.to_table, key.to_columns, types, target, -1)
+
+    stacked = union_all(tables[table].select(F.inline(F.array(*values))) for table, values in cells.items())
+    counts = stacked.groupBy("target", "value", "key_no").count()
+    counts = counts.withColumn("known", F.min("key_no").over(Window.partitionBy("target", "value")) < 0)
+    zeros = small_table(stacked.sparkSession, [(key_no, 0) for key_no in range(len(keys))], "key_no int, count long")
+    rows, whole = F.col("count"), F.col("value").isNotNull()
+    per_key = union_all([counts.where("key_no >= 0"), zeros]).groupBy("key_no")
+    return per_key.agg(
+        _total(rows).alias("row_count"),
+        _total(F.when(~whole, rows)).alias("null_key_rows"),
+        F.count_if(whole & (rows > 1)).alias("duplicated_keys"),
+        _total(F.when(whole, rows - 1)).alias("surplus_rows"),
+        _total(F.when(whole & ~F.col("known"), rows)).alias("orphan_rows"),
+    )
+
+
 def check_primary_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the rows, those with a null in the key, the repeated keys and their surplus rows, and ``holds``."""
     repeated = _complete(key) & (F.col("_rows") > 1)

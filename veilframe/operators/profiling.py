@@ -20,17 +20,22 @@ def per_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], Dat
     return union_all(report(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
 
 
-def column_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per column, and per group of ``by``: its place and type, the rows, the nulls and the longest text."""
+def column_profile(df: DataFrame, by: Sequence[str] = (), max_lengths: Mapping[str, int] | None = None) -> DataFrame:
+    """Per column, and per group of ``by``: its place and type, the rows, the nulls and the longest text.
+
+    With ``max_lengths``, ``overlong_rows`` follows: the texts that are longer than their column's entry there.
+    """
     fields = [field for field in df.schema if field.name not in by]
 
     def facts(ordinal: int, field: T.StructField) -> str:
         value = sql_name(field.name)
-        longest = f"max(length({value}))" if isinstance(field.dataType, T.StringType) else "CAST(NULL AS INT)"
+        length = f"length({value})" if isinstance(field.dataType, T.StringType) else "CAST(NULL AS INT)"
+        overlong = f", count_if({length} > {(max_lengths or {}).get(field.name, 'NULL')}) AS overlong_rows"
         return (
             f"struct({sql_string(field.name)} AS column_name, {ordinal} AS ordinal, "
             f"{sql_string(field.dataType.simpleString())} AS data_type, count(*) AS row_count, "
-            f"count(*) - count({value}) AS null_count, {longest} AS observed_max_length)"
+            f"count(*) - count({value}) AS null_count, max({length}) AS observed_max_length"
+            f"{'' if max_lengths is None else overlong})"
         )
 
     columns = F.expr(f"array({', '.join(facts(ordinal, field) for ordinal, field in enumerate(fields, 1))})")

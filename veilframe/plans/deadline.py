@@ -12,7 +12,10 @@ _RETRY_SECONDS = 0.1
 
 @contextmanager
 def deadline(spark: SparkSession, timeout_ms: int | None) -> Iterator[None]:
-    """Cancel the jobs started inside the block once the time is up, and raise ``TimeoutError``. None sets no limit."""
+    """Cancel the jobs started inside the block once the time is up, and raise ``TimeoutError``. 0 or None is no limit.
+
+    Planning cannot be cancelled, but it uses up the time too, and a block that ends late counts as timed out.
+    """
     if not timeout_ms:
         yield
         return
@@ -29,10 +32,11 @@ def deadline(spark: SparkSession, timeout_ms: int | None) -> Iterator[None]:
     threading.Thread(target=watch, daemon=True).start()
     try:
         yield
-    except Exception as error:
-        if expired.is_set():
-            raise TimeoutError(f"The statement ran for more than {timeout_ms} ms") from error
-        raise
+    except Exception:
+        if not expired.is_set():
+            raise
     finally:
         finished.set()
         context.removeJobTag(tag)
+    if expired.is_set():
+        raise TimeoutError(f"The statement ran for more than {timeout_ms} ms")

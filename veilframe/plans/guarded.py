@@ -1,6 +1,6 @@
 """Turn a user's SQL text into a plan that can only read, and only the tables on offer.
 
-Spark runs a command the moment it parses one, so the text is only ever parsed as a subquery, where a command is a
+A session runs a command the moment it is given one, so it only ever gets the text as a subquery, where a command is a
 syntax error. It is first analyzed in a session of its own that holds nothing but empty stand-ins for the offered
 tables. Only a text that passes there is bound to the real ones.
 """
@@ -8,6 +8,7 @@ tables. Only a text that passes there is bound to the real ones.
 import re
 from collections import Counter
 from collections.abc import Mapping
+from contextlib import suppress
 from itertools import accumulate
 
 from pyspark.errors import ParseException
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.functions.names import DEFAULT_SCHEMA, TableName
 from veilframe.functions.quoting import sql_name
+from veilframe.functions.statements import FORBIDDEN_KEYWORDS
 
 
 class UnsafeStatement(ValueError):
@@ -46,12 +48,12 @@ _DIALECT_SETTINGS = (
     "spark.sql.parser.escapedStringLiterals",
 )
 
-# An unclosed quote or comment runs to the end, so that no part of the text is scanned twice.
+# An unclosed quote runs to the end, so that no part of the text is scanned twice.
 _QUOTED = r"""(?<!\w)[rR](?:'[^']*+'?|"[^"]*+"?)|'(?:[^'\\]|\\.)*+'?|"(?:[^"\\]|\\.)*+"?|`[^`]*+`?"""
-_COMMENT = r"--[^\n]*+|(?>/\*.*?(?:\*/|\Z))"
-_TERMINATOR = re.compile(rf"{_QUOTED}|{_COMMENT}|(;)(?:[\s;]|{_COMMENT})*+", re.DOTALL)
-_QUALIFIED_NAME = re.compile(rf"{_QUOTED}|{_COMMENT}|(?<![\w.])(\w++\.\w++)", re.DOTALL)
-_PARENTHESIS = re.compile(rf"{_QUOTED}|{_COMMENT}|([()])", re.DOTALL)
+_QUOTE_OR_COMMENT = re.compile(rf"({_QUOTED})|--(?:\\\n|[^\r\n])*+|(/\*)(?!\+)", re.DOTALL)
+_COMMENT_EDGE = re.compile(r"(/\*)(?!\+)|\*/")
+_QUALIFIED_NAME = re.compile(rf"(?<![\w.])(\w++|`\w++`)\s*+\.\s*+(\w++|`\w++`)|{_QUOTED}", re.DOTALL)
+_SIGN = re.compile(rf"{_QUOTED}|([();])", re.DOTALL)
 
 
 def read_only_query(
@@ -61,14 +63,9 @@ def read_only_query(
 
     Raises :class:`NotAQuery`, :class:`UnsafeStatement`, or Spark's own error for an unknown table or column.
     """
-    if "${" in sql:
-        raise UnsafeStatement("The statement would substitute a setting or an environment variable")
-    if -1 in accumulate(1 if sign == "(" else -1 for sign in _PARENTHESIS.findall(sql) if sign):
-        raise NotAQuery("The statement closes a parenthesis that it has not opened")
-    text = _TERMINATOR.sub(lambda found: "" if found[1] and found.end() == len(sql) else found[0], sql)
-    text, views = _without_schemas(text, tables, default_schema)
+    text, views = _without_schemas(_single_statement(_plain_text(sql)), tables, default_schema)
     query = f"SELECT * FROM (\n{text}\n) AS answer"
-    _vet(spark, query, views)
+    _vet(spark, text, query, views)
     if not views:
         return spark.sql(query)
     bindings = ", ".join(f"{sql_name(name)} AS (TABLE {{view{place}}})" for place, name in enumerate(views))
@@ -76,6 +73,44 @@ def read_only_query(
     return spark.sql(f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}"), **frames)
 
 
+def _plain_text(sql: str) -> str:
+    """The text without comments, which nest as they do in Spark, and without anything that Spark would substitute.
+
+    A literal that holds ``${`` is split between the two signs. Spark joins neighbouring literals again.
+    """
+    pieces, place = [], 0
+    while found := _QUOTE_OR_COMMENT.search(sql, place):
+        kept = found[1] or " "
+        if opening := re.match(r"[rR]?(['\"])", kept):
+            kept = kept.replace("${", f"${opening[1]} {opening[0]}{{")
+        pieces += (sql[place : found.start()], kept)
+        place, depth = found.end(), 1 if found[2] else 0
+        while depth:
+            if not (edge := _COMMENT_EDGE.search(sql, place)):
+                raise NotAQuery("The statement has a comment that is not closed")
+            place, depth = edge.end(), depth + (1 if edge[1] else -1)
+    text = "".join(pieces) + sql[place:]
+    if "${" in text:
+        raise UnsafeStatement("The statement would substitute a setting or an environment variable")
+    return text
+
+
+def _single_statement(text: str) -> str:
+    """The text without final semicolons, if it is one statement that can stand between parentheses."""
+    text = text.rstrip("; \t\r\n\f\v")
+    signs = "".join(_SIGN.findall(text))
+    lead = re.match(r"\s*+(\w*)", text)[1].upper()
+    if not text.strip():
+        raise UnsafeStatement("The statement is empty")
+    if ";" in signs:
+        raise UnsafeStatement("Only one statement may be sent at a time")
+    if lead in FORBIDDEN_KEYWORDS:
+        raise UnsafeStatement(f"A read-only statement cannot start with {lead}")
+    if -1 in accumulate(1 if sign == "(" else -1 for sign in signs):
+        raise NotAQuery("The statement closes a parenthesis that it has not opened")
+    return text
+
+
 def _without_schemas(
     text: str, tables: Mapping[TableName, DataFrame], default_schema: str
 ) -> tuple[str, dict[str, DataFrame]]:
@@ -90,7 +125,7 @@ def _without_schemas(
     by_spelling = {str(name).lower(): name for name in tables}
 
     def rename(found: re.Match) -> str:
-        name = by_spelling.get((found[1] or "").lower())
+        name = by_spelling.get(".".join(found.groups("")).replace("`", "").lower())
         if name is None:
             return found[0]
         views[view_name(name)] = tables[name]
@@ -99,7 +134,7 @@ def _without_schemas(
     return _QUALIFIED_NAME.sub(rename, text), views
 
 
-def _vet(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> None:
+def _vet(spark: SparkSession, text: str, query: str, tables: Mapping[str, DataFrame]) -> None:
     trial = spark.newSession()
     trial.conf.set("spark.sql.runSQLOnFiles", "false")
     for setting in _DIALECT_SETTINGS:
@@ -109,6 +144,10 @@ def _vet(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> No
     try:
         plan = trial.sql(query)._jdf.queryExecution().analyzed().toJSON()
     except ParseException as error:
+        # The parser alone runs nothing, and tells an attempt to write from a mere typing error.
+        with suppress(ParseException):
+            trial._jsparkSession.sessionState().sqlParser().parsePlan(text)
+            raise UnsafeStatement("The statement is a command, not a query") from error
         raise NotAQuery(str(error).strip().splitlines()[0]) from error
     for node in re.findall(r'"class":"[\w.]*\.(\w+)"', plan):
         if node in _ESCAPES:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from veilframe.functions.quoting import unused_name
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -48,8 +50,8 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     The optimizer pushes a filter through a projection by copying the projected expressions into it. It does not push
     one through the generator that yields the filtered column, so the columns pass through a one-row generator.
     """
-    staged = {f"_once_{name}": value for name, value in columns.items()}
-    record = F.struct(*[F.col(f"_once_{name}").alias(name) for name in columns])
+    staged = {unused_name(f"_once_{name}", df): value for name, value in columns.items()}
+    record = F.struct(*[F.col(place).alias(name) for place, name in zip(staged, columns)])
     return df.withColumns(staged).drop(*columns).select("*", F.inline(F.array(record))).drop(*staged)
 
 
@@ -61,6 +63,12 @@ def top_rows(ordered: DataFrame, limit: int) -> DataFrame:
     return evaluate_once(ordered.limit(limit), _fence=F.lit(True)).drop("_fence")
 
 
+def fetched(df: DataFrame, limit: int) -> DataFrame:
+    """The first rows, computed now, as a local relation. A scan stops once it has them, and no value enters Python."""
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.takeAsList(limit), df._jdf.schema()), spark)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames by column name, with nulls for columns that a frame lacks."""
     frames = list(frames)

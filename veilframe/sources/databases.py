@@ -5,17 +5,16 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from veilframe.functions.names import DEFAULT_SCHEMA, TableName
 from veilframe.functions.quoting import sql_name
-from veilframe.plans.shaping import concurrently, estimated_bytes, small_table
+from veilframe.plans.shaping import concurrently, small_table
 from veilframe.sources.files import Files
 
-_UNKNOWN_SIZE = 2**63 - 1
-
 
 class UnknownTable(LookupError):
     """The name is well formed, but the database has no such table."""
@@ -101,11 +100,16 @@ class Database(ABC):
         """Several tables by name, opened side by side."""
         return dict(zip(names, concurrently(self.spark, self.table, names)))
 
+    def count(self, name: str) -> int:
+        """A table's exact number of rows."""
+        return self.table(name).count()
+
     def measure(self, name: str) -> tuple[int, int, int | None]:
-        """A table's exact rows, its columns, and the bytes of its data files if it has any."""
+        """A table's exact rows, its columns, and the summed lengths of its data files if it has any."""
         table = self.table(name)
-        size = estimated_bytes(table)
-        return table.count(), len(table.columns), size if size < _UNKNOWN_SIZE else None
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(address)) for address in table.inputFiles()]
+        size = self.spark.read.format("binaryFile").load(paths).groupBy().sum("length").first()[0] if paths else None
+        return table.count(), len(table.columns), size
 
     def columns(self, name: str) -> Sequence[DeclaredColumn]:
         """What the table declares about its columns, in their order. No row is read."""
