@@ -56,11 +56,13 @@ def fit_index(sample: np.ndarray, rows: int, threshold: float, recall: float, se
     random, sample = np.random.default_rng(seed), unit(sample)
     index = CodeIndex(np.zeros(sample.shape[1]), None, None, 0, _pivots(sample[:_CROWD_SAMPLE], threshold), threshold)
     sample = np.vstack([sample[index.crowd_of(sample) < 0], index.pivots])
+    # The rotation moves its own points away from the bits' edges, so the trials must use other ones.
+    held_out, fitted = sample[::4], np.delete(sample, np.s_[::4], axis=0)
     # The mean of a few vectors lies right between them and would tear close ones apart, so it is drawn towards zero.
-    centre = sample.sum(axis=0) / (len(sample) + CODE_BITS)
-    index = index._replace(centre=centre, projection=_projection(sample - centre, random))
+    centre = fitted.sum(axis=0) / (len(fitted) + CODE_BITS)
+    index = index._replace(centre=centre, projection=_projection(fitted - centre, random))
 
-    one, other = _trial_pairs(sample, threshold, random)
+    one, other = _trial_pairs(held_out, threshold, random)
     differing = index.encode(one) ^ index.encode(other)
     distances = np.bitwise_count(differing).sum(axis=1)
     radius = int(np.quantile(distances, 1 - (1 - recall) / 10, method="higher"))
