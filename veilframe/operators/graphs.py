@@ -1,18 +1,23 @@
 """Graph algorithms over an edge table, each a repeated join and aggregate.
 
-All three shorten paths as they go, so a chain of n nodes takes about log n passes instead of n. A node's neighbours
-are only ever aggregated, never collected, and joins on a hub go through :func:`look_up`.
+All three shorten paths as they go, so a chain of n nodes takes about log n passes instead of n. What cannot be
+shortened, a graph both deep and wide, is then walked by a frontier: its edges stay where they are stored, and a pass
+writes only the nodes that it reaches. A node's neighbours are only ever aggregated, never collected, and joins on a hub
+go through :func:`look_up`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.plans.iteration import iterate
+from veilframe.plans.iteration import Ledger, Measures, iterate, unchanged
 from veilframe.plans.joins import look_up
+from veilframe.plans.workspace import store
 
 _LONGEST_WALK = 2**31 - 1
+_FIRST_PASSES = 3
+_LEAST_GROWTH = 1.25
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -72,13 +77,17 @@ def longest_depths(edges: DataFrame) -> DataFrame:
         )
         return longest.where("hops > nvl(detour, 0)").drop("detour")
 
-    def settled(_: object, after: Mapping[str, int]) -> bool:
+    def settled(_: object, after: Measures) -> bool:
         # If no wait ended, every waiting node waits for another one: they all reach a cycle.
         return not (after["waiting"] and after["advanced"])
 
     start = edges.selectExpr("source AS node", "target AS via", "1L AS hops", "true AS advanced").distinct()
-    bounds = iterate(start, step, {"waiting": F.count("via"), "advanced": F.count_if("advanced")}, settled)
-    return bounds.groupBy("node").agg(F.expr("CAST(if(count(via) = 0, max(hops), NULL) AS INT) AS depth"))
+    bounds, finished = _shorten(start, step, {"waiting": F.count("via"), "advanced": F.count_if("advanced")}, settled)
+    nodes = bounds.groupBy("node").agg(F.count("via").alias("links"), F.expr("max(if(via IS NULL, hops, 0)) AS floor"))
+    if finished:
+        return nodes.selectExpr("node", "CAST(if(links = 0, floor, NULL) AS INT) AS depth")
+    depths = _peel_layers(bounds.where("via IS NOT NULL"), nodes)
+    return nodes.join(depths, "node", "left").selectExpr("node", "CAST(depth AS INT) AS depth")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -119,8 +128,71 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         "hops": F.expr("sum(if(via IS NULL, hops, 0))"),
         "origins": F.expr("sum(CAST(origin AS DECIMAL(28, 0)))"),
     }
-    rows = iterate(links.unionByName(offers, allowMissingColumns=True).distinct(), step, measures)
-    return rows.where("via IS NULL").selectExpr("node", "CAST(hops AS INT) AS hops", "origin")
+    rows, finished = _shorten(links.unionByName(offers, allowMissingColumns=True).distinct(), step, measures, unchanged)
+    offers = rows.where("via IS NULL").select("node", "hops", "origin")
+    if not finished:
+        offers = _spread_offers(rows.where("via IS NOT NULL").drop("origin"), offers)
+    return offers.selectExpr("node", "CAST(hops AS INT) AS hops", "origin")
+
+
+def _shorten(
+    start: DataFrame,
+    step: Callable[[DataFrame, int], DataFrame],
+    measures: Mapping[str, Column],
+    settled: Callable[[Measures | None, Measures], bool],
+) -> tuple[DataFrame, bool]:
+    """Rewrite the whole state until it has settled, or no longer shortens paths; and say which it was.
+
+    Shortening shows in a longest link that grows geometrically, which it can only do for about log n passes.
+    """
+    longest, verdicts = [], []
+
+    def done(before: Measures | None, after: Measures) -> bool:
+        longest.append(after["longest"])
+        verdicts.append(settled(*[found and {name: found[name] for name in measures} for found in (before, after)]))
+        return verdicts[-1] or max(longest) < _LEAST_GROWTH ** (len(longest) - _FIRST_PASSES)
+
+    # A link that runs round a cycle keeps growing. A real path has a lengthened link at every node that it skips.
+    progress = {"longest": F.expr("least(max(if(via IS NULL, 0, hops)), 1 + count_if(via IS NOT NULL AND hops > 1))")}
+    return iterate(start, step, {**measures, **progress}, done), verdicts[-1]
+
+
+def _peel_layers(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, depth`` for those of ``nodes(node, links, floor)`` that reach no cycle over ``links(node, via, hops)``.
+
+    A node owes one answer per link. Each settled node pays into the accounts of those that wait for it, and a node is
+    settled once its account is even.
+    """
+    node_type = nodes.schema["node"].dataType.simpleString()
+    accounts = Ledger(links.sparkSession, f"node {node_type}, owed bigint, depth bigint")
+    settled = Ledger(links.sparkSession, f"node {node_type}, depth bigint")
+
+    def balances(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("node").agg(F.sum("owed").alias("owed"), F.max("depth").alias("depth"))
+
+    ends = links.selectExpr("via AS node", "0L AS owed", "0L AS depth")
+    changed = accounts.append(balances(nodes.toDF(*ends.columns).union(ends)))
+    while changed is not None:
+        even = balances(accounts.read().join(changed, "node", "left_semi")).where("owed = 0")
+        if (frontier := settled.append(even.drop("owed"))) is None:
+            break
+        answers = look_up(links, frontier.toDF("via", "depth"), ["via"], spread_by="node", how="inner")
+        changed = accounts.append(balances(answers.selectExpr("node", "-1L AS owed", "depth + hops AS depth")))
+    return settled.read()
+
+
+def _spread_offers(links: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's best ``hops, origin``, carrying over ``links(node, via, hops)`` only offers that just improved."""
+    best = F.min(F.struct("hops", "origin")).alias("best")
+    accepted = Ledger(links.sparkSession, offers.schema.toDDL())
+    frontier = accepted.append(offers)
+    while frontier is not None:
+        carried = look_up(links, frontier.toDF("via", "so_far", "origin"), ["via"], spread_by="node", how="inner")
+        made = store(carried.withColumn("hops", F.expr("hops + so_far")).groupBy("node").agg(best), "offers")
+        held = accepted.read().join(made, "node", "left_semi").groupBy("node").agg(best).toDF("node", "held")
+        better = made.join(held, "node", "left").where("held IS NULL OR best < held")
+        frontier = accepted.append(better.select("node", "best.*"))
+    return accepted.read().groupBy("node").agg(best).select("node", "best.*")
 
 
 def _neighbours(state: DataFrame, *facts: Column) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Repeat a step over a table until it settles."""
+"""Repeat a step over a table until it settles, or collect what each of many passes adds."""
 
 from collections.abc import Callable, Mapping
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from veilframe.plans.workspace import scratch_folder
 from veilframe.sources.files import Files
@@ -31,13 +32,31 @@ def iterate(
     files = Files(spark, folder)
     before = None
     for number in count():
-        observation = Observation()
-        observed = state.observe(observation, *[value.alias(name) for name, value in measures.items()])
-        observed.write.parquet(f"{folder}/{number}")
-        state = spark.read.schema(state.schema).parquet(f"{folder}/{number}")
+        state, after = _written(state, f"{folder}/{number}", measures)
         if number:
             files.remove(f"{folder}/{number - 1}")
-        after = observation.get
         if settled(before, after):
             return state
         before, state = after, step(state, number + 1)
+
+
+class Ledger:
+    """A table in the shared folder to which passes append. No row is ever written twice."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._spark, self._schema = spark, schema
+        self._folder, self._numbers = scratch_folder(spark, "ledger"), count()
+
+    def append(self, rows: DataFrame) -> DataFrame | None:
+        """Add the rows, and return them as stored, with a true size to plan with; None if there were none."""
+        added, measures = _written(rows, f"{self._folder}/{next(self._numbers)}", {"rows": F.count("*")})
+        return added if measures["rows"] else None
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
+def _written(rows: DataFrame, path: str, measures: Mapping[str, Column]) -> tuple[DataFrame, Measures]:
+    observation = Observation()
+    rows.observe(observation, *[value.alias(name) for name, value in measures.items()]).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
