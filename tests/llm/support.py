@@ -40,7 +40,8 @@ def prose(seed, words=200, syllables="ta ri mon el su ka do ven"):
 
 def plain_simhash(text, size, weigh=lambda count: count):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    shingles = Counter(b" ".join(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words))))
+    starts = range(max(len(words) - size + 1, bool(words)))
+    shingles = Counter(b" ".join(words[start : start + size]) for start in starts)
     votes = [(xxhash.xxh64_intdigest(shingle, 42), weigh(count)) for shingle, count in shingles.items()]
     bits = sum(1 << bit for bit in range(64) if sum(weight if h >> bit & 1 else -weight for h, weight in votes) > 0)
     return signed(bits)

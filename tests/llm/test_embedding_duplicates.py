@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import lowest_reachable, with_columns_named
 from tests.support import AS_IF_LARGE, settings
 from veilframe.llm.binary_codes import fit_index, learn_rotation, unit
-from veilframe.llm.embedding_duplicates import embedding_duplicates
+from veilframe.llm.embedding_duplicates import embedding_duplicates, measure_recall
 from veilframe.plans.shaping import small_table
 
 
@@ -60,7 +60,8 @@ def test_crowds_copies_and_chains_lose_no_link(spark):
     chain = [centres[5:6]]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.94, random))
-    vectors = np.vstack([*crowds, turned(centres[[0] * 5], 0.945, random), *chain, centres, crowds[0][:30], centres[:9]])
+    fringe = turned(centres[[0] * 5], 0.945, random)
+    vectors = np.vstack([*crowds, fringe, *chain, centres, crowds[0][:30], centres[:9]])
     with settings(spark, AS_IF_LARGE):
         found, linked = compare(spark, random.permutation(vectors), slice_rows=16)
     lowest = lowest_reachable(range(len(vectors)), zip(*np.nonzero(np.triu(linked))))
@@ -79,3 +80,11 @@ def test_odd_vectors(spark):
     assert sorted(map(tuple, embedding_duplicates(table).collect()), key=str) == sorted(expected, key=str)
     with pytest.raises(ValueError, match="threshold"):
         embedding_duplicates(table, threshold=0)
+
+
+def test_recall_is_measured_on_the_stated_queries(spark):
+    vectors = {0: [1.0, 0.0], 1: [1.0, 0.1], 2: [1.0, 0.0], 3: [0.0, 1.0], 4: [0.1, 1.0], 6: None, 8: [1.0, 0.0, 0.0]}
+    table = small_table(spark, vectors.items(), "vec_id long, embedding array<float>")
+    found = small_table(spark, [(0, 2), (1, 9), (2, 2), (4, 0), (6, 0), (8, 0)], "vec_id long, n_links long")
+    assert measure_recall(table, found, every=2, block_rows=2) == 4 / 5
+    assert measure_recall(table.limit(0), found) == 1

@@ -20,7 +20,8 @@ TRAINING += [TRAINING[0], (None, "aa"), ("", "bb"), ("123", "cc"), ("never learn
 
 
 def train(spark, rows, **options):
-    return train_language_model(with_columns_named(small_table(spark, rows, "text string, lang string"), "n"), **options)
+    documents = with_columns_named(small_table(spark, rows, "text string, lang string"), "language", "n")
+    return train_language_model(documents, **options)
 
 
 @pytest.fixture(scope="module")

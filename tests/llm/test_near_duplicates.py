@@ -24,7 +24,8 @@ from veilframe.plans.shaping import small_table
 
 def plain_groups(fingerprints, limit=3):
     ids = range(len(fingerprints))
-    return lowest_reachable(ids, [(a, b) for a, b in combinations(ids, 2) if distance(fingerprints[a], fingerprints[b]) <= limit])
+    links = [(a, b) for a, b in combinations(ids, 2) if distance(fingerprints[a], fingerprints[b]) <= limit]
+    return lowest_reachable(ids, links)
 
 
 def test_every_neighbour_visits_a_home_of_the_fingerprint(spark):

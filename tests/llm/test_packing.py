@@ -59,7 +59,8 @@ def test_documents_come_back_whole_with_little_padding(spark, tokenizer):
     documents = with_columns_named(documents_of(spark, texts), "start", "prompt", "task", "key_0")
     packed = pack_examples(documents, tokenizer, max_padding=8)
     pieces = packed.collect()
-    expected = [[(token, True) for token in [*ids, 0]] for ids in library_ids(tokenizer, [text or "" for text in texts])]
+    encoded = library_ids(tokenizer, [text or "" for text in texts])
+    expected = [[(token, True) for token in [*ids, 0]] for ids in encoded]
     assert examples_of(pieces) == expected
     assert sum(map(len, expected)) > 0.98 * 1024 * len(sequences_of(pieces, Limits()))
     assert "Exchange" not in physical_plan(packed)

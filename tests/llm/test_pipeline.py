@@ -15,8 +15,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir):
     clean = list({row["text"][-300:]: row for row in clean}.values())
     text = clean[0]["text"]
     # Deliberately corrupted, foreign and copied texts, made up for the test.
-    planted = {-1: text.replace(" ", "### "), -2: None, -3: "", -4: "完全不同的文字", 10**6: text, 10**6 + 1: text + " "}
-    rows = [tuple(row.values()) for row in [*clean, clean[1]]] + [(*entry, None, None, None) for entry in planted.items()]
+    planted = {-1: text.replace(" ", "### "), -2: None, -3: "", -4: "完全不同的文字"}
+    planted |= {10**6: text, 10**6 + 1: text + " "}
+    rows = [tuple(row.values()) for row in [*clean, clean[1]]] + list(planted.items())
     docs = with_columns_named(small_table(spark, rows, SCHEMA), "epoch", "score", "fingerprint")
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:

@@ -75,7 +75,9 @@ def test_without_labels_every_text_scores_a_half(spark):
     assert [found.score for found in assessments(spark, ["a text", None], model)] == [0.5, 0.5]
 
 
-@pytest.mark.parametrize("bounds, fitted", [({"max_documents": 7}, 7), ({"max_passages": 43}, 5)])
+@pytest.mark.parametrize(
+    "bounds, fitted", [({"max_documents": 7}, 7), ({"max_passages": 43}, 5), ({"max_document_passages": 7}, 0)]
+)
 def test_the_fit_sees_a_bounded_sample_of_whole_documents(spark, monkeypatch, bounds, fitted):
     monkeypatch.setattr(quality, "fit", lambda features, sizes, *_: sizes.tolist())
     documents, labels = documents_of(spark, map(text_of, range(30))), labels_of(spark, [(key, 1) for key in range(90)])

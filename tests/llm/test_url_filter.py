@@ -29,10 +29,13 @@ def test_random_rules_match_brute_force(spark):
     def jumble(pieces, most):
         return "".join(chance.choices(pieces.split(), k=chance.randint(0, most)))
 
-    patterns = [jumble("a B ab . . - *", 4) + chance.choice(["", "/" + jumble("a B / . * $ + ( \\", 4)]) for _ in range(250)]
+    def any_path(pieces, most):
+        return chance.choice(["", "/" + jumble(pieces, most)])
+
+    patterns = [jumble("a B ab . . - *", 4) + any_path("a B / . * $ + ( \\", 4) for _ in range(250)]
     rules = [UrlRule(pattern, chance.choice(["allow", "block"]), chance.choice([0, 0, 1])) for pattern in patterns]
     rules = [rule for rule in rules if rule.pattern.strip("*/")]
-    places = [(jumble("a b ab . . -", 5), chance.choice(["", "/" + jumble("a B / . $ + ( \\", 5)])) for _ in range(1500)]
+    places = [(jumble("a b ab . . -", 5), any_path("a B / . $ + ( \\", 5)) for _ in range(1500)]
     places += places[:1] * 700
     with settings(spark, AS_IF_LARGE):
         pages = pages_of(spark, [f"x://{host.upper()}{path}?a/b#a" for host, path in places])

@@ -6,6 +6,7 @@ sample is linked through its pivot by the triangle inequality, so its members ar
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.quoting import column
-from veilframe.llm.binary_codes import CodeIndex, fit_index, rescaled
+from veilframe.llm.binary_codes import CodeIndex, fit_index, rescaled, unit
 from veilframe.llm.buckets import SLICE_ROWS, Links, first_meetings, map_tiles
 from veilframe.operators.graphs import component_roots
 from veilframe.plans.joins import look_up
@@ -23,6 +24,7 @@ from veilframe.plans.workspace import store
 _ENTRY = ("bucket", "member", "resident", "table", "code")
 _ENTRY_SCHEMA = "bucket long, member long, resident boolean, table int, code array<long>"
 _NUMBERS_AT_ONCE = 1 << 20
+_USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
 
 
 def embedding_duplicates(
@@ -49,8 +51,7 @@ def embedding_duplicates(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must be between 0 and 1")
     rows = embeddings.select(column(key), column(vector)).toDF("key", "vector")
-    usable = "exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
-    rows = rows.withColumn("digest", F.expr(f"if({usable}, struct(xxhash64(vector), xxhash64(1, vector)), NULL)"))
+    rows = rows.withColumn("digest", F.expr(f"if({_USABLE}, struct(xxhash64(vector), xxhash64(1, vector)), NULL)"))
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
     distinct = distinct.agg(F.min("key").alias("first_key"), F.count("*").alias("copies"))
     distinct = store(distinct.withColumn("member", F.monotonically_increasing_id()), "distinct-vectors")
@@ -72,6 +73,40 @@ def embedding_duplicates(
     return result.withColumn("kept", F.expr("key <=> component_id")).withColumnRenamed("key", key)
 
 
+def measure_recall(
+    embeddings: DataFrame,
+    found: DataFrame,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    threshold: float = 0.9,
+    every: int = 50,
+    block_rows: int = 4096,
+) -> float:
+    """The share of the true links that :func:`embedding_duplicates` has ``found``; 1 if there are none.
+
+    It is measured on the rows whose key is divisible by ``every``. Blocks of about ``block_rows`` of these are compared
+    with all rows by brute force, so choose ``every`` to suit the size of the table.
+    """
+
+    def count_links(batches: Iterator[pa.RecordBatch], block: pa.Table) -> Iterator[pa.RecordBatch]:
+        groups = [group for batch in block.to_batches() for group in _by_length(batch)]
+        asked = [(part["count"].to_numpy(), unit(held)) for part, held in groups]
+        for _, vectors in (group for batch in batches for group in _by_length(batch)):
+            for others in np.array_split(unit(vectors), 1 + len(vectors) * len(block) // _NUMBERS_AT_ONCE):
+                alike = [(copies, held) for copies, held in asked if held.shape[1] == others.shape[1]]
+                total = sum(copies @ (held @ others.T >= threshold).sum(axis=1) for copies, held in alike)
+                yield pa.record_batch({"links": [int(total)]})
+
+    rows = embeddings.select(column(key), column(vector)).toDF("key", "vector").where(_USABLE)
+    queries = store(rows.where(F.col("key") % every == 0).groupBy("vector").count(), "recall-queries")
+    distinct, selves = queries.selectExpr("count(*)", "nvl(sum(count), 0)").first()
+    blocks, true_links = -(-distinct // block_rows), -selves
+    for number in range(blocks):
+        block = queries.where(F.pmod(F.hash("vector"), F.lit(blocks)) == number).toArrow().combine_chunks()
+        true_links += rows.mapInArrow(partial(count_links, block=block), "links long").groupBy().sum().first()[0]
+    return found.where(column(key) % every == 0).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+
+
 def _fit(distinct: DataFrame, threshold: float, recall: float, sample_size: int, seed: int) -> CodeIndex:
     """Fit the index to a sample of the vectors of the most common length."""
     lengths = distinct.groupBy(F.size("vector").alias("length")).count()

@@ -162,5 +162,6 @@ def _weighted_terms(hashes: np.ndarray, sizes: np.ndarray, weigh: TermWeights) -
 def _vote(hashes: np.ndarray, owner: np.ndarray, weights: np.ndarray | None, texts: int) -> np.ndarray:
     """Tally a byte at a time: the weight behind each of its 256 values, times the signs of that value's bits."""
     signs = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
-    tallies = [histograms(owner, byte, (texts, 256), weights) @ signs for byte in hashes.view(np.uint8).reshape(-1, 8).T]
+    hash_bytes = hashes.view(np.uint8).reshape(-1, 8).T
+    tallies = [histograms(owner, byte, (texts, 256), weights) @ signs for byte in hash_bytes]
     return np.packbits(np.hstack(tallies) > 0, axis=1, bitorder="little").view("<i8")[:, 0]

@@ -60,8 +60,8 @@ def pack_examples(
         raise ValueError("Every limit must be at least 1")
     encoder = in_workers(examples.sparkSession, tokenizer)
     places = [f"key_{place}" for place in range(len(key))]
-    rows = examples.select(*map(column, key), whole_text(column(prompt) if prompt else F.lit("")), whole_text(column(text)))
-    rows = rows.toDF(*places, "prompt", "text")
+    texts = whole_text(column(prompt) if prompt else F.lit("")), whole_text(column(text))
+    rows = examples.select(*map(column, key), *texts).toDF(*places, "prompt", "text")
     rows = rows.sortWithinPartitions(F.xxhash64(*places), *rows.columns).withColumn("task", F.spark_partition_id())
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

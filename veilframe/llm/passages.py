@@ -29,7 +29,7 @@ _BYTE_CLASSES = (
     bytes(range(0x80, 0x100)),
     *(mark.encode() for mark in " \n" + string.punctuation),
 )
-_CLASS_OF = np.array([sum(n for n, kind in enumerate(_BYTE_CLASSES, 1) if byte in kind) for byte in range(256)], np.uint8)
+_CLASS_OF = np.uint8([sum(n for n, kind in enumerate(_BYTE_CLASSES, 1) if byte in kind) for byte in range(256)])
 _LINE_ENDS_AS_WORDS = bytes.maketrans(b"\t\v\f\r", b"    ")
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 64

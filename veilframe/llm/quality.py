@@ -27,11 +27,13 @@ def train_quality_model(
     label: str = "quality",
     max_documents: int = 5000,
     max_passages: int = 60_000,
+    max_document_passages: int = 3000,
     seed: int = 0,
     tolerance: float = 0.002,
 ) -> Network:
     """Fit on whole labelled documents, drawn by a hash of the key: ``max_documents`` and ``max_passages`` at most.
 
+    A document of more than ``max_document_passages`` would crowd out the others, and is scored but not learned from.
     Labels are 0 or 1. Rows with a null key or label are ignored, several labels of a key are averaged, and repeated
     documents count once. Without any labelled document, the model scores every text one half.
     """
@@ -51,7 +53,7 @@ def train_quality_model(
 
     room, chosen = max_passages, []
     for drawn, size in bag_sizes.take(max_documents):
-        if size <= room:
+        if size <= min(room, max_document_passages):
             room -= size
             chosen.append(f"{drawn}L")
     rows = bags.where(f"draw IN ({', '.join(chosen) or 'NULL'})").distinct().toArrow().sort_by("draw")

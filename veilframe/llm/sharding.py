@@ -41,13 +41,13 @@ def shard_of(key: Column, shards: int) -> Column:
     return F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string")))
 
 
-def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", row_id: str | None = None) -> DataFrame:
+def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place there, gapless from 0, in a fixed pseudo-random order.
 
-    Rows with equal keys share a shard. If many do, ``row_id`` should name a column that tells them apart. Rows that are
-    equal in both take neighbouring slots. No task sorts a whole shard: each is numbered in stripes of its order.
+    Rows with equal keys, null included, share a shard. The order is that of a hash of ``row_id``, and repeated rows
+    take neighbouring slots. A shard is numbered in stripes of its order, so no task sorts all of it, or of a hot key.
     """
-    order = column(row_id or key)
+    order = column(row_id)
     stripes = -(-min(_STRIPES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SHARDS) // max(shards, 1))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), order.cast("string")), 1)
     stripe, before = unused_name("_stripe", df), unused_name("_before", df)

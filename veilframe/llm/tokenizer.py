@@ -63,7 +63,8 @@ class Tokenizer(NamedTuple):
 
     def version(self) -> str:
         """A digest that changes with the file and with the release of its library."""
-        return hashlib.sha256(f"{self.library} {metadata.version(self.library)} ".encode() + self.definition).hexdigest()
+        release = f"{self.library} {metadata.version(self.library)} "
+        return hashlib.sha256(release.encode() + self.definition).hexdigest()
 
 
 class Encoder:
