@@ -49,16 +49,20 @@ def test_leaked_key_owners(spark):
 
 def test_residual_leaks(spark):
     customers = [(7, " Ada Byron ", "ada@example.org"), (8, "Bo", None)]
-    lines = [(1, MON, 7, "Ada Byron <ada@example.org>")] * 2 + [(2, MON, 7, "pwd=Ada Byron"), (3, MON, 8, "Bo, Ada Byron")]
+    lines = [(1, MON, 7, "Ada Byron <ada@example.org>")] * 2
+    lines += [(2, MON, 7, "pwd=Ada Byron"), (3, MON, 8, "Bo, Ada Byron")]
     known = small_table(spark, customers, "customer_id long, name string, email string")
     found = leaks.residual_leaks(small_table(spark, lines, LOGS), known, ["name", "email"])
     assert rows_of(found) == [("email", 1, 0, 0, 0.0), ("name", 2, 2, 1, 1.0)]
 
 
 def test_exposure_by_owner(spark):
-    lines = [(1, MON, 7, "a@b.co c@d.co")] * 2 + [(2, MON, 7, "[REDACTED:jwt]"), (3, MON, 8, "fine"), (4, MON, 9, "a@b.co")]
-    logs, tickets = small_table(spark, lines, LOGS), small_table(spark, [(1, MON, 7, "10.0.0.1")], LOGS)
-    sources = {"logs": exposure.Texts(logs, "log_id", "message"), "tickets": exposure.Texts(tickets, "log_id", "message")}
+    lines = [(1, MON, 7, "a@b.co c@d.co")] * 2
+    lines += [(2, MON, 7, "[REDACTED:jwt]"), (3, MON, 8, "fine"), (4, MON, 9, "a@b.co")]
+    sources = {
+        name: exposure.Texts(small_table(spark, rows, LOGS), "log_id", "message")
+        for name, rows in {"logs": lines, "tickets": [(1, MON, 7, "10.0.0.1")]}.items()
+    }
     found = exposure.exposure_by_owner(small_table(spark, [[7], [8]], "customer_id long"), sources)
     assert rows_of(found) == [(7, 2, 1, ["email", "ipv4", "jwt"]), (8, 0, 0, [])]
 
@@ -92,7 +96,8 @@ def test_label_agreement(spark):
 
 
 def test_key_violations(spark):
-    rows = [(1, 7, "paid")] * 3 + [(2, 7, "paid"), (2, 99, "failed"), (3, 99, "paid"), (4, None, "paid"), (5, 7, "paid")]
+    rows = [(1, 7, "paid")] * 3 + [(2, 7, "paid"), (2, 99, "failed")]
+    rows += [(3, 99, "paid"), (4, None, "paid"), (5, 7, "paid")]
     parents = {"orphan": keys.Parent(["owner"], small_table(spark, [[7], [7]], "id long"), ["id"])}
     found = keys.key_violations(small_table(spark, rows, "id long, owner long, status string"), ["id"], parents)
     assert rows_of(found) == [(1, 3, 1, False), (2, 2, 2, True), (3, 1, 1, True)]
@@ -100,7 +105,7 @@ def test_key_violations(spark):
 
 def test_large_payments_of_customers_without_tickets(spark, tmp_path):
     amounts = {(7, "EUR"): [1, 5, 9, None], (7, "eur"): [50], (8, "EUR"): [1, 90], (None, "EUR"): [1, 80]}
-    rows = [(amount, owner, amount and Decimal(amount), unit) for (owner, unit), paid in amounts.items() for amount in paid]
+    rows = [(due, owner, due and Decimal(due), unit) for (owner, unit), paid in amounts.items() for due in paid]
     rows = [(*row, "a@b.co") for row in [*rows, rows[2]]]
     schema = "payment_id long, customer_id long, amount decimal(12,2), currency string, email string"
     small_table(spark, rows, schema).write.parquet(f"{tmp_path}/payments.parquet")
@@ -111,12 +116,11 @@ def test_large_payments_of_customers_without_tickets(spark, tmp_path):
 def plainly_scrubbed(text, known):
     if (text := model.redact(text)) is None:
         return None, 0
-    known = [value for value in (value.strip(" ") for value in filter(None, known)) if len(value) >= 6 and value in text]
-    letters = list(text)
-    for value in known:
+    letters, known = list(text), [value.strip(" ") for value in filter(None, known)]
+    for value in (value for value in known if len(value) >= 6 and value in text):
         for start in (start for start in range(len(text)) if text.startswith(value, start)):
-            letters[start : start + len(value)] = "￿" * len(value)
-    return re.subn("￿+", "[REDACTED:known]", "".join(letters))
+            letters[start : start + len(value)] = "\uffff" * len(value)
+    return re.subn("\uffff+", "[REDACTED:known]", "".join(letters))
 
 
 def test_known_values_that_overlap_touch_or_look_like_patterns(spark):

@@ -41,7 +41,7 @@ def catalog(spark):
 @pytest.fixture(scope="module")
 def database(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("declared")
-    rows = [(10, "é@b.co", "x", 10.0), (11, "a@b.co ", None, 10.5), (11, "a@b.co ", None, None), (12, None, None, 12.0)]
+    rows = [(10, "é@b.co", "x", 10.0), (11, "a@b.co ", None, 10.5), (11, "a@b.co ", None, None), (12, None, None, 12)]
     small_table(spark, rows, "id int, mail string, note string, boss double").write.parquet(f"{folder}/people.parquet")
     (folder / "broken.parquet").write_text("deliberately not Parquet")
     return ParquetFolder(spark, folder)
@@ -49,7 +49,8 @@ def database(spark, tmp_path_factory):
 
 def test_planted_violations_of_declared_columns(catalog, database):
     def checked(*overrides):
-        return sorted(row[1:] for row in check_declared_columns(catalog, database.tables("people"), overrides).collect())
+        found = check_declared_columns(catalog, database.tables("people"), overrides)
+        return sorted(row[1:] for row in found.collect())
 
     assert checked() == [
         ("Note", "missing", True, None, None, None, None, False),
@@ -70,9 +71,11 @@ def test_planted_violations_of_declared_keys(catalog, database):
 
 
 def test_descriptions_by_schema_name_and_switch(spark, catalog, database):
-    indexes = small_table(spark, [(1, "b", "a@b.co"), (1, "B", "x")], "table_id long, index_name string, definition string")
+    declared = [(1, "b", "a@b.co"), (1, "B", "x")]
+    indexes = small_table(spark, declared, "table_id long, index_name string, definition string")
     people, broken = sorted(Inspector(database, True).describe_database(catalog, indexes, "public", None, 9).collect())
-    assert (people.row_count, len(people.sample_rows), people.indexes) == (4, 4, [("B", "x"), ("b", "[REDACTED:email]")])
+    assert (people.row_count, len(people.sample_rows)) == (4, 4)
+    assert people.indexes == [("B", "x"), ("b", "[REDACTED:email]")]
     assert people.column_list[1][3:] == ("'[REDACTED:email]'", 6, 1, 7)
     assert broken[1:] == ("public.broken", None, [], [], [], [], None)
     (raw,) = Inspector(database).describe_database(catalog, indexes, table="people").collect()
@@ -104,7 +107,8 @@ def test_database_description(spark, any_tables):
 
 
 def test_declared_columns_of_the_application(spark, any_tables):
-    found = {(row["table_name"], row["column_name"]): row for row in records(jobs.declared_column_check(spark, any_tables))}
+    report = records(jobs.declared_column_check(spark, any_tables))
+    found = {(row["table_name"], row["column_name"]): row for row in report}
     for table in APPLICATION_TABLES:
         rows = stored(any_tables, table)
         assert all(measures(rows, name).items() <= found[table, name].items() for row in rows[:1] for name in row)

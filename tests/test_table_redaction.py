@@ -74,7 +74,8 @@ def test_variants_are_redacted_as_json(spark):
 
 
 def test_containers_of_variants_keep_their_type(spark):
-    columns = """array(named_struct('at', DATE '2025-03-01', 'v', parse_json('"a@b.co"'), 'pwd', parse_json('1')), NULL) AS a,
+    columns = """array(named_struct('at', DATE '2025-03-01', 'v', parse_json('"a@b.co"'),
+            'pwd', parse_json('1')), NULL) AS a,
         map('token', parse_json('5'), 'to', parse_json('["a@b.co", null]'), 'none', NULL) AS m,
         map(1, array(parse_json('null'))) AS numbered, CAST(NULL AS ARRAY<VARIANT>) AS nothing"""
     assert redact_table(spark.sql(f"SELECT {columns}")).dtypes == spark.sql(f"SELECT {columns}").dtypes

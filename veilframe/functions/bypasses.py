@@ -1,7 +1,7 @@
 """What a statement that passes the keyword check can still do, judged by the clause in which each name stands.
 
-Clauses nest, so this takes a walk over the words with a stack. It runs in Python workers, to which the module is shipped
-by value, and only for statements that have a secret word, a closing parenthesis or INTO.
+Clauses nest, so this takes a walk over the words with a stack. It runs in Python workers, to which the module is
+shipped by value, and only for statements that have a secret word, a closing parenthesis or INTO.
 """
 
 import re

@@ -145,7 +145,7 @@ def member_names(document: object) -> list[str]:
 def outline(document: object) -> tuple[list[str], list[tuple[int, int, str, int]]]:
     """A document's distinct member names, and how many values of each type lie at each path.
 
-    Paths are listed depth first, each as its depth and its last step only, so an outline is no larger than its document.
+    Paths are listed depth first, each as its depth and its last step only, so an outline grows as its document does.
     """
     names: dict[str, int] = {}
     paths, pending = [], [(0, _ROOT_STEP, [document])]

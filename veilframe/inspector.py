@@ -31,6 +31,7 @@ from veilframe.sources.replacement import CURRENT, replacing
 
 _COLUMNS = "column_name string, ordinal int, data_type string, nullable boolean, column_default string, max_length int"
 _INDEXES = "index_name string, columns array<string>, is_unique boolean"
+_OUTCOMES = "request_no int, outcome string, row_count bigint, truncated boolean, message string"
 _ORDER_BY = re.compile(r"\border\s+by\b", re.IGNORECASE)
 _REFUSALS = {
     "empty": "The statement is empty",
@@ -213,10 +214,11 @@ class Inspector:
     def answer_all(self, statements: Sequence[str]) -> DataFrame:
         """Attempt a batch of statements side by side, and report how each ended."""
         attempts = enumerate(concurrently(self.database.spark, self.attempt, statements), 1)
-        rows = [(number, outcome, reply and reply.row_count, message) for number, (outcome, reply, message, _) in attempts]
-        outcomes = small_table(self.database.spark, rows, "request_no int, outcome string, row_count long, message string")
-        truncated = (F.col("row_count") == self.max_rows).alias("truncated")
-        return self._scrubbed(outcomes.select("request_no", "outcome", "row_count", truncated, "message"), "message")
+        rows = [
+            (number, outcome, reply and reply.row_count, reply and reply.truncated, message)
+            for number, (outcome, reply, message, _) in attempts
+        ]
+        return self._scrubbed(small_table(self.database.spark, rows, _OUTCOMES), "message")
 
     @property
     def _redacts(self) -> bool:

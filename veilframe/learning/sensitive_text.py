@@ -35,7 +35,8 @@ def score_sensitivity(
     labelled = store(_described(df.where(has_label), key, texts, label), "features")
     size, cut = labelled.agg(F.count("*"), F.percentile_approx("_draw", HELD_OUT_SHARE)).first()
     labelled = labelled.withColumn("held_out", F.col("_draw") < F.lit(cut))
-    rows = labelled.unionByName(_described(df.where(~has_label), key, texts, label).withColumn("held_out", F.lit(False)))
+    unlabelled = _described(df.where(~has_label), key, texts, label).withColumn("held_out", F.lit(False))
+    rows = labelled.unionByName(unlabelled)
     if size:
         learner = LogisticRegression(
             featuresCol="_features",

@@ -84,7 +84,8 @@ def describe_relations(
     def completed(declared: Column) -> Column:
         found = F.try_element_at("measures", declared["name"])
         safe = declared.withField("column_default", scrub(declared["column_default"]))
-        return safe.withField("null_count", found.null_count).withField("observed_max_length", found.observed_max_length)
+        counted = safe.withField("null_count", found["null_count"])
+        return counted.withField("observed_max_length", found["observed_max_length"])
 
     described = catalog.descriptions(wanted).join(indexed, "table_id", "left").join(stored, "qualified_name", "left")
     return described.select(

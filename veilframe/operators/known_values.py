@@ -20,7 +20,7 @@ def scrub_known(
 
     The text rules go first. Then every unbroken stretch that exact occurrences of the owner's own ``fields`` cover,
     overlapping ones included, becomes one marker. Values count without surrounding spaces, and only if ``min_length``
-    characters remain. ``owners`` has one row per ``owner``; a text without one only gets the rules, and null stays null.
+    characters remain. ``owners`` has one row per ``owner``; a text without one only gets the rules. Null stays null.
     """
     values = F.array(*[F.trim(column(field)) for field in fields])
     known = owners.select(column(owner), F.filter(values, lambda value: F.length(value) >= min_length).alias("_known"))

@@ -17,9 +17,9 @@ def reconcile(
 ) -> DataFrame:
     """The ``key``, a ``finding`` and the ``stale_columns`` wherever the two disagree. Neither side is changed.
 
-    A key is ``missing`` if only the source has it, ``lingering`` if only the copy has, and ``stale`` if a redacted value
-    differs; a change that redaction hides is none. Each side has one row per key, and null equals null. Turn ``redact``
-    off for a source that is redacted already, such as a mirror, because a second pass can change a value.
+    A key is ``missing`` if only the source has it, ``lingering`` if only the copy has, and ``stale`` if a redacted
+    value differs; a change that redaction hides is none. Each side has one row per key, and null equals null. Turn
+    ``redact`` off for a source that is redacted already, such as a mirror, because a second pass can change a value.
     """
     current = redact_if(source, redact, json_columns)
     if absent := [name for name in current.columns if name not in copy.columns]:

@@ -2,7 +2,7 @@
 
 New folders are written aside and renamed into the target only when all are complete, so a failed run changes nothing.
 The folders that they replace are kept under ``<target>/_superseded``, which readers of the target skip. They are not
-deleted, so a mistyped target destroys nothing. One writer at a time is assumed, on a file system that renames atomically.
+deleted, so a mistyped target destroys nothing. It takes one writer at a time, and atomic renames.
 """
 
 import uuid
@@ -30,7 +30,7 @@ def staging(files: Files, target: str) -> Iterator[str]:
 
 @contextmanager
 def replacing(spark: SparkSession, target: str, outdated: Callable[[str], bool] = lambda name: False) -> Iterator[str]:
-    """A path under which to write folders. They then replace their namesakes in ``target``, and any ``outdated`` ones."""
+    """A path under which to write folders. They replace their namesakes in ``target``, and any ``outdated`` ones."""
     files = Files(spark, target)
     with staging(files, target) as staged:
         yield staged

@@ -109,7 +109,7 @@ class Totals:
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Unless the caller has set them, give a local stream one partition per core. A starting query copies the setting."""
+    """Give a local stream one partition per core, unless the caller has chosen. A starting query copies the setting."""
     unset = runs_locally(spark) and spark.conf.get(_PARTITIONS, None) is None
     if unset:
         spark.conf.set(_PARTITIONS, str(spark.sparkContext.defaultParallelism))

@@ -92,5 +92,5 @@ class RejectionBursts:
 
     def _slotted(self, refused: DataFrame) -> DataFrame:
         micros = micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("issued_at"))
-        slotted = refused.withColumn("slot", micros - F.pmod(micros, F.lit(self._gap_micros)))
-        return slotted.selectExpr("db_user", "slot", "issued_at AS first_at", "issued_at AS last_at", "1L AS rejections")
+        slots = refused.withColumn("slot", micros - F.pmod(micros, F.lit(self._gap_micros)))
+        return slots.selectExpr("db_user", "slot", "issued_at AS first_at", "issued_at AS last_at", "1L AS rejections")
