@@ -17,7 +17,7 @@ _ROWS_PER_BUCKET = 16
 _MOST_TABLES = 1024
 _TRIAL_PAIRS = 4096
 _CROWD_SAMPLE = 2048
-_LEAST_CROWD = 16
+_LEAST_CROWD = 4
 
 
 class CodeIndex(NamedTuple):
@@ -54,7 +54,10 @@ def fit_index(sample: np.ndarray, rows: int, threshold: float, recall: float, se
     and tables are added until trial pairs at the threshold are found often enough.
     """
     random, sample = np.random.default_rng(seed), unit(sample)
-    index = CodeIndex(np.zeros(sample.shape[1]), None, None, 0, _pivots(sample[:_CROWD_SAMPLE], threshold), threshold)
+    most_bits = max(8, round(math.log2(max(rows, 1) / _ROWS_PER_BUCKET)))
+    # A tight group is a crowd if its own pairs outnumber all the chance meetings in a table.
+    pivots = _pivots(sample[:_CROWD_SAMPLE], threshold, least_share=2 ** (-most_bits / 2))
+    index = CodeIndex(np.zeros(sample.shape[1]), None, None, 0, pivots, threshold)
     sample = np.vstack([sample[index.crowd_of(sample) < 0], index.pivots])
     # The rotation moves its own points away from the bits' edges, so the trials must use other ones.
     held_out, fitted = sample[::4], np.delete(sample, np.s_[::4], axis=0)
@@ -66,7 +69,7 @@ def fit_index(sample: np.ndarray, rows: int, threshold: float, recall: float, se
     differing = index.encode(one) ^ index.encode(other)
     distances = np.bitwise_count(differing).sum(axis=1)
     radius = int(np.quantile(distances, 1 - (1 - recall) / 10, method="higher"))
-    for bits in range(max(8, round(math.log2(max(rows, 1) / _ROWS_PER_BUCKET))), -1, -1):
+    for bits in range(most_bits, -1, -1):
         masks, found = [], np.zeros(len(differing), bool)
         for mask in islice(_substrings(bits, random), _MOST_TABLES):
             masks.append(mask)
@@ -126,11 +129,12 @@ def _substrings(bits: int, random: np.random.Generator) -> Iterator[np.ndarray]:
         yield from _pack((place >= starts) & (place < starts + bits))
 
 
-def _pivots(sample: np.ndarray, threshold: float) -> np.ndarray:
-    """The centres of tight groups in the sample, more than twice the threshold's angle apart."""
+def _pivots(sample: np.ndarray, threshold: float, least_share: float) -> np.ndarray:
+    """The centres of tight groups that hold this share of the sample, more than twice the threshold's angle apart."""
     near = sample @ sample.T >= _half_angle(threshold)
     sizes, pivots = near.sum(axis=1), sample[:0]
-    for row in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes >= _LEAST_CROWD)]:
+    crowded = np.count_nonzero(sizes >= max(_LEAST_CROWD, least_share * len(sample)))
+    for row in np.argsort(-sizes, kind="stable")[:crowded]:
         pivot = unit(sample[near[row]].sum(axis=0, keepdims=True))
         if (pivots @ pivot.T < 2 * threshold**2 - 1).all():
             pivots = np.vstack([pivots, pivot])

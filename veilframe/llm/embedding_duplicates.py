@@ -1,8 +1,9 @@
 """Near-duplicate vectors: learned binary codes retrieve candidates, and the original vectors decide.
 
 Equal vectors are indexed once. The Hamming tables are shuffled with 32-byte codes only, and a vector then travels just
-to the buckets in which its code has a candidate. Pairs never leave a task. A crowd of near copies that shows in the
-sample is linked through its pivot by the triangle inequality, so its members are not compared with each other.
+to the buckets in which its code has a candidate. Pairs never leave a task. A crowd of near copies, so large that its
+pairs would outweigh the whole search, is indexed like the rest. Only its members' meetings with each other are skipped,
+because the triangle inequality already says that they are linked.
 """
 
 from collections.abc import Iterator

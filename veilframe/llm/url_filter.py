@@ -62,7 +62,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     winners = fitting.groupBy(F.col("address").alias(address)).agg(F.max(rank).alias(best))
 
     located = pages.withColumns({"host": host, "path": path}).withColumn(address, F.concat("host", "path"))
-    judged = look_up(located, winners, [address], spread_by=url).select(*map(column, located.columns), best)
+    judged = look_up(located, winners, [address], spread_by=url)
     verdict = F.coalesce(F.col(best)["verdict"], F.lit(default))
     return judged.withColumns({"rule": F.col(best)["pattern"], "verdict": verdict}).drop(address, best)
 
