@@ -119,6 +119,12 @@ def test_probing_and_paging_stand_out_from_habit(spark):
     assert not any(row.finding for row in ranked[2:])
 
 
+def test_sessions_labelled_unusual_rank_first(spark, data_dir):
+    labels = {row["session_id"]: row for row in stored(data_dir, "session_reviews") if row["review_label"] is not None}
+    ranked = records(rank_sessions(spark.read.parquet(f"{data_dir}/agent_statements.parquet")))
+    assert area_under_curve([row | labels[row["session_id"]] for row in ranked if row["session_id"] in labels]) >= 0.85
+
+
 def test_every_session_is_ranked(spark, any_tables):
     ranked = learning.learn_unusual_sessions(spark, any_tables).orderBy("session_rank").collect()
     assert {row.session_id for row in ranked} == {row["session_id"] for row in stored(any_tables, "statement_log")}

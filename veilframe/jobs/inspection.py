@@ -42,10 +42,10 @@ def sample_rows(
     limit: int = limits.SAMPLE_LIMIT,
 ) -> DataFrame:
     """Draw a redacted, uniform random sample of a table, and write it as JSON."""
-    inspector = Inspector(ParquetFolder(spark, data_dir), redact=True)
-    sample = pin(inspector.sample_rows(table, limit))
-    inspector.fetch(sample).write(spark, target or new_folder(spark, "sample"))
-    return sample
+    inspector = Inspector(ParquetFolder(spark, data_dir), redact=True, timeout_ms=limits.BATCH_TIMEOUT_MS)
+    reply = inspector.fetch(inspector.sample_rows(table, limit))
+    reply.write(spark, target or new_folder(spark, "sample"))
+    return reply.rows
 
 
 def scan_named_table(spark: SparkSession, data_dir: str, table: str = "public.payments") -> DataFrame:

@@ -152,7 +152,7 @@ def _shorten(
         verdicts.append(settled(*[found and {name: found[name] for name in measures} for found in (before, after)]))
         return verdicts[-1] or max(longest) < _LEAST_GROWTH ** (len(longest) - _FIRST_PASSES)
 
-    # A link that runs round a cycle keeps growing. A real path has a lengthened link at every node that it skips.
+    # A link that runs along a cycle keeps growing. A real path has a lengthened link at every node that it skips.
     progress = {"longest": F.expr("least(max(if(via IS NULL, 0, hops)), 1 + count_if(via IS NOT NULL AND hops > 1))")}
     return iterate(start, step, {**measures, **progress}, done), verdicts[-1]
 
