@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import with_columns_named
 from tests.support import records, stored
@@ -33,5 +35,20 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir):
     assert sorted(set(kept["packing"])) == kept["mix_sources"]
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_by_itself(spark, data_root, name, stage):
+    folder = str(data_root / "sf0.001")
+    good = {row["doc_id"] for row in stored(folder, "labels") if row["quality"] == 1}
+    texts = [row["text"] for row in stored(folder, "documents") if row["doc_id"] in good and row["lang"] == "en"]
+    rows = [(None, texts[0]), (1, None), (2, ""), *[(3, texts[1], "en", "src10")] * 2, (4, "\n".join(texts) * 9, "en")]
+    docs = with_columns_named(small_table(spark, rows, SCHEMA), "_quality", "_language", "_identity", "epoch", "start")
+    result = stage(spark, docs, folder).collect()
+    kept = [row.doc_id for row in result if name != "packing" or row.start == 0]
+    assert name == "packing" or set(result) <= set(docs.collect())
+    assert (kept.count(None), kept.count(3), kept.count(4)) == (1, 1 if name == "simhash_near_dedup" else 2, 1)
+    blank = {"language_id": [], "simhash_near_dedup": [1]}.get(name, [1, 2] if 1 in kept else [])
+    assert sorted(key for key in kept if key in (1, 2)) == blank
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []

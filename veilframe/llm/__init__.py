@@ -13,7 +13,8 @@ url_filter            Allow or block URLs by pattern rules, of which only a few
 packing               Pack examples into sequences under limits on tokens, segments and loss-bearing tokens
 ====================  =====================================================================================
 
-An operator that adds columns replaces input columns of the same names and leaves all others alone.
+Each module says what becomes of odd input. Throughout, a text is taken whole however long it is, and an operator that
+adds columns replaces input columns of the same names and leaves all others alone.
 """
 
 import sys

@@ -4,6 +4,8 @@ Equal vectors are indexed once. The Hamming tables are shuffled with 32-byte cod
 to the buckets in which its code has a candidate. Pairs never leave a task. A crowd of near copies, so large that its
 pairs would outweigh the whole search, is indexed like the rest. Only its members' meetings with each other are skipped,
 because the triangle inequality already says that they are linked.
+
+An empty table gives an empty result. Columns other than the named ones play no part.
 """
 
 from collections.abc import Iterator

@@ -2,6 +2,9 @@
 
 After Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002), and Manku et al., "Detecting
 Near-Duplicates for Web Crawling" (2007).
+
+Every term of a text votes, however long the text is, and equal texts have equal fingerprints. An empty table gives an
+empty result. Columns other than the named one play no part.
 """
 
 from collections.abc import Callable, Iterator

@@ -1,6 +1,9 @@
 """Language identification: a text is in the language whose context tree codes it in the fewest bits.
 
 Training counts byte contexts over all given rows, and only the counts are shuffled. Prediction is a projection.
+
+A very long text is coded whole, in bounded windows. Repeated rows get equal answers and all stay or all go. An empty
+table gives an empty result. Columns other than the named ones play no part and pass a filter unchanged.
 """
 
 from collections import Counter

@@ -8,6 +8,9 @@ A code over all 64 bits that is fine enough to keep billions of fingerprints apa
 that reach of each. So the two halves of a fingerprint are covered separately, with half the threshold rounded down,
 which one of the halves of a close pair always meets. The code is the Hamming code of length 31 with a free 32nd bit:
 2^27 anchors of covering radius 1. At a distance of 3, a fingerprint goes to 33 anchors on average and no link is lost.
+
+Every shingle of a text votes, however long the text is, and a tied bit is 0. An empty table gives an empty result.
+Columns other than the named ones play no part, and are unchanged in the rows that stay.
 """
 
 from collections.abc import Iterator

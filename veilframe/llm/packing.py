@@ -6,6 +6,9 @@ product with the room that is left, so a sequence that is short of loss budget d
 
 Each task packs its own rows, a pool of a few megabytes at a time. Nothing is shuffled, and all that packing by pools
 costs is one unfilled sequence in each.
+
+An empty text is its end id alone, and a very long one fills as many sequences as it needs. A null key is carried like
+any other. An empty table gives an empty result. Columns other than the named ones play no part.
 """
 
 from collections.abc import Iterator, Sequence

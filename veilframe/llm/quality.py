@@ -2,6 +2,9 @@
 
 Passages are described and scored inside tasks, so scoring is a projection. Only the fit of the small network runs in
 one process, on the features of a bounded sample of labelled documents.
+
+Every passage of a text is scored, however long the text is. Repeated rows get equal scores and all stay or all go. An
+empty table gives an empty result. Columns other than the named ones play no part and pass a filter unchanged.
 """
 
 import numpy as np

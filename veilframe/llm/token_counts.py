@@ -2,6 +2,9 @@
 
 The cache is a Parquet table, ``tokenizer=<version digest>/`` with ``digest, n_tokens``, that is only appended to. It
 holds no text. When it knows every text, a count costs one scan and no text is shuffled or encoded.
+
+A very long text is counted whole. An empty table gives an empty result and leaves the cache alone. Columns other than
+the named ones play no part.
 """
 
 from collections.abc import Sequence

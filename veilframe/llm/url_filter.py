@@ -7,6 +7,9 @@ for the end of the path. Hosts ignore the case of A to Z; paths do not.
 A token is a whole run of ASCII letters and digits. Each rule is filed under the one of its literal tokens that the
 fewest URLs have, and a URL runs only the regular expressions of the rules that its own tokens fetch. Rules, index and
 candidates are all DataFrames, so a list of millions of rules takes the same steps as a short one.
+
+A very long URL is judged whole, in linear time. An empty table of pages gives an empty result, and an empty table of
+rules the default verdict. Input columns named like the added ones are replaced, and all others stay as they are.
 """
 
 from collections.abc import Iterable
