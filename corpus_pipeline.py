@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus's tables. All
 but the last return rows of the documents unchanged. The two classifiers learn from the corpus in that folder, so a
 stage can also be applied to a new batch that has no labels.
+
+Every stage takes texts whole however long they are, and turns an empty table into an empty one. Null ids are carried
+like any other. Further columns, whatever their names, pass through all but the last stage. Repeated rows stay or go
+together, except where near duplicates are dropped, and are each packed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
