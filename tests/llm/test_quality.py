@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents_of, prose, with_columns_named
 from tests.support import physical_plan, values
 from veilframe.llm import quality
-from veilframe.llm.attention import Network, loss_and_gradient, untrained
-from veilframe.llm.passages import FEATURES, PASSAGE_WORDS, describe_passages
+from veilframe.llm.attention import Network, fit, forward, loss_and_gradient, untrained
+from veilframe.llm.passages import PASSAGE_WORDS, describe_passages
 from veilframe.llm.quality import assess_quality, filter_by_quality, train_quality_model
 from veilframe.plans.shaping import small_table
 
@@ -38,8 +38,9 @@ def model(spark):
 
 def test_the_gradient_is_that_of_the_loss():
     random = np.random.default_rng(1)
-    network = Network(*[random.normal(0, 0.5, part.shape) for part in untrained(5, random)])
-    bags = random.normal(size=(9, 5)), np.array([1, 5, 3]), np.array([1.0, 0.0, 1.0])
+    network = Network(*[random.normal(0, 0.2, part.shape) for part in untrained(random)])
+    passages, sizes = describe_passages(pa.array([prose(size, size * PASSAGE_WORDS) for size in (1, 5, 3)]))
+    bags = passages, sizes, np.array([1.0, 0.0, 1.0])
     loss, gradient = loss_and_gradient(network, *bags)
     for name, part in network._asdict().items():
         nudge = 1e-7 * random.normal(size=part.shape)
@@ -49,12 +50,19 @@ def test_the_gradient_is_that_of_the_loss():
 
 def test_passages_cover_each_text_and_ignore_its_neighbours():
     texts = [text or "" for text in ODD_TEXTS] + [prose(1, 49), prose(1, 49), "so so so so"]
-    features, sizes = describe_passages(pa.array(texts))
-    assert sizes.tolist() == [1] * 9 + [2, 2, 1] and features.shape == (14, FEATURES)
-    assert np.array_equal(features, np.vstack([describe_passages(pa.array([text]))[0] for text in texts]))
-    assert not features[0].any()
-    assert features[9:11, -1] ** 2 * PASSAGE_WORDS == pytest.approx([24, 25])
-    assert features[-1, -4:-1] ** 2 == pytest.approx([3 / 4, 3 / 4, 2 / 4])
+    passages, sizes = describe_passages(pa.array(texts))
+    assert sizes.tolist() == [1] * 9 + [2, 2, 1]
+    assert np.array_equal(passages, np.concatenate([describe_passages(pa.array([text]))[0] for text in texts]))
+    assert not passages["shape"][0].any()
+    assert np.count_nonzero(passages["words"][[0, 9, 10, 13]], axis=1).tolist() == [0, 24, 25, 4]
+    assert passages["shape"][-1, -4:] ** 2 == pytest.approx([3 / 4, 3 / 4, 2 / 4, 4 / PASSAGE_WORDS])
+
+
+def test_a_label_that_hangs_on_one_word_is_learned():
+    labels = np.arange(3000) % 2
+    texts = [f"{prose(seed, 60)} {['morita', 'tarimo'][seed % 2]} {prose(-seed, 30)}" for seed in range(3000)]
+    model = fit(*describe_passages(pa.array(texts[200:])), labels[200:], seed=0, tolerance=0.002)
+    assert ((forward(model, *describe_passages(pa.array(texts[:200]))).logits > 0) == labels[:200]).mean() > 0.98
 
 
 def test_attention_finds_the_passage_that_spoils_a_document(spark, model):
@@ -79,7 +87,7 @@ def test_without_labels_every_text_scores_a_half(spark):
     "bounds, fitted", [({"max_documents": 7}, 7), ({"max_passages": 43}, 5), ({"max_document_passages": 7}, 0)]
 )
 def test_the_fit_sees_a_bounded_sample_of_whole_documents(spark, monkeypatch, bounds, fitted):
-    monkeypatch.setattr(quality, "fit", lambda features, sizes, *_: sizes.tolist())
+    monkeypatch.setattr(quality, "fit", lambda passages, sizes, *_: sizes.tolist())
     documents, labels = documents_of(spark, map(text_of, range(30))), labels_of(spark, [(key, 1) for key in range(90)])
     assert train_quality_model(documents, labels, **bounds) == [8] * fitted
 

@@ -1,7 +1,8 @@
 """Gated attention over a bag of passages (Ilse et al., "Attention-based Deep Multiple Instance Learning", 2018).
 
-A passage's features x are encoded as h = tanh(Wx + b). Its weight is the softmax, within its bag, of
-w . (tanh(Vh) * sigmoid(Uh)). The bag's score is sigmoid(c . z + d), where z is the weighted sum of its h.
+A passage is encoded as h = tanh(Wx + Qe + b), where x is its shape and e the sum of its words' learned vectors. Its
+weight is the softmax, within its bag, of w . (tanh(Vh) * sigmoid(Uh)). The bag's score is sigmoid(c . z + d), where z
+is the weighted sum of its h.
 """
 
 from typing import NamedTuple
@@ -9,20 +10,25 @@ from typing import NamedTuple
 import numpy as np
 
 from veilframe.llm.batches import bounds_of, owners, ranges
+from veilframe.llm.passages import SHAPE_FEATURES, WORD_BUCKETS
 
+_WORD_WIDTH = 2
 _ENCODING_WIDTH = 32
 _ATTENTION_WIDTH = 16
 _BAGS_PER_STEP = 64
 _STEPS_PER_CHECK = 100
 _LEARNING_RATE = 0.01
 _PENALTY = 0.003
+_WORD_PRIOR = 200.0  # rare words could memorise a few documents, so their vectors need many labels to grow
 _LEAST_SPREAD = 0.05  # keeps a feature that hardly varies from being blown up
 
 
 class Network(NamedTuple):
-    """W, b, V, U, w, c and d."""
+    """The words' vectors, as columns; then W, Q, b, V, U, w, c and d."""
 
+    word_vectors: np.ndarray
     encoder: np.ndarray
+    word_encoder: np.ndarray
     encoder_bias: np.ndarray
     value: np.ndarray
     gate: np.ndarray
@@ -32,8 +38,9 @@ class Network(NamedTuple):
 
 
 class Activations(NamedTuple):
-    """Per passage: its encoding, both halves of its gate, and its weight. Per bag: the weighted sum, and the logit."""
+    """Per passage: e, h, both halves of its gate, and its weight. Per bag: z, and the logit."""
 
+    wording: np.ndarray
     encoded: np.ndarray
     value: np.ndarray
     gate: np.ndarray
@@ -46,23 +53,24 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def forward(network: Network, features: np.ndarray, sizes: np.ndarray) -> Activations:
-    """Run bags of ``sizes`` consecutive rows, none of them empty, through the network."""
+def forward(network: Network, passages: np.ndarray, sizes: np.ndarray) -> Activations:
+    """Run bags of ``sizes`` consecutive passages, none of them empty, through the network."""
     starts, bag = bounds_of(sizes)[:-1], owners(sizes)
-    encoded = np.tanh(features @ network.encoder + network.encoder_bias)
+    wording = network.word_vectors.take(passages["words"], axis=1).sum(axis=2).T
+    encoded = np.tanh(passages["shape"] @ network.encoder + wording @ network.word_encoder + network.encoder_bias)
     value, gate = np.tanh(encoded @ network.value), sigmoid(encoded @ network.gate)
     relevance = (value * gate) @ network.attention
     weights = np.exp(relevance - np.maximum.reduceat(relevance, starts)[bag])
     weights /= np.add.reduceat(weights, starts)[bag]
     pooled = np.add.reduceat(weights[:, None] * encoded, starts)
-    return Activations(encoded, value, gate, weights, pooled, pooled @ network.output + network.output_bias)
+    return Activations(wording, encoded, value, gate, weights, pooled, pooled @ network.output + network.output_bias)
 
 
 def loss_and_gradient(
-    network: Network, features: np.ndarray, sizes: np.ndarray, labels: np.ndarray
+    network: Network, passages: np.ndarray, sizes: np.ndarray, labels: np.ndarray
 ) -> tuple[float, Network]:
     """The bags' mean cross-entropy, and its gradient."""
-    encoded, value, gate, weights, pooled, logits = forward(network, features, sizes)
+    wording, encoded, value, gate, weights, pooled, logits = forward(network, passages, sizes)
     bag = owners(sizes)
     by_logit = (sigmoid(logits) - labels) / len(labels)
     by_passage = weights * by_logit[bag]
@@ -71,8 +79,12 @@ def loss_and_gradient(
     by_value, by_gate = by_product * gate * (1 - value**2), by_product * value * gate * (1 - gate)
     by_encoded = np.outer(by_passage, network.output) + by_value @ network.value.T + by_gate @ network.gate.T
     by_input = by_encoded * (1 - encoded**2)
+    passage, place = np.nonzero(passages["words"])
+    by_wording = network.word_encoder @ by_input.T
     gradient = Network(
-        features.T @ by_input,
+        np.array([np.bincount(passages["words"][passage, place], row[passage], WORD_BUCKETS) for row in by_wording]),
+        passages["shape"].T @ by_input,
+        wording.T @ by_input,
         by_input.sum(axis=0),
         encoded.T @ by_value,
         encoded.T @ by_gate,
@@ -83,38 +95,51 @@ def loss_and_gradient(
     return float(np.mean(np.logaddexp(0, logits) - labels * logits)), gradient
 
 
-def untrained(width: int, random: np.random.Generator) -> Network:
-    """A network for ``width`` features that scores every bag one half."""
-    encoder, value, gate = (
-        random.normal(0, rows**-0.5, (rows, columns))
-        for rows, columns in [(width, _ENCODING_WIDTH), *[(_ENCODING_WIDTH, _ATTENTION_WIDTH)] * 2]
+def untrained(random: np.random.Generator) -> Network:
+    """A network that scores every bag one half, and in which no word means anything yet."""
+
+    def layer(inputs: int, outputs: int) -> np.ndarray:
+        return random.normal(0, inputs**-0.5, (inputs, outputs))
+
+    return Network(
+        word_vectors=np.zeros((_WORD_WIDTH, WORD_BUCKETS)),
+        encoder=layer(SHAPE_FEATURES, _ENCODING_WIDTH),
+        word_encoder=layer(_WORD_WIDTH, _ENCODING_WIDTH) / 10,
+        encoder_bias=np.zeros(_ENCODING_WIDTH),
+        value=layer(_ENCODING_WIDTH, _ATTENTION_WIDTH),
+        gate=layer(_ENCODING_WIDTH, _ATTENTION_WIDTH),
+        attention=np.zeros(_ATTENTION_WIDTH),
+        output=np.zeros(_ENCODING_WIDTH),
+        output_bias=np.zeros(1),
     )
-    zeros = [np.zeros(size) for size in (_ATTENTION_WIDTH, _ENCODING_WIDTH, 1)]
-    return Network(encoder, np.zeros(_ENCODING_WIDTH), value, gate, *zeros)
 
 
-def fit(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, seed: int, tolerance: float) -> Network:
+def fit(passages: np.ndarray, sizes: np.ndarray, labels: np.ndarray, seed: int, tolerance: float) -> Network:
     """Minimise the penalised cross-entropy with Adam.
 
     The step size halves whenever the mean loss has not fallen by ``tolerance`` since the last check, and the fit ends
     when that has happened five times.
     """
     random = np.random.default_rng(seed)
-    network = untrained(features.shape[1], random)
+    network = untrained(random)
     if not len(labels):
         return network
-    mean, spread, starts = features.mean(axis=0), features.std(axis=0) + _LEAST_SPREAD, bounds_of(sizes)
+    passages, starts = passages.copy(), bounds_of(sizes)
+    mean, spread = passages["shape"].mean(axis=0), passages["shape"].std(axis=0) + _LEAST_SPREAD
+    passages["shape"] = (passages["shape"] - mean) / spread
     momenta, variances = ([np.zeros_like(part) for part in network] for _ in range(2))
+    penalties = dict.fromkeys(["encoder", "word_encoder", "output"], _PENALTY)
+    penalties["word_vectors"] = _WORD_PRIOR / len(labels)
     rate, best, step = _LEARNING_RATE, np.inf, 0
     while rate > _LEARNING_RATE / 2**5:
         total = 0.0
         for step in range(step + 1, step + 1 + _STEPS_PER_CHECK):
             bags = random.choice(len(labels), min(len(labels), _BAGS_PER_STEP), replace=False)
-            batch = (features[ranges(starts[bags], sizes[bags])] - mean) / spread
+            batch = passages[ranges(starts[bags], sizes[bags])]
             loss, gradient = loss_and_gradient(network, batch, sizes[bags], labels[bags])
             total += loss / _STEPS_PER_CHECK
-            for part, slope, momentum, variance in zip(network, gradient, momenta, variances):
-                slope = slope + _PENALTY * part * (part is network.encoder or part is network.output)
+            for name, part, slope, momentum, variance in zip(Network._fields, network, gradient, momenta, variances):
+                slope = slope + penalties.get(name, 0) * part
                 momentum += 0.1 * (slope - momentum)
                 variance += 0.001 * (slope**2 - variance)
                 part -= rate * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)

@@ -1,4 +1,4 @@
-"""Cut whole texts into passages and describe each by a fixed number of features, in no language in particular."""
+"""Cut whole texts into passages and describe each by its shape and its words, in no language in particular."""
 
 import string
 import zlib
@@ -32,17 +32,19 @@ _BYTE_CLASSES = (
 _CLASS_OF = np.uint8([sum(n for n, kind in enumerate(_BYTE_CLASSES, 1) if byte in kind) for byte in range(256)])
 _LINE_ENDS_AS_WORDS = bytes.maketrans(b"\t\v\f\r", b"    ")
 _WORD_LENGTHS = 16
-_WORD_BUCKETS = 64
 _REPETITIONS = 3
-FEATURES = len(_BYTE_CLASSES) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + _REPETITIONS + 1
+
+SHAPE_FEATURES = len(_BYTE_CLASSES) + 1 + _WORD_LENGTHS + _REPETITIONS + 1
+WORD_BUCKETS = 1 << 15
+PASSAGE = np.dtype([("shape", "<f4", SHAPE_FEATURES), ("words", "<u2", PASSAGE_WORDS)])
 
 
 def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of ``FEATURES`` numbers per passage, and how many passages each text has.
+    """A ``PASSAGE`` record for every passage, and how many passages each text has.
 
-    A text is cut into equal passages of at most ``PASSAGE_WORDS`` words, a line end counting as a word. A text without
-    words has one passage, whose features are all 0. The features are the square roots of shares: of kinds of bytes, of
-    word lengths, of hashed words, of repeated words, and of a full passage's length.
+    A text is cut into equal passages of at most ``PASSAGE_WORDS`` words, a line end counting as a word. ``shape`` holds
+    the square roots of shares: of kinds of bytes, of word lengths, of repeated words, and of a full passage's length.
+    ``words`` holds each word's hash bucket, from 1, and then zeros. A text without words has one passage, all zeros.
     """
     data, text_bounds = spaced_words(pc.replace_substring(texts, "\n", " \n "), _LINE_ENDS_AS_WORDS)
     edges = word_bounds(data)
@@ -54,10 +56,9 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     encoded = byte_strings(data, edges).dictionary_encode()
     word = encoded.indices.to_numpy().astype(np.int64)
-    bucket = np.fromiter(map(zlib.crc32, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64) % _WORD_BUCKETS
+    hashes = np.fromiter(map(zlib.crc32, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
     word_counts = [
         histograms(passage, np.minimum(np.diff(edges) - 2, _WORD_LENGTHS - 1), (count, _WORD_LENGTHS)),
-        histograms(passage, bucket[word], (count, _WORD_BUCKETS)),
         *(np.bincount(passage, again, count) for again in _repetitions(word, passage, text[passage])),
     ]
     shares = [
@@ -65,7 +66,10 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.column_stack(word_counts) / np.maximum(words, 1)[:, None],
         words / PASSAGE_WORDS,
     ]
-    return np.sqrt(np.column_stack(shares)), passages
+    records = np.zeros(count, PASSAGE)
+    records["shape"] = np.sqrt(np.column_stack(shares))
+    records["words"][np.arange(PASSAGE_WORDS) < words[:, None]] = (hashes % (WORD_BUCKETS - 1) + 1)[word]
+    return records, passages
 
 
 def _byte_shares(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

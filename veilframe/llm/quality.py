@@ -1,7 +1,7 @@
 """A quality classifier that learns from labels on whole documents which of their passages matter.
 
 Passages are described and scored inside tasks, so scoring is a projection. Only the fit of the small network runs in
-one process, on the features of a bounded sample of labelled documents.
+one process, on the passages of a bounded sample of labelled documents.
 
 Every passage of a text is scored, however long the text is. Repeated rows get equal scores and all stay or all go. An
 empty table gives an empty result. Columns other than the named ones play no part and pass a filter unchanged.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from veilframe.functions.quoting import column, unused_name
 from veilframe.llm.attention import Network, fit, forward, sigmoid
 from veilframe.llm.batches import bounds_of, byte_strings, flat_bytes, map_texts
-from veilframe.llm.passages import FEATURES, describe_passages
+from veilframe.llm.passages import PASSAGE, describe_passages
 from veilframe.plans.shaping import evaluate_once, top_rows
 from veilframe.plans.workspace import store
 
@@ -46,13 +46,13 @@ def train_quality_model(
     sample = top_rows(marks.orderBy(F.xxhash64("key", F.lit(seed)), "key"), max_documents)
 
     def describe(chunk: pa.Array) -> pa.Array:
-        features, sizes = describe_passages(chunk)
-        return byte_strings(features.astype("<f4").ravel(), bounds_of(sizes) * FEATURES)
+        passages, sizes = describe_passages(chunk)
+        return byte_strings(passages, bounds_of(sizes))
 
     draw = F.xxhash64("key", "text", F.lit(seed)).alias("draw")
     bag = map_texts(F.col("text"), describe, "binary").alias("bag")
     bags = store(texts.join(F.broadcast(sample), "key").select(draw, "label", bag), "labelled-passages")
-    bag_sizes = bags.select("draw", F.octet_length("bag") / (4 * FEATURES)).distinct().orderBy("draw")
+    bag_sizes = bags.select("draw", F.octet_length("bag") / PASSAGE.itemsize).distinct().orderBy("draw")
 
     room, chosen = max_passages, []
     for drawn, size in bag_sizes.take(max_documents):
@@ -61,8 +61,7 @@ def train_quality_model(
             chosen.append(f"{drawn}L")
     rows = bags.where(f"draw IN ({', '.join(chosen) or 'NULL'})").distinct().toArrow().sort_by("draw")
     data, bounds = flat_bytes(rows["bag"].combine_chunks())
-    features, sizes = data.view("<f4").reshape(-1, FEATURES), np.diff(bounds) // (4 * FEATURES)
-    return fit(features, sizes, rows["label"].to_numpy(), seed, tolerance)
+    return fit(data.view(PASSAGE), np.diff(bounds) // PASSAGE.itemsize, rows["label"].to_numpy(), seed, tolerance)
 
 
 def assess_quality(text: Column, model: Network) -> Column:
@@ -72,8 +71,8 @@ def assess_quality(text: Column, model: Network) -> Column:
     """
 
     def assess(texts: pa.Array) -> pa.Array:
-        features, sizes = describe_passages(texts)
-        found = forward(model, features, sizes)
+        passages, sizes = describe_passages(texts)
+        found = forward(model, passages, sizes)
         attention = pa.ListArray.from_arrays(bounds_of(sizes), found.weights.astype(np.float32))
         # Matrix products round differently in batches of different sizes; equal texts must still score alike.
         return pa.StructArray.from_arrays([sigmoid(found.logits).round(9), attention], ["score", "attention"])
