@@ -39,7 +39,7 @@ def test_codes_are_balanced_and_tables_grow_with_the_rows():
     small, large = (fit_index(sample, rows, 0.9, 0.9, 0) for rows in (3000, 10**7))
     shares = np.unpackbits(small.encode(sample).view(np.uint8), axis=1).mean(axis=0)
     assert 0.35 < shares.min() and shares.max() < 0.65
-    assert [np.bitwise_count(index.masks[0]).sum() for index in (small, large)] == [8, 19]
+    assert [np.bitwise_count(index.masks[0]).sum() for index in (small, large)] == [8, 16]
     assert len(small.masks) < len(large.masks)
 
 

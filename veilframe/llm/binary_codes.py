@@ -13,7 +13,7 @@ import numpy as np
 
 CODE_BITS = 256
 _LEAST_GAIN = 1e-3
-_ROWS_PER_BUCKET = 16
+_ROWS_PER_BUCKET = 128  # comparing an entry with this many costs less than shuffling it into more tables
 _MOST_TABLES = 1024
 _TRIAL_PAIRS = 4096
 _CROWD_SAMPLE = 2048
