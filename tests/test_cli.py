@@ -7,8 +7,6 @@ import pytest
 from tests.support import stored
 from veilframe.cli import main
 
-PATIENT = "--timeout-ms=0"
-
 
 @pytest.fixture
 def run(spark, capsys):
@@ -26,8 +24,8 @@ def test_inspection_commands(run, data_dir):
     assert run("indexes", data_dir, "accounts") == ""
     keys = ["--primary-key", "account_id", "--foreign-key", "customer_id:app_customers:id"]
     assert json.loads(run("describe", data_dir, "accounts", *keys))["duplicated_keys"] == 0
-    assert json.loads(run("sample", data_dir, "accounts", "--limit", 50, "--max-rows", 4, PATIENT))["row_count"] == 4
-    reply = json.loads(run("select", data_dir, "SELECT max(db_password) AS pwd FROM accounts", "--redact", PATIENT))
+    assert json.loads(run("sample", data_dir, "accounts", "--limit", 50, "--max-rows", 4))["row_count"] == 4
+    reply = json.loads(run("select", data_dir, "SELECT max(db_password) AS pwd FROM accounts", "--redact"))
     assert reply == {"row_count": 1, "rows": [{"pwd": "[REDACTED:secret]"}], "truncated": False}
     assert "Scan parquet" in run("explain", data_dir, "TABLE accounts")
 
@@ -37,8 +35,9 @@ def test_refusals_end_with_a_message(run, data_dir, monkeypatch):
     assert "URL is required" in run("tables", "url", status=2)
     assert "cannot start with DROP" in run("select", data_dir, "DROP TABLE accounts", status=2)
     assert "not a table name" in run("sample", data_dir, "../accounts", status=2)
-    failure = run("select", data_dir, "SELECT int(email) AS n FROM app_customers", "--redact", PATIENT, status=2)
+    failure = run("select", data_dir, "SELECT int(email) AS n FROM app_customers", "--redact", status=2)
     assert failure == "veilframe: The statement failed with CAST_INVALID_INPUT while it ran\n"
+    assert "more than 1 ms" in run("select", data_dir, "TABLE accounts", "--timeout-ms", 1, status=2)
     assert "no job" in run("run", "nothing", data_dir, status=2)
     assert "not colour" in run("run", "keyed_sample", data_dir, "colour=red", status=2)
 

@@ -10,6 +10,7 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe import limits
@@ -44,9 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments.command(arguments)
     except (ValueError, UnknownTable, OSError, StatementFailed, PySparkException, Py4JJavaError) as error:
-        # The commands without the switch always redact.
-        redacted = is_on(getattr(arguments, "redact", True)) or arguments.redacted_views
-        print(f"veilframe: {error_summary(error, redacted)}", file=sys.stderr)
+        print(f"veilframe: {error_summary(error, _redacts(arguments))}", file=sys.stderr)
         return 2
     return 0
 
@@ -61,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     source.add_argument("--split", action="append", default=[], metavar="TABLE:COLUMN", help="instead of its key")
     source.add_argument("--connections", type=int, default=limits.CONNECTIONS)
-    source.add_argument("--timeout-ms", type=int, default=limits.STATEMENT_TIMEOUT_MS, help="per statement; 0 for none")
+    source.add_argument("--timeout-ms", type=int, help="per statement; by default an hour, and 5 s at a URL")
     source.add_argument("--json", action="append", default=[], metavar="TABLE:COLUMN", help="a column of JSON text")
     policy = argparse.ArgumentParser(add_help=False, parents=[source])
     policy.add_argument("--redact", nargs="?", const="on", metavar="on|off", help="redact what is shown")
@@ -139,7 +138,7 @@ def _export(arguments: argparse.Namespace) -> None:
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Publish redacted Parquet copies of tables, with a manifest."""
-    database = _database(build_session(), arguments)
+    database = _database(_session(arguments), arguments)
     names = [str(name) for name in map(database.resolve, arguments.tables)] or map(str, database.table_names())
     _print_rows(publish_redacted(database.tables(*names), arguments.target, _json_columns(database, arguments)))
 
@@ -162,7 +161,7 @@ def _run(arguments: argparse.Namespace) -> None:
             raise ValueError(f"{arguments.job} takes {list(defaults) or 'no options'}, not {name}")
         convert = {int: int, date: date.fromisoformat, tuple: str.splitlines}.get(type(defaults[name]), str)
         options[name] = convert(text)
-    result = job(build_session(), arguments.data_dir, **options)
+    result = job(_session(arguments), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -174,6 +173,21 @@ def _foreign_key(text: str) -> ForeignKey:
     return ForeignKey(columns.split(","), table, to_columns.split(","))
 
 
+def _redacts(arguments: argparse.Namespace) -> bool:
+    """The commands without the switch always do."""
+    return is_on(getattr(arguments, "redact", True)) or arguments.redacted_views
+
+
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    """Spark logs a failure to the terminal with the cell that caused it, so its logs are off while redaction is on."""
+    spark = build_session()
+    if _redacts(arguments):
+        spark.sparkContext.setLogLevel("OFF")
+        for name in ("SQLQueryContextLogger", "DataFrameQueryContextLogger"):
+            PySparkLogger.getLogger(name).disabled = True
+    return spark
+
+
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
     if arguments.database == "catalog":
         return SparkCatalog(spark)
@@ -185,7 +199,7 @@ def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
         os.environ.get("DATABASE_URL"),
         split_columns=dict(pair.split(":") for pair in arguments.split),
         connections=arguments.connections,
-        timeout_ms=arguments.timeout_ms,
+        timeout_ms=limits.STATEMENT_TIMEOUT_MS if arguments.timeout_ms is None else arguments.timeout_ms,
     )
 
 
@@ -197,14 +211,15 @@ def _json_columns(database: Database, arguments: argparse.Namespace) -> dict[str
 
 
 def _inspector(arguments: argparse.Namespace) -> Inspector:
-    database = _database(build_session(), arguments)
+    database = _database(_session(arguments), arguments)
     return Inspector(
         database,
         redact=arguments.redact,
         max_rows=arguments.max_rows,
         redacted_views=arguments.redacted_views,
         strict=arguments.strict,
-        timeout_ms=arguments.timeout_ms,
+        # A session that has just started spends seconds on its first statement, however simple.
+        timeout_ms=limits.BATCH_TIMEOUT_MS if arguments.timeout_ms is None else arguments.timeout_ms,
         json_columns=_json_columns(database, arguments),
     )
 
