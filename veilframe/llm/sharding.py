@@ -2,6 +2,9 @@
 
 Going from n to n + 1 shards moves one row in n + 1, and only into the new shard. No ring or table of assignments is
 kept. After Lamping and Veach, "A Fast, Minimal Memory, Consistent Hash Algorithm" (2014).
+
+Texts play no part, so null, empty and very long ones are carried like any other value. An empty table gives an empty
+result. Input columns called ``shard`` or ``slot`` are replaced, and all others stay as they are.
 """
 
 import numpy as np
@@ -38,7 +41,8 @@ def shard_of(key: Column, shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))
 
-    return F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string")))
+    # Declared as never null, or a join would compute it a second time to filter out nulls.
+    return F.coalesce(F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string"))), F.lit(0))
 
 
 def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
