@@ -17,7 +17,7 @@ from tests.llm.support import (
     signed,
     with_columns_named,
 )
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, physical_plan, settings
 from veilframe.llm.near_duplicates import at_anchors, drop_near_duplicates, lowest_in_group, near_duplicate_groups
 from veilframe.plans.shaping import small_table
 
@@ -61,7 +61,9 @@ def test_odd_texts_and_a_flood_of_copies(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(None, "a"), (5, "A"), (5, "A"), (9, "a"), (None, "b"), (None, "b"), (5, "c"), (7, None), (8, "")]
     documents = with_columns_named(small_table(spark, rows, "doc_id int, text string"), "_identity", "fingerprint")
-    kept = drop_near_duplicates(documents)
+    with settings(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(documents)
+        assert physical_plan(kept).count("Exchange") == 2
     assert kept.columns == documents.columns
     assert sorted((row[:2] for row in kept.collect()), key=str) == [(5, "A"), (5, "c"), (7, None), (None, "b")]
 

@@ -65,8 +65,9 @@ def drop_near_duplicates(
     rows = store(documents.select(identity, fingerprint).toDF("key", "fingerprint"), "fingerprints")
     name = unused_name("_identity", documents)
     keepers = store(lowest_in_group(rows, max_distance).select(F.col("lowest").alias(name)).distinct(), "keepers")
-    kept = documents.withColumn(name, identity).dropDuplicates([name]).join(keepers, name, "left_semi")
-    return kept.drop(name)
+    # In exactly the stored type, the identity lets one shuffle serve both for dropping repeated rows and for the join.
+    distinct = documents.withColumn(name, identity.cast(keepers.schema[name].dataType)).dropDuplicates([name])
+    return distinct.join(keepers, name, "left_semi").drop(name)
 
 
 def lowest_in_group(rows: DataFrame, max_distance: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
