@@ -5,6 +5,9 @@ only what they cannot supply together goes to the siblings of its parent. Each l
 epoch, each in a seeded order of its own, until its budget is spent.
 
 Only token counts are stored and aggregated. The documents themselves pass through a filter, without a join or a sort.
+
+A null or empty text has no tokens, and is drawn if its place comes before its leaf's stop. A very long one is drawn
+whole or not at all. An empty table gives an empty result. An input column called ``epoch`` is replaced.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,8 +22,8 @@ from veilframe.plans.shaping import small_table
 from veilframe.plans.workspace import store
 
 OTHERS = "*"
-_DRAW_BITS = 60
-_DIGIT_BITS = 12
+_DRAW_BITS = 56
+_DIGIT_BITS = 8
 
 Path = tuple[str, ...]
 
