@@ -8,8 +8,8 @@ A token is a whole run of ASCII letters and digits. Each rule is filed under the
 fewest URLs have, and a URL runs only the regular expressions of the rules that its own tokens fetch. Rules, index and
 candidates are all DataFrames, so a list of millions of rules takes the same steps as a short one.
 
-A very long URL is judged whole, in linear time. An empty table of pages gives an empty result, and an empty table of
-rules the default verdict. Input columns named like the added ones are replaced, and all others stay as they are.
+A very long URL is judged whole. An empty table of pages gives an empty result, and an empty table of rules the default
+verdict. Input columns named like the added ones are replaced, and all others stay as they are.
 """
 
 from collections.abc import Iterable
@@ -78,7 +78,8 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     options = rules.select("*", _regex(host, path).alias("regex"), F.explode(_literals(host, path)).alias("token"))
 
     counts = addresses.select(F.explode(_tokens(F.col("address"))).alias("token")).groupBy("token").count()
-    counted = options.join(counts.join(options.select("token"), "token", "left_semi"), "token", "left")
+    counts = counts.join(options.select("token").distinct(), "token", "left_semi")
+    counted = look_up(options, counts, ["token"], spread_by="pattern")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     index = counted.groupBy("pattern", "verdict", "priority", "regex").agg(F.min(rarity)["token"].alias("token"))
     return store(index, "url-rule-index")
