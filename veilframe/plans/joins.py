@@ -23,7 +23,7 @@ def look_up(facts: DataFrame, entries: DataFrame, on: Sequence[str], spread_by:
     if estimated_bytes(entries) <= facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return facts.join(entries, list(on), how)
     key_hash = F.xxhash64(*[column(name).try_cast(facts.schema[name].dataType) for name in on])
-    hot_hashes, salts = _hot_keys(facts, key_hash)
+    hot_hashes, salts = hot_keys(facts, key_hash)
     if not hot_hashes:
         return facts.join(entries, list(on), how)
 
@@ -35,7 +35,7 @@ def look_up(facts: DataFrame, entries: DataFrame, on: Sequence[str], spread_by:
     return salted.join(copied, [*on, name], how).drop(name)
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> tuple[list[int], int]:
+def hot_keys(facts: DataFrame, key_hash: Column) -> tuple[list[int], int]:
     """The hashes of the keys with more than their share of the rows, and how many salts the busiest one needs."""
     counts = facts.select(key_hash.alias("hash")).rollup("hash").count()
     busiest = dict(counts.orderBy(F.desc("count"), "hash").take(MOST_HOT_KEYS + 1))
