@@ -1,12 +1,14 @@
 """Token counts from a stored cache of digests: a text is encoded once per tokenizer version, however often it recurs.
 
 The cache is a Parquet table, ``tokenizer=<version digest>/`` with ``digest, n_tokens``, that is only appended to. It
-holds no text. When it knows every text, a count costs one scan and no text is shuffled or encoded.
+holds no text. When it knows every text, a count costs one scan and no text is shuffled or encoded. Each run adds a
+folder of its own, so that runs at the same time cannot disturb each other's unfinished files.
 
 A very long text is counted whole. An empty table gives an empty result and leaves the cache alone. Columns other than
 the named ones play no part.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +34,15 @@ class TokenCountCache:
     def stored(self) -> DataFrame:
         """``digest, n_tokens``, once per digest even if two runs at the same time both added it."""
         paths = [self._path] if Files(self._spark, self._path).exists(self._path) else []
-        return self._spark.read.schema(_SCHEMA).parquet(*paths).dropDuplicates(["digest"])
+        return self._spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True).dropDuplicates(["digest"])
+
+    def find(self, digests: DataFrame) -> DataFrame:
+        """``digest, n_tokens`` for each distinct ``digest``, with null for a miss.
+
+        The cache is first cut down to these digests, so a small batch scans a large cache without shuffling it.
+        """
+        wanted = digests.select("digest").distinct()
+        return wanted.join(self.stored().join(wanted, "digest", "left_semi"), "digest", "left")
 
     def count(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
         """For every row: the columns in ``keep``, ``n_bytes``, ``n_tokens``, and ``cached`` if that was known before.
@@ -45,7 +55,7 @@ class TokenCountCache:
         places = [f"kept_{place}" for place in range(len(keep))]
         rows = documents.select(_digest(content), size, *map(column, keep)).toDF("digest", "n_bytes", *places)
         rows = store(rows, "content-digests")
-        known = store(rows.select("digest").distinct().join(self.stored(), "digest", "left"), "known-counts")
+        known = store(self.find(rows), "known-counts")
 
         counts = known.where("n_tokens IS NOT NULL").withColumn("cached", F.lit(True))
         misses = store(known.where("n_tokens IS NULL").select("digest"), "cache-misses")
@@ -60,7 +70,7 @@ class TokenCountCache:
         distinct = contents.withColumn("digest", _digest(F.col("content"))).dropDuplicates(["digest"])
         n_tokens = token_count(self._spark, F.col("content"), self._tokenizer).alias("n_tokens")
         added = store(distinct.join(misses, "digest", "left_semi").select("digest", n_tokens), "new-counts")
-        added.hint("rebalance").write.mode("append").parquet(self._path)
+        added.hint("rebalance").write.parquet(f"{self._path}/run={uuid.uuid4().hex}")
         return added
 
     def _normalized(self, text: Column) -> Column:
