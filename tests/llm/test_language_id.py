@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents_of, prose, with_columns_named
 from tests.support import physical_plan, values
 from veilframe.llm.language_id import filter_by_language, predict_language, train_language_model
+from veilframe.llm.saved_models import load_language_model, save_language_model
 from veilframe.plans.shaping import small_table
 
 # Two languages made up for the tests.
@@ -96,3 +97,11 @@ def test_filtering_keeps_rows_and_columns_as_they_are(spark, model):
     assert kept.collect() == documents.collect()[:3]
     assert "Exchange" not in physical_plan(kept) and physical_plan(kept).count("ArrowEvalPython") == 1
     assert values(filter_by_language(documents, model, ["bb"])) == [2]
+
+
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    texts = [*ODD_TEXTS, *(prose(7, 30, syllables) for syllables in SYLLABLES.values())]
+    save_language_model(spark, model, f"{tmp_path}/full")
+    assert predictions(spark, texts, load_language_model(spark, f"{tmp_path}/full")) == predictions(spark, texts, model)
+    save_language_model(spark, model._replace(trees={}), f"{tmp_path}/empty")
+    assert load_language_model(spark, f"{tmp_path}/empty") == ({}, model.order)

@@ -11,6 +11,7 @@ from veilframe.llm import quality
 from veilframe.llm.attention import Network, fit, forward, loss_and_gradient, untrained
 from veilframe.llm.passages import PASSAGE_WORDS, describe_passages
 from veilframe.llm.quality import assess_quality, filter_by_quality, train_quality_model
+from veilframe.llm.saved_models import load_quality_model, save_quality_model
 from veilframe.plans.shaping import small_table
 
 
@@ -98,3 +99,15 @@ def test_filtering_keeps_rows_and_columns_as_they_are(spark, model):
     kept = filter_by_quality(documents, model)
     assert kept.collect() == documents.collect()[:2]
     assert "Exchange" not in physical_plan(kept) and physical_plan(kept).count("ArrowEvalPython") == 1
+
+
+def test_a_saved_model_filters_a_stream_as_it_does_a_batch(spark, model, tmp_path):
+    save_quality_model(spark, model, f"{tmp_path}/model")
+    loaded = load_quality_model(spark, f"{tmp_path}/model")
+    assert all(map(np.array_equal, loaded, model))
+    documents = documents_of(spark, [text_of(500), text_of(501, 3), *ODD_TEXTS])
+    documents.write.parquet(f"{tmp_path}/arrived")
+    kept = filter_by_quality(spark.readStream.schema(documents.schema).parquet(f"{tmp_path}/arrived"), loaded)
+    writer = kept.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/kept").awaitTermination()
+    assert sorted(values(spark.read.parquet(f"{tmp_path}/kept"))) == values(filter_by_quality(documents, model)) != []
