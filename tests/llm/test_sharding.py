@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import LONG_TEXT, with_columns_named
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, physical_plan, settings
 from veilframe.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
 from veilframe.plans.shaping import small_table
 
@@ -63,6 +63,27 @@ def test_a_hot_key_is_numbered_by_many_tasks(spark):
     assert max(Counter(row.task for row in found).values()) < 9000 / 4
 
 
+@pytest.mark.parametrize("key", ["doc_id", "source"])
+def test_hot_ids_are_numbered_by_many_tasks_in_the_same_order(spark, key):
+    ids = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN 7 ELSE id END AS doc_id"
+    rows = spark.range(9000).selectExpr(ids, "id % 2 AS source")
+    with settings(spark, AS_IF_LARGE):
+        found = assign_shards(rows, 4, key).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(found)
+    assert Counter(row[:2] for row in found) == Counter(map(tuple, rows.collect()))
+    assert max(Counter(row.task for row in found).values()) < 9000 / 4
+    draws = dict(rows.selectExpr("doc_id", "shiftrightunsigned(xxhash64('slot', string(doc_id)), 1)").collect())
+    in_slots = [(row.shard, draws[row.doc_id]) for row in sorted(found, key=lambda row: (row.shard, row.slot))]
+    assert in_slots == sorted(in_slots)
+
+
+def test_the_rows_are_shuffled_and_sorted_once(spark):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(assign_shards(spark.range(600).toDF("doc_id"), 4))
+    rows_side = plan.partition("Range")[0]
+    assert "row_number" in rows_side and rows_side.count("Exchange") == rows_side.count("Sort [") == 1
+
+
 def test_odd_rows_survive_a_round_trip_through_files(spark, tmp_path):
     rows = [(None, None), (None, ""), (1, LONG_TEXT), *[(2, "same")] * 3, *((key, "x") for key in range(3, 60))]
     documents = with_columns_named(small_table(spark, rows, "doc_id long, text string"), "SHARD", "count", "_stripe")

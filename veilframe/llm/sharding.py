@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.functions.quoting import column, unused_name
+from veilframe.plans.joins import hot_keys
 from veilframe.plans.shaping import shuffle_partitions
+from veilframe.plans.workspace import pin
 
 MAX_SHARDS = 1 << 20
 _MULTIPLIER = 2862933555777941757  # of the paper's 64-bit linear congruential generator
@@ -48,24 +50,27 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place there, gapless from 0, in a fixed pseudo-random order.
 
-    Rows with equal keys, null included, share a shard. The order is that of a hash of ``row_id``, and repeated rows
-    take neighbouring slots. A shard is numbered in stripes of its order, so no task sorts all of it, or of a hot key.
+    Rows with equal keys, null included, share a shard. The order is that of a hash of ``row_id``, and rows with equal
+    ids, null included, take neighbouring slots. A shard is numbered in stripes of its order, so no task sorts all of
+    it, of a hot key or of a hot id.
     """
     order = column(row_id)
     stripes = -(-min(_STRIPES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SHARDS) // max(shards, 1))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), order.cast("string")), 1)
-    stripe, before = unused_name("_stripe", df), unused_name("_before", df)
-    shard = unused_name("_shard", df)
-    rows = df.withColumns(
+    shard, draw, stripe = (unused_name(name, df) for name in ("_shard", "_draw", "_stripe"))
+    rows = df.withColumn(draw, F.shiftrightunsigned(F.xxhash64(F.lit("slot"), order.cast("string")), 1))
+    rows = rows.withColumns(
         {shard: shard_of(column(key), shards), stripe: F.shiftright(draw, 63 - (stripes - 1).bit_length())}
     )
+    rows = _split_hot_draws(rows, draw, stripe)
 
+    before, place = unused_name("_before", df), unused_name("_place", df)
     so_far = F.sum("count").over(Window.partitionBy(shard).orderBy(stripe))
     starts = rows.groupBy(shard, stripe).count().select(shard, stripe, (so_far - F.col("count")).alias(before))
-    place = F.row_number().over(Window.partitionBy(shard, stripe).orderBy(draw, order)) - 1
-    # There are fewer than 4 * MAX_SHARDS stripes, whatever the size of the table.
-    numbered = rows.join(F.broadcast(starts), [shard, stripe], "left")
-    return numbered.withColumns({"shard": F.col(shard), "slot": F.col(before) + place}).drop(shard, stripe, before)
+    in_stripe = F.row_number().over(Window.partitionBy(shard, stripe).orderBy(draw, order)) - 1
+    # The join finds the rows already partitioned and sorted by the window.
+    numbered = rows.withColumn(place, in_stripe).join(starts, [shard, stripe], "left")
+    numbered = numbered.withColumns({"shard": F.col(shard), "slot": F.col(before) + F.col(place)})
+    return numbered.drop(shard, draw, stripe, before, place)
 
 
 def moved_rows(df: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:
@@ -79,3 +84,15 @@ def write_shards(assigned: DataFrame, target: str) -> None:
     """Write the result of :func:`assign_shards` to a new folder: ``shard=N`` holds Parquet files in slot order."""
     in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(target)
+
+
+def _split_hot_draws(rows: DataFrame, draw: str, stripe: str) -> DataFrame:
+    """Give each draw that would fill a task several stripes of its own, at its place in the order."""
+    hot, parts = hot_keys(rows, F.col(draw))
+    if not hot:
+        return rows
+    edges = F.lit(np.array([edge for value in hot for edge in (value - 1, value)]))
+    passed = F.size(F.filter(edges, lambda edge: edge < F.col(draw)))
+    # Only its position tells a copy from the others. Pinning fixes it, so the rows that are counted are those numbered.
+    part = F.when(passed % 2 == 1, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(parts))).otherwise(0)
+    return pin(rows.withColumn(stripe, (F.col(stripe) + passed) * parts + part))
