@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests import model
 from tests.support import AS_IF_LARGE, records, settings, stored, values
 from veilframe.jobs import learning
-from veilframe.jobs.inputs import CUSTOMER_FIELDS
+from veilframe.jobs.inputs import CUSTOMER_FIELDS, read_table, read_texts
+from veilframe.learning.reviewed_sessions import predict_reviews
 from veilframe.learning.sensitive_text import score_sensitivity, terms
-from veilframe.learning.unusual_sessions import rank_sessions
+from veilframe.learning.unusual_sessions import compare_with_habits, rank_sessions
 from veilframe.learning.value_kinds import ValueKinds
 from veilframe.plans.shaping import small_table
 from veilframe.streaming.statements import STATEMENT_SCHEMA
@@ -119,6 +120,31 @@ def test_probing_and_paging_stand_out_from_habit(spark):
     assert not any(row.finding for row in ranked[2:])
 
 
+def test_only_a_steady_walk_counts_as_paging(spark):
+    def offsets(*pages):
+        return [f"SELECT * FROM t LIMIT 100 OFFSET {100 * page}" for page in pages]
+
+    # Made-up sessions, each with the pages that it turns.
+    sessions = [
+        (offsets(8, 9, 10, 11), 3),
+        (offsets(0, 1, 1, 2, 0, 3) + ["SELECT 1", None] + offsets(4), 4),
+        (offsets(5, 6, 7, 0, 1, 2, 3), 5),
+        (offsets(*range(900)), 899),
+        ([f"select * from t where name>'{name}' order by name" + ";" * (name < "c") for name in "abcde"], 4),
+        (offsets(0, 1, 2), 0),
+        (offsets(4) * 9, 0),
+        (offsets(3, 7, 1, 5, 0, 6, 2, 4), 0),
+        ([f"SELECT * FROM t{page} OFFSET {page}" for page in range(9)], 0),
+        ([f"DELETE FROM t WHERE id > {page}" for page in range(9)], 0),
+    ]
+    statements = [(session, sql) for session, (texts, _) in enumerate(sessions) for sql in texts]
+    start, second = datetime(2025, 3, 1), timedelta(seconds=1)
+    rows = [(-key, session, "agent", start + key * second, sql, 1) for key, (session, sql) in enumerate(statements)]
+    with settings(spark, AS_IF_LARGE):
+        compared = compare_with_habits(small_table(spark, rows * 2, STATEMENT_SCHEMA)).orderBy("session_id").collect()
+    assert [(row.statements, row.pages) for row in compared] == [(len(texts), pages) for texts, pages in sessions]
+
+
 def test_sessions_labelled_unusual_rank_first(spark, data_dir):
     labels = {row["session_id"]: row for row in stored(data_dir, "session_reviews") if row["review_label"] is not None}
     ranked = records(rank_sessions(spark.read.parquet(f"{data_dir}/agent_statements.parquet")))
@@ -130,3 +156,29 @@ def test_every_session_is_ranked(spark, any_tables):
     assert {row.session_id for row in ranked} == {row["session_id"] for row in stored(any_tables, "statement_log")}
     assert [row.session_rank for row in ranked] == list(range(1, len(ranked) + 1))
     assert ranked == sorted(ranked, key=lambda row: (-row.score, row.session_id))
+
+
+def test_held_out_reviews_are_predicted_without_being_seen(spark, data_dir, tmp_path):
+    rows = records(learning.learn_reviewed_sessions(spark, data_dir).orderBy("session_id"))
+    held_out = [row for row in rows if row["held_out"]]
+    assert 0.15 <= len(held_out) / sum(row["review_label"] is not None for row in rows) <= 0.25
+    assert area_under_curve(held_out) >= 0.9
+    unseen = F.col("session_id").isin([row["session_id"] for row in held_out]).cast("int")
+    reviews = read_table(spark, data_dir, "session_reviews")
+    flipped = reviews.withColumn("review_label", F.col("review_label").bitwiseXOR(unseen))
+    again = predict_reviews(read_texts(spark, data_dir, "agent_statements"), flipped, str(tmp_path))
+    assert values(again.orderBy("session_id").select("score")) == pytest.approx([row["score"] for row in rows])
+
+
+def test_every_agent_session_is_scored(spark, any_tables):
+    labels = {row["session_id"]: row["review_label"] for row in stored(any_tables, "session_reviews")}
+    sessions = {row["session_id"] for row in stored(any_tables, "agent_statements")}
+    rows = learning.learn_reviewed_sessions(spark, any_tables).collect()
+    assert sorted(row.session_id for row in rows) == sorted(sessions)
+    assert all(0 <= row.score <= 1 and row.review_label == labels.get(row.session_id) for row in rows)
+
+
+def test_reviews_that_flag_nothing_give_scores_of_zero(spark, tmp_path):
+    log = small_table(spark, [(key, key, None, datetime(2025, 3, 1), None, 1) for key in range(20)], STATEMENT_SCHEMA)
+    reviews = spark.range(30).selectExpr("id AS session_id", "if(id = 3, 7, 0) AS review_label")
+    assert values(predict_reviews(log, reviews.union(reviews), str(tmp_path)).select("score")) == [0] * 20

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilframe.jobs.inputs import CUSTOMER_FIELDS, read_all_texts, read_texts
+from veilframe.jobs.inputs import CUSTOMER_FIELDS, read_all_texts, read_table, read_texts
+from veilframe.learning.reviewed_sessions import predict_reviews
 from veilframe.learning.sensitive_text import score_sensitivity
 from veilframe.learning.unusual_sessions import rank_sessions
 from veilframe.learning.value_kinds import ValueKinds, cells
@@ -26,3 +27,9 @@ def learn_value_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank sessions by how much they look like probing the read-only check or paging around the row cap."""
     return rank_sessions(read_texts(spark, data_dir, "statement_log"))
+
+
+def learn_reviewed_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Score every agent session's chance of being flagged in a review, having learnt from the labelled ones."""
+    log, reviews = read_texts(spark, data_dir, "agent_statements"), read_table(spark, data_dir, "session_reviews")
+    return predict_reviews(log, reviews, target or new_folder(spark, "model"))

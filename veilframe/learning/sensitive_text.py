@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from veilframe.functions.quoting import column
 from veilframe.functions.text import redact_text
 from veilframe.learning.features import coarse_shape
+from veilframe.learning.models import saved
 from veilframe.plans.workspace import store
 from veilframe.sources.versions import VersionedFolder
 
@@ -48,7 +49,7 @@ def score_sensitivity(
         )
         training = labelled.where("NOT held_out").select("_features", column(label).alias("_label"))
         # Labelled rows may be few and scattered; every iteration would pay for the nearly empty partitions.
-        model = _saved(learner.fit(training.hint("rebalance")), VersionedFolder(df.sparkSession, target))
+        model = saved(learner.fit(training.hint("rebalance")), VersionedFolder(df.sparkSession, target))
         scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = rows.withColumn("score", F.lit(0.5))
@@ -69,14 +70,6 @@ def _described(df: DataFrame, key: str, texts: Sequence[str], label: str) -> Dat
     return hasher.transform(described).drop("_terms")
 
 
-def _saved(model: LogisticRegressionModel, folder: VersionedFolder) -> LogisticRegressionModel:
-    """Save the model and load it again, which sheds the training summary that tasks cannot serialize."""
-    path = folder.next_path()
-    model.save(path)
-    folder.finish(path)
-    return LogisticRegressionModel.load(path)
-
-
 def _draw(texts: Column, key: Column) -> Column:
     """A random order that keeps copies of a text together, so that at most one text lies on both sides of the cut."""
     return F.shiftleft(F.hash(texts).cast("bigint"), 20) + F.pmod(F.xxhash64(key), F.lit(1 << 20))

@@ -13,17 +13,23 @@ from veilframe.plans.workspace import store
 UNUSUAL_SCORE = 7.0
 
 _HABITS = ("refused", "pages")
-_PAGED = r"(?i)\bOFFSET \d|\bBETWEEN |>=? ?['\d]"
-_FEWEST_PAGES = 4  # a long session repeats a shape two or three times by chance
+_LOWER_BOUND = r"(?i)(?:\bOFFSET|\bBETWEEN|>=?) ?('[^']*+'|\d++)"
+_FEWEST_STEPS = 3  # a long session repeats a shape once or twice by chance
+_STEPS_PER_STEP_BACK = 3
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 20.0, 10_000.0
 
 
 def rank_sessions(log: DataFrame) -> DataFrame:
-    """One row per session, ranked by how far it exceeds its user's usual share of two kinds of statement.
+    """The rows of :func:`compare_with_habits` with their ``session_rank``, from the highest score down."""
+    return with_rank(compare_with_habits(log), "session_rank", [F.desc("score"), "session_id"])
 
-    ``refused`` counts statements that fail the read-only check, as probing it does. ``pages`` counts reads that repeat
-    an earlier one with a new offset or range, as paging around the row cap does. A user's usual shares come from their
-    other sessions, shrunk towards everybody's as far as users are found to resemble each other (empirical Bayes).
+
+def compare_with_habits(log: DataFrame) -> DataFrame:
+    """One row per session, scored by how far it exceeds its user's usual share of two kinds of statement.
+
+    ``refused`` counts statements that fail the read-only check, as probing it does. ``pages`` counts reads that carry
+    on an earlier one from a higher offset or key, as paging around the row cap does. A user's usual shares come from
+    their other sessions, shrunk towards everybody's as far as users are found to resemble each other (empirical Bayes).
     ``finding`` is ``probing`` or ``paging`` for an unusual session, else null.
     """
     sessions = store(_session_counts(log), "sessions")
@@ -37,7 +43,7 @@ def rank_sessions(log: DataFrame) -> DataFrame:
     probing, paging = F.col("probing_score"), F.col("paging_score")
     stronger = F.when(probing >= paging, "probing").otherwise("paging")
     finding = F.when(F.greatest(probing, paging) >= UNUSUAL_SCORE, stronger)
-    scored = compared.select(
+    return compared.select(
         "session_id",
         "db_user",
         "statements",
@@ -46,30 +52,40 @@ def rank_sessions(log: DataFrame) -> DataFrame:
         _excess("refused").alias("probing_score"),
         _excess("pages").alias("paging_score"),
     ).withColumns({"score": probing + paging, "finding": finding})
-    return with_rank(scored, "session_rank", [F.desc("score"), "session_id"])
 
 
 def _session_counts(log: DataFrame) -> DataFrame:
     text = F.col("normalized")
-    paged = F.col("is_read_only") & text.rlike(_PAGED)
-    page = F.when(paged, F.struct(F.xxhash64(statement_shape(text)).alias("shape"), F.xxhash64(text).alias("text")))
-    statements = classify(log).select("statement_id", "session_id", "db_user", "reason", page.alias("page")).distinct()
-    per_shape = statements.groupBy("session_id", "page.shape").agg(
-        F.min("db_user").alias("db_user"),
-        F.count("*").alias("statements"),
-        F.count("reason").alias("refused"),
-        F.count_distinct("page.text").alias("variants"),
-    )
-    counts = per_shape.groupBy("session_id").agg(
-        F.min("db_user").alias("db_user"),
-        F.sum("statements").alias("statements"),
-        F.sum("refused").alias("refused"),
-        F.sum(F.when(F.col("variants") >= _FEWEST_PAGES, F.col("variants") - 1).otherwise(0)).alias("pages"),
+    bounds = F.regexp_extract_all(text, F.lit(_LOWER_BOUND), 1)
+    position = F.transform(bounds, lambda low: F.struct(low.try_cast("double").alias("number"), low.alias("text")))
+    shape = F.xxhash64(F.rtrim(F.lower(statement_shape(text)), F.lit("; ")))
+    page = F.struct(shape.alias("shape"), position.alias("position"))
+    page = F.when(F.col("is_read_only") & text.rlike(_LOWER_BOUND), page).alias("page")
+    statements = classify(log).select("statement_id", "session_id", "db_user", "issued_at", "reason", page)
+    statements = store(statements.distinct(), "judged-statements")
+    counts = statements.groupBy("session_id").agg(
+        F.min("db_user").alias("db_user"), F.count("*").alias("statements"), F.count("reason").alias("refused")
     )
+    counts = counts.join(_pages_turned(statements), "session_id", "left").fillna(0, "pages")
     # A struct equals itself even when its field is null, so sessions without a user share a baseline too.
     return counts.withColumn("user_key", F.struct("db_user"))
 
 
+def _pages_turned(statements: DataFrame) -> DataFrame:
+    """``session_id, pages``: the steps forward among reads of one shape, where these move on steadily.
+
+    A page counts when it is first asked for. Neighbours meet by their places, so no task has to sort a whole session.
+    """
+    walk = ["session_id", "shape"]
+    reads = statements.where("page IS NOT NULL").select("session_id", "page.*", "issued_at", "statement_id")
+    pages = reads.groupBy(*walk, "position").agg(F.min(F.struct("issued_at", "statement_id")).alias("asked"))
+    pages = with_rank(pages, "place", [*walk, "asked"])
+    steps = pages.join(pages.selectExpr(*walk, "place + 1 AS place", "position AS previous"), [*walk, "place"])
+    walks = steps.groupBy(*walk).agg(F.expr("count_if(position > previous) AS forward"), F.count("*").alias("steps"))
+    steady = walks.where(f"forward >= {_FEWEST_STEPS} AND forward > {_STEPS_PER_STEP_BACK} * (steps - forward)")
+    return steady.groupBy("session_id").agg(F.sum("forward").alias("pages"))
+
+
 def _prior(habit: str) -> Column:
     """The overall share, and how many statements it is worth: a beta-binomial fit to the users by moments."""
     hits, trials = F.col(f"user_{habit}").cast("double"), F.col("user_statements").cast("double")
