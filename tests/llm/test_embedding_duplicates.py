@@ -88,3 +88,12 @@ def test_recall_is_measured_on_the_stated_queries(spark):
     found = small_table(spark, [(0, 2), (1, 9), (2, 2), (4, 0), (6, 0), (8, 0)], "vec_id long, n_links long")
     assert measure_recall(table, found, every=2, block_rows=2) == 4 / 5
     assert measure_recall(table.limit(0), found) == 1
+
+
+@pytest.mark.parametrize("component", ["decimal(5, 2)", "tinyint"])
+def test_components_may_be_of_any_numeric_type(spark, component):
+    vectors = f"CAST(array(array(10, 0), array(9, 1), array(0, 5), NULL) AS array<array<{component}>>)"
+    embeddings = spark.range(1).selectExpr(f"posexplode({vectors}) AS (vec_id, embedding)")
+    found = embedding_duplicates(embeddings)
+    assert sorted(found.collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+    assert measure_recall(embeddings, found, every=1) == 1

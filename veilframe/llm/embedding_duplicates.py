@@ -5,7 +5,8 @@ to the buckets in which its code has a candidate. Pairs never leave a task. A cr
 pairs would outweigh the whole search, is indexed like the rest. Only its members' meetings with each other are skipped,
 because the triangle inequality already says that they are linked.
 
-An empty table gives an empty result. Columns other than the named ones play no part.
+A vector is an array of any numeric type. An empty table gives an empty result. Columns other than the named ones play
+no part.
 """
 
 from collections.abc import Iterator
@@ -53,7 +54,7 @@ def embedding_duplicates(
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must be between 0 and 1")
-    rows = embeddings.select(column(key), column(vector)).toDF("key", "vector")
+    rows = _keyed_vectors(embeddings, key, vector)
     rows = rows.withColumn("digest", F.expr(f"if({_USABLE}, struct(xxhash64(vector), xxhash64(1, vector)), NULL)"))
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
     distinct = distinct.agg(F.min("key").alias("first_key"), F.count("*").alias("copies"))
@@ -100,7 +101,7 @@ def measure_recall(
                 total = sum(copies @ (held @ others.T >= threshold).sum(axis=1) for copies, held in alike)
                 yield pa.record_batch({"links": [int(total)]})
 
-    rows = embeddings.select(column(key), column(vector)).toDF("key", "vector").where(_USABLE)
+    rows = _keyed_vectors(embeddings, key, vector).where(_USABLE)
     queries = store(rows.where(F.col("key") % every == 0).groupBy("vector").count(), "recall-queries")
     distinct, selves = queries.selectExpr("count(*)", "nvl(sum(count), 0)").first()
     blocks, true_links = -(-distinct // block_rows), -selves
@@ -110,6 +111,14 @@ def measure_recall(
     return found.where(column(key) % every == 0).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
 
 
+def _keyed_vectors(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
+    """``key, vector`` with floating-point components. Single precision stays, as it halves what is shuffled."""
+    rows = embeddings.select(column(key), column(vector)).toDF("key", "vector")
+    if dict(rows.dtypes)["vector"] == "array<float>":
+        return rows
+    return rows.withColumn("vector", F.col("vector").cast("array<double>"))
+
+
 def _fit(distinct: DataFrame, threshold: float, recall: float, sample_size: int, seed: int) -> CodeIndex:
     """Fit the index to a sample of the vectors of the most common length."""
     lengths = distinct.groupBy(F.size("vector").alias("length")).count()
