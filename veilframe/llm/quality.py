@@ -42,7 +42,8 @@ def train_quality_model(
     """
     texts = documents.select(column(key), column(text)).toDF("key", "text")
     marks = labels.select(column(key), column(label).cast("double")).toDF("key", "label").dropna()
-    marks = marks.groupBy("key").agg(F.avg("label").alias("label")).join(texts.select("key"), "key", "left_semi")
+    marks = marks.groupBy("key").agg(F.avg("label").alias("label"))
+    marks = marks.join(texts.select("key").distinct(), "key", "left_semi")
     sample = top_rows(marks.orderBy(F.xxhash64("key", F.lit(seed)), "key"), max_documents)
 
     def describe(chunk: pa.Array) -> pa.Array:
